@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import fold
-from tillstar.models.probability import log_size, with_probability
+from tillstar.models.probability import indicators, learn_probability, log_size
 from tillstar.operators.joins import HotKeys, balanced_join
 from tillstar.reports.orders import whole_orders
 from tillstar.storage.scratch import materialize
@@ -17,14 +17,12 @@ def cancellation_estimates(star: Star, cut_off: int) -> DataFrame:
     hot_customers = HotKeys(star.facts, ["customer_key"], ["order_id"])
     described = balanced_join(whole_orders(star.facts), segments, hot_customers, "left")
     orders = materialize(described.withColumn("cancelled", F.col("status") == "cancelled"))
-    is_past = F.col("date_key") <= cut_off
-    scored = with_probability(
-        orders.where(~is_past),
-        orders.where(is_past),
-        "cancelled",
-        numbers={name: log_size(name) for name in ("order_value", "line_count", "units")},
-        categories=["segment", "main_category_key"],
-    )
-    return scored.selectExpr(
-        "order_id", "customer_key", "order_value", "cancelled", "probability AS cancel_probability"
-    )
+    past = orders.where(F.col("date_key") <= cut_off)
+    features = [
+        *map(log_size, ("order_value", "line_count", "units")),
+        *indicators(past, "segment"),
+        *indicators(past, "main_category_key"),
+    ]
+    risk = learn_probability(past, "cancelled", features).alias("cancel_probability")
+    later = orders.where(F.col("date_key") > cut_off)
+    return later.select("order_id", "customer_key", "order_value", "cancelled", risk)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.models.probability import log_size, with_probability
+from tillstar.models.probability import learn_probability, log_size
 from tillstar.storage.scratch import materialize
 
 
@@ -34,14 +34,11 @@ def churn_estimates(facts: DataFrame, cut_off: int, horizon: int) -> DataFrame:
         F.every(F.isnotnull("order_id")).alias("churned"),
     )
     customers = materialize(histories.where("order_count > 0"))
-    orders_per_day = F.col("order_count") / (F.col("tenure_days") + 1)
-    features = {
-        name: log_size(name)
-        for name in ("recency_days", "tenure_days", "order_count", "recent_orders", "revenue")
-    } | {"missed_orders": log_size(orders_per_day * F.col("recency_days"))}
-    scored = with_probability(
-        customers.where(as_of == cut_off), customers.where(as_of < cut_off), "churned", features
-    )
-    return scored.selectExpr(
-        "customer_key", "recency_days", "order_count", "churned", "probability AS churn_probability"
+    missed_orders = F.col("order_count") / (F.col("tenure_days") + 1) * F.col("recency_days")
+    counts = ("recency_days", "tenure_days", "order_count", "recent_orders", "revenue")
+    features = [log_size(value) for value in (*counts, missed_orders)]
+    probability = learn_probability(customers.where(as_of < cut_off), "churned", features)
+    current = customers.where(as_of == cut_off).withColumn("churn_probability", probability)
+    return current.select(
+        "customer_key", "recency_days", "order_count", "churned", "churn_probability"
     )

@@ -1,50 +1,38 @@
 """The logistic regression behind the churn and cancellation estimates."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_CATEGORY_SLOTS = 1024
-
 
 def log_size(value: Column | str) -> Column:
     """ln(1 + x), with negative values as 0. It keeps a few huge buyers from ruling a model."""
     return F.log1p(F.greatest(value, F.lit(0)).cast("double"))
 
 
-def with_probability(
-    rows: DataFrame,
-    examples: DataFrame,
-    outcome: str,
-    numbers: Mapping[str, Column],
-    categories: Sequence[str] = (),
-) -> DataFrame:
-    """Add to `rows` the `probability` of the boolean `outcome`, as learned from `examples`.
+def indicators(examples: DataFrame, column: str, most: int = 32) -> list[Column]:
+    """A feature for each of the `most` frequent values; rarer values share the intercept."""
+    common = examples.groupBy(column).count().orderBy(F.desc("count"), column).limit(most)
+    return [F.col(column).eqNullSafe(value) for value, _ in common.collect()]
+
+
+def learn_probability(examples: DataFrame, outcome: str, features: Sequence[Column]) -> Column:
+    """The probability of the boolean `outcome`, as a plain expression over the features.
 
-    If the examples do not show both outcomes, every row gets their smoothed rate.
+    If the examples do not show both outcomes, it is just their smoothed rate.
     """
     count, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positives in (0, count):
-        return rows.withColumn("probability", F.lit((positives + 1) / (count + 2)))
-
-    def encode(frame: DataFrame) -> DataFrame:
-        inputs = {f"_{name}": value.cast("double") for name, value in numbers.items()}
-        frame, names = frame.withColumns(inputs), list(inputs)
-        if categories:
-            hasher = FeatureHasher(
-                inputCols=list(categories),
-                categoricalCols=list(categories),
-                outputCol="_categories",
-                numFeatures=_CATEGORY_SLOTS,
-            )
-            frame, names = hasher.transform(frame), [*names, "_categories"]
-        return VectorAssembler(inputCols=names, outputCol="features").transform(frame)
-
-    training = encode(examples).select("features", F.col(outcome).cast("double").alias("label"))
+        return F.lit((positives + 1) / (count + 2))
+    inputs = [feature.cast("double") for feature in features]
+    training = examples.select(
+        array_to_vector(F.array(*inputs)).alias("features"),
+        F.col(outcome).cast("double").alias("label"),
+    )
     model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
-    scored = model.transform(encode(rows))
-    return scored.select(*rows.columns, vector_to_array(scored.probability)[1].alias("probability"))
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * value for weight, value in zip(weights, inputs, strict=True))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -6,57 +6,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import LINE_TOTAL_LIMIT, PRICE_LIMIT, QUANTITY_LIMIT
-from tillstar.functions.parsing import read_date
 from tillstar.functions.text import strip
-from tillstar.operators.frames import first_per_key
+from tillstar.operators.frames import evaluate_once, first_per_key
 from tillstar.operators.joins import HotKeys, balanced_join
-from tillstar.quality.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, Feed, FeedRows
+from tillstar.quality.feeds import (
+    CUSTOMERS,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    REAL_ORDER_DATE,
+    Feed,
+    FeedRows,
+    with_order_day,
+)
 from tillstar.quality.rules import Rule, all_hold, below, check, max_length
 from tillstar.storage.scratch import materialize
 
-# The widths of the normalised text columns. A phone is narrower here than in staging.
-WIDTHS = {
-    "first_name": 100,
-    "last_name": 100,
-    "email": 200,
-    "phone": 50,
-    "city": 100,
-    "country": 100,
-    "segment": 50,
-    "product_name": 200,
-    "category": 100,
-    "status": 50,
+# The constraints of the normalised columns. A phone is narrower here than in staging.
+CATEGORY_RULES = [
+    Rule("category", "missing", "category_name != ''"),
+    Rule("category", "too_long", "length(category_name) <= 100"),
+]
+COLUMN_RULES = {
+    CUSTOMERS: [
+        max_length("first_name", 100),
+        max_length("last_name", 100),
+        max_length("email", 200),
+        max_length("phone", 50),
+        max_length("city", 100),
+        max_length("country", 100),
+        max_length("segment", 50),
+    ],
+    PRODUCTS: [
+        max_length("product_name", 200),
+        *CATEGORY_RULES,
+        below("price", PRICE_LIMIT),
+        below("stock", QUANTITY_LIMIT),
+    ],
+    ORDERS: [REAL_ORDER_DATE, max_length("status", 50)],
+    ORDER_LINES: [
+        below("quantity", QUANTITY_LIMIT),
+        below("total_price", LINE_TOTAL_LIMIT),
+        below("unit_price", PRICE_LIMIT),
+    ],
 }
-# The lowest value that no longer fits each numeric column.
-LIMITS = {
-    "price": PRICE_LIMIT,
-    "stock": QUANTITY_LIMIT,
-    "quantity": QUANTITY_LIMIT,
-    "total_price": LINE_TOTAL_LIMIT,
-    "unit_price": PRICE_LIMIT,
-}
-
-
-def column_rule(field: str) -> Rule | None:
-    """The constraint that the normalised column puts on a valid field, if any."""
-    if field == "category":
-        size = F.length(strip(field))
-        fault = F.when(size == 0, "missing").otherwise("too_long")
-        return Rule(field, size.between(1, WIDTHS[field]), fault)
-    if field == "order_date":
-        return Rule(field, read_date(F.col(field)).isNotNull(), "bad_date")
-    if field in WIDTHS:
-        return max_length(field, WIDTHS[field])
-    return below(field, LIMITS[field]) if field in LIMITS else None
 
 
-def column_rules(feed: Feed) -> list[Rule]:
-    return [rule for field in feed.types if (rule := column_rule(field))]
+def prepare(feed: Feed, valid: DataFrame) -> DataFrame:
+    """Add the values that the tables store in place of a field's text, and that the rules test."""
+    if feed is PRODUCTS:
+        named = evaluate_once(valid, {"category_name": strip("category")})
+        return named.withColumn("folded_name", F.lower("category_name"))
+    return with_order_day(valid) if feed is ORDERS else valid
 
 
 def violations(feed: Feed, valid: DataFrame) -> DataFrame:
     """One row per column constraint that a valid row breaks."""
-    failed = check(valid, column_rules(feed)).failed
+    failed = check(prepare(feed, valid), COLUMN_RULES[feed]).failed
     return failed.select(F.lit(feed.table).alias("feed"), "row_id", F.inline_outer("reasons"))
 
 
@@ -78,31 +84,26 @@ class Offer:
 
 
 def offer_customers(customers: DataFrame) -> Offer:
-    return Offer(CUSTOMERS, customers, ("customer_id",), column_rules(CUSTOMERS))
+    return _offer(CUSTOMERS, customers, ("customer_id",))
 
 
 def offer_categories(products: DataFrame) -> Offer:
     """Every product that names a category offers it, even if the product itself is refused."""
-    named = with_category_name(products).where("category_name != ''")
-    return Offer(PRODUCTS, named, ("folded_name",), [column_rule("category")])
+    named = prepare(PRODUCTS, products).where("category_name != ''")
+    return Offer(PRODUCTS, named, ("folded_name",), CATEGORY_RULES)
 
 
 def offer_products(products: DataFrame) -> Offer:
-    return Offer(PRODUCTS, products, ("product_id",), column_rules(PRODUCTS))
+    return _offer(PRODUCTS, products, ("product_id",))
 
 
 def offer_orders(orders: DataFrame, customers: DataFrame) -> Offer:
-    return _offer_children(ORDERS, orders, ("order_id",), {"customer_id": customers})
+    return _offer(ORDERS, orders, ("order_id",), customer_id=customers)
 
 
 def offer_order_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Offer:
-    parents = {"product_id": products, "order_id": orders}
-    return _offer_children(ORDER_LINES, lines, ("order_id", "product_id"), parents)
-
-
-def with_category_name(products: DataFrame) -> DataFrame:
-    named = products.withColumn("category_name", strip("category"))
-    return named.withColumn("folded_name", F.lower("category_name"))
+    key = ("order_id", "product_id")
+    return _offer(ORDER_LINES, lines, key, product_id=products, order_id=orders)
 
 
 def accepted_parents(valid: FeedRows) -> FeedRows:
@@ -121,12 +122,11 @@ def accepted_lines(valid: FeedRows) -> DataFrame:
     return offer_order_lines(valid["order_lines"], parents["orders"], parents["products"]).winners()
 
 
-def _offer_children(
-    feed: Feed, children: DataFrame, key: tuple[str, ...], parents: dict[str, DataFrame]
-) -> Offer:
-    rows, rules = children, column_rules(feed)
+def _offer(feed: Feed, valid: DataFrame, key: tuple[str, ...], **parents: DataFrame) -> Offer:
+    """`parents` gives the table that each foreign key must be found in."""
+    rows, rules = prepare(feed, valid), list(COLUMN_RULES[feed])
     for column, parent in parents.items():
-        known = parent.select(column, F.lit(True).alias(f"knows_{column}"))
-        rows = balanced_join(rows, known, HotKeys(children, [column], ["row_id"]), "left")
-        rules.append(Rule(column, F.col(f"knows_{column}"), "unknown_parent"))
+        known = parent.selectExpr(column, f"true AS knows_{column}")
+        rows = balanced_join(rows, known, HotKeys(valid, [column], ["row_id"]), "left")
+        rules.append(Rule(column, "unknown_parent", f"knows_{column}"))
     return Offer(feed, rows, key, rules)

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.parsing import read_date
 from tillstar.normalized import offers
 from tillstar.normalized.offers import Offer
 from tillstar.operators.concurrency import run_together
@@ -135,7 +134,7 @@ class NormalizedStore:
 
     def _finish_products(self, rows: DataFrame) -> DataFrame:
         ids = self.tables["categories"].read().select("folded_name", "category_id")
-        linked = lookup(offers.with_category_name(rows), ids, ["folded_name"], "product_id")
+        linked = lookup(rows, ids, ["folded_name"], "product_id")
         return linked.withColumn("status", F.lit(ACTIVE_PRODUCT))
 
 
@@ -144,7 +143,7 @@ def _finish_customers(rows: DataFrame) -> DataFrame:
 
 
 def _finish_orders(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("order_date", read_date(F.col("order_date")))
+    return rows.withColumn("order_date", F.col("order_day"))
 
 
 def _finish_order_lines(rows: DataFrame) -> DataFrame:

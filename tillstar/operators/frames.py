@@ -1,7 +1,7 @@
 """Building, combining and thinning DataFrames."""
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,19 +10,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+@cache
+def parse_schema(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
+def column_types(schema: str) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in parse_schema(schema)}
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins against it."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = (f"CAST(NULL AS {one.dataType.simpleString()}) AS `{one.name}`" for one in fields)
+    columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in column_types(schema).items())
     return spark.range(0).selectExpr(*columns).limit(0)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or outcomes, handed over without starting Python workers."""
-    fields = StructType.fromDDL(schema)
+    fields = parse_schema(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     if not records:
-        return empty_frame(spark, fields)
+        return empty_frame(spark, schema)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
@@ -31,6 +39,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
 
 
+def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is worked out once per row.
+
+    The optimizer copies the expression of an ordinary column into every filter that mentions it.
+    It does not do so with the output of a generator, even one that yields a single row.
+    """
+    return rows.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row of each key with the lowest `order`.
 

@@ -5,7 +5,7 @@ order together, so a large group falls into many slices. Windows run within a sl
 per slice carries over what the group's other slices hold.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -82,26 +82,16 @@ def ordered_scan(
 
     `order` must tell all rows of a group apart. Without keys, the whole table is one group.
     """
-    sliced = _slice(rows, [*keys, *order]).withColumn("_part", F.struct("_slice", *keys))
-    summaries = sliced.groupBy("_slice", *keys).agg(
-        *(measure.summarise(measure.value).alias(name) for name, measure in measures.items())
-    )
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    inherited = (m.across_slices(F.col(name), slices).alias(name) for name, m in measures.items())
-    # Only a slice's first and last group can reach into another: two rows per slice at most.
-    carried = summaries.select(
-        F.struct("_slice", *keys).alias("_part"),
-        F.struct(*inherited).alias("_carried"),
-        F.count("*").over(_whole(slices)).alias("_slices"),
-    ).where("_slices > 1")
-
+    sliced = _slice(rows, [*keys, *order])
     part = Window.partitionBy("_slice", *keys).orderBy("_place")
-    results = {
-        name: measure.combine(measure.within_slice(measure.value, part), F.col("_carried")[name])
-        for name, measure in measures.items()
-    }
-    scanned = sliced.join(F.broadcast(carried), "_part", "left").withColumns(results)
-    return scanned.drop("_part", "_place", "_slice", "_carried", "_slices")
+    results = {name: one.within_slice(one.value, part) for name, one in measures.items()}
+    if _has_several_slices(sliced):
+        # Only a slice's first and last group can reach into another: two rows per slice at most.
+        carried = F.broadcast(_carried_over(sliced, keys, measures))
+        sliced = sliced.withColumn("_part", F.struct("_slice", *keys)).join(carried, "_part", "left")
+        for name, measure in measures.items():
+            results[name] = measure.combine(results[name], F.col("_carried")[name])
+    return sliced.withColumns(results).select(*rows.columns, *measures)
 
 
 def number_rows(
@@ -109,12 +99,13 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows in `order` without gaps, starting just above `after`."""
     sliced = _slice(rows, order)
-    earlier = F.coalesce(F.sum("count").over(_before(Window.orderBy("_slice"))), F.lit(0))
-    # One row per slice.
-    offsets = sliced.groupBy("_slice").count().select("_slice", earlier.alias("_offset"))
-    number = F.col("_offset") + F.col("_place") % (1 << _ROW_BITS) + (after + 1)
-    numbered = sliced.join(F.broadcast(offsets), "_slice").withColumn(name, number)
-    return numbered.drop("_place", "_slice", "_offset")
+    number = F.col("_place") % (1 << _ROW_BITS) + (after + 1)
+    if _has_several_slices(sliced):
+        # One row per slice.
+        offsets = F.broadcast(_carried_over(sliced, [], {"rows": row_number()}))
+        sliced = sliced.join(offsets, F.col("_slice") == F.col("_part._slice"), "left")
+        number = _add(number, F.col("_carried.rows"))
+    return sliced.select(*rows.columns, number.alias(name))
 
 
 def lower_median(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
@@ -160,6 +151,26 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return placed.withColumn("_slice", F.shiftright("_place", _ROW_BITS))
 
 
+def _has_several_slices(sliced: DataFrame) -> bool:
+    return len(sliced.inputFiles()) > 1
+
+
+def _carried_over(
+    sliced: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """For each `_part` of a group that spans slices, what it gets from the others as `_carried`."""
+    summaries = sliced.groupBy("_slice", *keys).agg(
+        *(measure.summarise(measure.value).alias(name) for name, measure in measures.items())
+    )
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    carried = (one.across_slices(F.col(name), slices).alias(name) for name, one in measures.items())
+    return summaries.select(
+        F.struct("_slice", *keys).alias("_part"),
+        F.struct(*carried).alias("_carried"),
+        F.count("*").over(_whole(slices)).alias("_slices"),
+    ).where("_slices > 1")
+
+
 def _before(window: WindowSpec, inclusive: bool = False) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 

@@ -15,14 +15,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.datasets import LINEAGE_COLUMNS
 from tillstar.functions.money import TOTAL_TYPE
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import empty_frame, local_frame, union_all
 from tillstar.quality.api import RESOURCES
 from tillstar.quality.feeds import FEEDS
 from tillstar.quality.quarantine import as_quarantined, quarantine_table
-from tillstar.quality.rules import reason
+from tillstar.quality.rules import one_reason
 from tillstar.sinks.exports import group_name, write_json, write_json_groups, write_record_groups
 from tillstar.sources.csv_folder import CsvScan, entity_of, record_by_header, scan_folder
 from tillstar.sources.database import SOURCE_QUERY, QueryRunner, run_stored_query
@@ -70,9 +69,9 @@ def ingest_csv(
     for feed in FEEDS:
         records = _delivered(scan.only(file_numbers[feed.entity]), feed.names, load)
         passed, invalid = feed.validate(records.where("NOT ragged"))
-        valid[feed.entity] = passed.select(*LINEAGE_COLUMNS, *feed.types)
+        valid[feed.entity] = passed
         turned_away.append(invalid)
-        exported = passed.select(*feed.names, "_source_file")
+        exported = passed.selectExpr(*feed.names, "source_file AS _source_file")
         writes.append(partial(write_json_groups, exported, exports, group))
     unrouted = _delivered(scan.only(file_numbers[None]), [], load).where("NOT ragged")
     writes.append(partial(write_record_groups, unrouted, exports, group, record_by_header()))
@@ -180,7 +179,7 @@ def _delivered(scan: CsvScan, fields: list[str], load: Load) -> DataFrame:
 def _ragged(scan: CsvScan, entity: Column, load: Load) -> DataFrame:
     """The records that do not match their header, with their values by column number."""
     ragged = _delivered(scan, [], load).where("ragged")
-    explained = ragged.withColumn("reasons", F.array(reason(None, "ragged")))
+    explained = ragged.withColumn("reasons", one_reason(None, "ragged"))
     by_number = F.expr("map_from_arrays(transform(fields, (text, i) -> string(i + 1)), fields)")
     return as_quarantined(explained, entity, by_number)
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.parsing import read_integer
+from tillstar.operators.frames import evaluate_once
 from tillstar.quality.feeds import INTEGER, TEXT
 from tillstar.quality.quarantine import as_quarantined
-from tillstar.quality.rules import Checked, Rule, check, max_length
+from tillstar.quality.rules import Checked, Rule, check, max_length, required
 
 
 @dataclass(frozen=True)
@@ -21,16 +22,16 @@ class ApiField:
     optional: bool = False
     width: int | None = None
 
-    def raw(self) -> Column:
-        record = F.col("record")
+    def raw(self) -> str:
+        """The field's JSON value in `record`, as SQL."""
+        plain = f"record['{self.key}']"
         if self.alias is None:
-            return record[self.key]
-        has_alias = F.map_contains_key(record, self.alias)
-        return F.when(has_alias, record[self.alias]).otherwise(record[self.key])
+            return plain
+        return f"if(map_contains_key(record, '{self.alias}'), record['{self.alias}'], {plain})"
 
-    def value(self) -> Column:
-        """Only a JSON string is text. An integer is a whole number, or a string that reads as one."""
-        raw = self.raw()
+    def read(self) -> Column:
+        """Only a JSON string is text. An integer is a whole number, or a string that holds one."""
+        raw = F.expr(self.raw())
         kind, text = F.schema_of_variant(raw), raw.try_cast("string")
         if self.type == TEXT:
             return F.when(kind == "STRING", text)
@@ -38,11 +39,10 @@ class ApiField:
         whole = F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
         return F.when(kind == "DOUBLE", whole).otherwise(read_integer(text))
 
-    def rule(self) -> Rule:
-        missing = self.raw().isNull() | F.is_variant_null(self.raw())
-        readable = self.value().isNotNull()
-        holds = readable | missing if self.optional else readable
-        return Rule(self.key, holds, F.when(missing, "missing").otherwise("wrong_type"))
+    def rules(self) -> list[Rule]:
+        missing = f"{self.raw()} IS NULL OR is_variant_null({self.raw()})"
+        well_typed = Rule(self.key, "wrong_type", f"{self.key} IS NOT NULL OR {missing}")
+        return [well_typed] if self.optional else [well_typed, required(self.key)]
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,9 @@ class Resource:
 
     @property
     def types(self) -> dict[str, str]:
-        return {self._name(field): field.type for field in self.fields}
+        """The columns of a valid record."""
+        names = {"id": self.id_name}
+        return {names.get(field.key, field.key): field.type for field in self.fields}
 
     def width_rules(self) -> list[Rule]:
         """What a valid record must also meet to be staged."""
@@ -68,10 +70,13 @@ class Resource:
     def validate(self, records: DataFrame) -> Checked:
         """This endpoint's valid records, typed, and its invalid ones, ready for quarantine."""
         own = records.where(F.col("endpoint") == self.endpoint)
-        valid, invalid = check(own, [field.rule() for field in self.fields])
-        values = (field.value().alias(self._name(field)) for field in self.fields)
-        as_json = F.transform_values("record", lambda _, value: F.to_json(value))
-        return Checked(valid.select("fetch_id", "item_no", *values), self.turn_away(invalid, as_json))
+        parsed = evaluate_once(own, {field.key: field.read() for field in self.fields})
+        valid, invalid = check(parsed, [rule for field in self.fields for rule in field.rules()])
+        named = valid.withColumnRenamed("id", self.id_name)
+        as_json = F.expr("transform_values(record, (key, value) -> to_json(value))")
+        return Checked(
+            named.select("fetch_id", "item_no", *self.types), self.turn_away(invalid, as_json)
+        )
 
     def turn_away(self, failed: DataFrame, record: Column) -> DataFrame:
         """Bring failed records into the quarantine's layout, where a fetch stands for a file."""
@@ -82,9 +87,6 @@ class Resource:
         }
         return as_quarantined(failed.withColumns(lineage), self.entity, record)
 
-    def _name(self, field: ApiField) -> str:
-        return self.id_name if field.key == "id" else field.key
-
 
 # JSON keys, types and staging widths of the service's records.
 USERS = Resource(

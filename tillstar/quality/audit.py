@@ -10,7 +10,7 @@ from tillstar.quality.rules import all_hold
 def audit_counts(feed: Feed, raw: DataFrame) -> DataFrame:
     """Rows read, valid and staged per batch and source file."""
     valid, fits = F.col("valid"), F.col("fits")
-    judged = raw.withColumns(
+    judged = feed.parse(raw).withColumns(
         {
             "feed": F.lit(feed.table),
             "valid": all_hold(feed.rules()),
@@ -30,7 +30,9 @@ def audit_counts(feed: Feed, raw: DataFrame) -> DataFrame:
 def lenient_counts(feed: Feed, raw: DataFrame) -> DataFrame:
     """Per batch, the rows that an all-text check lets through, and how many of them are invalid."""
     lenient = F.col("lenient")
-    judged = raw.withColumns({"feed": F.lit(feed.table), "lenient": all_hold(feed.lenient_rules())})
+    judged = feed.parse(raw).withColumns(
+        {"feed": F.lit(feed.table), "lenient": all_hold(feed.lenient_rules())}
+    )
     return judged.groupBy("feed", "batch_id").agg(
         F.count_if(lenient).alias("passed"),
         F.count_if(~lenient).alias("failed"),

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.datasets import read_table
+from tillstar.datasets import LINEAGE_COLUMNS, read_table
 from tillstar.functions.money import unit_price
-from tillstar.functions.parsing import AMOUNT_TYPE, read_amount, read_integer
-from tillstar.operators.frames import union_all
+from tillstar.functions.parsing import AMOUNT_TYPE, read_amount, read_date, read_integer
+from tillstar.operators.frames import evaluate_once, union_all
 from tillstar.quality.quarantine import as_quarantined, record_of
-from tillstar.quality.rules import Checked, Rule, all_hold, check, max_length
+from tillstar.quality.rules import Checked, Rule, all_hold, check, max_length, required
 
 TEXT, INTEGER, AMOUNT = "string", "bigint", AMOUNT_TYPE
 _READERS: dict[str, Callable[[Column], Column]] = {INTEGER: read_integer, AMOUNT: read_amount}
@@ -34,20 +34,25 @@ class Field:
     default: str | None = None
     essential: bool = False
 
-    def value(self) -> Column:
-        text = F.col(self.name)
+    @property
+    def value(self) -> str:
+        """The field's value in a row that `Feed.parse` has seen, as SQL."""
         if self.type != TEXT:
-            return _READERS[self.type](text)
-        return text if self.default is None else F.coalesce(text, F.lit(self.default))
+            return f"_{self.name}"
+        return self.name if self.default is None else f"coalesce({self.name}, '{self.default}')"
+
+    def read(self) -> Column:
+        """The number in a numeric field's text, or null."""
+        return _READERS[self.type](F.col(self.name))
 
-    def rule(self) -> Rule:
-        value = self.value()
-        fault = F.when(F.isnull(self.name), "missing")
-        if self.type == TEXT:
-            holds = F.length(value) >= self.minimum if self.minimum else value.isNotNull()
-            return Rule(self.name, holds, fault.otherwise("too_short"))
-        fault = fault.when(value.isNull(), "unreadable").otherwise("out_of_range")
-        return Rule(self.name, value >= self.minimum, fault)
+    def rules(self) -> list[Rule]:
+        rules = [] if self.default else [required(self.name)]
+        if self.type != TEXT:
+            rules.append(Rule(self.name, "unreadable", f"{self.value} IS NOT NULL"))
+            rules.append(Rule(self.name, "out_of_range", f"{self.value} >= {self.minimum}"))
+        elif self.minimum:
+            rules.append(Rule(self.name, "too_short", f"length({self.name}) >= {self.minimum}"))
+        return rules
 
 
 @dataclass(frozen=True)
@@ -74,9 +79,14 @@ class Feed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, self.table)
 
+    def parse(self, raw: DataFrame) -> DataFrame:
+        """Add the numbers that the rules look at, beside the text that they are read from."""
+        numbers = {field.value: field.read() for field in self.fields if field.type != TEXT}
+        return evaluate_once(raw, numbers)
+
     def rules(self) -> list[Rule]:
-        """What a raw row must meet to be valid: one rule per required field."""
-        return [field.rule() for field in self.fields if field.default is None]
+        """What a parsed row must meet to be valid."""
+        return [rule for field in self.fields for rule in field.rules()]
 
     def width_rules(self) -> list[Rule]:
         """What a valid row must also meet to be staged."""
@@ -84,31 +94,30 @@ class Feed:
 
     def lenient_rules(self) -> list[Rule]:
         """What a raw row must meet to be kept as unchecked text."""
-        essential = (field.name for field in self.fields if field.essential)
-        return [Rule(name, F.isnotnull(name), "missing") for name in essential]
-
-    def typed(self, raw: DataFrame) -> DataFrame:
-        """Replace the fields' text by their values."""
-        rows = raw.withColumns({field.name: field.value() for field in self.fields})
-        if "unit_price" not in self.types:
-            return rows
-        return rows.withColumn("unit_price", unit_price(F.col("total_price"), F.col("quantity")))
+        return [required(field.name) for field in self.fields if field.essential]
 
     def validate(self, raw: DataFrame) -> Checked:
         """The valid rows with typed fields, and the invalid ones, ready for quarantine."""
-        valid, invalid = check(raw, self.rules())
-        return Checked(self.typed(valid), self.turn_away(invalid, record_of(self.names)))
+        valid, invalid = check(self.parse(raw), self.rules())
+        return Checked(self._typed(valid), self.turn_away(invalid, record_of(self.names)))
+
+    def valid(self, raw: DataFrame) -> DataFrame:
+        return self._typed(self.parse(raw).where(all_hold(self.rules())))
+
+    def staged(self, raw: DataFrame) -> DataFrame:
+        """The valid rows whose text fits the staging columns."""
+        return self.valid(raw).where(all_hold(self.width_rules()))
 
     def turn_away(self, failed: DataFrame, record: Column) -> DataFrame:
         """Bring failed rows into the quarantine's layout."""
         return as_quarantined(failed, self.entity, record)
 
-    def valid(self, raw: DataFrame) -> DataFrame:
-        return self.typed(raw.where(all_hold(self.rules())))
-
-    def staged(self, raw: DataFrame) -> DataFrame:
-        """The valid rows whose text fits the staging columns, typed."""
-        return self.typed(raw.where(all_hold(self.rules() + self.width_rules())))
+    def _typed(self, parsed: DataFrame) -> DataFrame:
+        values = (f"{field.value} AS {field.name}" for field in self.fields)
+        rows = parsed.selectExpr(*LINEAGE_COLUMNS, *values)
+        if "unit_price" not in self.types:
+            return rows
+        return rows.withColumn("unit_price", unit_price(F.col("total_price"), F.col("quantity")))
 
 
 # Field names, CSV header spellings, bounds and staging widths of the delivered records.
@@ -161,6 +170,13 @@ ACTIVE_PRODUCT = "Activo"
 # The rows of several feeds, by entity.
 FeedRows = dict[str, DataFrame]
 
+# A valid order's date need not read. Loads that need the day add it and apply this rule.
+REAL_ORDER_DATE = Rule("order_date", "bad_date", "order_day IS NOT NULL")
+
+
+def with_order_day(orders: DataFrame) -> DataFrame:
+    return evaluate_once(orders, {"order_day": read_date(F.col("order_date"))})
+
 
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> FeedRows:
     return {feed.entity: feed.read(spark, data_dir) for feed in feeds}

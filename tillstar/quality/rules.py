@@ -1,9 +1,7 @@
-"""Row rules as column expressions, and the split of a table into passed and failed rows."""
+"""Row rules, written like SQL check constraints, and the split into passed and failed rows."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +12,11 @@ REASONS_TYPE = "array<struct<field:string,rule:string>>"
 
 @dataclass(frozen=True)
 class Rule:
-    """A condition on one field. It is broken unless `holds` is true, so null breaks it too."""
+    """A named SQL condition on one field. It is broken unless it is true, so null breaks it too."""
 
     field: str
-    holds: Column
-    name: Column | str
+    name: str
+    condition: str
 
 
 class Checked(NamedTuple):
@@ -28,30 +26,41 @@ class Checked(NamedTuple):
     failed: DataFrame
 
 
+def required(field: str) -> Rule:
+    return Rule(field, "missing", f"{field} IS NOT NULL")
+
+
 def max_length(field: str, width: int) -> Rule:
-    return Rule(field, F.expr(f"`{field}` IS NULL OR length(`{field}`) <= {width}"), "too_long")
+    return Rule(field, "too_long", f"{field} IS NULL OR length({field}) <= {width}")
 
 
 def below(field: str, limit: int) -> Rule:
-    return Rule(field, F.col(field) < limit, "overflow")
+    return Rule(field, "overflow", f"{field} < {limit}")
 
 
 def all_hold(rules: Sequence[Rule]) -> Column:
     """True if no rule is broken; never null."""
-    return reduce(operator.and_, (rule.holds for rule in rules), F.lit(True)).eqNullSafe(True)
+    conditions = " AND ".join(f"({rule.condition})" for rule in rules) or "true"
+    return F.expr(f"({conditions}) IS TRUE")
 
 
-def reason(field: str | None, rule: Column | str) -> Column:
-    return F.struct(F.lit(field).cast("string").alias("field"), F.lit(rule).alias("rule"))
+def one_reason(field: str | None, rule: str) -> Column:
+    """`reasons` for rows that all fail in the same way."""
+    return F.array(F.struct(F.lit(field), F.lit(rule))).cast(REASONS_TYPE)
 
 
 def broken_rules(rules: Sequence[Rule]) -> Column:
-    """The field and name of each broken rule, in the order of `rules`."""
-    entries = (F.when(rule.holds, None).otherwise(reason(rule.field, rule.name)) for rule in rules)
-    return F.array_compact(F.array(*entries)).cast(REASONS_TYPE)
+    """`reasons` that name each failing field once, with the first of its rules that it breaks."""
+    branches = dict.fromkeys((rule.field for rule in rules), "")
+    for rule in rules:
+        reason = f"struct('{rule.field}', '{rule.name}')"
+        branches[rule.field] += f" WHEN ({rule.condition}) IS NOT TRUE THEN {reason}"
+    reasons = ", ".join(f"CASE {cases} END" for cases in branches.values())
+    return F.expr(f"CAST(array_compact(array({reasons})) AS {REASONS_TYPE})")
 
 
 def check(rows: DataFrame, rules: Sequence[Rule]) -> Checked:
     """Split `rows` by the rules. Reasons are worked out only for the rows that fail."""
     passes = all_hold(rules)
-    return Checked(rows.where(passes), rows.where(~passes).withColumn("reasons", broken_rules(rules)))
+    failed = rows.where(~passes).withColumn("reasons", broken_rules(rules))
+    return Checked(rows.where(passes), failed)

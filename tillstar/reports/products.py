@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import as_total, total
-from tillstar.functions.parsing import read_date
 from tillstar.functions.text import fold
 from tillstar.normalized.offers import accepted_parents, offer_order_lines
 from tillstar.operators.frames import last_per_key
@@ -94,7 +93,7 @@ def discounts(lines: DataFrame, products: DataFrame) -> DataFrame:
 def days_of_cover(valid: FeedRows, until: date, days: int = 90) -> DataFrame:
     """How long each product's latest stock lasts at its rate of sale in the `days` to `until`."""
     accepted = accepted_parents(valid)
-    is_recent = read_date(F.col("order_date")).between(until - timedelta(days - 1), until)
+    is_recent = F.col("order_day").between(until - timedelta(days - 1), until)
     recent = accepted["orders"].where(is_recent)
     sales = offer_order_lines(valid["order_lines"], recent, accepted["products"]).winners()
     sold = sales.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))

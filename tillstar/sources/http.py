@@ -16,9 +16,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillstar.operators.frames import local_frame
+from tillstar.operators.frames import local_frame, parse_schema
 
 # The fetching code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,7 +78,7 @@ def fetch(
 
     Every action on the result calls the service again, so write it to a table first.
     """
-    schema = StructType.fromDDL(_ATTEMPT_SCHEMA)
+    schema = parse_schema(_ATTEMPT_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,9 +13,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillstar.operators.frames import empty_frame
+from tillstar.operators.frames import column_types, empty_frame
 from tillstar.storage import files
 
 
@@ -45,7 +44,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = schema
         self._base_note = files.join(path, "_base")
 
     def start_from(self, stored_path: str) -> None:
@@ -69,10 +68,8 @@ class Table:
         if load.name in finished:
             return
         folder = f"load={len(finished):09d}.{load.name}.{uuid.uuid4().hex[:8]}"
-        columns = [
-            f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`"
-            for column in self.schema
-        ]
+        types = column_types(self.schema)
+        columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
         writer = rows.selectExpr(*columns).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(files.join(self.path, folder))
@@ -122,7 +119,7 @@ class SnapshotTable(Table):
 
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Make `rows` the content of the snapshot table `name`, and read it back."""
-    table = SnapshotTable(rows.sparkSession, files.join(folder, name), rows.schema.simpleString())
+    table = SnapshotTable(rows.sparkSession, files.join(folder, name), rows.schema.toDDL())
     table.write(rows, Load())
     return table.read()
 

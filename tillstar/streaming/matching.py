@@ -75,17 +75,14 @@ class LineMatches:
     def _events(self, feed: Feed, settings: StreamSettings) -> DataFrame:
         raw = read_arrivals(self.spark, self._inboxes[feed], feed.table, settings)
         is_mark = F.isnull("row_id")
-        rows = feed.typed(raw.where(all_hold(feed.rules()) | is_mark))
+        rows = feed.parse(raw).where(all_hold(feed.rules()) | is_mark)
+        values = {field.name: F.expr(field.value) for field in feed.fields}
+        # The optimizer drops null join keys early, so marks get an id that no order has.
+        values["order_id"] = F.when(is_mark, 0).otherwise(values["order_id"])
         # Spark's first watermark is its epoch. Counting from year 1 puts every arrival after that,
         # and keeps the session's time zone out of it.
         micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', received_at)"
-        # The optimizer drops null join keys in the scan, so marks get an id that no order has.
-        timed = rows.withColumns(
-            {
-                "event_time": F.expr(f"timestamp_micros({micros})"),
-                "order_id": F.when(is_mark, 0).otherwise(F.col("order_id")),
-            }
-        )
+        timed = rows.withColumns({**values, "event_time": F.expr(f"timestamp_micros({micros})")})
         return timed.withWatermark("event_time", f"{int(self._lateness.total_seconds())} seconds")
 
     def _write(self, pairs: DataFrame, load: Load) -> None:

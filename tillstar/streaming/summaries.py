@@ -81,7 +81,8 @@ class FeedQuality:
 
     def _add_to_windows(self, raw: DataFrame) -> DataFrame:
         """Rows are counted per day first, so that days and not rows are copied into windows."""
-        days = raw.groupBy(F.col("received_at").cast("date").alias("day"), "source_file").agg(
+        parsed = ORDER_LINES.parse(raw).withColumn("day", F.col("received_at").cast("date"))
+        days = parsed.groupBy("day", "source_file").agg(
             F.count("*").alias("rows_read"),
             F.count_if(~all_hold(ORDER_LINES.rules())).alias("rows_invalid"),
         )

@@ -14,7 +14,7 @@ from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import number_rows
 from tillstar.quality.feeds import ACTIVE_PRODUCT
 from tillstar.quality.quarantine import as_quarantined, record_of
-from tillstar.quality.rules import Checked, Rule, all_hold, below, check, max_length, reason
+from tillstar.quality.rules import Checked, Rule, all_hold, below, check, max_length, one_reason
 from tillstar.storage.tables import Load, Table
 
 # The texts that the warehouse gives to a new category and to a product without one.
@@ -31,7 +31,7 @@ class Dimension:
     entity: str
     attributes: tuple[str, ...]
     cleaning: Callable[[], dict[str, Column]]
-    rules: Callable[[], list[Rule]]
+    rules: tuple[Rule, ...]
     defaults: Callable[[Load], dict[str, Column]]
 
     @property
@@ -48,7 +48,7 @@ class Dimension:
 
     def storable(self, staged: DataFrame) -> DataFrame:
         """The cleaned rows that fit the dimension's columns."""
-        return self.clean(staged).where(all_hold(self.rules()))
+        return self.clean(staged).where(all_hold(self.rules))
 
     def version(self) -> Column:
         """Equal for rows whose attributes agree once folded; a null agrees only with a null."""
@@ -57,7 +57,7 @@ class Dimension:
     def candidates(self, staged: DataFrame, stored: DataFrame) -> Checked:
         """The cleaned rows of the ids that `stored` lacks, split by whether they fit."""
         unknown = lookup(self.clean(staged), stored.select(self.id), [self.id], "row_id", "anti")
-        return check(unknown, self.rules())
+        return check(unknown, self.rules)
 
     def conflicts(self, staged: DataFrame, stored: DataFrame) -> DataFrame:
         """The new ids that arrive in more than one version."""
@@ -91,7 +91,7 @@ class Dimension:
 
     def turn_away(self, unfit: DataFrame, conflicting: DataFrame) -> DataFrame:
         """Bring both kinds of refused rows into the quarantine's layout."""
-        explained = conflicting.withColumn("reasons", F.array(reason(self.id, "conflict")))
+        explained = conflicting.withColumn("reasons", one_reason(self.id, "conflict"))
         failed = unfit.unionByName(explained.select(*unfit.columns))
         return as_quarantined(failed, self.entity, record_of([self.id, *self.attributes]))
 
@@ -100,7 +100,7 @@ CUSTOMER = Dimension(
     "customer",
     attributes=("full_name", "email", "phone", "city", "country", "segment"),
     cleaning=lambda: {"full_name": full_name("first_name", "last_name")},
-    rules=lambda: [max_length("full_name", FULL_NAME_WIDTH)],
+    rules=(max_length("full_name", FULL_NAME_WIDTH),),
     defaults=lambda load: {"registered_on": F.lit(load.time.date()), "active": F.lit(True)},
 )
 PRODUCT = Dimension(
@@ -110,7 +110,7 @@ PRODUCT = Dimension(
         "product_name": F.trim("product_name"),
         "category": F.coalesce(F.trim("category"), F.lit(NO_CATEGORY)),
     },
-    rules=lambda: [below("price", PRICE_LIMIT)],
+    rules=(below("price", PRICE_LIMIT),),
     defaults=lambda load: {"status": F.lit(ACTIVE_PRODUCT)},
 )
 

@@ -27,7 +27,7 @@ def feed_orphans(raw: FeedRows) -> DataFrame:
         children = _children(valid[child.entity], relation, field.name)
         missing = _without(children, accepted[parent.entity], field.name)
         sent = raw[parent.entity].select(
-            field.value().alias("parent_id"), F.lit("refused").alias("cause")
+            field.read().alias("parent_id"), F.lit("refused").alias("cause")
         )
         found.append(missing.join(sent.distinct(), "parent_id", "left"))
     return union_all(found).select(

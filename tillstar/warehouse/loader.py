@@ -13,13 +13,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.parsing import read_date
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
-from tillstar.quality.feeds import ORDERS, FeedRows, batch_ids, validate_feeds
+from tillstar.quality.feeds import (
+    ORDERS,
+    REAL_ORDER_DATE,
+    FeedRows,
+    batch_ids,
+    validate_feeds,
+    with_order_day,
+)
 from tillstar.quality.quarantine import record_of
-from tillstar.quality.rules import Rule, check
+from tillstar.quality.rules import check
 from tillstar.storage.scratch import scratch_scope
 from tillstar.storage.tables import Load, Table
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension, insert_categories
@@ -125,8 +131,8 @@ def data_errors(warehouse: Warehouse, staged: FeedRows, run: Load) -> DataFrame:
     These are all rows of a new id that comes in several versions, new customers whose full name is
     too long, and orders whose date does not read. A product with too high a price is only dropped.
     """
-    readable = Rule("order_date", read_date(F.col("order_date")).isNotNull(), "bad_date")
-    found = [ORDERS.turn_away(check(staged["orders"], [readable]).failed, record_of(ORDERS.names))]
+    undated = check(with_order_day(staged["orders"]), [REAL_ORDER_DATE]).failed
+    found = [ORDERS.turn_away(undated, record_of(ORDERS.names))]
     for dimension, rows, table in _members(warehouse, staged):
         stored = table.read(without=run)
         candidates, unfit = dimension.candidates(rows, stored)
