@@ -15,6 +15,15 @@ def week_of_year(day: Column) -> Column:
     return F.ceil((F.dayofyear(day) + days_before_new_year) / 7).cast("int")
 
 
+def seconds_since_year_one(moment: Column | str) -> Column:
+    """The exact seconds on the wall clock up to a timestamp without a zone.
+
+    Spark's `timestampdiff` and casts would bring in the session's zone and its daylight saving.
+    """
+    start = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return F.try_subtract(moment, start).cast("decimal(18,6)")
+
+
 @dataclass(frozen=True)
 class Calendar:
     """The days on which sales can be stored. Keys count from `first_day`, so it must not change."""

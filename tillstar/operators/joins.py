@@ -6,7 +6,7 @@ as facts against a per-product aggregate. So hot keys are found with a sketch an
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -23,21 +23,29 @@ class HotKeys:
     """The keys that hold too many of a table's rows for one task, found on first use.
 
     `spread_by` names columns that tell the rows of one key apart. Salts are a hash of them, so a
-    retried task salts its rows as the first attempt did.
+    retried task salts its rows as the first attempt did. `within` may give the hot values of a part
+    of the key: if there are none, the search is spared.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        spread_by: Sequence[str],
+        within: "HotKeys | None" = None,
+    ):
         self._rows = rows
         self.keys = list(keys)
         self._spread_by = list(spread_by)
+        self._within = within
 
     @cached_property
     def ways(self) -> dict[int, int]:
         """Into how many parts each hot key is split, by the key's hash."""
-        if fits_one_task(self._rows):
+        if (self._within and not self._within.ways) or fits_one_task(self._rows):
             return {}
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hashes = self._rows.select(F.xxhash64(*self.keys).alias("key"))
+        hashes = self._rows.select(self._hash().alias("key"))
         hot = frequent_values(hashes, "key", HOT_SHARE).collect()
         # Parts of half a partition leave room for the other keys that share their task.
         ways = {key: math.ceil(2 * partitions * estimate / total) for key, estimate, total in hot}
@@ -55,7 +63,9 @@ class HotKeys:
         return own.withColumn(name, one), partner.withColumn(name, every)
 
     def _hash(self) -> Column:
-        return F.xxhash64(*self.keys)
+        """A hash depends on the type, and a partner's key may be narrower or wider than ours."""
+        types = dict(self._rows.dtypes)
+        return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
 
 
 def balanced_join(
@@ -73,7 +83,7 @@ def balanced_join(
     """
     if how not in (("inner", "left") if other_hot else ("inner", "left", "semi", "anti")):
         raise ValueError(f"a {how} join cannot be salted this way")
-    if fits_one_task(rows) and not other_hot or fits_broadcast(other):
+    if (not other_hot and fits_one_task(rows)) or fits_broadcast(other):
         return rows.join(other, hot.keys, how)
     salts = []
     if hot.ways:
@@ -94,3 +104,16 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key."""
     return balanced_join(rows, table, HotKeys(rows, keys, [spread_by]), how)
+
+
+def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that thins a large table out in its scan, ahead of a join to the far smaller `wanted`.
+
+    It keeps exactly the wanted keys if Spark can broadcast them, or else their range, which lets
+    Parquet skip the files of other periods wherever keys grow with time.
+    """
+    keys = wanted.select(key)
+    if fits_broadcast(keys):
+        return lambda table: table.join(keys.distinct(), key, "semi")
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return lambda table: table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))

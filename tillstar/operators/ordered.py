@@ -85,10 +85,15 @@ def ordered_scan(
     sliced = _slice(rows, [*keys, *order])
     part = Window.partitionBy("_slice", *keys).orderBy("_place")
     results = {name: one.within_slice(one.value, part) for name, one in measures.items()}
-    if _has_several_slices(sliced):
+    if (slices := _slice_count(sliced)) > 1:
         # Only a slice's first and last group can reach into another: two rows per slice at most.
         carried = F.broadcast(_carried_over(sliced, keys, measures))
-        sliced = sliced.withColumn("_part", F.struct("_slice", *keys)).join(carried, "_part", "left")
+        # Hashing the slice numbers would put several slices in some tasks and none in others.
+        sliced = (
+            sliced.repartitionById(slices, F.col("_slice"))
+            .withColumn("_part", F.struct("_slice", *keys))
+            .join(carried, "_part", "left")
+        )
         for name, measure in measures.items():
             results[name] = measure.combine(results[name], F.col("_carried")[name])
     return sliced.withColumns(results).select(*rows.columns, *measures)
@@ -100,7 +105,7 @@ def number_rows(
     """Number all rows in `order` without gaps, starting just above `after`."""
     sliced = _slice(rows, order)
     number = F.col("_place") % (1 << _ROW_BITS) + (after + 1)
-    if _has_several_slices(sliced):
+    if _slice_count(sliced) > 1:
         # One row per slice.
         offsets = F.broadcast(_carried_over(sliced, [], {"rows": row_number()}))
         sliced = sliced.join(offsets, F.col("_slice") == F.col("_part._slice"), "left")
@@ -148,11 +153,11 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort into slices. The result is written, as the slice bounds differ from plan to plan."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
-    return placed.withColumn("_slice", F.shiftright("_place", _ROW_BITS))
+    return placed.withColumn("_slice", F.shiftright("_place", _ROW_BITS).cast("int"))
 
 
-def _has_several_slices(sliced: DataFrame) -> bool:
-    return len(sliced.inputFiles()) > 1
+def _slice_count(sliced: DataFrame) -> int:
+    return len(sliced.inputFiles())
 
 
 def _carried_over(

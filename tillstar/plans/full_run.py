@@ -23,6 +23,7 @@ from tillstar.plans.settings import RunSettings
 from tillstar.sources.http import endpoint_requests
 from tillstar.sources.rest import land_responses
 from tillstar.storage import files
+from tillstar.storage.scratch import materialize, scratch_scope
 from tillstar.storage.tables import Load
 from tillstar.warehouse.contents import table_size, table_sizes
 from tillstar.warehouse.loader import load_delivery
@@ -68,16 +69,25 @@ def run_etl(spark: SparkSession, settings: RunSettings, load: Load | None = None
     """
     load = load or Load()
     sources, failures = ingest_sources(spark, settings, load)
-    feeds = dict(sources["csv"].valid) if "csv" in sources else {}
-    comments = {"comments": sources["api"].valid["comments"]} if "api" in sources else {}
+    valid = dict(sources["csv"].valid) if "csv" in sources else {}
+    if "api" in sources:
+        valid["comments"] = sources["api"].valid["comments"]
     normalized = NormalizedStore(spark, files.join(settings.target, "normalized"))
     warehouse = Warehouse(spark, settings.target, settings.calendar)
-    summary, *_ = run_together(
-        spark,
-        partial(write_run_summary, spark, sources, settings.target),
-        partial(normalized.load, feeds, load),
-        partial(load_delivery, warehouse, feeds | comments, load, strict=settings.strict),
-    )
+    with scratch_scope(spark):
+        # Both loads read the valid rows several times, so these are worked out once.
+        summary, *copies = run_together(
+            spark,
+            partial(write_run_summary, spark, sources, settings.target),
+            *(partial(materialize, rows) for rows in valid.values()),
+        )
+        valid = dict(zip(valid, copies, strict=True))
+        to_stage = valid if settings.derive_unit_price else _without_unit_price(valid)
+        run_together(
+            spark,
+            partial(normalized.load, valid, load),
+            partial(load_delivery, warehouse, to_stage, load, strict=settings.strict),
+        )
     return RunResult(sources, failures, summary, normalized, warehouse)
 
 
@@ -114,3 +124,10 @@ def _ingest_service(spark: SparkSession, settings: RunSettings, load: Load) -> I
         requests = endpoint_requests(spark, settings.api_base_url, settings.api_endpoints)
         responses = land_responses(requests, settings.target, load, settings.retry)
     return ingest_api(responses, settings.target, load, settings.retry)
+
+
+def _without_unit_price(valid: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        entity: rows.withColumn("unit_price", F.lit("0.00")) if entity == "order_lines" else rows
+        for entity, rows in valid.items()
+    }

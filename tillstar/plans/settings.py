@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from tillstar.functions.calendar import DEFAULT_CALENDAR, Calendar
+from tillstar.functions.calendar import Calendar
 from tillstar.quality.api import RESOURCES
 from tillstar.sources.database import Database
 from tillstar.sources.http import RetryPolicy
@@ -18,6 +18,9 @@ class RunSettings:
     The REST service is called at `api_base_url`, unless `api_responses` names a Parquet table of
     answers that were landed earlier. The queries in `query_folder` run on `database`, or else on
     the session's catalog. `csv_routes` assigns file names to feeds where their names mislead.
+
+    With `strict`, a data error keeps the whole delivery out of the star. Without
+    `derive_unit_price`, facts get a unit price of 0, as the feeds deliver none.
     """
 
     target: str
@@ -29,8 +32,9 @@ class RunSettings:
     retry: RetryPolicy = RetryPolicy()
     query_folder: str | None = None
     database: Database | None = None
-    calendar: Calendar = DEFAULT_CALENDAR
+    calendar: Calendar | None = None
     strict: bool = False
+    derive_unit_price: bool = True
 
     @classmethod
     def from_json(cls, text: str) -> "RunSettings":

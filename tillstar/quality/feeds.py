@@ -23,7 +23,8 @@ class Field:
 
     `header` is its other spelling in CSV files and `width` that of its staging column. `minimum`
     bounds a number's value or a text's length. A field with a `default` may be missing. Without
-    an `essential` field, a row is of no use even as unchecked text.
+    an `essential` field, a row is of no use even as unchecked text. `blank` stands in where a table
+    that is conformed to the feed has no such column at all.
     """
 
     name: str
@@ -33,6 +34,7 @@ class Field:
     width: int | None = None
     default: str | None = None
     essential: bool = False
+    blank: str = ""
 
     @property
     def value(self) -> str:
@@ -79,6 +81,22 @@ class Feed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, self.table)
 
+    def conform(self, rows: DataFrame, row_id: Column, source: str) -> DataFrame:
+        """Give a table of any other source this feed's raw layout, ready to be validated.
+
+        A field is taken from the column of its name, else from that of its header spelling. Only an
+        absent column is filled in; a null stays null. `row_id` must number the rows uniquely.
+        """
+
+        def text(field: Field) -> Column:
+            present = [name for name in (field.name, field.header) if name in rows.columns]
+            value = F.col(present[0]) if present else F.lit(field.default or field.blank)
+            return value.cast("string").alias(field.name)
+
+        lineage = (row_id.cast("bigint"), F.lit(None).cast("int"), F.localtimestamp(), F.lit(source))
+        traced = (value.alias(name) for name, value in zip(LINEAGE_COLUMNS, lineage, strict=True))
+        return rows.select(*traced, *map(text, self.fields))
+
     def parse(self, raw: DataFrame) -> DataFrame:
         """Add the numbers that the rules look at, beside the text that they are read from."""
         numbers = {field.value: field.read() for field in self.fields if field.type != TEXT}
@@ -140,8 +158,8 @@ PRODUCTS = Feed(
         Field("product_id", "ProductID", INTEGER, minimum=1, essential=True),
         Field("product_name", "ProductName", minimum=1, width=200, essential=True),
         Field("category", "Category", width=100),
-        Field("price", "Price", AMOUNT, essential=True),
-        Field("stock", "Stock", INTEGER),
+        Field("price", "Price", AMOUNT, essential=True, blank="0"),
+        Field("stock", "Stock", INTEGER, blank="0"),
     ),
 )
 ORDERS = Feed(
@@ -158,8 +176,8 @@ ORDER_LINES = Feed(
     (
         Field("order_id", "OrderID", INTEGER, minimum=1, essential=True),
         Field("product_id", "ProductID", INTEGER, minimum=1, essential=True),
-        Field("quantity", "Quantity", INTEGER, minimum=1, essential=True),
-        Field("total_price", "TotalPrice", AMOUNT, essential=True),
+        Field("quantity", "Quantity", INTEGER, minimum=1, essential=True, blank="0"),
+        Field("total_price", "TotalPrice", AMOUNT, essential=True, blank="0"),
     ),
 )
 FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES)

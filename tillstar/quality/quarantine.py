@@ -14,7 +14,7 @@ QUARANTINE_SCHEMA = f"""entity string, source_file string, batch_id int, row_id
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, files.join(folder, "quarantine"), QUARANTINE_SCHEMA)
+    return Table(spark, files.join(folder, "quarantine"), QUARANTINE_SCHEMA, sparse=True)
 
 
 def record_of(fields: Iterable[str]) -> Column:

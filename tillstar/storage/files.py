@@ -53,12 +53,12 @@ def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders in which a Spark write ran to its end."""
     system, pattern = locate(spark, join(literal(folder), "*", "_SUCCESS"))
     markers = system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return sorted(marker.getPath().toString().split("/")[-2] for marker in markers)
 
 
 def copy(spark: SparkSession, file: FileInfo, path: str) -> FileInfo:
-    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
     settings = spark._jsc.hadoopConfiguration()
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
     utilities.copy(*locate(spark, file.path), *locate(spark, path), False, settings)
     return FileInfo(posixpath.basename(path), path, file.size)
 

@@ -15,8 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.frames import column_types, empty_frame
+from tillstar.operators.sizes import fits_one_task
 from tillstar.storage import files
 
+# The last part is random, so that no attempt meets what a dead one left behind.
+_LOAD_FOLDER = re.compile(r"load=(?P<number>\d+)\.(?P<name>[^.]+)\.\w+")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -39,12 +43,17 @@ class Load:
 
 
 class Table:
-    """An append-only table: the rows of all its loads."""
+    """An append-only table: the rows of all its loads.
+
+    A `sparse` table gets a few rows out of many, such as rejects. They are gathered before they are
+    written, so that not every input split leaves a tiny file.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, sparse: bool = False):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._sparse = sparse
         self._base_note = files.join(path, "_base")
 
     def start_from(self, stored_path: str) -> None:
@@ -56,22 +65,23 @@ class Table:
 
     def loads(self) -> dict[str, str]:
         """The folder of each finished load by its name, oldest first."""
-        folders = files.finished_folders(self.spark, self.path)
-        return {folder.split(".")[1]: files.join(self.path, folder) for folder in folders}
+        return {found["name"]: files.join(self.path, found[0]) for found in self._finished()}
 
     def has(self, load: Load) -> bool:
         return load.name in self.loads()
 
     def write(self, rows: DataFrame, load: Load) -> None:
         """Write the table's columns of `rows` as `load`, unless that is done already."""
-        finished = self.loads()
-        if load.name in finished:
+        finished = self._finished()
+        if any(found["name"] == load.name for found in finished):
             return
-        folder = f"load={len(finished):09d}.{load.name}.{uuid.uuid4().hex[:8]}"
-        types = column_types(self.schema)
-        columns = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items())
-        writer = rows.selectExpr(*columns).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        number = int(finished[-1]["number"]) + 1 if finished else 1
+        folder = f"load={number:09d}.{load.name}.{uuid.uuid4().hex[:8]}"
+        types = column_types(self.schema).items()
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types))
+        if self._sparse and not fits_one_task(rows):
+            rows = rows.hint("rebalance")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(files.join(self.path, folder))
 
     def read(self, without: Load | None = None) -> DataFrame:
@@ -97,6 +107,10 @@ class Table:
                 return top
         return 0
 
+    def _finished(self) -> list[re.Match]:
+        folders = files.finished_folders(self.spark, self.path)
+        return [found for folder in folders if (found := _LOAD_FOLDER.fullmatch(folder))]
+
     def _folders(self, without: Load | None = None) -> list[str]:
         left_out = without and without.name
         folders = [folder for name, folder in self.loads().items() if name != left_out]

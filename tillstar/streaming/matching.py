@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.functions.calendar import seconds_since_year_one
 from tillstar.operators.frames import local_frame
 from tillstar.quality.feeds import ORDER_LINES, ORDERS, Feed
 from tillstar.quality.rules import all_hold
@@ -79,10 +80,9 @@ class LineMatches:
         values = {field.name: F.expr(field.value) for field in feed.fields}
         # The optimizer drops null join keys early, so marks get an id that no order has.
         values["order_id"] = F.when(is_mark, 0).otherwise(values["order_id"])
-        # Spark's first watermark is its epoch. Counting from year 1 puts every arrival after that,
-        # and keeps the session's time zone out of it.
-        micros = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0001-01-01 00:00:00', received_at)"
-        timed = rows.withColumns({**values, "event_time": F.expr(f"timestamp_micros({micros})")})
+        # Spark's first watermark is its epoch. Counting from year 1 puts every arrival after that.
+        values["event_time"] = F.timestamp_seconds(seconds_since_year_one("received_at"))
+        timed = rows.withColumns(values)
         return timed.withWatermark("event_time", f"{int(self._lateness.total_seconds())} seconds")
 
     def _write(self, pairs: DataFrame, load: Load) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.text import fold
 from tillstar.operators.frames import last_per_key
+from tillstar.operators.joins import narrowing
 from tillstar.operators.ordered import ordered_scan, previous
 from tillstar.quality.feeds import ORDERS
 from tillstar.storage.tables import Load, Table
@@ -45,9 +46,10 @@ class OrderStatuses:
     def _advance(self, arrived: DataFrame, load: Load) -> None:
         if self.table.has(load):
             return
-        touched = self.table.read().join(arrived.select("order_id").distinct(), "order_id", "semi")
+        near = narrowing(arrived, "order_id")(self.table.read())
+        known = _latest(near).join(arrived.select("order_id").distinct(), "order_id", "semi")
         chained = ordered_scan(
-            _latest(touched).unionByName(arrived),
+            known.unionByName(arrived),
             ["order_id"],
             ["row_id"],
             before=previous(F.col("current_status")),

@@ -93,7 +93,7 @@ class Dimension:
         """Bring both kinds of refused rows into the quarantine's layout."""
         explained = conflicting.withColumn("reasons", one_reason(self.id, "conflict"))
         failed = unfit.unionByName(explained.select(*unfit.columns))
-        return as_quarantined(failed, self.entity, record_of([self.id, *self.attributes]))
+        return as_quarantined(failed, f"{self.entity}s", record_of([self.id, *self.attributes]))
 
 
 CUSTOMER = Dimension(

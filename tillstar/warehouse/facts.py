@@ -10,9 +10,8 @@ from tillstar.functions.parsing import read_date
 from tillstar.functions.text import fold
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import first_per_key
-from tillstar.operators.joins import HotKeys, balanced_join, lookup
+from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrowing
 from tillstar.operators.keys import sparse_key
-from tillstar.operators.sizes import fits_broadcast
 from tillstar.storage.scratch import materialize
 from tillstar.storage.tables import Load
 from tillstar.warehouse.dimensions import category_keys
@@ -30,6 +29,7 @@ class FactMatcher:
 
     def __init__(self, orders: DataFrame, star: Star):
         self._calendar = star.calendar
+        self._prepared = False
         headers = orders.select(
             "order_id",
             "customer_id",
@@ -46,7 +46,7 @@ class FactMatcher:
         )
         # Customers are looked up per order and categories per product, before lines multiply them.
         self._orders = lookup(headers, customers, ["customer_id"], "order_row_id", "left")
-        self._hot_orders = HotKeys(headers, ["order_id"], ["order_row_id"])
+        self._hot_headers = HotKeys(headers, ["order_id"], ["order_row_id"])
         self._catalog = lookup(
             first_per_key(products, ["product_id"], "product_key"),
             category_keys(star.categories),
@@ -59,6 +59,7 @@ class FactMatcher:
         """Work out the orders and the catalog once, ahead of many calls of `match`."""
         steps = (partial(materialize, rows) for rows in (self._orders, self._catalog))
         self._orders, self._catalog = run_together(self._orders.sparkSession, *steps)
+        self._prepared = True
         return self
 
     def match(self, lines: DataFrame, facts: DataFrame, open_batches: bool = False) -> DataFrame:
@@ -76,10 +77,13 @@ class FactMatcher:
             "unit_price",
             "total_price",
         )
+        near_lines = narrowing(lines, "order_id")
+        hot_orders = HotKeys(lines, ["order_id"], ["line_row_id"])
         with_product = lookup(lines, self._catalog, ["product_id"], "line_row_id", "left")
-        with_stored = lookup(with_product, _stored_sales(facts, lines), PAIR, "line_row_id", "left")
-        hot_lines = HotKeys(lines, ["order_id"], ["line_row_id"])
-        pairs = balanced_join(with_stored, self._orders, hot_lines, "left", self._hot_orders)
+        hot_sales = HotKeys(with_product, PAIR, ["line_row_id"], within=hot_orders)
+        with_stored = balanced_join(with_product, _sales(near_lines(facts)), hot_sales, "left")
+        orders = near_lines(self._orders) if self._prepared else self._orders
+        pairs = balanced_join(with_stored, orders, hot_orders, "left", self._hot_headers)
         stored_by = F.col("stored_by")
         loaded = stored_by != F.col("batch_id") if open_batches else stored_by.isNotNull()
         return pairs.withColumn("reason", self._reason(loaded)).drop("stored_by")
@@ -103,14 +107,16 @@ class FactMatcher:
 
 
 def append_facts(warehouse: Warehouse, matched: DataFrame, load: Load) -> None:
-    """Append the pairs of `FactMatcher.match` that are new facts."""
+    """Append the pairs of `FactMatcher.match` that are new facts, by day within each file."""
     table = warehouse.facts
     filled = {
         "fact_key": sparse_key(after=table.highest("fact_key")),
         "line_total": F.col("total_price"),
         "loaded_at": load.loaded_at,
     }
-    table.write(matched.where("reason IS NULL").withColumns(filled), load)
+    new = matched.where("reason IS NULL")
+    ordered = new.sortWithinPartitions("date_key", "order_id", "line_row_id", "order_row_id")
+    table.write(ordered.withColumns(filled), load)
 
 
 def append_rejects(warehouse: Warehouse, matched: DataFrame, load: Load) -> None:
@@ -133,16 +139,7 @@ def with_source_ids(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return balanced_join(named, products, HotKeys(facts, ["product_key"], ["fact_key"]))
 
 
-def _stored_sales(facts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored sales that `lines` may repeat, each with the batch that stored it.
-
-    The fact table dwarfs a delivery, so it is narrowed in the scan, before any shuffle: to the
-    delivery's orders if Spark can broadcast them, or else to their range of ids.
-    """
-    order_ids = lines.select("order_id")
-    if fits_broadcast(order_ids):
-        near = facts.join(order_ids, "order_id", "semi")
-    else:
-        lowest, highest = order_ids.agg(F.min("order_id"), F.max("order_id")).first()
-        near = facts.where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
-    return near.groupBy(*PAIR).agg(F.min(F.coalesce("batch_id", F.lit(_NO_BATCH))).alias("stored_by"))
+def _sales(facts: DataFrame) -> DataFrame:
+    """Each stored sale once, with the batch that stored it."""
+    batch = F.coalesce("batch_id", F.lit(_NO_BATCH))
+    return facts.groupBy(*PAIR).agg(F.min(batch).alias("stored_by"))

@@ -1,6 +1,7 @@
 """The tables of the star schema."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,31 +37,26 @@ class Warehouse:
     Loaded rows also keep the delivered row that they came from; in copied rows that is null.
     """
 
-    def __init__(self, spark: SparkSession, path: str, calendar: Calendar = DEFAULT_CALENDAR):
-        def table(name: str, schema: str) -> Table:
-            return Table(spark, files.join(path, "star", name), schema)
+    def __init__(self, spark: SparkSession, path: str, calendar: Calendar | None = None):
+        """Without a `calendar`, the one of earlier loads applies, or else the default."""
+
+        def table(name: str, schema: str, sparse: bool = False) -> Table:
+            return Table(spark, files.join(path, "star", name), schema, sparse)
 
         self.spark = spark
         self.path = path
-        self.calendar = calendar
         self.staging = StagingArea(spark, files.join(path, "staging"))
         self.dates = table("dim_date", DATE_SCHEMA)
         self.categories = table("dim_category", SCHEMAS["dw_category"])
         self.customers = table("dim_customer", f"{SCHEMAS['dw_customer']}, {LINEAGE}")
         self.products = table("dim_product", f"{SCHEMAS['dw_product']}, {LINEAGE}")
         self.facts = table("fact_sales", f"{SCHEMAS['dw_fact']}, {FACT_LINEAGE}")
-        self.fact_rejects = table("fact_rejects", FACT_REJECT_SCHEMA)
+        self.fact_rejects = table("fact_rejects", FACT_REJECT_SCHEMA, sparse=True)
         self.quarantine = quarantine_table(spark, files.join(path, "star"))
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "Warehouse":
-        """A warehouse with the calendar that its loads used."""
-        warehouse = cls(spark, path)
-        days = warehouse.dates.read()
-        first_day, last_day = days.agg(F.min("calendar_date"), F.max("calendar_date")).first()
-        if first_day:
-            warehouse.calendar = Calendar(first_day, last_day)
-        return warehouse
+        stored = self._stored_calendar()
+        self.calendar = calendar or stored or DEFAULT_CALENDAR
+        if stored and stored.first_day != self.calendar.first_day:
+            raise ValueError(f"the date keys in {path} count from {stored.first_day}")
 
     def start_from(self, data_dir: str) -> "Warehouse":
         """Make a new warehouse a copy of a data folder's stored star, without rewriting it."""
@@ -72,7 +68,7 @@ class Warehouse:
 
     def fill_calendar(self) -> None:
         """Add the days that the date dimension lacks, so that a calendar can be extended."""
-        load = Load(f"until-{self.calendar.last_day}")
+        load = Load(f"{self.calendar.first_day}_{self.calendar.last_day}")
         if not self.dates.has(load):
             days = self.calendar.days(self.spark)
             self.dates.write(days.where(days.date_key > self.dates.highest("date_key")), load)
@@ -82,10 +78,14 @@ class Warehouse:
         tables = (self.facts, self.categories, self.customers, self.products)
         return Star(*(table.read() for table in tables), self.calendar)
 
+    def _stored_calendar(self) -> Calendar | None:
+        spans = self.dates.loads()
+        return Calendar(*map(date.fromisoformat, max(spans).split("_"))) if spans else None
+
 
 def read_star(spark: SparkSession, folder: str) -> Star:
     """The star of a warehouse folder, or else the stored star of a data folder."""
     if files.exists(spark, files.join(folder, "star")):
-        return Warehouse.open(spark, folder).star()
+        return Warehouse(spark, folder).star()
     names = ("dw_fact", "dw_category", "dw_customer", "dw_product")
     return Star(*(read_table(spark, folder, name) for name in names))
