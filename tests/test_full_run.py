@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import values
-from tillstar.cli import find_jobs, main
+from tillstar.cli import main
 from tillstar.normalized.store import NormalizedStore
 from tillstar.plans.full_run import run_etl
 from tillstar.plans.settings import RunSettings
@@ -14,7 +14,7 @@ from tillstar.warehouse import loader
 from tillstar.warehouse.star import Warehouse
 
 CSV_FILES = {
-    "Customers_2024.csv": "CustomerID,FirstName,LastName,Email,Phone,City,Country\n07,Zoë,Sol,,,,\n",
+    "Customers_1.csv": "CustomerID,FirstName,LastName,Email,Phone,City,Country\n07,Zoë,Sol,,,,\n",
     "catalog.csv": "product_id,product_name,category,price,stock\n1,Kite,Toys,1.005,3\n",
     "orders.csv": "OrderID,CustomerID,OrderDate,Status\n1,7,1/6/1996,New\n0,7,,\n2,7\n",
     "order_details.csv": "OrderID,ProductID,Quantity,TotalPrice\n1,1,2,2.01\n1,1,1,1\n",
@@ -28,7 +28,8 @@ ENDPOINTS = {
 
 @pytest.fixture
 def settings(tmp_path) -> dict:
-    for folder, contents in (("csv", CSV_FILES), ("api", ENDPOINTS), ("sql", {"a.sql": "SELECT 1 n"})):
+    sources = {"csv": CSV_FILES, "api": ENDPOINTS, "sql": {"a.sql": "SELECT 1 AS n"}}
+    for folder, contents in sources.items():
         (tmp_path / folder).mkdir()
         for name, content in contents.items():
             text = content if isinstance(content, str) else json.dumps(content)
@@ -74,7 +75,9 @@ def test_a_stopped_run_is_started_again_and_then_reported_on(
     ]
     assert exports["csv_notes.csv"] == [{"Note": "b", "Shift": ""}]
     assert exports["api__hours"] == ENDPOINTS["hours"]
-    assert exports["api__comments"] == [{"id": 1, "post_id": 2, "name": "n", "email": "e", "body": "b"}]
+    assert exports["api__comments"] == [
+        {"id": 1, "post_id": 2, "name": "n", "email": "e", "body": "b"}
+    ]
     assert exports["sql_a.sql"] == [{"n": 1}]
     assert documents(target / "etl_summary.json") == [
         {"csv_records": 6, "sql_records": 1, "api_records": 2, "total_records": 9}
@@ -107,14 +110,11 @@ def test_a_failing_source_does_not_stop_the_others(spark, tmp_path, settings):
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
-    assert list(listed) == list(find_jobs()) and all(listed.values())
-    assert "load_warehouse" in listed
+    assert all(listed.values())
+    assert {"job load_warehouse", "job customer_churn", "stream fact_load"} <= set(listed)
 
 
-@pytest.mark.parametrize(
-    "arguments",
-    [["job", "nothing", "data"], ["job", "kpi_summary", "data", "--target", "x"], ["run", "absent"]],
-)
-def test_mistakes_on_the_command_line_end_before_spark_starts(arguments):
+@pytest.mark.parametrize("line", ["job nothing data", "job kpi_summary data --target x", "run x"])
+def test_mistakes_on_the_command_line_end_before_spark_starts(line):
     with pytest.raises(SystemExit, match="2"):
-        main(arguments)
+        main(line.split())

@@ -39,14 +39,15 @@ def test_amounts_are_rounded_once_and_exactly(spark):
 
 def test_dates_must_be_real_days_in_a_known_form(spark):
     leap_day = dict.fromkeys(["2024-02-29", " 20240229\t", "2/29/2024"], date(2024, 2, 29))
-    unreadable = [None, "", "2026-02-29", "2026-2-1", "2026-09", "13/1/2026", "0000-01-01", "1/1/26"]
-    assert_maps(spark, read_date, leap_day | dict.fromkeys(unreadable))
+    malformed = [None, "", "2026-2-1", "2026-09", "1/1/26"]
+    unreal = ["2026-02-29", "13/1/2026", "0000-01-01"]
+    assert_maps(spark, read_date, leap_day | dict.fromkeys(malformed + unreal))
 
 
 def test_unit_price_equals_whole_number_arithmetic(spark):
     chance = random.Random(1)
     cases = [(201, 2), (10**18 - 1, 2 * 10**18 - 1), (10**18 - 1, 2 * 10**18 - 2)]
-    cases += [(chance.randrange(10**18), chance.randrange(1, 10**digits)) for digits in range(1, 19)]
+    cases += [(chance.randrange(10**18), chance.randrange(1, 10**n)) for n in range(1, 19)]
     expected = {
         (Decimal(cents) / 100, units): Decimal((2 * cents + units) // (2 * units)) / 100
         for cents, units in cases
@@ -67,15 +68,16 @@ def test_means_are_cut_off_toward_zero(spark):
 
 def test_text_is_cleaned_no_further_than_asked(spark):
     assert_maps(spark, fold, {" Música  ": " música", "A\t": "a\t", None: None})
-    assert_maps(spark, strip, {"\xa0\ta  b　\n": "a  b", "  ": ""})
+    assert_maps(spark, strip, {"\xa0\ta  b\u3000\n": "a  b", "  ": ""})
     assert_maps(spark, full_name, {(" a ", "b\t"): "a b\t", (" ", "b"): " b"}, "a string, b string")
     assert_maps(spark, comparable_email, {" A@b ": "a@b", "none": None})
     assert_maps(spark, comparable_phone, {"+9 (99) 00-01": "9990001", "999000７": None})
 
 
 def test_weeks_start_on_sunday_and_on_new_year(spark):
-    weeks = {date(2023, 1, 1): 1, date(2022, 1, 2): 2, date(2024, 12, 30): 53, date(2000, 12, 31): 54}
-    assert_maps(spark, week_of_year, weeks, "a date")
+    first_weeks = {date(2023, 1, 1): 1, date(2022, 1, 2): 2}
+    last_weeks = {date(2024, 12, 30): 53, date(2000, 12, 31): 54}
+    assert_maps(spark, week_of_year, first_weeks | last_weeks, "a date")
 
 
 def test_default_calendar(spark):

@@ -40,6 +40,7 @@ EXPECTED = {
     quality.validation_rejects: quality_sql.INVALID_ROWS,
     quality.validate_staging: quality_sql.LENIENT_COUNTS,
     quality.load_audit: quality_sql.AUDIT_COUNTS,
+    quality.feed_profile: quality_sql.FIELD_PROFILE,
     staging.load_staging_tables: staging_sql.STAGING_COUNTS,
     staging.stage_customers: staging_sql.STAGED_CUSTOMERS,
     staging.stage_products: staging_sql.STAGED_PRODUCTS,
@@ -71,6 +72,7 @@ EXPECTED = {
     warehouse.monthly_summary_merge: warehouse_sql.MONTHLY_SUMMARY,
     warehouse.foreign_key_orphans: warehouse_sql.ORPHANS,
     warehouse.reconcile_normalized_star: warehouse_sql.ORDER_DIFFERENCES,
+    warehouse.revenue_bridge: warehouse_sql.REVENUE_BRIDGE,
     reports.dashboard_refresh: reports_sql.PANELS,
     reports.kpi_summary: reports_sql.HEADLINES,
     reports.sales_by_month: reports_sql.MONTHLY_SALES,

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import values
-from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrowing
+from tillstar.operators.joins import HotKeys, absent_from, balanced_join, lookup, narrow
 from tillstar.operators.sketches import frequent_values
 
 
@@ -35,8 +35,8 @@ def test_keys_may_be_hot_on_both_sides(spark, rows, as_if_large, how):
 
 
 def test_keys_may_differ_in_width(rows, table, as_if_large):
-    narrow = table.withColumn("key", F.col("key").cast("int"))
-    assert values(lookup(rows, narrow, ["key"], "id")) == values(rows.join(table, "key"))
+    short = table.withColumn("key", F.col("key").cast("int"))
+    assert values(lookup(rows, short, ["key"], "id")) == values(rows.join(table, "key"))
 
 
 def test_salting_evens_out_the_tasks(rows, table, as_if_large):
@@ -57,11 +57,17 @@ def test_joins_that_salting_would_change_are_refused(rows, table):
         lookup(rows, table, ["key"], "id", "full")
 
 
-def test_narrowing_keeps_every_wanted_row(spark, table, any_size):
+def test_only_a_larger_table_is_narrowed_and_it_keeps_every_wanted_row(spark, table, any_size):
     wanted = spark.range(10, 15, 4).selectExpr("id AS key")
-    assert {10, 14} <= {row.key for row in narrowing(wanted, "key")(table).collect()}
-    assert narrowing(wanted, "key")(table).count() <= 5
-    assert narrowing(wanted.where("key < 0"), "key")(table).count() == 0
+    kept = {row.key for row in narrow(table, wanted, "key").collect()}
+    assert {10, 14} <= kept <= {10, 11, 12, 13, 14}
+    assert narrow(table, wanted.where("key < 0"), "key").count() == 0
+    assert narrow(wanted, table, "key") is wanted
+
+
+def test_absent_keys(spark, table, any_size):
+    delivered = spark.range(28, 32).selectExpr("id AS key")
+    assert values(absent_from(delivered, table, ["key"])) == [(30,), (31,)]
 
 
 def test_frequent_values_among_far_more_than_the_sketch_holds(spark):

@@ -6,11 +6,17 @@ from tillstar.normalized.store import NormalizedStore
 
 def test_the_first_acceptable_row_wins_and_stored_rows_never_change(spark, tmp_path):
     target = str(tmp_path / "store")
+    too_long = "5" * 51
     first = data_folder(
         tmp_path / "first",
-        feed_customers=[customer("1"), customer("1", phone="5" * 51), customer("2", phone="5" * 51)],
+        feed_customers=[customer("1"), *(customer(number, phone=too_long) for number in "12")],
         feed_products=[product("1", category="\tToys"), product("2", category=" ")],
-        feed_orders=[order("1", "9"), order("1", "1"), order("1", "1", status="Lost"), order("2", "2")],
+        feed_orders=[
+            order("1", "9"),
+            order("1", "1"),
+            order("1", "1", status="Lost"),
+            order("2", "2"),
+        ],
         feed_order_lines=[line("1", "1"), line("1", "1"), line("1", "2"), line("2", "1")],
     )
     assert values(load_normalized(spark, first, target)) == [
@@ -42,6 +48,7 @@ def test_the_first_acceptable_row_wins_and_stored_rows_never_change(spark, tmp_p
     assert values(load_normalized(spark, second, target), "rejected") == [(0,)] * 5
     after = {name: table.read() for name, table in store.tables.items()}
     assert all(values(after[name])[0] == rows[0] for name, rows in before.items())
-    assert values(after["categories"], "category_id", "category_name") == [(1, "Toys"), (2, "Audio")]
+    categories = values(after["categories"], "category_id", "category_name")
+    assert categories == [(1, "Toys"), (2, "Audio")]
     assert values(after["products"], "product_id", "category_id") == [(1, 1), (2, 2), (3, 1)]
     assert values(after["order_lines"], "product_id", "quantity") == [(1, 1), (2, 1)]

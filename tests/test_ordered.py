@@ -18,7 +18,9 @@ SCHEMA = "key string, id int, amount int, note string"
 def rows() -> list[tuple]:
     chance = random.Random(2)
     keys, notes = ["hot"] * 6 + ["a", "z", None], [None] * 40 + ["x", "y"]
-    made = [(chance.choice(keys), n, chance.randint(-9, 9), chance.choice(notes)) for n in range(300)]
+    made = [
+        (chance.choice(keys), n, chance.randint(-9, 9), chance.choice(notes)) for n in range(300)
+    ]
     return chance.sample(made, len(made))
 
 
@@ -35,7 +37,8 @@ def test_measures_carry_across_slices(spark, rows, any_size):
         amounts, ids = [row[2] for row in group], [row[1] for row in group] + [None]
         for place, row in enumerate(group, start=1):
             notes = [None] + [earlier[3] for earlier in group[: place - 1] if earlier[3]]
-            expected.append((*row, place, sum(amounts[:place]), sum(amounts), notes[-1], ids[place]))
+            sums = (sum(amounts[:place]), sum(amounts))
+            expected.append((*row, place, *sums, notes[-1], ids[place]))
     scanned = ordered.ordered_scan(
         local_frame(spark, rows, SCHEMA),
         ["key"],

@@ -29,7 +29,8 @@ def test_distinct_counts_are_within_five_percent(spark, sample):
             year::VARCHAR, 'all']) AS period FROM dated)
         GROUP BY period ORDER BY period""",
     )
-    for estimated, true in zip(values(jobs.approx_distinct_kpis(spark, sample)), exact, strict=True):
+    estimates = values(jobs.approx_distinct_kpis(spark, sample))
+    for estimated, true in zip(estimates, exact, strict=True):
         assert estimated[:2] == true[:2]
         assert estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
 
@@ -85,7 +86,8 @@ def test_centrality_equals_the_solution_on_all_edges(spark, odd_sample):
 def test_periods_and_ranks_come_in_order(spark, small_sample):
     months = [(row.year, row.month) for row in jobs.sales_by_month(spark, small_sample).collect()]
     assert months == sorted(months)
-    assert [row.rank_no for row in jobs.top_products(spark, small_sample).collect()] == [*range(1, 11)]
+    ranks = [row.rank_no for row in jobs.top_products(spark, small_sample).collect()]
+    assert ranks == list(range(1, 11))
 
 
 def test_namesakes_merge_and_ties_go_by_name_with_null_first(spark, tmp_path):

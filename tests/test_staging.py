@@ -28,7 +28,8 @@ def test_rows_are_staged_as_plain_text_or_quarantined_with_reasons(spark, area,
     area.stage(valid, Load("first", NOON), invalid)
 
     columns = ("order_id", "product_id", "total_price", "unit_price", "source", "loaded_at")
-    assert values(area.read("order_lines"), *columns) == [("7", "2", "2.01", "1.01", "CSV", NOON)] * 2
+    lines = values(area.read("order_lines"), *columns)
+    assert lines == [("7", "2", "2.01", "1.01", "CSV", NOON)] * 2
     refused, invalid = values(area.quarantine.read(), "entity", "reasons", "record")
     assert refused[:2] == ("customers", [("phone", "too_long")])
     assert dict(invalid[1]) == {
@@ -69,7 +70,8 @@ def test_a_half_written_delivery_is_not_pending(spark, area, tmp_path):
 def test_any_table_can_be_conformed_to_a_feed(spark, area):
     rows = [(7, 8, "Kite", Decimal("1.5")), (9, 9, None, Decimal(2))]
     schema = "product_id int, ProductID int, ProductName string, Price decimal(3,1)"
-    raw = PRODUCTS.conform(local_frame(spark, rows, schema), F.col("product_id"), "catalog.sql")
-    area.stage({"products": PRODUCTS.valid(raw)}, Load(), source="SQL")
+    table, load = local_frame(spark, rows, schema), Load()
+    raw = PRODUCTS.conform(table, F.col("product_id"), "catalog.sql", load)
+    area.stage({"products": PRODUCTS.valid(raw)}, load, source="SQL")
     staged = values(area.read("products"), *PRODUCTS.names, "source", "source_file")
     assert staged == [("7", "Kite", "", "1.50", "0", "SQL", "catalog.sql")]

@@ -28,8 +28,8 @@ def test_a_load_is_written_once(spark, tmp_path):
 
 def test_files_of_an_unfinished_load_are_never_read(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
-    unmarked = spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(str(tmp_path / "load=000000001.first.dead"))
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(3).write.options(**no_marker).parquet(str(tmp_path / "load=000000001.first.dead"))
     assert not table.has(Load("first"))
     table.write(spark.range(1), Load("first"))
     assert values(table.read()) == [(0,)]

@@ -21,8 +21,9 @@ from tests.builders import (
     stored_product,
 )
 from tests.comparison import values
+from tillstar.cli import main
 from tillstar.quality.feeds import ORDERS
-from tillstar.storage.tables import Table
+from tillstar.storage.tables import Load, Table
 from tillstar.streaming.loads import stream_customers, stream_facts
 from tillstar.streaming.matching import LineMatches
 from tillstar.streaming.order_status import OrderStatuses
@@ -158,7 +159,8 @@ def test_lines_meet_orders_within_a_week_and_are_then_forgotten(spark, inbox, ta
     assert matches.table.read().count() == 0
 
     end = NOON + week
-    deliver(inbox, "feed_order_lines", [line("3", "1", received_at=end + gap) for gap in (tick * 0, tick)])
+    lines = [line("3", "1", received_at=end), line("3", "1", received_at=end + tick)]
+    deliver(inbox, "feed_order_lines", lines)
     orders = [order("1", "1", received_at=end), order("2", "1", received_at=end + tick)]
     deliver(order_inbox, "feed_orders", orders)
     matches.close_until(end + tick)
@@ -171,3 +173,19 @@ def test_lines_meet_orders_within_a_week_and_are_then_forgotten(spark, inbox, ta
     ]
     closing_marks = 1 + 4
     assert query.lastProgress.stateOperators[0].numRowsTotal == closing_marks
+
+
+def test_streams_feed_a_warehouse_from_the_command_line(spark, tmp_path, inbox, target):
+    data = data_folder(
+        tmp_path,
+        dw_category=[stored_category("Toys")],
+        dw_product=[stored_product(1)],
+        feed_orders=[order("1", "7")],
+    )
+    warehouse = Warehouse(spark, target).start_from(data)
+    warehouse.staging.stage({"orders": ORDERS.valid(ORDERS.read(spark, data))}, Load())
+    deliver(f"{inbox}-customers", "feed_customers", [customer("7")])
+    deliver(inbox, "feed_order_lines", [line("1", "1")])
+    for stream in [("customer_dimension", f"{inbox}-customers"), ("fact_load", inbox)] * 2:
+        assert main(["stream", *stream, "--target", target], spark) == 0
+    assert values(warehouse.facts.read(), "order_id", "customer_key") == [(1, 1)]

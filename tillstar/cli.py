@@ -1,23 +1,24 @@
-"""The command line: a full run from a settings file, or one job on a data folder."""
+"""The command line: a full run from a settings file, one job on a data folder, or one stream."""
 
-import argparse
 import inspect
 import logging
 import os
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
-from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillstar.plans.full_run import run_etl
 from tillstar.plans.settings import RunSettings
 from tillstar.session import build_session
+from tillstar.storage import files
 from tillstar.storage.tables import Load
+from tillstar.streaming.runner import StreamSettings
 from tillstar.warehouse.loader import DataError
 
-JOB_PACKAGES = (
+BATCH_PACKAGES = (
     "plans",
     "sources",
     "sinks",
@@ -29,54 +30,52 @@ JOB_PACKAGES = (
     "models",
 )
 
+# Spark starts only once the arguments have proved usable.
+SessionSource = Callable[[], SparkSession]
 
-def public_functions(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
 
+class UsageError(Exception):
+    pass
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of each package's `jobs` module, by name."""
-    modules = (import_module(f"tillstar.{package}.jobs") for package in JOB_PACKAGES)
-    return {name: job for module in modules for name, job in public_functions(module).items()}
+
+def find_jobs(*packages: str) -> dict[str, Callable]:
+    """The public functions of each package's `jobs` module, by name."""
+    modules = (import_module(f"tillstar.{package}.jobs") for package in packages)
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, and give its exit status."""
-    jobs, parser = find_jobs(), _parser()
+    parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
-        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
-    if options.command == "run":
-        try:
-            settings = RunSettings.from_json(os.path.expandvars(options.settings.read_text("utf-8")))
-            load = Load(options.name) if options.name else Load()
-        except (OSError, TypeError, ValueError) as error:
-            parser.error(str(error))
-        return _run(spark or build_session(options.master), settings, load)
-
-    job = jobs.get(options.job) or parser.error(f"no job is called {options.job}; try `list`")
-    if options.target and "target" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} keeps no tables, so it takes no --target")
-    target = {"target": options.target} if options.target else {}
-    result = job(spark or build_session(options.master), options.data_dir, **target)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    try:
+        return options.command(options, lambda: spark or build_session(options.master))
+    except UsageError as error:
+        parser.error(str(error))
+
+
+def _list(options: Namespace, session: SessionSource) -> int:
+    for command, packages in (("job", BATCH_PACKAGES), ("stream", ["streaming"])):
+        for name, job in find_jobs(*packages).items():
+            print(f"{command} {name}: {inspect.getdoc(job).splitlines()[0]}")
     return 0
 
 
-def _run(spark: SparkSession, settings: RunSettings, load: Load) -> int:
+def _run(options: Namespace, session: SessionSource) -> int:
+    try:
+        settings = RunSettings.from_json(os.path.expandvars(options.settings.read_text("utf-8")))
+        load = Load(options.name) if options.name else Load()
+    except (OSError, TypeError, ValueError) as error:
+        raise UsageError(error) from error
     try:
-        result = run_etl(spark, settings, load)
+        result = run_etl(session(), settings, load)
     except DataError as error:
         print(error)
         error.offending.show(truncate=False)
@@ -86,20 +85,59 @@ def _run(spark: SparkSession, settings: RunSettings, load: Load) -> int:
     return 1 if result.failures else 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
+def _job(options: Namespace, session: SessionSource) -> int:
+    target = {"target": options.target} if options.target else {}
+    job = _pick(BATCH_PACKAGES, options.name, options.data_dir, **target)
+    result = job(session(), options.data_dir, **target)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+    return 0
+
+
+def _stream(options: Namespace, session: SessionSource) -> int:
+    checkpoint = files.join(options.target, "checkpoints", options.name)
+    arguments = (options.target, StreamSettings(checkpoint, options.interval), *options.inbox)
+    _pick(["streaming"], options.name, *arguments)(session(), *arguments).awaitTermination()
+    return 0
+
+
+def _pick(packages: Sequence[str], name: str, *arguments: object, **named: object) -> Callable:
+    """The job called `name`, provided that it takes these arguments after its session."""
+    job = find_jobs(*packages).get(name)
+    if job is None:
+        raise UsageError(f"nothing is called {name}; try `list`")
+    try:
+        inspect.signature(job).bind(None, *arguments, **named)
+    except TypeError as error:
+        raise UsageError(f"{name}: {error}") from error
+    return job
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillstar", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name all jobs")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="name all jobs and streams").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="load all sources into the warehouse")
+    run.set_defaults(command=_run)
     run.add_argument("settings", type=Path, help="JSON file; $NAME stands for that variable")
     run.add_argument("--name", help="of this delivery; give it again to resume a stopped run")
 
     job = commands.add_parser("job", help="run one job")
-    job.add_argument("job")
-    job.add_argument("data_dir", help="data folder, or for reports and models a warehouse")
+    job.set_defaults(command=_job)
+    job.add_argument("name")
+    job.add_argument("data_dir", help="data folder, or for reports on the star a warehouse")
     job.add_argument("--target", help="folder for the tables that the job keeps")
     job.add_argument("--output", help="new folder for the whole result, as Parquet")
     job.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+
+    stream = commands.add_parser("stream", help="follow folders in which Parquet files arrive")
+    stream.set_defaults(command=_stream)
+    stream.add_argument("name")
+    stream.add_argument("inbox", nargs="+")
+    stream.add_argument("--target", required=True, help="folder for its tables and its progress")
+    stream.add_argument("--interval", help="such as '1 minute'; without it, stop once caught up")
     return parser

@@ -11,7 +11,7 @@ def churn_estimates(facts: DataFrame, cut_off: int, horizon: int) -> DataFrame:
     """For each buyer up to the day `cut_off`, the chance of no purchase in the next `horizon` days.
 
     The model learns from the same question asked one horizon earlier, whose answer is known by the
-    cut-off. Later facts only fill in `churned`, to judge it by.
+    cut-off. Later facts only fill in `churned`, to check it against.
     """
     day, as_of = F.col("date_key").cast("bigint"), F.col("as_of")
     known = day <= as_of

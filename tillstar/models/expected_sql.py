@@ -49,6 +49,7 @@ scored AS (
     ANTI JOIN purchases USING (customer_key, product_key)
     JOIN catalog USING (product_key) LEFT JOIN tastes USING (customer_key, shelf))
 SELECT customer_key,
-    (row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, product_key))::INT AS rank_no,
+    (row_number() OVER (PARTITION BY customer_key ORDER BY score DESC, product_key))::INT
+        AS rank_no,
     product_key, score
 FROM scored QUALIFY rank_no <= 10"""

@@ -1,6 +1,6 @@
 """The written normalised tables. Loads insert absent keys only; a stored row never changes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from tillstar.normalized import offers
 from tillstar.normalized.offers import Offer
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import union_all
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import absent_from, lookup
 from tillstar.operators.ordered import number_rows
 from tillstar.quality.feeds import ACTIVE_PRODUCT, FeedRows
 from tillstar.quality.quarantine import as_quarantined, quarantine_table, record_of
@@ -34,8 +34,13 @@ SCHEMAS = {
         line_total decimal(12,2), row_id bigint""",
 }
 
+# Fills in the columns that a table has beyond those of the rows that it accepts.
+Finish = Callable[[DataFrame], DataFrame]
+
 
 class NormalizedStore:
+    """A folder with the five tables and the quarantine of the rows that they rejected."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.tables = {
@@ -50,36 +55,15 @@ class NormalizedStore:
         and quarantined if it breaks a rule, and inserted if not. A parent that is refused takes
         its children with it.
         """
-        offered: dict[str, Offer] = {}
-
-        def insert(name: str, offer: Offer, finish: Callable[[DataFrame], DataFrame]) -> None:
-            offered[name] = offer
-            self._insert(name, offer, finish, load)
-
-        def sales_side() -> None:
-            if "customers" in valid:
-                insert("customers", offers.offer_customers(valid["customers"]), _finish_customers)
-            if "orders" in valid:
-                offer = offers.offer_orders(valid["orders"], self.tables["customers"].read())
-                insert("orders", offer, _finish_orders)
-
-        def catalog_side() -> None:
-            if "products" in valid:
-                products = valid["products"]
-                insert("categories", offers.offer_categories(products), self._finish_categories)
-                insert("products", offers.offer_products(products), self._finish_products)
-
-        def lines() -> None:
-            if "order_lines" in valid:
-                parents = (self.tables[name].read() for name in ("orders", "products"))
-                offer = offers.offer_order_lines(valid["order_lines"], *parents).materialized()
-                insert("order_lines", offer, _finish_order_lines)
-                self._quarantine("order_lines", offer, load)
-
         with scratch_scope(self.spark):
-            run_together(self.spark, sales_side, catalog_side)
-            rejects = [partial(self._quarantine, *entry, load) for entry in offered.items()]
-            run_together(self.spark, lines, *rejects)
+            rejects = []
+            for name, offer, finish in self._offers(valid):
+                table = self.tables[name]
+                if not table.has(load):
+                    absent = absent_from(offer.winners(), table.read(), offer.key)
+                    table.write(finish(absent).withColumn("loaded_at", load.loaded_at), load)
+                rejects.append(partial(self._quarantine, name, offer, load))
+            run_together(self.spark, *rejects)
 
     def account(self, valid: FeedRows, load: Load) -> DataFrame:
         """Per table, what a finished load did with the rows that it was offered."""
@@ -93,8 +77,10 @@ class NormalizedStore:
                 "inserted": self.tables[name].read_loads([load.name]),
                 "rejected": self.quarantine.read_loads([load.part(name).name]),
             }
-            for outcome, counted in outcomes.items():
-                counts.append(counted.selectExpr(f"'{name}' AS table_name", f"count(*) AS {outcome}"))
+            counts += [
+                counted.selectExpr(f"'{name}' AS table_name", f"count(*) AS {outcome}")
+                for outcome, counted in outcomes.items()
+            ]
         offers_made, inserted, rejected = map(F.sum, ("offered", "inserted", "rejected"))
         return (
             union_all(counts)
@@ -107,13 +93,21 @@ class NormalizedStore:
             )
         )
 
-    def _insert(
-        self, name: str, offer: Offer, finish: Callable[[DataFrame], DataFrame], load: Load
-    ) -> None:
-        table = self.tables[name]
-        if not table.has(load):
-            absent = offer.winners().join(table.read(), list(offer.key), "anti")
-            table.write(finish(absent).withColumn("loaded_at", load.loaded_at), load)
+    def _offers(self, valid: FeedRows) -> Iterator[tuple[str, Offer, Finish]]:
+        """Each table's offer, made only once the tables before it are written."""
+        tables = self.tables
+        if "customers" in valid:
+            yield "customers", offers.offer_customers(valid["customers"]), _finish_customers
+        if "products" in valid:
+            yield "categories", offers.offer_categories(valid["products"]), self._finish_categories
+            yield "products", offers.offer_products(valid["products"]), self._finish_products
+        if "orders" in valid:
+            offer = offers.offer_orders(valid["orders"], tables["customers"].read())
+            yield "orders", offer, _finish_orders
+        if "order_lines" in valid:
+            parents = (tables["orders"].read(), tables["products"].read())
+            offer = offers.offer_order_lines(valid["order_lines"], *parents)
+            yield "order_lines", offer.materialized(), _finish_order_lines
 
     def _quarantine(self, name: str, offer: Offer, load: Load) -> None:
         table = self.tables[name]

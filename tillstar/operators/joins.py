@@ -6,13 +6,13 @@ as facts against a per-product aggregate. So hot keys are found with a sketch an
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizes import fits_broadcast, fits_one_task
+from tillstar.operators.sizes import fits_broadcast, fits_one_task, input_bytes
 from tillstar.operators.sketches import frequent_values
 
 # A key is hot from this share of the rows on, which bounds the hot keys of a table at 400.
@@ -34,7 +34,7 @@ class HotKeys:
         spread_by: Sequence[str],
         within: "HotKeys | None" = None,
     ):
-        self._rows = rows
+        self.rows = rows
         self.keys = list(keys)
         self._spread_by = list(spread_by)
         self._within = within
@@ -42,10 +42,10 @@ class HotKeys:
     @cached_property
     def ways(self) -> dict[int, int]:
         """Into how many parts each hot key is split, by the key's hash."""
-        if (self._within and not self._within.ways) or fits_one_task(self._rows):
+        if (self._within and not self._within.ways) or fits_one_task(self.rows):
             return {}
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hashes = self._rows.select(self._hash().alias("key"))
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hashes = self.rows.select(self._hash().alias("key"))
         hot = frequent_values(hashes, "key", HOT_SHARE).collect()
         # Parts of half a partition leave room for the other keys that share their task.
         ways = {key: math.ceil(2 * partitions * estimate / total) for key, estimate, total in hot}
@@ -64,7 +64,7 @@ class HotKeys:
 
     def _hash(self) -> Column:
         """A hash depends on the type, and a partner's key may be narrower or wider than ours."""
-        types = dict(self._rows.dtypes)
+        types = dict(self.rows.dtypes)
         return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
 
 
@@ -103,17 +103,28 @@ def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key."""
-    return balanced_join(rows, table, HotKeys(rows, keys, [spread_by]), how)
+    near = narrow(table, rows, keys[0])
+    return balanced_join(rows, near, HotKeys(rows, keys, [spread_by]), how)
 
 
-def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """A filter that thins a large table out in its scan, ahead of a join to the far smaller `wanted`.
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows`, of which each key has one, whose key `stored` lacks."""
+    return rows.join(narrow(stored.select(*keys), rows, keys[0]), list(keys), "anti")
 
-    It keeps exactly the wanted keys if Spark can broadcast them, or else their range, which lets
-    Parquet skip the files of other periods wherever keys grow with time.
+
+def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin `table` out in its scan, if it is the large side of a coming join to `wanted`.
+
+    This spares a small delivery from shuffling the whole warehouse. Exactly the wanted keys are
+    kept if Spark can broadcast them. Otherwise their range is kept, which lets Parquet skip the
+    files of other periods wherever keys grow with time.
     """
     keys = wanted.select(key)
+    if fits_one_task(table) or input_bytes(table) <= input_bytes(wanted):
+        return table
     if fits_broadcast(keys):
-        return lambda table: table.join(keys.distinct(), key, "semi")
+        return table.join(keys.distinct(), key, "semi")
+    if dict(keys.dtypes)[key] not in ("int", "bigint"):
+        return table
     lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    return lambda table: table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))

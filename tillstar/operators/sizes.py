@@ -10,11 +10,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(estimate) <= settings.autoBroadcastJoinThreshold()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all the tables that `rows` is computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all the input behind `rows` is no more than one shuffle partition should hold."""
     spark = rows.sparkSession
     advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    limit = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(advised)
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return sum(sizes) <= limit
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return input_bytes(rows) <= utilities.byteStringAsBytes(advised)

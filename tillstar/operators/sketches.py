@@ -1,15 +1,41 @@
-"""Frequent values in bounded memory."""
+"""Summaries of bounded size that can be merged."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Sketches merge in two steps, so that no task receives one from every input split.
 _SPLITS_PER_MERGE = 256
 
 
+class Sketch(NamedTuple):
+    """The aggregate that builds a sketch from rows, and the one that merges such sketches."""
+
+    build: Column
+    merge: Callable[[str], Column]
+
+
+def sketch_groups(rows: DataFrame, by: Sequence[str], count: str, **sketches: Sketch) -> DataFrame:
+    """The sketches and the exact row `count` of each group; without rows there is no group.
+
+    Every input split gives a sketch per group. They merge in two steps, as a single task could not
+    take them in from a million splits.
+    """
+    merge_no = F.floor(F.spark_partition_id() / _SPLITS_PER_MERGE)
+    built = (sketch.build.alias(name) for name, sketch in sketches.items())
+    merged = (sketch.merge(name).alias(name) for name, sketch in sketches.items())
+    return (
+        rows.withColumns({"_all": F.lit(True), "_merge_no": merge_no})
+        .groupBy("_all", *by, "_merge_no")
+        .agg(F.count("*").alias(count), *built)
+        .groupBy("_all", *by)
+        .agg(F.sum(count).alias(count), *merged)
+        .drop("_all")
+    )
+
+
 def frequent_values(
     rows: DataFrame, column: str, min_share: float, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -20,20 +46,11 @@ def frequent_values(
     group gives at most 2 / `min_share` rows.
     """
     tracked, listed = F.lit(math.ceil(8 / min_share)), F.lit(math.ceil(2 / min_share))
-    partial = (
-        rows.withColumns(
-            {"_all": F.lit(True), "_merge": F.floor(F.spark_partition_id() / _SPLITS_PER_MERGE)}
-        )
-        .groupBy("_all", *by, "_merge")
-        .agg(
-            F.call_function("approx_top_k_accumulate", column, tracked).alias("sketch"),
-            F.count("*").alias("total"),
-        )
-    )
-    merged = partial.groupBy("_all", *by).agg(
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
-        F.sum("total").alias("total"),
+    sketch = Sketch(
+        F.call_function("approx_top_k_accumulate", column, tracked),
+        lambda sketches: F.call_function("approx_top_k_combine", sketches, tracked),
     )
+    merged = sketch_groups(rows, by, "total", sketch=sketch)
     entries = F.inline(F.call_function("approx_top_k_estimate", "sketch", listed))
     return merged.select(*by, entries.alias(column, "estimate"), "total").where(
         F.col("estimate") / F.col("total") >= min_share

@@ -20,8 +20,7 @@ from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import empty_frame, local_frame, union_all
 from tillstar.quality.api import RESOURCES
 from tillstar.quality.feeds import FEEDS
-from tillstar.quality.quarantine import as_quarantined, quarantine_table
-from tillstar.quality.rules import one_reason
+from tillstar.quality.quarantine import quarantine_table
 from tillstar.sinks.exports import group_name, write_json, write_json_groups, write_record_groups
 from tillstar.sources.csv_folder import CsvScan, entity_of, record_by_header, scan_folder
 from tillstar.sources.database import SOURCE_QUERY, QueryRunner, run_stored_query
@@ -65,16 +64,17 @@ def ingest_csv(
         file_numbers[routed].append(number)
 
     exports, group = files.join(target, "exports"), group_name("csv", F.col("_source_file"))
-    valid, turned_away, writes = {}, [_ragged(scan, entity, load)], []
+    valid, turned_away, writes = {}, [scan.ragged(entity, load)], []
     for feed in FEEDS:
-        records = _delivered(scan.only(file_numbers[feed.entity]), feed.names, load)
+        records = scan.only(file_numbers[feed.entity]).delivered(feed.names, load)
         passed, invalid = feed.validate(records.where("NOT ragged"))
         valid[feed.entity] = passed
         turned_away.append(invalid)
         exported = passed.selectExpr(*feed.names, "source_file AS _source_file")
         writes.append(partial(write_json_groups, exported, exports, group))
-    unrouted = _delivered(scan.only(file_numbers[None]), [], load).where("NOT ragged")
-    writes.append(partial(write_record_groups, unrouted, exports, group, record_by_header()))
+    unrouted = scan.only(file_numbers[None]).records().where("NOT ragged")
+    tagged = unrouted.withColumnRenamed("file_name", "_source_file")
+    writes.append(partial(write_record_groups, tagged, exports, group, record_by_header()))
     quarantine, rejects = quarantine_table(spark, target), load.part("csv")
     run_together(spark, *writes, partial(quarantine.write, union_all(turned_away), rejects))
     report = _file_report(scan, entity, quarantine.read_loads([rejects.name]))
@@ -164,26 +164,6 @@ def write_run_summary(
     return summary
 
 
-def _delivered(scan: CsvScan, fields: list[str], load: Load) -> DataFrame:
-    """A scan's records with the lineage of a feed's rows."""
-    return scan.records(fields).withColumns(
-        {
-            "batch_id": F.lit(None).cast("int"),
-            "received_at": load.loaded_at,
-            "source_file": F.col("file_name"),
-            "_source_file": F.col("file_name"),
-        }
-    )
-
-
-def _ragged(scan: CsvScan, entity: Column, load: Load) -> DataFrame:
-    """The records that do not match their header, with their values by column number."""
-    ragged = _delivered(scan, [], load).where("ragged")
-    explained = ragged.withColumn("reasons", one_reason(None, "ragged"))
-    by_number = F.expr("map_from_arrays(transform(fields, (text, i) -> string(i + 1)), fields)")
-    return as_quarantined(explained, entity, by_number)
-
-
 def _file_report(scan: CsvScan, entity: Column, quarantined: DataFrame) -> DataFrame:
     read = scan.records().selectExpr("file_name", "true AS was_read", "ragged")
     refused = quarantined.selectExpr("source_file AS file_name", "true AS refused")

@@ -83,6 +83,7 @@ class Resource:
         lineage = {
             "source_file": F.concat_ws("#", F.lit(self.endpoint), "fetch_id"),
             "batch_id": F.lit(None).cast("int"),
+            "received_at": F.lit(None).cast("timestamp_ntz"),
             "row_id": F.col("item_no").cast("bigint"),
         }
         return as_quarantined(failed.withColumns(lineage), self.entity, record)

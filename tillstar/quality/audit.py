@@ -1,23 +1,23 @@
 """Counts that show how much of each delivery survives validation and staging."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.quality.feeds import Feed
+from tillstar.quality.feeds import Feed, Field
 from tillstar.quality.rules import all_hold
 
 
 def audit_counts(feed: Feed, raw: DataFrame) -> DataFrame:
     """Rows read, valid and staged per batch and source file."""
     valid, fits = F.col("valid"), F.col("fits")
-    judged = feed.parse(raw).withColumns(
+    marked = feed.parse(raw).withColumns(
         {
             "feed": F.lit(feed.table),
             "valid": all_hold(feed.rules()),
             "fits": all_hold(feed.width_rules()),
         }
     )
-    return judged.groupBy("feed", "batch_id", "source_file").agg(
+    return marked.groupBy("feed", "batch_id", "source_file").agg(
         F.count("*").alias("rows_read"),
         F.count_if(valid).alias("rows_valid"),
         F.count_if(~valid).alias("rows_invalid"),
@@ -30,11 +30,31 @@ def audit_counts(feed: Feed, raw: DataFrame) -> DataFrame:
 def lenient_counts(feed: Feed, raw: DataFrame) -> DataFrame:
     """Per batch, the rows that an all-text check lets through, and how many of them are invalid."""
     lenient = F.col("lenient")
-    judged = feed.parse(raw).withColumns(
+    marked = feed.parse(raw).withColumns(
         {"feed": F.lit(feed.table), "lenient": all_hold(feed.lenient_rules())}
     )
-    return judged.groupBy("feed", "batch_id").agg(
+    return marked.groupBy("feed", "batch_id").agg(
         F.count_if(lenient).alias("passed"),
         F.count_if(~lenient).alias("failed"),
         F.count_if(lenient & ~all_hold(feed.rules())).alias("passed_but_invalid"),
     )
+
+
+def field_profile(feed: Feed, raw: DataFrame) -> DataFrame:
+    """Per batch and field, how often it is missing, empty, invalid or too long, from one scan."""
+
+    def figures(field: Field) -> Column:
+        size = F.length(field.name)
+        return F.struct(
+            F.lit(field.name).alias("field"),
+            F.count("*").alias("rows_read"),
+            F.count_if(size.isNull()).alias("missing"),
+            F.count_if(size == 0).alias("empty"),
+            F.count_if(~all_hold(field.rules())).alias("invalid"),
+            F.count_if(size > F.lit(field.width)).alias("too_long"),
+            F.max(size).alias("max_length"),
+        )
+
+    batches = feed.parse(raw).groupBy("batch_id")
+    profiled = batches.agg(F.array(*map(figures, feed.fields)).alias("fields"))
+    return profiled.select(F.lit(feed.table).alias("feed"), "batch_id", F.inline("fields"))

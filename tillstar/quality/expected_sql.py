@@ -163,3 +163,19 @@ SELECT feed, batch_id, source_file, count(*) AS rows_read, count(*) FILTER (vali
     count(*) FILTER (NOT valid) AS rows_invalid, count(*) FILTER (valid AND fits) AS rows_staged,
     count(*) FILTER (valid AND NOT fits) AS rows_refused, max(received_at) AS last_received_at
 FROM checked_rows GROUP BY ALL"""
+
+_CELLS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS feed, row_id, field, text FROM {table} UNPIVOT INCLUDE NULLS (
+        text FOR field IN (COLUMNS(* EXCLUDE (row_id, batch_id, received_at, source_file))))"""
+    for table in ("feed_customers", "feed_products", "feed_orders", "feed_order_lines")
+)
+
+FIELD_PROFILE = f"""WITH {FEED_TABLES}
+SELECT feed, batch_id, field, count(*) AS rows_read, count(*) - count(text) AS missing,
+    count(*) FILTER (text = '') AS empty,
+    count(*) FILTER (field IN string_split(bad_fields, ',')) AS invalid,
+    count(*) FILTER (length(text) > CASE WHEN field IN ('email', 'product_name') THEN 200
+        WHEN field IN ('first_name', 'last_name', 'phone', 'city', 'country', 'category') THEN 100
+        WHEN field IN ('segment', 'order_date', 'status') THEN 50 END) AS too_long,
+    max(length(text))::INT AS max_length
+FROM ({_CELLS}) JOIN checked_rows USING (feed, row_id) GROUP BY ALL"""

@@ -12,6 +12,7 @@ from tillstar.functions.parsing import AMOUNT_TYPE, read_amount, read_date, read
 from tillstar.operators.frames import evaluate_once, union_all
 from tillstar.quality.quarantine import as_quarantined, record_of
 from tillstar.quality.rules import Checked, Rule, all_hold, check, max_length, required
+from tillstar.storage.tables import Load
 
 TEXT, INTEGER, AMOUNT = "string", "bigint", AMOUNT_TYPE
 _READERS: dict[str, Callable[[Column], Column]] = {INTEGER: read_integer, AMOUNT: read_amount}
@@ -81,7 +82,7 @@ class Feed:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, self.table)
 
-    def conform(self, rows: DataFrame, row_id: Column, source: str) -> DataFrame:
+    def conform(self, rows: DataFrame, row_id: Column, source: str, load: Load) -> DataFrame:
         """Give a table of any other source this feed's raw layout, ready to be validated.
 
         A field is taken from the column of its name, else from that of its header spelling. Only an
@@ -93,7 +94,7 @@ class Feed:
             value = F.col(present[0]) if present else F.lit(field.default or field.blank)
             return value.cast("string").alias(field.name)
 
-        lineage = (row_id.cast("bigint"), F.lit(None).cast("int"), F.localtimestamp(), F.lit(source))
+        lineage = (row_id.cast("bigint"), F.lit(None).cast("int"), load.loaded_at, F.lit(source))
         traced = (value.alias(name) for name, value in zip(LINEAGE_COLUMNS, lineage, strict=True))
         return rows.select(*traced, *map(text, self.fields))
 

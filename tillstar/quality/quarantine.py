@@ -5,12 +5,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.datasets import LINEAGE, LINEAGE_COLUMNS
 from tillstar.quality.rules import REASONS_TYPE
 from tillstar.storage import files
 from tillstar.storage.tables import Table
 
-QUARANTINE_SCHEMA = f"""entity string, source_file string, batch_id int, row_id bigint,
-    record map<string,string>, reasons {REASONS_TYPE}"""
+QUARANTINE_SCHEMA = f"entity string, {LINEAGE}, record map<string,string>, reasons {REASONS_TYPE}"
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:
@@ -26,10 +26,5 @@ def record_of(fields: Iterable[str]) -> Column:
 def as_quarantined(failed: DataFrame, entity: Column | str, record: Column) -> DataFrame:
     """Bring rows that have lineage and `reasons` into the quarantine's layout."""
     return failed.select(
-        F.lit(entity).alias("entity"),
-        "source_file",
-        "batch_id",
-        "row_id",
-        record.alias("record"),
-        "reasons",
+        F.lit(entity).alias("entity"), *LINEAGE_COLUMNS, record.alias("record"), "reasons"
     )

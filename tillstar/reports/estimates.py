@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sketches import frequent_values
+from tillstar.operators.sketches import Sketch, frequent_values, sketch_groups
 from tillstar.warehouse.star import Star
 
 PERCENTILES = (25, 50, 75, 90, 99)
@@ -14,15 +14,18 @@ PERCENTILES = (25, 50, 75, 90, 99)
 # 2^14 registers per sketch, for a standard error of 0.8%.
 _SKETCH_BITS = 14
 _COUNTED = {"customers": "customer_key", "products": "product_key", "order_count": "order_id"}
-# A quantile's rank is off by at most the group's size divided by this.
-_QUANTILE_ACCURACY = 5_000
+# At this size, 99 in 100 quantiles are off by less than 0.02% in rank.
+_QUANTILE_SKETCH_SIZE = 16_384
 
 
 def monthly_sketches(star: Star) -> DataFrame:
     """One row per month, with its line count and a HyperLogLog sketch of each counted key."""
-    sketches = (F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in _COUNTED.items())
-    months = star.calendar.describe(star.facts).groupBy("year", "quarter", "month")
-    return months.agg(F.count("*").alias("line_count"), *sketches)
+    sketches = {
+        name: Sketch(F.hll_sketch_agg(key, _SKETCH_BITS), F.hll_union_agg)
+        for name, key in _COUNTED.items()
+    }
+    dated = star.calendar.describe(star.facts)
+    return sketch_groups(dated, ["year", "quarter", "month"], "line_count", **sketches)
 
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
@@ -39,25 +42,17 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 
 
 def line_total_quantiles(star: Star, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Percentiles per category and year. Each is a line total that really occurs."""
-    # The sketch holds doubles, in which whole cents are exact.
+    """Percentiles per category and year, from KLL sketches. Each is a total that really occurs."""
     cents = (F.col("line_total") * 100).cast("bigint")
-    shares = [percentile / 100 for percentile in percentiles]
-    groups = (
-        star.calendar.describe(star.facts)
-        .groupBy("category_key", "year")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.percentile_approx(cents, shares, _QUANTILE_ACCURACY).alias("values"),
-        )
-    )
-    labelled = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values"))
+    sketch = Sketch(F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE), F.kll_merge_agg_bigint)
+    group = ["category_key", "year"]
+    groups = sketch_groups(star.calendar.describe(star.facts), group, "line_count", sketch=sketch)
+    shares = F.lit([percentile / 100 for percentile in percentiles])
+    values = F.kll_sketch_get_quantile_bigint("sketch", shares)
+    labelled = F.explode(F.map_from_arrays(F.lit(list(percentiles)), values))
+    line_total = (F.col("cents") * Decimal("0.01")).cast("decimal(12,2)")
     return groups.select("*", labelled.alias("percentile", "cents")).select(
-        "category_key",
-        "year",
-        "percentile",
-        "line_count",
-        (F.col("cents") * Decimal("0.01")).cast("decimal(12,2)").alias("line_total"),
+        *group, "percentile", "line_count", line_total.alias("line_total")
     )
 
 

@@ -92,8 +92,8 @@ def fetch(
 
     # Requests are tiny but slow, so their number of tasks must not follow from their size.
     tasks = requests.sparkSession.sparkContext.defaultParallelism
-    spread = requests.select("fetch_id", "endpoint", "url").repartition(tasks, "fetch_id", "endpoint")
-    attempts = spread.mapInArrow(call_all, schema)
+    spread = requests.repartition(tasks, "fetch_id", "endpoint")
+    attempts = spread.select("fetch_id", "endpoint", "url").mapInArrow(call_all, schema)
     return attempts.select(F.monotonically_increasing_id().alias("response_id"), "*")
 
 

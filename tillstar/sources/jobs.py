@@ -14,7 +14,7 @@ from tillstar.sources.rest import delivered_records, fetch_outcomes
 def rest_fetch_outcomes(
     spark: SparkSession, data_dir: str, policy: RetryPolicy = RetryPolicy()
 ) -> DataFrame:
-    """Each fetch's outcome, attempts, waiting time and yield, to judge the service's health by."""
+    """Each fetch's outcome, attempts, waiting time and yield, which show the service's health."""
     return fetch_outcomes(read_table(spark, data_dir, "api_responses"), policy)
 
 

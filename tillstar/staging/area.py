@@ -21,7 +21,7 @@ from tillstar.storage.tables import Ledger, Load, Table
 
 @dataclass(frozen=True)
 class Layout:
-    """What one staging table holds, where its rows usually come from, and what traces them there."""
+    """What a staging table holds, its usual source, and the columns that trace a row there."""
 
     kind: Feed | Resource
     source: str
@@ -89,7 +89,7 @@ class StagingArea:
         return self.tables[entity].read_loads(deliveries).withColumn("processed", processed)
 
     def feed_rows(self, deliveries: Collection[str] | None = None) -> FeedRows:
-        """The four feeds of some deliveries, typed again. Other deliveries' files are not opened."""
+        """The four feeds of some deliveries, typed again. No other delivery's files are read."""
         return {
             feed.entity: self.tables[feed.entity]
             .read_loads(deliveries)

@@ -7,9 +7,9 @@ are ever removed: at the end of a `scratch_scope`, or else when the application
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,12 +51,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space taken within the block. No DataFrame on it may outlive the block."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch space taken within the block when it ends.
+
+    Gives a form of `materialize` for the results that must outlive the block.
+    """
+    outside = copy_context()
     folder = scratch_folder(spark, "scope")
     token = _scope.set(folder)
     try:
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _scope.reset(token)
         system, location = files.locate(spark, folder)

@@ -10,18 +10,23 @@ from tillstar.datasets import SCHEMAS
 from tillstar.storage.scratch import materialize, scratch_scope
 from tillstar.storage.tables import Load
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
     """Where a stream keeps its progress, and how it runs.
 
     With an `interval` such as "1 minute" it runs until stopped; without, it ends once it has
-    taken in all files that were there at its start.
+    taken in all files that were there at its start. `state_partitions` replaces the session's
+    shuffle partitions, each of which costs a stateful stream some files per micro-batch. It cannot
+    change once the checkpoint exists.
     """
 
     checkpoint: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    state_partitions: int | None = None
 
 
 def read_arrivals(
@@ -55,4 +60,10 @@ def start_stream(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", settings.checkpoint).start()
+    # A stream takes its own copy of the session's settings as it starts.
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, settings.state_partitions or usual)
+    try:
+        return writer.option("checkpointLocation", settings.checkpoint).start()
+    finally:
+        spark.conf.set(_PARTITIONS, usual)

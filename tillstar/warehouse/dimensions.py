@@ -10,7 +10,7 @@ from tillstar.datasets import LINEAGE_COLUMNS
 from tillstar.functions.money import PRICE_LIMIT
 from tillstar.functions.text import fold, full_name
 from tillstar.operators.frames import first_per_key
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import absent_from, lookup
 from tillstar.operators.ordered import number_rows
 from tillstar.quality.feeds import ACTIVE_PRODUCT
 from tillstar.quality.quarantine import as_quarantined, record_of
@@ -71,19 +71,19 @@ class Dimension:
             F.count("*").alias("versions"),
             F.min("first_row_id").alias("first_row_id"),
         )
-        return ids.where("versions > 1").join(stored, self.id, "anti")
+        return absent_from(ids.where("versions > 1"), stored, [self.id])
 
     def insert_new(self, staged: DataFrame, table: Table, load: Load) -> None:
         """Add the first fitting row of each new id. Keys follow the reading order, without gaps."""
         if table.has(load):
             return
         first = first_per_key(self.storable(staged), [self.id], "row_id")
-        new = first.join(table.read(), self.id, "anti")
+        new = absent_from(first, table.read(), [self.id])
         keyed = number_rows(new, ["row_id", self.id], self.key, after=table.highest(self.key))
         table.write(keyed.withColumns({**self.defaults(load), "loaded_at": load.loaded_at}), load)
 
     def refused(self, staged: DataFrame, table: Table, load: Load) -> DataFrame:
-        """After `insert_new`: the new ids' rows that did not fit, or that differ from the chosen."""
+        """After `insert_new`: the new ids' rows that do not fit, or differ from the chosen."""
         candidates, unfit = self.candidates(staged, table.read(without=load))
         chosen = table.read_loads([load.name]).select(self.id, self.version().alias("chosen"))
         compared = lookup(candidates, chosen, [self.id], "row_id")

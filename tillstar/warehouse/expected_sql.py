@@ -12,7 +12,7 @@ _PRODUCT_VERSION = f"list_transform([{_PRODUCT}], lambda text: lower(rtrim(text,
 def star_tables(first: str) -> str:
     """Common table expressions for a load in which `first` orders the rows of an id.
 
-    They give new_categories, new_customers, new_products and the judged pairs of line and order. A
+    They give new_categories, new_customers, new_products and the checked pairs of line and order. A
     pair's `known_from` is the batch that brought the last of its new dimension rows.
     """
     return f"""{FEED_TABLES},
@@ -29,7 +29,8 @@ product_candidates AS (
 new_categories AS (
     SELECT lower(category) AS folded, min(category) AS category_name, min(batch_id) AS batch_id
     FROM clean_products
-    WHERE category <> '' AND folded NOT IN (SELECT lower(rtrim(category_name, ' ')) FROM dw_category)
+    WHERE category <> ''
+        AND folded NOT IN (SELECT lower(rtrim(category_name, ' ')) FROM dw_category)
     GROUP BY folded),
 new_customers AS (
     FROM customer_candidates
@@ -57,7 +58,8 @@ pairs AS (
     SELECT line.row_id AS line_row_id, header.row_id AS order_row_id, line.batch_id,
         header.batch_id AS order_batch_id, line.order_id, header.customer_id, line.product_id,
         customer.customer_key, product.product_key, shelf.category_key, product.category,
-        (order_day - DATE '2022-12-31')::INT AS date_key, try_cast(line.quantity AS INT) AS quantity,
+        (order_day - DATE '2022-12-31')::INT AS date_key,
+        try_cast(line.quantity AS INT) AS quantity,
         try_cast(line.unit_price AS DECIMAL(10,2)) AS unit_price, total_price,
         try_cast(total_price AS DECIMAL(12,2)) AS line_total, header.status AS order_status,
         greatest(customer.batch_id, product.batch_id, shelf.batch_id) AS known_from,
@@ -220,7 +222,8 @@ FROM changed ANTI JOIN known USING (customer_id)"""
 CUSTOMER_VERSIONS = f"""WITH {ONE_RUN_TABLES},
 timeline AS (
     SELECT *, {_CUSTOMER_VERSION} AS version, coalesce(loaded_at, received_at) AS valid_from,
-        row_number() OVER (PARTITION BY customer_id ORDER BY received_at NULLS FIRST, row_id) AS place
+        row_number() OVER (PARTITION BY customer_id ORDER BY received_at NULLS FIRST, row_id)
+            AS place
     FROM ((SELECT DISTINCT ON (customer_id) * FROM dw_customer ORDER BY customer_key)
         UNION ALL BY NAME FROM clean_customers))
 SELECT customer_id, (row_number() OVER life)::INT AS version_no, {_CUSTOMER}, valid_from,
@@ -244,7 +247,8 @@ compared AS (
     FROM (SELECT product_id, arg_min([{_PRODUCT}], product_key) AS old FROM dw_product GROUP BY ALL)
     JOIN (SELECT product_id, arg_max([{_PRODUCT}], row_id) AS new, max(row_id) AS row_id
         FROM clean_products GROUP BY ALL) USING (product_id))
-FROM compared WHERE lower(rtrim(stored_value, ' ')) IS DISTINCT FROM lower(rtrim(feed_value, ' '))"""
+FROM compared
+WHERE lower(rtrim(stored_value, ' ')) IS DISTINCT FROM lower(rtrim(feed_value, ' '))"""
 
 REPEATED_SALES = """
 SELECT order_id, product_key, min(fact_key) AS kept_fact_key, count(*) - 1 AS removed_lines,
@@ -286,7 +290,8 @@ FROM dw_fact WHERE date_key NOT BETWEEN 1 AND 1461 GROUP BY ALL"""
 
 ORDER_DIFFERENCES = f"""WITH {ONE_RUN_TABLES}, {NORMALIZED_TABLES}
 SELECT order_id,
-    if(star.lines IS NULL, 'only_normalized', if(copy.lines IS NULL, 'only_star', 'differs')) AS kind,
+    if(star.lines IS NULL, 'only_normalized', if(copy.lines IS NULL, 'only_star', 'differs'))
+        AS kind,
     coalesce(copy.lines, 0) AS normalized_lines, coalesce(star.lines, 0) AS star_lines,
     coalesce(copy.total, 0)::DECIMAL(22,2) AS normalized_total,
     coalesce(star.total, 0)::DECIMAL(22,2) AS star_total,
@@ -296,3 +301,18 @@ FROM (SELECT order_id, count(*) AS lines, sum(total_price) AS total
 FULL JOIN (SELECT order_id, count(*) AS lines, sum(total_price) AS total
     FROM pairs WHERE reason IS NULL GROUP BY ALL) star USING (order_id)
 WHERE normalized_lines <> star_lines OR normalized_total <> star_total"""
+
+REVENUE_BRIDGE = f"""WITH {ONE_RUN_TABLES},
+loaded AS (FROM pairs WHERE reason IS NULL)
+SELECT batch_id, step, sum(sign)::BIGINT AS lines,
+    coalesce(sum(sign * total_price::DECIMAL(28,2)), 0)::DECIMAL(28,2) AS amount
+FROM (
+    SELECT batch_id, 'delivered' AS step, 1 AS sign, total_price FROM checked_order_lines
+    UNION ALL SELECT batch_id, 'invalid', -1, total_price FROM checked_order_lines WHERE NOT valid
+    UNION ALL SELECT batch_id, reason, -1, total_price
+        FROM pairs ANTI JOIN loaded USING (line_row_id)
+        QUALIFY row_number() OVER (PARTITION BY line_row_id ORDER BY order_row_id) = 1
+    UNION ALL SELECT batch_id, 'repeated_order', 1, total_price FROM loaded
+        QUALIFY row_number() OVER (PARTITION BY line_row_id) > 1
+    UNION ALL SELECT batch_id, 'loaded', 1, total_price FROM loaded)
+GROUP BY ALL"""

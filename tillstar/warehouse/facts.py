@@ -1,4 +1,4 @@
-"""From staged order lines to sales facts. Every line ends as a fact or as a reject with a reason."""
+"""From staged order lines to facts. Every line ends as a fact, or as a reject with a reason."""
 
 from functools import partial
 
@@ -10,7 +10,7 @@ from tillstar.functions.parsing import read_date
 from tillstar.functions.text import fold
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import first_per_key
-from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrowing
+from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrow
 from tillstar.operators.keys import sparse_key
 from tillstar.storage.scratch import materialize
 from tillstar.storage.tables import Load
@@ -29,7 +29,6 @@ class FactMatcher:
 
     def __init__(self, orders: DataFrame, star: Star):
         self._calendar = star.calendar
-        self._prepared = False
         headers = orders.select(
             "order_id",
             "customer_id",
@@ -59,7 +58,6 @@ class FactMatcher:
         """Work out the orders and the catalog once, ahead of many calls of `match`."""
         steps = (partial(materialize, rows) for rows in (self._orders, self._catalog))
         self._orders, self._catalog = run_together(self._orders.sparkSession, *steps)
-        self._prepared = True
         return self
 
     def match(self, lines: DataFrame, facts: DataFrame, open_batches: bool = False) -> DataFrame:
@@ -77,12 +75,12 @@ class FactMatcher:
             "unit_price",
             "total_price",
         )
-        near_lines = narrowing(lines, "order_id")
+        stored = _sales(narrow(facts, lines, "order_id"))
         hot_orders = HotKeys(lines, ["order_id"], ["line_row_id"])
         with_product = lookup(lines, self._catalog, ["product_id"], "line_row_id", "left")
         hot_sales = HotKeys(with_product, PAIR, ["line_row_id"], within=hot_orders)
-        with_stored = balanced_join(with_product, _sales(near_lines(facts)), hot_sales, "left")
-        orders = near_lines(self._orders) if self._prepared else self._orders
+        with_stored = balanced_join(with_product, stored, hot_sales, "left")
+        orders = narrow(self._orders, lines, "order_id")
         pairs = balanced_join(with_stored, orders, hot_orders, "left", self._hot_headers)
         stored_by = F.col("stored_by")
         loaded = stored_by != F.col("batch_id") if open_batches else stored_by.isNotNull()

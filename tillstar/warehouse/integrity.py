@@ -1,4 +1,4 @@
-"""Checks across tables: missing parents, and where the two copies of the sales disagree."""
+"""Checks across tables: missing parents, lost revenue, and where the two copies disagree."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tillstar.functions.money import total
 from tillstar.normalized.offers import accepted_parents
 from tillstar.operators.frames import union_all
 from tillstar.quality.feeds import CUSTOMERS, ORDER_LINES, ORDERS, PRODUCTS, FeedRows, valid_rows
+from tillstar.quality.rules import all_hold
 from tillstar.warehouse.star import Star
 
 # The foreign keys of the normalised tables: their name, the child and the parent.
@@ -72,6 +73,37 @@ def order_differences(lines: DataFrame, new_facts: DataFrame, old_facts: DataFra
     return differing.select("order_id", kind.alias("kind"), *orders.columns[1:])
 
 
+def bridge_to_facts(raw_lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per batch, the signed steps that lead from the `delivered` lines to the `loaded` facts.
+
+    A line leaves as `invalid`, or, if none of its pairs loads, under the reason of its first one.
+    `repeated_order` adds the facts that further rows of a line's order bring. An amount that does
+    not read counts as 0.
+    """
+    parsed = ORDER_LINES.parse(raw_lines).withColumn("valid", all_hold(ORDER_LINES.rules()))
+    checked = parsed.selectExpr(
+        "batch_id",
+        "_total_price AS total_price",
+        "stack(2, 'delivered', 1L, 'invalid', if(valid, 0L, -1L)) AS (step, lines)",
+    )
+    loaded = (
+        matched.groupBy("batch_id", "line_row_id", "total_price")
+        .agg(
+            F.count_if(F.isnull("reason")).alias("facts"),
+            F.min(F.struct("order_row_id", "reason"))["reason"].alias("reason"),
+        )
+        .selectExpr(
+            "batch_id",
+            "total_price",
+            """stack(2, if(facts = 0, reason, 'repeated_order'), facts - 1, 'loaded', facts)
+                AS (step, lines)""",
+        )
+    )
+    steps = checked.unionByName(loaded).where("lines != 0").groupBy("batch_id", "step")
+    amount = F.coalesce(F.sum(F.col("total_price") * F.col("lines")), F.lit(0))
+    return steps.agg(F.sum("lines").alias("lines"), amount.cast("decimal(28,2)").alias("amount"))
+
+
 def _children(rows: DataFrame, relation: str, column: str) -> DataFrame:
     """Children are counted before any join, so a parent with many of them is one row."""
     parent_id = F.col(column).cast("bigint").alias("parent_id")

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from tillstar.datasets import SCHEMAS, read_table, table_path
 from tillstar.functions.money import TOTAL_TYPE
 from tillstar.normalized.offers import accepted_lines
-from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import first_per_key, local_frame, union_all
+from tillstar.operators.joins import narrow
 from tillstar.quality.feeds import (
     CUSTOMERS,
+    ORDER_LINES,
     PRODUCTS,
     Feed,
     batch_ids,
@@ -58,14 +59,14 @@ def dim_category(spark: SparkSession, data_dir: str, target: str | None = None)
 
 
 def dim_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add each new customer as first delivered, quarantining other versions; give the added rows."""
+    """Add each new customer as first delivered, and give these; quarantine other versions."""
     warehouse = _warehouse(spark, data_dir, target)
     added = _insert(CUSTOMER, _staged(spark, data_dir, CUSTOMERS), warehouse.customers, warehouse)
     return added.select("customer_id", "customer_key", *CUSTOMER.attributes, "active")
 
 
 def dim_product(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Add each new product as first delivered, quarantining other versions; give the added rows."""
+    """Add each new product as first delivered, and give these; quarantine other versions."""
     warehouse = _warehouse(spark, data_dir, target)
     added = _insert(PRODUCT, _staged(spark, data_dir, PRODUCTS), warehouse.products, warehouse)
     return added.select("product_id", "product_key", *PRODUCT.attributes, "status")
@@ -242,14 +243,12 @@ def duplicate_fact_cleanup(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Write the facts without repeated sales, archive the repeats, and report what they added."""
-    folder = target or scratch_folder(spark, "cleanup")
-    kept, removed, report = maintenance.deduplicate_facts(read_table(spark, data_dir, "dw_fact"))
-    run_together(
-        spark,
-        partial(publish, kept, folder, "clean_facts"),
-        partial(publish, removed, folder, "removed_facts"),
-    )
-    return report
+    folder, schema = target or scratch_folder(spark, "cleanup"), SCHEMAS["dw_fact"]
+    facts = SnapshotTable(spark, files.join(folder, "clean_facts"), schema)
+    facts.start_from(table_path(data_dir, "dw_fact"))
+    archived = f"{schema}, kept_fact_key bigint"
+    archive = Table(spark, files.join(folder, "removed_facts"), archived, sparse=True)
+    return maintenance.clean_facts(facts, archive)
 
 
 def monthly_summary_merge(
@@ -281,8 +280,16 @@ def reconcile_normalized_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders on which the normalised load and the star load of the feeds would differ."""
     warehouse = _warehouse(spark, data_dir, None)
     new_facts = _match_all_lines(warehouse, data_dir, Load()).where("reason IS NULL")
-    lines = accepted_lines(valid_rows(read_feeds(spark, data_dir)))
-    return integrity.order_differences(lines, new_facts, warehouse.facts.read())
+    valid = valid_rows(read_feeds(spark, data_dir))
+    old_facts = narrow(warehouse.facts.read(), valid["order_lines"], "order_id")
+    return integrity.order_differences(accepted_lines(valid), new_facts, old_facts)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each batch's delivered lines and amount, step by step, to what the star would load."""
+    warehouse = _warehouse(spark, data_dir, None)
+    matched = _match_all_lines(warehouse, data_dir, Load())
+    return integrity.bridge_to_facts(ORDER_LINES.read(spark, data_dir), matched)
 
 
 def _warehouse(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
@@ -302,7 +309,9 @@ def _dimension_inputs(
     ]
 
 
-def _insert(dimension: Dimension, staged: DataFrame, table: Table, warehouse: Warehouse) -> DataFrame:
+def _insert(
+    dimension: Dimension, staged: DataFrame, table: Table, warehouse: Warehouse
+) -> DataFrame:
     load = Load()
     dimension.insert_new(staged, table, load)
     warehouse.quarantine.write(dimension.refused(staged, table, load), load)

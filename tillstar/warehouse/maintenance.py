@@ -11,7 +11,7 @@ from tillstar.functions.text import fold
 from tillstar.operators.frames import first_per_key
 from tillstar.operators.joins import HotKeys, balanced_join
 from tillstar.storage.scratch import materialize
-from tillstar.storage.tables import Load, SnapshotTable
+from tillstar.storage.tables import Load, SnapshotTable, Table
 from tillstar.warehouse.facts import PAIR, FactMatcher, append_facts
 from tillstar.warehouse.star import Warehouse
 
@@ -49,8 +49,10 @@ def deduplicate_facts(facts: DataFrame) -> Deduplicated:
     Only the three key columns are shuffled to find the repeats. If those are few, the full rows
     are then filtered where they lie.
     """
-    pairs = facts.groupBy(*PAIR).agg(F.min("fact_key").alias("kept_fact_key"), F.count("*").alias("n"))
-    repeated = materialize(pairs.where("n > 1").drop("n"))
+    sales = facts.groupBy(*PAIR).agg(
+        F.min("fact_key").alias("kept_fact_key"), F.count("*").alias("copies")
+    )
+    repeated = materialize(sales.where("copies > 1").drop("copies"))
     hot = HotKeys(facts, PAIR, ["fact_key"])
     copies = balanced_join(facts, repeated, hot)
     surplus = F.col("fact_key") != F.col("kept_fact_key")
@@ -64,6 +66,19 @@ def deduplicate_facts(facts: DataFrame) -> Deduplicated:
     return Deduplicated(kept.select(*facts.columns), copies.where(surplus), report)
 
 
+def clean_facts(facts: SnapshotTable, archive: Table) -> DataFrame:
+    """Move the repeated sales of `facts` to the archive, and give the report on them.
+
+    The archive is written first, under a name that a restart finds again, so no fact is ever in
+    neither table or twice in the archive.
+    """
+    load = Load(f"cleanup-{len(facts.loads()) + 1}")
+    kept, removed, report = deduplicate_facts(facts.read())
+    archive.write(removed, load)
+    facts.write(kept, load)
+    return report
+
+
 class MonthlySummary:
     """Sales per month and category, kept current without reading old facts again."""
 

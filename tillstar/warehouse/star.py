@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.datasets import LINEAGE, SCHEMAS, read_table, table_path
 from tillstar.functions.calendar import DEFAULT_CALENDAR, Calendar
