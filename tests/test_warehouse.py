@@ -17,8 +17,9 @@ from tests.comparison import values
 from tillstar.datasets import read_table
 from tillstar.functions.calendar import Calendar
 from tillstar.quality.feeds import read_feeds, valid_rows
+from tillstar.storage import files
 from tillstar.storage.tables import Load
-from tillstar.warehouse import facts, jobs
+from tillstar.warehouse import jobs
 from tillstar.warehouse.loader import DataError, load_pending
 from tillstar.warehouse.maintenance import deduplicate_facts, recover_lines
 from tillstar.warehouse.star import Warehouse
@@ -84,12 +85,14 @@ def test_single_table_loads_add_nothing_when_run_again(spark, tmp_path, target):
 def test_a_stop_between_facts_and_rejects_loses_and_doubles_nothing(
     spark, tmp_path, target, monkeypatch
 ):
-    def stop(*_):
-        raise InterruptedError
+    def stop_at_rejects(session, written, folder, hand_over=files.hand_over):
+        if "fact_rejects" in folder:
+            raise InterruptedError
+        hand_over(session, written, folder)
 
     warehouse = staged(spark, data_folder(tmp_path, **STORED | DELIVERY), target)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(facts, "append_rejects", stop)
+        patch.setattr(files, "hand_over", stop_at_rejects)
         load_pending(warehouse, strict=True)
     written = contents(warehouse)
     assert (len(written[-1]), warehouse.staging.pending_deliveries()) == (3, ["delivery"])

@@ -18,7 +18,11 @@ _MONTH_FIRST_DATE = r"\A\s*+(\d\d?)/(\d\d?)/(?!0000)(\d{4})\s*+\z"
 
 def read_integer(text: Column) -> Column:
     """A 64-bit integer written like `7`, `+7`, `007` or `7.0`."""
-    return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast("bigint"))
+    number = text.try_cast("bigint")
+    # Nearly all numbers are written plainly, and telling so costs a fraction of a pattern match.
+    is_plain = text.between("0", ":") & ~text.contains(".") & (number.cast("string") == text)
+    whole_part = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(is_plain, number).when(text.rlike(_INTEGER), whole_part)
 
 
 def read_amount(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import LINE_TOTAL_LIMIT, PRICE_LIMIT, QUANTITY_LIMIT
 from tillstar.functions.text import strip
 from tillstar.operators.frames import evaluate_once, first_per_key
-from tillstar.operators.joins import HotKeys, balanced_join, narrow
+from tillstar.operators.joins import HotKeys, balanced_join, narrow_if_large
 from tillstar.quality.feeds import (
     CUSTOMERS,
     ORDER_LINES,
@@ -127,7 +127,8 @@ def _offer(feed: Feed, valid: DataFrame, key: tuple[str, ...], **parents: DataFr
     """`parents` gives the table that each foreign key must be found in."""
     rows, rules = prepare(feed, valid), list(COLUMN_RULES[feed])
     for column, parent in parents.items():
-        known = narrow(parent, valid, column).selectExpr(column, f"true AS knows_{column}")
+        near = narrow_if_large(parent, valid, column)
+        known = near.selectExpr(column, f"true AS knows_{column}")
         rows = balanced_join(rows, known, HotKeys(valid, [column], ["row_id"]), "left")
         rules.append(Rule(column, "unknown_parent", f"knows_{column}"))
     return Offer(feed, rows, key, rules)

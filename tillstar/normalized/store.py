@@ -1,14 +1,13 @@
 """The written normalised tables. Loads insert absent keys only; a stored row never changes."""
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.normalized import offers
 from tillstar.normalized.offers import Offer
-from tillstar.operators.concurrency import run_together
+from tillstar.operators.concurrency import background
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import absent_from, lookup
 from tillstar.operators.ordered import number_rows
@@ -55,15 +54,13 @@ class NormalizedStore:
         and quarantined if it breaks a rule, and inserted if not. A parent that is refused takes
         its children with it.
         """
-        with scratch_scope(self.spark):
-            rejects = []
+        with scratch_scope(self.spark), background(self.spark) as start:
             for name, offer, finish in self._offers(valid):
                 table = self.tables[name]
                 if not table.has(load):
                     absent = absent_from(offer.winners(), table.read(), offer.key)
                     table.write(finish(absent).withColumn("loaded_at", load.loaded_at), load)
-                rejects.append(partial(self._quarantine, name, offer, load))
-            run_together(self.spark, *rejects)
+                start(self._quarantine, name, offer, load)
 
     def account(self, valid: FeedRows, load: Load) -> DataFrame:
         """Per table, what a finished load did with the rows that it was offered."""

@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side, so that a small one leaves no cores idle."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -9,11 +10,24 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives `start(step, *arguments)`. The block ends when all started steps have, or raises."""
+    started = []
+
+    def start(step: Callable, *arguments: Any) -> Future:
+        inheriting = inheritable_thread_target(spark)(step)
+        started.append(pool.submit(copy_context().run, inheriting, *arguments))
+        return started[-1]
+
+    with ThreadPoolExecutor() as pool:
+        yield start
+    for step in started:
+        step.result()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run all steps to their end, then give their results or raise the first one's error."""
-    with ThreadPoolExecutor() as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for step in steps
-        ]
+    with background(spark) as start:
+        running = [start(step) for step in steps]
     return [step.result() for step in running]

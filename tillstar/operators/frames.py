@@ -1,10 +1,10 @@
 """Building, combining and thinning DataFrames."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,10 +19,16 @@ def column_types(schema: str) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in parse_schema(schema)}
 
 
+def cast_to(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of `schema`, in its order and with its types."""
+    types = column_types(schema).items()
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types))
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop joins against it."""
     columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in column_types(schema).items())
-    return spark.range(0).selectExpr(*columns).limit(0)
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -48,23 +54,16 @@ def evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each key with the lowest `order`.
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row of each key that comes first in `order`.
 
-    As an aggregate, it leaves one row per key and task before the shuffle, however many copies a
-    key has.
+    Spark applies this limit before the shuffle too, which leaves one row per key and task however
+    many copies a key has.
     """
-    return _pick(rows, keys, order, F.min_by)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row of each key with the highest `order`."""
-    return _pick(rows, keys, order, F.max_by)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", place).where("_rank = 1").drop("_rank")
 
 
-def _pick(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, choose: Callable[..., Column]
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(*(choose(name, order).alias(name) for name in others))
-    return chosen.select(*rows.columns)
+def last_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """The row of each key that comes last in `order`."""
+    return first_per_key(rows, keys, *map(F.desc, order))

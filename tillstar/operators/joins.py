@@ -5,14 +5,16 @@ and never the right side of an outer join. That rules out the commonest joins of
 as facts against a per-product aggregate. So hot keys are found with a sketch and salted.
 """
 
+import heapq
 import math
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizes import fits_broadcast, fits_one_task, input_bytes
+from tillstar.operators.sizes import fits_broadcast, fits_one_task, input_bytes, is_small
 from tillstar.operators.sketches import frequent_values
 
 # A key is hot from this share of the rows on, which bounds the hot keys of a table at 400.
@@ -103,28 +105,48 @@ def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key."""
-    near = narrow(table, rows, keys[0])
+    near = narrow_if_large(table, rows, keys[0])
     return balanced_join(rows, near, HotKeys(rows, keys, [spread_by]), how)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows`, of which each key has one, whose key `stored` lacks."""
-    return rows.join(narrow(stored.select(*keys), rows, keys[0]), list(keys), "anti")
+    return rows.join(narrow_if_large(stored.select(*keys), rows, keys[0]), list(keys), "anti")
 
 
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Thin `table` out in its scan, if it is the large side of a coming join to `wanted`.
 
-    This spares a small delivery from shuffling the whole warehouse. Exactly the wanted keys are
-    kept if Spark can broadcast them. Otherwise their range is kept, which lets Parquet skip the
-    files of other periods wherever keys grow with time.
+    This spares a small delivery from reading and shuffling the whole warehouse. The ranges in which
+    the wanted keys lie let Parquet skip the files of other periods, wherever keys grow with time.
+    If Spark can broadcast the keys, exactly those are kept.
     """
-    keys = wanted.select(key)
-    if fits_one_task(table) or input_bytes(table) <= input_bytes(wanted):
-        return table
-    if fits_broadcast(keys):
-        return table.join(keys.distinct(), key, "semi")
-    if dict(keys.dtypes)[key] not in ("int", "bigint"):
+    if input_bytes(table) <= input_bytes(wanted):
         return table
-    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    keys = wanted.select(key)
+    if dict(keys.dtypes)[key] in ("int", "bigint") and not is_small(table):
+        ranges = (f"`{key}` BETWEEN {low} AND {high}" for low, high in key_ranges(keys, key))
+        table = table.where(" OR ".join(ranges) or "false")
+    return table.join(keys, key, "semi") if fits_broadcast(keys) else table
+
+
+def narrow_if_large(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """As `narrow`, unless the whole table is cheaper to join than `wanted` is to work out again."""
+    return table if fits_one_task(table) else narrow(table, wanted, key)
+
+
+def key_ranges(rows: DataFrame, key: str, most: int = 16) -> list[tuple[int, int]]:
+    """At most `most` ranges that cover all values of a whole-number `key`, and little else.
+
+    A single range would be stretched over everything by one mistyped id. So values are put in
+    buckets about 1% wide, of which 64 bits allow some 8,000, and the widest gaps are left open.
+    """
+    value = F.col(key).cast("double")
+    bucket = F.round(F.signum(value) * F.log1p(F.abs(value)) * 100)
+    buckets = sorted(rows.dropna(subset=key).groupBy(bucket).agg(F.min(key), F.max(key)).collect())
+    if not buckets:
+        return []
+    numbers, lows, highs = zip(*buckets, strict=True)
+    gaps = heapq.nlargest(most - 1, range(1, len(buckets)), lambda i: numbers[i] - numbers[i - 1])
+    runs = pairwise([0, *sorted(gaps), len(buckets)])
+    return [(lows[start], highs[end - 1]) for start, end in runs]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstar.operators.sizes import is_small
 from tillstar.storage.scratch import materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
@@ -82,10 +83,10 @@ def ordered_scan(
 
     `order` must tell all rows of a group apart. Without keys, the whole table is one group.
     """
-    sliced = _slice(rows, [*keys, *order])
+    sliced, slices = _slice(rows, [*keys, *order])
     part = Window.partitionBy("_slice", *keys).orderBy("_place")
     results = {name: one.within_slice(one.value, part) for name, one in measures.items()}
-    if (slices := _slice_count(sliced)) > 1:
+    if slices > 1:
         # Only a slice's first and last group can reach into another: two rows per slice at most.
         carried = F.broadcast(_carried_over(sliced, keys, measures))
         # Hashing the slice numbers would put several slices in some tasks and none in others.
@@ -103,9 +104,9 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """Number all rows in `order` without gaps, starting just above `after`."""
-    sliced = _slice(rows, order)
+    sliced, slices = _slice(rows, order)
     number = F.col("_place") % (1 << _ROW_BITS) + (after + 1)
-    if _slice_count(sliced) > 1:
+    if slices > 1:
         # One row per slice.
         offsets = F.broadcast(_carried_over(sliced, [], {"rows": row_number()}))
         sliced = sliced.join(offsets, F.col("_slice") == F.col("_part._slice"), "left")
@@ -149,15 +150,18 @@ def as_of_join(
     return scanned.where(is_row).select(*rows.columns, "_known.*")
 
 
-def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort into slices. The result is written, as the slice bounds differ from plan to plan."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ranged.withColumn("_place", F.monotonically_increasing_id()))
-    return placed.withColumn("_slice", F.shiftright("_place", _ROW_BITS).cast("int"))
-
-
-def _slice_count(sliced: DataFrame) -> int:
-    return len(sliced.inputFiles())
+def _slice(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Sort into slices, and count them."""
+    small = is_small(rows)
+    ranged = rows.repartition(1) if small else rows.repartitionByRange(*order)
+    placed = ranged.sortWithinPartitions(*order).withColumn(
+        "_place", F.monotonically_increasing_id()
+    )
+    if not small:
+        # The bounds of the slices differ from plan to plan, until they are written.
+        placed = materialize(placed)
+    sliced = placed.withColumn("_slice", F.shiftright("_place", _ROW_BITS).cast("int"))
+    return sliced, 1 if small else len(placed.inputFiles())
 
 
 def _carried_over(

@@ -1,13 +1,16 @@
 """Size checks from the optimizer's statistics. None of them runs a job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstar.session import java_class
+
+_SMALL_SHARE_OF_TASK = 1 / 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= settings.autoBroadcastJoinThreshold()
+    return int(estimate) <= _broadcast_bytes(rows.sparkSession)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -18,7 +21,20 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all the input behind `rows` is no more than one shuffle partition should hold."""
+    return input_bytes(rows) <= _task_bytes(rows.sparkSession)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the input behind `rows` is so little, by default 4 MB, that no extra job pays off."""
     spark = rows.sparkSession
+    limit = min(_broadcast_bytes(spark), _task_bytes(spark) * _SMALL_SHARE_OF_TASK)
+    return input_bytes(rows) <= limit
+
+
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _task_bytes(spark: SparkSession) -> int:
     advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
-    return input_bytes(rows) <= utilities.byteStringAsBytes(advised)
+    return java_class(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(advised)

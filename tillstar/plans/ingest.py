@@ -5,28 +5,29 @@ go to `quarantine`.
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import TOTAL_TYPE
-from tillstar.operators.concurrency import run_together
+from tillstar.operators.concurrency import background, run_together
 from tillstar.operators.frames import empty_frame, local_frame, union_all
-from tillstar.quality.api import RESOURCES
-from tillstar.quality.feeds import FEEDS
-from tillstar.quality.quarantine import quarantine_table
+from tillstar.quality.api import RESOURCES, Resource
+from tillstar.quality.feeds import FEEDS, Feed
+from tillstar.quality.quarantine import quarantine_table, sort_out
+from tillstar.quality.rules import Checked
 from tillstar.sinks.exports import group_name, write_json, write_json_groups, write_record_groups
-from tillstar.sources.csv_folder import CsvScan, entity_of, record_by_header, scan_folder
+from tillstar.sources.csv_folder import entity_of, scan_folder
 from tillstar.sources.database import SOURCE_QUERY, QueryRunner, run_stored_query
 from tillstar.sources.http import RetryPolicy
-from tillstar.sources.rest import delivered_records, fetch_outcomes
+from tillstar.sources.rest import answers, delivered_records
 from tillstar.storage import files
+from tillstar.storage.scratch import materialize, scratch_scope
 from tillstar.storage.tables import Load
 
 log = logging.getLogger(__name__)
@@ -57,28 +58,30 @@ def ingest_csv(
 
     The records of a file that belongs to no feed pass unchanged.
     """
-    scan = scan_folder(spark, folder)
-    entity = entity_of(F.col("file_name"), routes)
-    file_numbers = defaultdict(list)
-    for number, routed in scan.files.select("file_no", entity).collect():
-        file_numbers[routed].append(number)
-
     exports, group = files.join(target, "exports"), group_name("csv", F.col("_source_file"))
-    valid, turned_away, writes = {}, [scan.ragged(entity, load)], []
-    for feed in FEEDS:
-        records = scan.only(file_numbers[feed.entity]).delivered(feed.names, load)
-        passed, invalid = feed.validate(records.where("NOT ragged"))
-        valid[feed.entity] = passed
-        turned_away.append(invalid)
-        exported = passed.selectExpr(*feed.names, "source_file AS _source_file")
-        writes.append(partial(write_json_groups, exported, exports, group))
-    unrouted = scan.only(file_numbers[None]).records().where("NOT ragged")
-    tagged = unrouted.withColumnRenamed("file_name", "_source_file")
-    writes.append(partial(write_record_groups, tagged, exports, group, record_by_header()))
-    quarantine, rejects = quarantine_table(spark, target), load.part("csv")
-    run_together(spark, *writes, partial(quarantine.write, union_all(turned_away), rejects))
-    report = _file_report(scan, entity, quarantine.read_loads([rejects.name]))
-    return Ingested(report, "rows_valid", valid)
+    with scratch_scope(spark) as keep:
+        scan = scan_folder(spark, folder)
+        entity = entity_of(F.col("file_name"), routes).alias("entity")
+        listing = scan.files.select("file_no", "file_name", entity).collect()
+
+        def take_in(entity: str | None, feed: Feed | None) -> DataFrame:
+            own = scan.only([file.file_no for file in listing if file.entity == entity])
+            judged = keep(own.judged(feed, load))
+            valid = judged.where("reasons IS NULL").withColumnRenamed("source_file", "_source_file")
+            if feed:
+                write_json_groups(valid.select(*feed.names, "_source_file"), exports, group)
+            else:
+                write_record_groups(valid, exports, group, F.col("record"))
+            return judged
+
+        feeds = {feed.entity: feed for feed in FEEDS} | {None: None}
+        judged = run_together(spark, *(partial(take_in, *route) for route in feeds.items()))
+    checked = {entity: sort_out(rows, entity) for entity, rows in zip(feeds, judged, strict=True)}
+    turned_away = union_all(rows.failed for rows in checked.values())
+    quarantine_table(spark, target).write(turned_away, load.part("csv"))
+    routed = local_frame(spark, listing, "file_no bigint, file_name string, entity string")
+    valid = {feed.entity: checked[feed.entity].passed for feed in FEEDS}
+    return Ingested(_file_report(routed, judged), "rows_valid", valid)
 
 
 def ingest_api(
@@ -90,21 +93,22 @@ def ingest_api(
     """
     spark, exports = responses.sparkSession, files.join(target, "exports")
     records, endpoint = delivered_records(responses, policy), F.col("endpoint")
-    valid, turned_away, writes = {}, [], []
-    for resource in RESOURCES:
-        passed, invalid = resource.validate(records)
-        valid[resource.entity] = passed
-        turned_away.append(invalid)
-        exported = passed.select(*resource.types).withColumnRenamed(resource.id_name, "id")
-        group = group_name("api", F.lit(resource.endpoint))
-        writes.append(partial(write_json_groups, exported, exports, group))
+
+    def take_in(resource: Resource) -> Checked:
+        checked = resource.sort_out(materialize(resource.judge(records)))
+        exported = checked.passed.select(*resource.types).withColumnRenamed(resource.id_name, "id")
+        write_json_groups(exported, exports, group_name("api", F.lit(resource.endpoint)))
+        return checked
+
     unchecked = records.where(~endpoint.isin([resource.endpoint for resource in RESOURCES]))
-    group = group_name("api", endpoint)
-    writes.append(partial(write_record_groups, unchecked, exports, group, F.col("record")))
-    quarantine, rejects = quarantine_table(spark, target), load.part("api")
-    run_together(spark, *writes, partial(quarantine.write, union_all(turned_away), rejects))
-    outcomes = fetch_outcomes(responses, policy)
-    report = _endpoint_report(outcomes, quarantine.read_loads([rejects.name]))
+    with background(spark) as start:
+        start(write_record_groups, unchecked, exports, group_name("api", endpoint), F.col("record"))
+        running = {resource: start(take_in, resource) for resource in RESOURCES}
+        checked = {resource: step.result() for resource, step in running.items()}
+        turned_away = union_all(rows.failed for rows in checked.values())
+        quarantine_table(spark, target).write(turned_away, load.part("api"))
+    report = _endpoint_report(answers(responses, policy), checked, unchecked)
+    valid = {resource.entity: rows.passed for resource, rows in checked.items()}
     return Ingested(report, "records_valid", valid)
 
 
@@ -164,36 +168,39 @@ def write_run_summary(
     return summary
 
 
-def _file_report(scan: CsvScan, entity: Column, quarantined: DataFrame) -> DataFrame:
-    read = scan.records().selectExpr("file_name", "true AS was_read", "ragged")
-    refused = quarantined.selectExpr("source_file AS file_name", "true AS refused")
-    rows_read, rows_refused = F.count("was_read"), F.count("refused")
-    return (
-        union_all([scan.files.select("file_name"), read, refused])
-        .groupBy("file_name")
-        .agg(
-            entity.alias("entity"),
-            group_name("csv", F.col("file_name")).alias("group_name"),
-            rows_read.alias("rows_read"),
-            (rows_read - rows_refused).alias("rows_valid"),
-            (rows_refused - F.count_if("ragged")).alias("rows_invalid"),
-            F.count_if("ragged").alias("rows_ragged"),
-        )
+def _file_report(routed: DataFrame, judged: Sequence[DataFrame]) -> DataFrame:
+    outcome = """CASE WHEN reasons IS NULL THEN 'valid' WHEN reasons[0].rule = 'ragged'
+        THEN 'ragged' ELSE 'invalid' END AS outcome"""
+    outcomes = (rows.selectExpr("source_file AS file_name", outcome) for rows in judged)
+    counts = (
+        F.count_if(F.col("outcome") == name).alias(f"rows_{name}")
+        for name in ("valid", "invalid", "ragged")
     )
+    per_file = union_all(outcomes).groupBy("file_name")
+    counted = per_file.agg(F.count("*").alias("rows_read"), *counts)
+    named = routed.withColumn("group_name", group_name("csv", F.col("file_name"))).drop("file_no")
+    return named.join(counted, "file_name", "left").fillna(0)
 
 
-def _endpoint_report(outcomes: DataFrame, quarantined: DataFrame) -> DataFrame:
-    refused = quarantined.selectExpr("'/' || entity AS endpoint", "true AS refused")
-    records_read, records_invalid = F.sum("record_count"), F.count("refused")
+def _endpoint_report(
+    fetches: DataFrame, checked: Mapping[Resource, Checked], unchecked: DataFrame
+) -> DataFrame:
+    counted = [
+        fetches.selectExpr("endpoint", "attempt IS NULL AS failed"),
+        unchecked.selectExpr("endpoint", "true AS valid"),
+    ]
+    for resource, (passed, failed) in checked.items():
+        counted.append(passed.selectExpr(f"'{resource.endpoint}' AS endpoint", "true AS valid"))
+        counted.append(failed.selectExpr(f"'{resource.endpoint}' AS endpoint", "false AS valid"))
     return (
-        union_all([outcomes, refused])
+        union_all(counted)
         .groupBy("endpoint")
         .agg(
             group_name("api", F.col("endpoint")).alias("group_name"),
-            F.count("outcome").alias("fetches"),
-            F.count_if(F.col("outcome") == "failed").alias("failed_fetches"),
-            records_read.alias("records_read"),
-            (records_read - records_invalid).alias("records_valid"),
-            records_invalid.alias("records_invalid"),
+            F.count("failed").alias("fetches"),
+            F.count_if("failed").alias("failed_fetches"),
+            F.count("valid").alias("records_read"),
+            F.count_if("valid").alias("records_valid"),
+            F.count_if(~F.col("valid")).alias("records_invalid"),
         )
     )

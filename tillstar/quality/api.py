@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.datasets import LINEAGE_COLUMNS
 from tillstar.functions.parsing import read_integer
 from tillstar.operators.frames import evaluate_once
 from tillstar.quality.feeds import INTEGER, TEXT
-from tillstar.quality.quarantine import as_quarantined
-from tillstar.quality.rules import Checked, Rule, check, max_length, required
+from tillstar.quality.quarantine import as_quarantined, sort_out, with_verdict
+from tillstar.quality.rules import Checked, Rule, max_length, required
 
 
 @dataclass(frozen=True)
@@ -22,25 +23,41 @@ class ApiField:
     optional: bool = False
     width: int | None = None
 
+    @property
     def raw(self) -> str:
-        """The field's JSON value in `record`, as SQL."""
-        plain = f"record['{self.key}']"
+        """The name of the column that holds what `find` gives."""
+        return f"_{self.key}"
+
+    @property
+    def text(self) -> str:
+        """The name of the column that holds what `spell` gives."""
+        return f"_{self.key}_text"
+
+    def find(self) -> Column:
+        """The field's JSON value in `record`."""
+        record = F.col("record")
         if self.alias is None:
-            return plain
-        return f"if(map_contains_key(record, '{self.alias}'), record['{self.alias}'], {plain})"
+            return record[self.key]
+        has_alias = F.map_contains_key(record, self.alias)
+        return F.when(has_alias, record[self.alias]).otherwise(record[self.key])
+
+    def spell(self) -> Column:
+        """The JSON value as text. A text field takes only strings, as only they cast to bytes."""
+        return F.col(self.raw).try_cast("binary" if self.type == TEXT else "string").cast("string")
 
     def read(self) -> Column:
-        """Only a JSON string is text. An integer is a whole number, or a string that holds one."""
-        raw = F.expr(self.raw())
-        kind, text = F.schema_of_variant(raw), raw.try_cast("string")
+        """The typed value, or null. An integer is a whole number, or a string that holds one."""
+        raw, text = F.col(self.raw), F.col(self.text)
         if self.type == TEXT:
-            return F.when(kind == "STRING", text)
+            return text
+        # What has an exponent, such as 1e10, is a floating-point number to Spark.
         number = raw.try_cast("double")
-        whole = F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("bigint"))
-        return F.when(kind == "DOUBLE", whole).otherwise(read_integer(text))
+        is_whole = (F.schema_of_variant(raw) == "DOUBLE") & (number == F.rint(number))
+        whole = F.when(is_whole & (number < 2.0**63), number.try_cast("bigint"))
+        return F.coalesce(read_integer(text), whole)
 
     def rules(self) -> list[Rule]:
-        missing = f"{self.raw()} IS NULL OR is_variant_null({self.raw()})"
+        missing = f"{self.raw} IS NULL OR is_variant_null({self.raw})"
         well_typed = Rule(self.key, "wrong_type", f"{self.key} IS NOT NULL OR {missing}")
         return [well_typed] if self.optional else [well_typed, required(self.key)]
 
@@ -69,24 +86,36 @@ class Resource:
 
     def validate(self, records: DataFrame) -> Checked:
         """This endpoint's valid records, typed, and its invalid ones, ready for quarantine."""
+        return self.sort_out(self.judge(records))
+
+    def judge(self, records: DataFrame) -> DataFrame:
+        """All records of this endpoint, typed and with their verdict."""
         own = records.where(F.col("endpoint") == self.endpoint)
-        parsed = evaluate_once(own, {field.key: field.read() for field in self.fields})
-        valid, invalid = check(parsed, [rule for field in self.fields for rule in field.rules()])
-        named = valid.withColumnRenamed("id", self.id_name)
+        found = own.withColumns({field.raw: field.find() for field in self.fields})
+        spelled = found.withColumns({field.text: field.spell() for field in self.fields})
+        parsed = evaluate_once(spelled, {field.key: field.read() for field in self.fields})
+        rules = [rule for field in self.fields for rule in field.rules()]
         as_json = F.expr("transform_values(record, (key, value) -> to_json(value))")
-        return Checked(
-            named.select("fetch_id", "item_no", *self.types), self.turn_away(invalid, as_json)
-        )
+        judged = with_verdict(parsed, rules, as_json).withColumnRenamed("id", self.id_name)
+        return judged.select("fetch_id", "item_no", *self.types, "reasons", "record")
+
+    def sort_out(self, judged: DataFrame) -> Checked:
+        valid, invalid = sort_out(self._traced(judged), self.entity)
+        return Checked(valid.drop(*LINEAGE_COLUMNS), invalid)
 
     def turn_away(self, failed: DataFrame, record: Column) -> DataFrame:
-        """Bring failed records into the quarantine's layout, where a fetch stands for a file."""
-        lineage = {
-            "source_file": F.concat_ws("#", F.lit(self.endpoint), "fetch_id"),
-            "batch_id": F.lit(None).cast("int"),
-            "received_at": F.lit(None).cast("timestamp_ntz"),
-            "row_id": F.col("item_no").cast("bigint"),
-        }
-        return as_quarantined(failed.withColumns(lineage), self.entity, record)
+        """Bring failed records into the quarantine's layout."""
+        return as_quarantined(self._traced(failed), self.entity, record)
+
+    def _traced(self, records: DataFrame) -> DataFrame:
+        """Add the lineage of a feed's rows, in which a fetch stands for a file."""
+        return records.selectExpr(
+            "*",
+            f"'{self.endpoint}#' || fetch_id AS source_file",
+            "int(NULL) AS batch_id",
+            "CAST(NULL AS timestamp_ntz) AS received_at",
+            "bigint(item_no) AS row_id",
+        )
 
 
 # JSON keys, types and staging widths of the service's records.

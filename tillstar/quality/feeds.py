@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.datasets import LINEAGE_COLUMNS, read_table
+from tillstar.datasets import LINEAGE, LINEAGE_COLUMNS, read_table
 from tillstar.functions.money import unit_price
 from tillstar.functions.parsing import AMOUNT_TYPE, read_amount, read_date, read_integer
 from tillstar.operators.frames import evaluate_once, union_all
-from tillstar.quality.quarantine import as_quarantined, record_of
+from tillstar.quality.quarantine import as_quarantined, record_of, with_verdict
 from tillstar.quality.rules import Checked, Rule, all_hold, check, max_length, required
 from tillstar.storage.tables import Load
 
@@ -79,6 +79,11 @@ class Feed:
         derived = {"unit_price": AMOUNT} if "total_price" in self.names else {}
         return {field.name: field.type for field in self.fields} | derived
 
+    @property
+    def schema(self) -> str:
+        """The layout of a valid row, with its lineage."""
+        return ", ".join([LINEAGE, *(f"{name} {kind}" for name, kind in self.types.items())])
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, self.table)
 
@@ -120,6 +125,11 @@ class Feed:
         valid, invalid = check(self.parse(raw), self.rules())
         return Checked(self._typed(valid), self.turn_away(invalid, record_of(self.names)))
 
+    def judge(self, raw: DataFrame) -> DataFrame:
+        """All rows with typed fields and their verdict, to validate in a single pass."""
+        judged = with_verdict(self.parse(raw), self.rules(), record_of(self.names))
+        return self._typed(judged, [name for name in judged.columns if name not in self.types])
+
     def valid(self, raw: DataFrame) -> DataFrame:
         return self._typed(self.parse(raw).where(all_hold(self.rules())))
 
@@ -131,9 +141,9 @@ class Feed:
         """Bring failed rows into the quarantine's layout."""
         return as_quarantined(failed, self.entity, record)
 
-    def _typed(self, parsed: DataFrame) -> DataFrame:
+    def _typed(self, parsed: DataFrame, kept: Iterable[str] = LINEAGE_COLUMNS) -> DataFrame:
         values = (f"{field.value} AS {field.name}" for field in self.fields)
-        rows = parsed.selectExpr(*LINEAGE_COLUMNS, *values)
+        rows = parsed.selectExpr(*kept, *values)
         if "unit_price" not in self.types:
             return rows
         return rows.withColumn("unit_price", unit_price(F.col("total_price"), F.col("quantity")))

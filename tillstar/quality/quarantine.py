@@ -1,12 +1,12 @@
 """One table layout for rows that were turned away, wherever that happened."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.datasets import LINEAGE, LINEAGE_COLUMNS
-from tillstar.quality.rules import REASONS_TYPE
+from tillstar.quality.rules import REASONS_TYPE, Checked, Rule, all_hold, broken_rules
 from tillstar.storage import files
 from tillstar.storage.tables import Table
 
@@ -28,3 +28,19 @@ def as_quarantined(failed: DataFrame, entity: Column | str, record: Column) -> D
     return failed.select(
         F.lit(entity).alias("entity"), *LINEAGE_COLUMNS, record.alias("record"), "reasons"
     )
+
+
+def with_verdict(rows: DataFrame, rules: Sequence[Rule], record: Column) -> DataFrame:
+    """Give the rows that break a rule their `reasons` and their `record`; elsewhere both are null.
+
+    Where rows are costly to work out, write these once and `sort_out` the copy.
+    """
+    failed = F.col("_failed")
+    verdict = {"reasons": F.when(failed, broken_rules(rules)), "record": F.when(failed, record)}
+    return rows.withColumn("_failed", ~all_hold(rules)).withColumns(verdict).drop("_failed")
+
+
+def sort_out(judged: DataFrame, entity: Column | str | None) -> Checked:
+    """Split rows that have a verdict: those that passed, and the others ready for quarantine."""
+    failed = as_quarantined(judged.where("reasons IS NOT NULL"), entity, F.col("record"))
+    return Checked(judged.where("reasons IS NULL").drop("reasons", "record"), failed)

@@ -53,10 +53,10 @@ def broken_rules(rules: Sequence[Rule]) -> Column:
     """`reasons` that name each failing field once, with the first of its rules that it breaks."""
     branches = dict.fromkeys((rule.field for rule in rules), "")
     for rule in rules:
-        reason = f"struct('{rule.field}', '{rule.name}')"
+        reason = f"array(struct('{rule.field}', '{rule.name}'))"
         branches[rule.field] += f" WHEN ({rule.condition}) IS NOT TRUE THEN {reason}"
-    reasons = ", ".join(f"CASE {cases} END" for cases in branches.values())
-    return F.expr(f"CAST(array_compact(array({reasons})) AS {REASONS_TYPE})")
+    reasons = ", ".join(f"CASE {cases} ELSE array() END" for cases in branches.values())
+    return F.expr(f"CAST(concat({reasons or 'array()'}) AS {REASONS_TYPE})")
 
 
 def check(rows: DataFrame, rules: Sequence[Rule]) -> Checked:

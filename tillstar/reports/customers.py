@@ -135,7 +135,7 @@ def api_activity(records: DataFrame, star: Star) -> DataFrame:
 def _latest(resource: Resource, records: DataFrame) -> DataFrame:
     """The last fetched record of each id, among those that are valid and fit to be staged."""
     usable = resource.validate(records).passed.where(all_hold(resource.width_rules()))
-    return last_per_key(usable, [resource.id_name], F.struct("fetch_id", "item_no"))
+    return last_per_key(usable, [resource.id_name], "fetch_id", "item_no")
 
 
 def _spend(star: Star) -> DataFrame:

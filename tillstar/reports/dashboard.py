@@ -103,8 +103,10 @@ class SalesReports:
         return self._totals.where(F.isnotnull(key)).drop(*(set(_KEYS) - {key}))
 
     def _by_calendar(self, *attributes: str) -> DataFrame:
-        days = self._star.calendar.describe(self._by("date_key"))
-        return _with_means(days.groupBy(*attributes).agg(*_sums()))
+        calendar = self._star.calendar
+        # There is one row per day of the calendar at most, so one task can group and sort them.
+        days = self._by("date_key").where(calendar.covers(F.col("date_key"))).repartition(1)
+        return _with_means(calendar.describe(days).groupBy(*attributes).agg(*_sums()))
 
     def _top(
         self, dimension: DataFrame, key: str, by: Sequence[str], measure: str, top: int

@@ -1,7 +1,9 @@
-"""The Spark settings that the jobs are tuned for."""
+"""The Spark session, with the settings that the jobs are tuned for."""
 
 from collections.abc import Mapping
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings; they only make the jobs faster.
@@ -9,7 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -23,3 +28,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of the session's JVM, for the few things that PySpark does not offer itself."""
+    return _look_up(spark._jvm, name)
+
+
+@cache
+def _look_up(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)

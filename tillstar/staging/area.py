@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.datasets import LINEAGE
 from tillstar.operators.concurrency import run_together
-from tillstar.operators.frames import union_all
+from tillstar.operators.frames import cast_to, union_all
 from tillstar.operators.keys import sparse_key
 from tillstar.quality.api import COMMENTS, Resource
 from tillstar.quality.feeds import FEEDS, Feed, FeedRows
@@ -59,12 +59,22 @@ class StagingArea:
         delivery: Load,
         invalid: DataFrame | None = None,
         source: str | None = None,
+    ) -> None:
+        """Write a delivery, and then make it pending, so that a load never sees half of it."""
+        self.write(valid, delivery, invalid, source)
+        self.mark_pending(delivery)
+
+    def write(
+        self,
+        valid: Mapping[str, DataFrame],
+        delivery: Load,
+        invalid: DataFrame | None = None,
+        source: str | None = None,
     ) -> None:
         """Append the valid rows of each entity as text, repeats included.
 
-        Rows with over-long text are quarantined, along with `invalid`. The delivery becomes
-        pending only when all its tables are written, so a load never sees half of it. `source`
-        replaces the tables' usual source label.
+        Rows with over-long text are quarantined, along with `invalid`. `source` replaces the
+        tables' usual source label.
         """
         writes, turned_away = [], [] if invalid is None else [invalid]
         for entity, rows in valid.items():
@@ -75,6 +85,8 @@ class StagingArea:
         if turned_away:
             writes.append(partial(self.quarantine.write, union_all(turned_away), delivery))
         run_together(self.spark, *writes)
+
+    def mark_pending(self, delivery: Load) -> None:
         self._staged.record([delivery.name])
 
     def pending_deliveries(self) -> list[str]:
@@ -91,9 +103,7 @@ class StagingArea:
     def feed_rows(self, deliveries: Collection[str] | None = None) -> FeedRows:
         """The four feeds of some deliveries, typed again. No other delivery's files are read."""
         return {
-            feed.entity: self.tables[feed.entity]
-            .read_loads(deliveries)
-            .withColumns({name: F.col(name).cast(kind) for name, kind in feed.types.items()})
+            feed.entity: cast_to(self.tables[feed.entity].read_loads(deliveries), feed.schema)
             for feed in FEEDS
         }
 

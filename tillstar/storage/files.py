@@ -3,11 +3,19 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tillstar.session import java_class
+
+SUCCESS_MARKER = "_SUCCESS"
+
+_FILE_UTILITIES = "org.apache.hadoop.fs.FileUtil"
+
 
 @dataclass(frozen=True)
 class FileInfo:
@@ -27,7 +35,7 @@ def literal(path: str) -> str:
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path in its terms."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -51,14 +59,39 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[FileInfo]:
 
 def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders in which a Spark write ran to its end."""
-    system, pattern = locate(spark, join(literal(folder), "*", "_SUCCESS"))
-    markers = system.globStatus(pattern) or []
-    return sorted(marker.getPath().toString().split("/")[-2] for marker in markers)
+    system, pattern = locate(spark, join(literal(folder), "*", SUCCESS_MARKER))
+    markers = java_class(spark, _FILE_UTILITIES).stat2Paths(system.globStatus(pattern))
+    # As one text, the listing takes a single call into the JVM however long it is.
+    listing = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(markers)
+    return sorted(re.findall(f"([^/]+)/{SUCCESS_MARKER}", listing))
+
+
+def hand_over(spark: SparkSession, written: str, folder: str) -> None:
+    """Move a part of a finished write to `folder`, and mark it there as a finished write itself.
+
+    A part without rows was never written, and gives an empty folder.
+    """
+    (system, source), (_, destination) = locate(spark, written), locate(spark, folder)
+    system.mkdirs(destination.getParent())
+    if system.exists(source) and not system.rename(source, destination):
+        raise OSError(f"could not move {written} to {folder}")
+    system.create(locate(spark, join(folder, SUCCESS_MARKER))[1]).close()
+
+
+@contextmanager
+def work_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """A new path that starts with `prefix`. Whatever the block leaves there is removed."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, location = locate(spark, folder)
+        system.delete(location, True)
 
 
 def copy(spark: SparkSession, file: FileInfo, path: str) -> FileInfo:
     settings = spark._jsc.hadoopConfiguration()
-    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities = java_class(spark, _FILE_UTILITIES)
     utilities.copy(*locate(spark, file.path), *locate(spark, path), False, settings)
     return FileInfo(posixpath.basename(path), path, file.size)
 

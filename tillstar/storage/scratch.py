@@ -45,9 +45,13 @@ def _application_folder(spark: SparkSession) -> str:
         return _application_folders[owner]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _application_folder(spark)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet."""
-    return files.join(_scope.get() or _application_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    return files.join(_current_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -57,14 +61,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
     Gives a form of `materialize` for the results that must outlive the block.
     """
     outside = copy_context()
-    folder = scratch_folder(spark, "scope")
-    token = _scope.set(folder)
-    try:
-        yield lambda rows: outside.copy().run(materialize, rows)
-    finally:
-        _scope.reset(token)
-        system, location = files.locate(spark, folder)
-        system.delete(location, True)
+    with files.work_folder(spark, files.join(_current_folder(spark), "scope")) as folder:
+        token = _scope.set(folder)
+        try:
+            yield lambda rows: outside.copy().run(materialize, rows)
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -75,5 +77,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    # Dictionaries would add a third to the time of the write, to save space that is soon freed.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(files.literal(folder))

@@ -7,14 +7,15 @@ writer per table at a time is assumed.
 
 import re
 import uuid
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.frames import column_types, empty_frame
+from tillstar.operators.frames import cast_to, column_types, empty_frame
 from tillstar.operators.sizes import fits_one_task
 from tillstar.storage import files
 
@@ -72,17 +73,20 @@ class Table:
 
     def write(self, rows: DataFrame, load: Load) -> None:
         """Write the table's columns of `rows` as `load`, unless that is done already."""
+        if folder := self.folder_for(load):
+            rows = cast_to(rows, self.schema)
+            if self._sparse and not fits_one_task(rows):
+                rows = rows.hint("rebalance")
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(folder)
+
+    def folder_for(self, load: Load) -> str | None:
+        """Where to write `load`, or None if it is written already."""
         finished = self._finished()
         if any(found["name"] == load.name for found in finished):
-            return
+            return None
         number = int(finished[-1]["number"]) + 1 if finished else 1
-        folder = f"load={number:09d}.{load.name}.{uuid.uuid4().hex[:8]}"
-        types = column_types(self.schema).items()
-        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types))
-        if self._sparse and not fits_one_task(rows):
-            rows = rows.hint("rebalance")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(files.join(self.path, folder))
+        return files.join(self.path, f"load={number:09d}.{load.name}.{uuid.uuid4().hex[:8]}")
 
     def read(self, without: Load | None = None) -> DataFrame:
         """The table as it is now; later loads do not change the result.
@@ -131,6 +135,31 @@ class SnapshotTable(Table):
         return self._scan(self._folders(without)[-1:])
 
 
+def write_split(rows: DataFrame, by: str, tables: Mapping[str, Table], load: Load) -> None:
+    """In one pass, write each row to the table that its column `by` names.
+
+    Rows that are sorted by `by` within their partitions keep their order. A table that has `load`
+    already is left alone.
+    """
+    due = {part: folder for part, table in tables.items() if (folder := table.folder_for(load))}
+    if not due:
+        return
+    # The files share one layout, in which a column is null unless the row's table has it.
+    owners = defaultdict(list)
+    for part, table in tables.items():
+        for column in column_types(table.schema).items():
+            owners[column].append(f"'{part}'")
+    columns = (
+        f"CAST(if({by} IN ({', '.join(parts)}), `{name}`, NULL) AS {kind}) AS `{name}`"
+        for (name, kind), parts in owners.items()
+    )
+    spark, home = rows.sparkSession, next(iter(tables.values())).path
+    with files.work_folder(spark, files.join(home, "_split")) as work:
+        rows.selectExpr(by, *columns).write.partitionBy(by).parquet(work)
+        for part, folder in due.items():
+            files.hand_over(spark, files.join(work, f"{by}={part}"), folder)
+
+
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Make `rows` the content of the snapshot table `name`, and read it back."""
     table = SnapshotTable(rows.sparkSession, files.join(folder, name), rows.schema.toDDL())

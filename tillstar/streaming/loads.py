@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.operators.concurrency import run_together
+from tillstar.operators.concurrency import background
 from tillstar.operators.joins import lookup
-from tillstar.quality.feeds import CUSTOMERS, ORDER_LINES
+from tillstar.quality.feeds import CUSTOMERS, ORDER_LINES, batch_ids
 from tillstar.storage.scratch import materialize
 from tillstar.storage.tables import Load
 from tillstar.streaming.runner import StreamSettings, read_arrivals, start_stream
 from tillstar.warehouse.dimensions import CUSTOMER
-from tillstar.warehouse.facts import PAIR, FactMatcher, append_facts, append_rejects
+from tillstar.warehouse.facts import PAIR, FactMatcher, write_matched
 from tillstar.warehouse.star import Warehouse
 
 
@@ -39,14 +39,12 @@ def stream_facts(
 
     def write(raw: DataFrame, load: Load) -> None:
         valid, invalid = ORDER_LINES.validate(raw)
-        matched = matcher.match(valid, warehouse.facts.read(without=load), open_batches=True)
-        pairs = _first_batch_only(materialize(matched))
-        run_together(
-            warehouse.spark,
-            lambda: append_facts(warehouse, pairs, load),
-            lambda: append_rejects(warehouse, pairs, load),
-            lambda: warehouse.staging.quarantine.write(invalid, load),
-        )
+        with background(warehouse.spark) as start:
+            start(warehouse.staging.quarantine.write, invalid, load)
+            matched = matcher.match(valid, warehouse.facts.read(without=load), open_batches=True)
+            if len(batch_ids([raw])) > 1:
+                matched = _first_batch_only(materialize(matched))
+            write_matched(warehouse, matched, load)
 
     arrivals = read_arrivals(warehouse.spark, inbox, ORDER_LINES.table, settings)
     return start_stream(arrivals, write, settings)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.text import fold
 from tillstar.operators.frames import last_per_key
-from tillstar.operators.joins import narrow
+from tillstar.operators.joins import narrow_if_large
 from tillstar.operators.ordered import ordered_scan, previous
 from tillstar.quality.feeds import ORDERS
 from tillstar.storage.tables import Load, Table
@@ -46,7 +46,7 @@ class OrderStatuses:
     def _advance(self, arrived: DataFrame, load: Load) -> None:
         if self.table.has(load):
             return
-        near = narrow(self.table.read(), arrived, "order_id")
+        near = narrow_if_large(self.table.read(), arrived, "order_id")
         known = _latest(near).join(arrived.select("order_id").distinct(), "order_id", "semi")
         chained = ordered_scan(
             known.unionByName(arrived),

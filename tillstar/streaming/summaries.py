@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.datasets import LINEAGE
 from tillstar.functions.calendar import DEFAULT_CALENDAR, Calendar
 from tillstar.operators.concurrency import run_together
 from tillstar.quality.feeds import ORDER_LINES
@@ -55,9 +54,8 @@ class FeedQuality:
     KEY = ("window_start", "source_file")
 
     def __init__(self, spark: SparkSession, path: str, window_days: int = 7):
-        fields = ", ".join(f"{name} {kind}" for name, kind in ORDER_LINES.types.items())
         self.spark = spark
-        self.clean = Table(spark, files.join(path, "clean"), f"{LINEAGE}, {fields}")
+        self.clean = Table(spark, files.join(path, "clean"), ORDER_LINES.schema)
         self.quarantine = quarantine_table(spark, path)
         self._windows = SnapshotTable(spark, files.join(path, "windows"), self.SCHEMA)
         self._window_days = window_days

@@ -10,10 +10,10 @@ from tillstar.functions.parsing import read_date
 from tillstar.functions.text import fold
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import first_per_key
-from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrow
+from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrow, narrow_if_large
 from tillstar.operators.keys import sparse_key
 from tillstar.storage.scratch import materialize
-from tillstar.storage.tables import Load
+from tillstar.storage.tables import Load, write_split
 from tillstar.warehouse.dimensions import category_keys
 from tillstar.warehouse.star import Star, Warehouse
 
@@ -80,7 +80,7 @@ class FactMatcher:
         with_product = lookup(lines, self._catalog, ["product_id"], "line_row_id", "left")
         hot_sales = HotKeys(with_product, PAIR, ["line_row_id"], within=hot_orders)
         with_stored = balanced_join(with_product, stored, hot_sales, "left")
-        orders = narrow(self._orders, lines, "order_id")
+        orders = narrow_if_large(self._orders, lines, "order_id")
         pairs = balanced_join(with_stored, orders, hot_orders, "left", self._hot_headers)
         stored_by = F.col("stored_by")
         loaded = stored_by != F.col("batch_id") if open_batches else stored_by.isNotNull()
@@ -105,16 +105,8 @@ class FactMatcher:
 
 
 def append_facts(warehouse: Warehouse, matched: DataFrame, load: Load) -> None:
-    """Append the pairs of `FactMatcher.match` that are new facts, by day within each file."""
-    table = warehouse.facts
-    filled = {
-        "fact_key": sparse_key(after=table.highest("fact_key")),
-        "line_total": F.col("total_price"),
-        "loaded_at": load.loaded_at,
-    }
-    new = matched.where("reason IS NULL")
-    ordered = new.sortWithinPartitions("date_key", "order_id", "line_row_id", "order_row_id")
-    table.write(ordered.withColumns(filled), load)
+    """Append the pairs of `FactMatcher.match` that are new facts."""
+    warehouse.facts.write(_as_stored(warehouse, matched.where("reason IS NULL"), load), load)
 
 
 def append_rejects(warehouse: Warehouse, matched: DataFrame, load: Load) -> None:
@@ -123,10 +115,9 @@ def append_rejects(warehouse: Warehouse, matched: DataFrame, load: Load) -> None
 
 
 def write_matched(warehouse: Warehouse, matched: DataFrame, load: Load) -> None:
-    """Append both the facts and the rejects, doing the joins behind them once."""
-    pairs = materialize(matched)
-    steps = (partial(append, warehouse, pairs, load) for append in (append_facts, append_rejects))
-    run_together(warehouse.spark, *steps)
+    """Append both the facts and the rejects, in a single pass over the joins behind them."""
+    tables = {"loaded": warehouse.facts, "rejected": warehouse.fact_rejects}
+    write_split(_as_stored(warehouse, matched, load), "outcome", tables, load)
 
 
 def with_source_ids(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
@@ -137,6 +128,18 @@ def with_source_ids(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     return balanced_join(named, products, HotKeys(facts, ["product_key"], ["fact_key"]))
 
 
+def _as_stored(warehouse: Warehouse, matched: DataFrame, load: Load) -> DataFrame:
+    """Give pairs their keys. Sorted by day, each file lets a report on a period skip the others."""
+    filled = {
+        "fact_key": sparse_key(after=warehouse.facts.highest("fact_key")),
+        "line_total": F.col("total_price"),
+        "loaded_at": load.loaded_at,
+    }
+    judged = matched.selectExpr("*", "if(reason IS NULL, 'loaded', 'rejected') AS outcome")
+    order = ("outcome", "date_key", "order_id", "line_row_id", "order_row_id")
+    return judged.sortWithinPartitions(*order).withColumns(filled)
+
+
 def _sales(facts: DataFrame) -> DataFrame:
     """Each stored sale once, with the batch that stored it."""
     batch = F.coalesce("batch_id", F.lit(_NO_BATCH))

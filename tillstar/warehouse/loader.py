@@ -9,11 +9,12 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from enum import Enum
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.concurrency import run_together
+from tillstar.operators.concurrency import background, run_together
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
 from tillstar.quality.feeds import (
@@ -144,13 +145,24 @@ def data_errors(warehouse: Warehouse, staged: FeedRows, run: Load) -> DataFrame:
 
 
 def stage_batches(warehouse: Warehouse, raw: FeedRows, batches: list[int]) -> Iterator[int]:
-    """Validate and stage one batch after another, pausing after each for the caller to load it."""
+    """Validate and stage one batch after another, pausing after each for the caller to load it.
+
+    Meanwhile the next batch is written, but it is not pending before its turn.
+    """
     valid, invalid = validate_feeds(raw)
-    for batch in batches:
-        own = F.col("batch_id") == batch
+
+    def write(batch: int) -> Load:
+        own, delivery = F.col("batch_id") == batch, Load(f"batch-{batch}")
         delivered = {entity: rows.where(own) for entity, rows in valid.items()}
-        warehouse.staging.stage(delivered, Load(f"batch-{batch}"), invalid.where(own))
-        yield batch
+        warehouse.staging.write(delivered, delivery, invalid.where(own))
+        return delivery
+
+    with background(warehouse.spark) as start:
+        ahead = None
+        for batch, following in pairwise([*batches, None]):
+            warehouse.staging.mark_pending(ahead.result() if ahead else write(batch))
+            ahead = None if following is None else start(write, following)
+            yield batch
 
 
 def load_batches(warehouse: Warehouse, raw: FeedRows) -> None:
