@@ -135,6 +135,7 @@ ODD_FILES = {
     "a+b [1] 100%.csv": ["x,x,", "1,2,3", "", '"",NULL,""""', "1,2"],
     "back\\slash orders.csv": ["\ufeffStatus,order_id,OrderID", "new,1,2"],
     "_products.csv": ['"ProductID",ProductName,Category,Price,Stock', '900001,"a\n\n""b""",x,1,1'],
+    "more orders.csv": ["OrderID,Note,Note,Price", "1,a,b,2"],
     "ORDERS.CSV": ["OrderID", "1"],
     "ñ.csv": ["one", '""', " "],
 }

@@ -41,6 +41,7 @@ EXPECTED = {
     quality.validate_staging: quality_sql.LENIENT_COUNTS,
     quality.load_audit: quality_sql.AUDIT_COUNTS,
     quality.feed_profile: quality_sql.FIELD_PROFILE,
+    quality.delivery_lag: quality_sql.ORDER_LAGS,
     staging.load_staging_tables: staging_sql.STAGING_COUNTS,
     staging.stage_customers: staging_sql.STAGED_CUSTOMERS,
     staging.stage_products: staging_sql.STAGED_PRODUCTS,
@@ -68,6 +69,7 @@ EXPECTED = {
     warehouse.customer_upsert: warehouse_sql.MERGED_CUSTOMERS,
     warehouse.customer_history: warehouse_sql.CUSTOMER_VERSIONS,
     warehouse.ignored_dimension_changes: warehouse_sql.STALE_ATTRIBUTES,
+    warehouse.ignored_fact_changes: warehouse_sql.STALE_FACTS,
     warehouse.duplicate_fact_cleanup: warehouse_sql.REPEATED_SALES,
     warehouse.monthly_summary_merge: warehouse_sql.MONTHLY_SUMMARY,
     warehouse.foreign_key_orphans: warehouse_sql.ORPHANS,
@@ -110,6 +112,7 @@ SIZE_DEPENDENT = [
     warehouse.fact_rejects,
     warehouse.load_warehouse,
     warehouse.customer_history,
+    warehouse.ignored_fact_changes,
     warehouse.duplicate_fact_cleanup,
     reports.customer_rfm,
     reports.product_abc,

@@ -76,6 +76,15 @@ def test_a_load_keeps_stored_rows_and_a_second_one_changes_nothing(spark, tmp_pa
     assert contents(warehouse) == loaded
 
 
+def test_new_rows_do_not_inherit_the_sales_of_missing_ones(spark, tmp_path, target):
+    orphan = fact(2, customer_key=2, product_key=2, category_key=2)
+    data = data_folder(tmp_path, **STORED | DELIVERY | {"dw_fact": [fact(1), orphan]})
+    months = jobs.load_warehouse(spark, data, target)
+    assert values(months, "year", "line_count") == [(2023, 1), (2026, 2)]
+    added = Warehouse(spark, target).facts.read_loads()
+    assert values(added, "customer_key", "product_key", "category_key") == [(3, 3, 3)] * 2
+
+
 def test_single_table_loads_add_nothing_when_run_again(spark, tmp_path, target):
     data = data_folder(tmp_path, **STORED | DELIVERY)
     loads = (jobs.dim_category, jobs.dim_customer, jobs.dim_product, jobs.fact_sales)

@@ -1,4 +1,4 @@
-"""The command line: a full run from a settings file, one job on a data folder, or one stream."""
+"""The command line: full runs, single jobs, streams, and SQL on a warehouse."""
 
 import inspect
 import logging
@@ -8,8 +8,11 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.functions.money import total
+from tillstar.plans.catalog import register_views
 from tillstar.plans.full_run import run_etl
 from tillstar.plans.settings import RunSettings
 from tillstar.session import build_session
@@ -17,6 +20,8 @@ from tillstar.storage import files
 from tillstar.storage.tables import Load
 from tillstar.streaming.runner import StreamSettings
 from tillstar.warehouse.loader import DataError
+from tillstar.warehouse.maintenance import recover_lines
+from tillstar.warehouse.star import Warehouse, is_warehouse
 
 BATCH_PACKAGES = (
     "plans",
@@ -80,6 +85,8 @@ def _run(options: Namespace, session: SessionSource) -> int:
         print(error)
         error.offending.show(truncate=False)
         return 1
+    for source in result.sources.values():
+        source.report.show(options.rows, truncate=False)
     result.summary.show()
     result.inventory().show()
     return 1 if result.failures else 0
@@ -88,7 +95,29 @@ def _run(options: Namespace, session: SessionSource) -> int:
 def _job(options: Namespace, session: SessionSource) -> int:
     target = {"target": options.target} if options.target else {}
     job = _pick(BATCH_PACKAGES, options.name, options.data_dir, **target)
-    result = job(session(), options.data_dir, **target)
+    return _present(job(session(), options.data_dir, **target), options)
+
+
+def _sql(options: Namespace, session: SessionSource) -> int:
+    spark = _open_warehouse(options, session).spark
+    register_views(spark, options.target)
+    return _present(spark.sql(options.query), options)
+
+
+def _recover(options: Namespace, session: SessionSource) -> int:
+    recovered = recover_lines(_open_warehouse(options, session), Load())
+    recovered.agg(F.count("*").alias("lines"), total("total_price").alias("revenue")).show()
+    return 0
+
+
+def _open_warehouse(options: Namespace, session: SessionSource) -> Warehouse:
+    spark = session()
+    if not is_warehouse(spark, options.target):
+        raise UsageError(f"nothing has been loaded into {options.target}")
+    return Warehouse(spark, options.target)
+
+
+def _present(result: DataFrame, options: Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -131,8 +160,20 @@ def _parser() -> ArgumentParser:
     job.add_argument("name")
     job.add_argument("data_dir", help="data folder, or for reports on the star a warehouse")
     job.add_argument("--target", help="folder for the tables that the job keeps")
-    job.add_argument("--output", help="new folder for the whole result, as Parquet")
-    job.add_argument("--rows", type=int, default=50, help="rows to show without --output")
+
+    sql = commands.add_parser("sql", help="query a warehouse's tables; 'SHOW VIEWS' names them")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("target")
+    sql.add_argument("query")
+
+    recover = commands.add_parser("recover", help="load the sales whose parts came in several runs")
+    recover.set_defaults(command=_recover)
+    recover.add_argument("target")
+
+    for command in (job, sql):
+        command.add_argument("--output", help="new folder for the whole result, as Parquet")
+    for command in (run, job, sql):
+        command.add_argument("--rows", type=int, default=50, help="rows to show of a result")
 
     stream = commands.add_parser("stream", help="follow folders in which Parquet files arrive")
     stream.set_defaults(command=_stream)

@@ -18,8 +18,7 @@ QUANTITY_LIMIT = 2**31
 def unit_price(line_total: Column, quantity: Column) -> Column:
     """The line total per unit, rounded half up to cents; 0 without a quantity."""
     half_cents = F.call_function("div", (line_total * 200).cast("bigint"), quantity)
-    cents = half_cents - F.call_function("div", half_cents, F.lit(2))
-    return (F.when(quantity != 0, cents).otherwise(0) * Decimal("0.01")).cast(AMOUNT_TYPE)
+    return (F.when(quantity != 0, half_cents).otherwise(0) * Decimal("0.005")).cast(AMOUNT_TYPE)
 
 
 def as_total(amount: Column | str) -> Column:

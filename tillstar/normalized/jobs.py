@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.normalized.offers import violations
 from tillstar.normalized.store import NormalizedStore
 from tillstar.operators.frames import union_all
-from tillstar.quality.feeds import CUSTOMERS, FEEDS, ORDERS, PRODUCTS, Feed, read_feeds, valid_rows
+from tillstar.quality.feeds import (
+    CUSTOMERS,
+    FEEDS,
+    ORDERS,
+    PRODUCTS,
+    Feed,
+    read_feeds,
+    valid_rows,
+    worked_out,
+)
 from tillstar.storage.scratch import scratch_folder
 from tillstar.storage.tables import Load
 
@@ -15,7 +24,7 @@ from tillstar.storage.tables import Load
 def load_normalized(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load all five tables, and count per table the rows inserted, skipped and rejected."""
     store = NormalizedStore(spark, target or scratch_folder(spark, "normalized"))
-    valid, load = valid_rows(read_feeds(spark, data_dir)), Load()
+    valid, load = worked_out(valid_rows(read_feeds(spark, data_dir))), Load()
     store.load(valid, load)
     return store.account(valid, load)
 
@@ -55,5 +64,5 @@ def _load(
     spark: SparkSession, data_dir: str, target: str | None, feeds: Sequence[Feed], table: str
 ) -> DataFrame:
     store = NormalizedStore(spark, target or scratch_folder(spark, "normalized"))
-    store.load(valid_rows(read_feeds(spark, data_dir, feeds)), Load())
+    store.load(worked_out(valid_rows(read_feeds(spark, data_dir, feeds))), Load())
     return store.tables[table].read().drop("loaded_at")

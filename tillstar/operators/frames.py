@@ -37,7 +37,8 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     if not records:
         return empty_frame(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    table = pa.Table.from_pylist(records, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

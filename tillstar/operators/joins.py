@@ -20,6 +20,19 @@ from tillstar.operators.sketches import frequent_values
 # A key is hot from this share of the rows on, which bounds the hot keys of a table at 400.
 HOT_SHARE = 0.005
 
+# Below this share of the other side's size, a table costs less to join than to thin out.
+_WORTH_NARROWING = 0.2
+
+
+def hot_values(rows: DataFrame, column: str, partitions: int) -> dict[int, int]:
+    """The values that would overfill one of the `partitions`, each with the parts that it needs."""
+    if fits_one_task(rows):
+        return {}
+    hot = frequent_values(rows, column, HOT_SHARE).collect()
+    # Parts of half a partition leave room for the other keys that share their task.
+    parts = {value: math.ceil(2 * partitions * estimate / total) for value, estimate, total in hot}
+    return {value: count for value, count in parts.items() if count > 1}
+
 
 class HotKeys:
     """The keys that hold too many of a table's rows for one task, found on first use.
@@ -44,14 +57,10 @@ class HotKeys:
     @cached_property
     def ways(self) -> dict[int, int]:
         """Into how many parts each hot key is split, by the key's hash."""
-        if (self._within and not self._within.ways) or fits_one_task(self.rows):
+        if self._within and not self._within.ways:
             return {}
         partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hashes = self.rows.select(self._hash().alias("key"))
-        hot = frequent_values(hashes, "key", HOT_SHARE).collect()
-        # Parts of half a partition leave room for the other keys that share their task.
-        ways = {key: math.ceil(2 * partitions * estimate / total) for key, estimate, total in hot}
-        return {key: count for key, count in ways.items() if count > 1}
+        return hot_values(self.rows.select(self._hash().alias("key")), "key", partitions)
 
     def parts(self) -> Column:
         """Into how many parts the row's key is split."""
@@ -115,19 +124,19 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
 
 
 def narrow(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Thin `table` out in its scan, if it is the large side of a coming join to `wanted`.
+    """Thin `table` out in its scan, ahead of a join to `wanted`.
 
     This spares a small delivery from reading and shuffling the whole warehouse. The ranges in which
     the wanted keys lie let Parquet skip the files of other periods, wherever keys grow with time.
-    If Spark can broadcast the keys, exactly those are kept.
+    If the keys are few, exactly those are kept.
     """
-    if input_bytes(table) <= input_bytes(wanted):
+    if _WORTH_NARROWING * input_bytes(wanted) > input_bytes(table):
         return table
     keys = wanted.select(key)
     if dict(keys.dtypes)[key] in ("int", "bigint") and not is_small(table):
         ranges = (f"`{key}` BETWEEN {low} AND {high}" for low, high in key_ranges(keys, key))
         table = table.where(" OR ".join(ranges) or "false")
-    return table.join(keys, key, "semi") if fits_broadcast(keys) else table
+    return table.join(keys, key, "semi") if is_small(keys) else table
 
 
 def narrow_if_large(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The whole load in one call: sources, staging files, normalised tables, staging tables, star."""
 
 import logging
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from tillstar.datasets import SCHEMAS
 from tillstar.normalized.store import NormalizedStore
 from tillstar.operators.concurrency import run_together
-from tillstar.operators.frames import union_all
+from tillstar.plans import catalog
 from tillstar.plans.ingest import (
     SOURCE_ERRORS,
     Ingested,
@@ -22,20 +24,12 @@ from tillstar.plans.ingest import (
 from tillstar.plans.settings import RunSettings
 from tillstar.sources.http import endpoint_requests
 from tillstar.sources.rest import land_responses
-from tillstar.storage import files
 from tillstar.storage.tables import Load
-from tillstar.warehouse.contents import table_size, table_sizes
 from tillstar.warehouse.loader import load_delivery
 from tillstar.warehouse.star import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The column that serves as a table's control total, by layer.
-_AMOUNTS = {
-    "normalized": {"products": "price", "order_lines": "line_total"},
-    "staging": {"products": "price", "order_lines": "total_price"},
-}
-
 
 @dataclass(frozen=True)
 class RunResult:
@@ -49,15 +43,7 @@ class RunResult:
 
     def inventory(self) -> DataFrame:
         """The rows and the control total of every table, as written."""
-        layers = {"normalized": self.normalized.tables, "staging": self.warehouse.staging.tables}
-        sizes = [
-            (layer, table_size(table.read(), name, _AMOUNTS[layer].get(name)))
-            for layer, tables in layers.items()
-            for name, table in tables.items()
-        ]
-        sizes.append(("star", table_size(self.warehouse.dates.read(), "dim_date")))
-        sizes.append(("star", table_sizes(self.warehouse.star())))
-        return union_all(rows.select(F.lit(layer).alias("layer"), "*") for layer, rows in sizes)
+        return catalog.inventory(self.warehouse.spark, self.warehouse.path)
 
 
 def run_etl(spark: SparkSession, settings: RunSettings, load: Load | None = None) -> RunResult:
@@ -71,14 +57,14 @@ def run_etl(spark: SparkSession, settings: RunSettings, load: Load | None = None
     valid = dict(sources["csv"].valid) if "csv" in sources else {}
     if "api" in sources:
         valid["comments"] = sources["api"].valid["comments"]
-    normalized = NormalizedStore(spark, files.join(settings.target, "normalized"))
+    normalized = catalog.normalized_store(spark, settings.target)
     warehouse = Warehouse(spark, settings.target, settings.calendar)
     to_stage = valid if settings.derive_unit_price else _without_unit_price(valid)
     summary, *_ = run_together(
         spark,
         partial(write_run_summary, spark, sources, settings.target),
-        partial(normalized.load, valid, load),
-        partial(load_delivery, warehouse, to_stage, load, strict=settings.strict),
+        _logged("normalised tables", normalized.load, valid, load),
+        _logged("star", load_delivery, warehouse, to_stage, load, strict=settings.strict),
     )
     return RunResult(sources, failures, summary, normalized, warehouse)
 
@@ -90,12 +76,12 @@ def ingest_sources(
     target, steps = settings.target, {}
     if settings.csv_folder:
         folder, routes = settings.csv_folder, settings.csv_routes
-        steps["csv"] = partial(ingest_csv, spark, folder, target, load, routes)
+        steps["csv"] = _logged("CSV files", ingest_csv, spark, folder, target, load, routes)
     if settings.query_folder:
         run = partial(settings.database.query, spark) if settings.database else spark.sql
-        steps["sql"] = partial(ingest_queries, spark, settings.query_folder, target, run)
+        steps["sql"] = _logged("queries", ingest_queries, spark, settings.query_folder, target, run)
     if settings.api_responses or settings.api_base_url:
-        steps["api"] = partial(_ingest_service, spark, settings, load)
+        steps["api"] = _logged("REST service", _ingest_service, spark, settings, load)
     sources, failures = {}, {}
 
     def attempt(kind: str) -> None:
@@ -109,6 +95,18 @@ def ingest_sources(
     return sources, failures
 
 
+def _logged(label: str, step: Callable, *arguments: object, **named: object) -> Callable:
+    """The step with its arguments bound, which says how long it took once it is done."""
+
+    def run() -> object:
+        start = time.monotonic()
+        result = step(*arguments, **named)
+        log.info("%s: done in %.1f s", label, time.monotonic() - start)
+        return result
+
+    return run
+
+
 def _ingest_service(spark: SparkSession, settings: RunSettings, load: Load) -> Ingested:
     if settings.api_responses:
         responses = spark.read.schema(SCHEMAS["api_responses"]).parquet(settings.api_responses)

@@ -25,7 +25,7 @@ from tillstar.sinks.exports import group_name, write_json, write_json_groups, wr
 from tillstar.sources.csv_folder import entity_of, scan_folder
 from tillstar.sources.database import SOURCE_QUERY, QueryRunner, run_stored_query
 from tillstar.sources.http import RetryPolicy
-from tillstar.sources.rest import answers, delivered_records
+from tillstar.sources.rest import answers, delivered_records, failed_fetches_table
 from tillstar.storage import files
 from tillstar.storage.scratch import materialize, scratch_scope
 from tillstar.storage.tables import Load
@@ -89,7 +89,8 @@ def ingest_api(
 ) -> Ingested:
     """Validate the records in a REST service's landed answers by their endpoint.
 
-    The records of an endpoint without a schema pass unchanged, nested fields and all.
+    The records of an endpoint without a schema pass unchanged, nested fields and all. Fetches
+    without an answer are listed in `failed_fetches`.
     """
     spark, exports = responses.sparkSession, files.join(target, "exports")
     records, endpoint = delivered_records(responses, policy), F.col("endpoint")
@@ -101,13 +102,15 @@ def ingest_api(
         return checked
 
     unchecked = records.where(~endpoint.isin([resource.endpoint for resource in RESOURCES]))
+    fetches = answers(responses, policy).withColumn("loaded_at", load.loaded_at)
     with background(spark) as start:
+        start(failed_fetches_table(spark, target).write, fetches.where("attempt IS NULL"), load)
         start(write_record_groups, unchecked, exports, group_name("api", endpoint), F.col("record"))
         running = {resource: start(take_in, resource) for resource in RESOURCES}
         checked = {resource: step.result() for resource, step in running.items()}
         turned_away = union_all(rows.failed for rows in checked.values())
         quarantine_table(spark, target).write(turned_away, load.part("api"))
-    report = _endpoint_report(answers(responses, policy), checked, unchecked)
+    report = _endpoint_report(fetches, checked, unchecked)
     valid = {resource.entity: rows.passed for resource, rows in checked.items()}
     return Ingested(report, "records_valid", valid)
 

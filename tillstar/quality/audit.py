@@ -1,8 +1,10 @@
-"""Counts that show how much of each delivery survives validation and staging."""
+"""Counts that show how much of each delivery survives validation, and how late it comes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.parsing import read_date
+from tillstar.operators.frames import first_per_key
 from tillstar.quality.feeds import Feed, Field
 from tillstar.quality.rules import all_hold
 
@@ -58,3 +60,21 @@ def field_profile(feed: Feed, raw: DataFrame) -> DataFrame:
     batches = feed.parse(raw).groupBy("batch_id")
     profiled = batches.agg(F.array(*map(figures, feed.fields)).alias("fields"))
     return profiled.select(F.lit(feed.table).alias("feed"), "batch_id", F.inline("fields"))
+
+
+def order_lags(orders: DataFrame) -> DataFrame:
+    """Per batch and source file, how many days after their date the orders were first received.
+
+    Later rows of an order, such as status updates, are rightly late and do not count.
+    """
+    first = first_per_key(orders, ["order_id"], "received_at", "row_id")
+    timed = first.withColumn("lag", F.datediff("received_at", read_date(F.col("order_date"))))
+    lag = F.col("lag")
+    return timed.groupBy("batch_id", "source_file").agg(
+        F.count("*").alias("order_count"),
+        F.count_if(lag.isNull()).alias("undated"),
+        F.count_if(lag < 0).alias("dated_ahead"),
+        F.count_if(lag.between(0, 1)).alias("by_next_day"),
+        F.count_if(lag.between(2, 7)).alias("within_week"),
+        F.count_if(lag > 7).alias("later"),
+    )

@@ -179,3 +179,12 @@ SELECT feed, batch_id, field, count(*) AS rows_read, count(*) - count(text) AS m
         WHEN field IN ('segment', 'order_date', 'status') THEN 50 END) AS too_long,
     max(length(text))::INT AS max_length
 FROM ({_CELLS}) JOIN checked_rows USING (feed, row_id) GROUP BY ALL"""
+
+ORDER_LAGS = f"""WITH {FEED_TABLES}
+SELECT batch_id, source_file, count(*) AS order_count, count(*) FILTER (days IS NULL) AS undated,
+    count(*) FILTER (days < 0) AS dated_ahead, count(*) FILTER (days IN (0, 1)) AS by_next_day,
+    count(*) FILTER (days BETWEEN 2 AND 7) AS within_week, count(*) FILTER (days > 7) AS later
+FROM (
+    SELECT batch_id, source_file, received_at::DATE - {day("order_date")} AS days FROM valid_orders
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, row_id) = 1)
+GROUP BY ALL"""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 from tillstar.datasets import LINEAGE, LINEAGE_COLUMNS, read_table
 from tillstar.functions.money import unit_price
 from tillstar.functions.parsing import AMOUNT_TYPE, read_amount, read_date, read_integer
+from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import evaluate_once, union_all
+from tillstar.operators.sizes import is_small
 from tillstar.quality.quarantine import as_quarantined, record_of, with_verdict
 from tillstar.quality.rules import Checked, Rule, all_hold, check, max_length, required
+from tillstar.storage.scratch import materialize
 from tillstar.storage.tables import Load
 
 TEXT, INTEGER, AMOUNT = "string", "bigint", AMOUNT_TYPE
@@ -225,6 +229,15 @@ def staged_rows(raw: FeedRows) -> FeedRows:
     return {feed.entity: feed.staged(raw[feed.entity]) for feed in FEEDS if feed.entity in raw}
 
 
+def worked_out(feeds: FeedRows) -> FeedRows:
+    """The same rows for reading many times: large feeds are parsed once, into written copies."""
+    if all(map(is_small, feeds.values())):
+        return feeds
+    spark = next(iter(feeds.values())).sparkSession
+    copies = run_together(spark, *(partial(materialize, rows) for rows in feeds.values()))
+    return dict(zip(feeds, copies, strict=True))
+
+
 def validate_feeds(raw: FeedRows) -> tuple[FeedRows, DataFrame]:
     """The valid rows of each feed, and the invalid rows of all of them, ready for quarantine."""
     checked = {feed.entity: feed.validate(raw[feed.entity]) for feed in FEEDS if feed.entity in raw}

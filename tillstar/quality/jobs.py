@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.datasets import read_table
 from tillstar.operators.frames import union_all
 from tillstar.quality.api import COMMENTS, POSTS, USERS, Resource
-from tillstar.quality.audit import audit_counts, field_profile, lenient_counts
+from tillstar.quality.audit import audit_counts, field_profile, lenient_counts, order_lags
 from tillstar.quality.feeds import (
     CUSTOMERS,
     FEEDS,
@@ -85,6 +85,11 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(field_profile(feed, feed.read(spark, data_dir)) for feed in FEEDS)
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each file brings its orders, which tells how long a day's figures keep changing."""
+    return order_lags(ORDERS.valid(ORDERS.read(spark, data_dir)))
+
+
 def load_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the audit table, which accounts for every row by feed, batch and source file."""
     counts = union_all(audit_counts(feed, feed.read(spark, data_dir)) for feed in FEEDS)

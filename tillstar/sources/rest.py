@@ -2,7 +2,7 @@
 
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.datasets import SCHEMAS
@@ -32,6 +32,12 @@ def land_responses(
     return table.read_loads([load.name])
 
 
+def failed_fetches_table(spark: SparkSession, target: str) -> Table:
+    """The fetches that used up their attempts, so that they can be made again."""
+    schema = "fetch_id bigint, endpoint string, loaded_at timestamp_ntz"
+    return Table(spark, files.join(target, "failed_fetches"), schema, sparse=True)
+
+
 def answers(responses: DataFrame, policy: RetryPolicy) -> DataFrame:
     """One row per fetch, with the `attempt` that was answered and the `records` it brought.
 

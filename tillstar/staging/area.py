@@ -92,12 +92,15 @@ class StagingArea:
     def pending_deliveries(self) -> list[str]:
         return sorted(self._staged.names() - self._processed.names())
 
+    def processed_deliveries(self) -> list[str]:
+        return sorted(self._processed.names())
+
     def mark_processed(self, deliveries: Collection[str]) -> None:
         self._processed.record(deliveries)
 
     def read(self, entity: str, deliveries: Collection[str] | None = None) -> DataFrame:
         """A staging table as written, with each row's `processed` state."""
-        processed = F.col("delivery").isin(sorted(self._processed.names()))
+        processed = F.col("delivery").isin(self.processed_deliveries())
         return self.tables[entity].read_loads(deliveries).withColumn("processed", processed)
 
     def feed_rows(self, deliveries: Collection[str] | None = None) -> FeedRows:

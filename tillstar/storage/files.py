@@ -1,11 +1,13 @@
 """Listings and small text files on whichever file system Spark is configured for."""
 
+import json
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -118,3 +120,10 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"could not create {path}")
+
+
+def remembered(spark: SparkSession, path: str, work_out: Callable[[], Any]) -> Any:
+    """The JSON value in a file, which is worked out and written on first use."""
+    if not exists(spark, path):
+        create_text(spark, path, json.dumps(work_out()))
+    return json.loads(read_text(spark, path))

@@ -22,6 +22,12 @@ from tillstar.storage import files
 # The last part is random, so that no attempt meets what a dead one left behind.
 _LOAD_FOLDER = re.compile(r"load=(?P<number>\d+)\.(?P<name>[^.]+)\.\w+")
 
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+    # Ids and amounts outgrow any dictionary, so the writer may as well give up on theirs early.
+    "parquet.dictionary.page.size": 1 << 16,
+}
+
 
 @dataclass(frozen=True)
 class Load:
@@ -77,8 +83,7 @@ class Table:
             rows = cast_to(rows, self.schema)
             if self._sparse and not fits_one_task(rows):
                 rows = rows.hint("rebalance")
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(folder)
+            rows.write.options(**_WRITE_OPTIONS).parquet(folder)
 
     def folder_for(self, load: Load) -> str | None:
         """Where to write `load`, or None if it is written already."""
@@ -100,6 +105,10 @@ class Table:
         loads = self.loads()
         return self._scan([loads[name] for name in loads if names is None or name in names])
 
+    def read_copied(self) -> DataFrame | None:
+        """The rows that the table started from, unless it started empty."""
+        return self._scan(copied) if (copied := self._copied()) else None
+
     def highest(self, key: str) -> int:
         """The highest value of a key that rises from load to load, or 0 without rows.
 
@@ -118,9 +127,11 @@ class Table:
     def _folders(self, without: Load | None = None) -> list[str]:
         left_out = without and without.name
         folders = [folder for name, folder in self.loads().items() if name != left_out]
-        if files.exists(self.spark, self._base_note):
-            return [files.read_text(self.spark, self._base_note), *folders]
-        return folders
+        return self._copied() + folders
+
+    def _copied(self) -> list[str]:
+        is_copy = files.exists(self.spark, self._base_note)
+        return [files.read_text(self.spark, self._base_note)] if is_copy else []
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -155,7 +166,7 @@ def write_split(rows: DataFrame, by: str, tables: Mapping[str, Table], load: Loa
     )
     spark, home = rows.sparkSession, next(iter(tables.values())).path
     with files.work_folder(spark, files.join(home, "_split")) as work:
-        rows.selectExpr(by, *columns).write.partitionBy(by).parquet(work)
+        rows.selectExpr(by, *columns).write.options(**_WRITE_OPTIONS).partitionBy(by).parquet(work)
         for part, folder in due.items():
             files.hand_over(spark, files.join(work, f"{by}={part}"), folder)
 

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.datasets import SCHEMAS
 from tillstar.functions.calendar import seconds_since_year_one
 from tillstar.operators.frames import local_frame
+from tillstar.operators.joins import hot_values
 from tillstar.quality.feeds import ORDER_LINES, ORDERS, Feed
 from tillstar.quality.rules import all_hold
+from tillstar.storage import files
 from tillstar.storage.tables import Load, Table
 from tillstar.streaming.runner import StreamSettings, read_arrivals, start_stream
 
@@ -18,8 +21,11 @@ class LineMatches:
     """Pairs each valid line with the rows of its order that arrive within `reach` of it.
 
     Rows may be out of order by up to `lateness`. Once both streams have moved past a row's reach it
-    is forgotten, and a line that found nothing is reported without an order. Each order's lines are
-    spread over `spread` state partitions, at the price of as many copies of its few order rows.
+    is forgotten, and a line that found nothing is reported without an order.
+
+    Each order's lines are spread over `spread` state partitions, at the price of as many copies of
+    its few order rows. An order that is hot among the lines waiting at the first start, such as a
+    till's placeholder, gets as many partitions as its share calls for.
     """
 
     SCHEMA = """line_row_id bigint, order_row_id bigint, order_id bigint, customer_id bigint,
@@ -43,16 +49,17 @@ class LineMatches:
         self._spread = spread
 
     def follow(self, settings: StreamSettings) -> StreamingQuery:
+        parts = self._parts(settings)
         lines = self._events(ORDER_LINES, settings).selectExpr(
             "order_id",
-            f"pmod(hash(row_id), {self._spread}) AS salt",
+            f"pmod(hash(row_id), {parts}) AS salt",
             "row_id AS line_row_id",
             "total_price",
             "event_time AS line_time",
         )
         orders = self._events(ORDERS, settings).selectExpr(
             "order_id AS ordered_id",
-            f"explode(sequence(0, {self._spread - 1})) AS order_salt",
+            f"explode(sequence(0, {parts} - 1)) AS order_salt",
             "row_id AS order_row_id",
             "customer_id",
             "event_time AS order_time",
@@ -73,6 +80,20 @@ class LineMatches:
         for inbox in self._inboxes.values():
             mark.write.mode("append").parquet(inbox)
 
+    def _parts(self, settings: StreamSettings) -> str:
+        """How far an order is spread, as SQL. The state relies on it, so the checkpoint has it."""
+
+        def measure() -> dict:
+            inbox = self._inboxes[ORDER_LINES]
+            raw = self.spark.read.schema(SCHEMAS[ORDER_LINES.table]).parquet(inbox)
+            hot = hot_values(ORDER_LINES.valid(raw), "order_id", settings.partitions(self.spark))
+            return {"usual": self._spread, "hot": hot}
+
+        note = files.join(settings.checkpoint, "spread.json")
+        spread = files.remembered(self.spark, note, measure)
+        cases = (f"if(order_id = {key}, {parts}, 1)" for key, parts in spread["hot"].items())
+        return f"array_max(array({', '.join([str(spread['usual']), *cases])}))"
+
     def _events(self, feed: Feed, settings: StreamSettings) -> DataFrame:
         raw = read_arrivals(self.spark, self._inboxes[feed], feed.table, settings)
         is_mark = F.isnull("row_id")

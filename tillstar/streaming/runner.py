@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.datasets import SCHEMAS
+from tillstar.session import changed_settings
 from tillstar.storage.scratch import materialize, scratch_scope
 from tillstar.storage.tables import Load
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -18,15 +24,21 @@ class StreamSettings:
     """Where a stream keeps its progress, and how it runs.
 
     With an `interval` such as "1 minute" it runs until stopped; without, it ends once it has
-    taken in all files that were there at its start. `state_partitions` replaces the session's
-    shuffle partitions, each of which costs a stateful stream some files per micro-batch. It cannot
-    change once the checkpoint exists.
+    taken in all files that were there at its start.
+
+    The last two concern streams with state, and cannot change once the checkpoint exists.
+    `state_partitions` replaces the session's shuffle partitions, each of which costs some files per
+    micro-batch. Without `state_on_disk` a stream is faster, but its state must fit in memory.
     """
 
     checkpoint: str
     interval: str | None = None
     max_files_per_batch: int | None = None
     state_partitions: int | None = None
+    state_on_disk: bool = True
+
+    def partitions(self, spark: SparkSession) -> int:
+        return self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def read_arrivals(
@@ -60,10 +72,7 @@ def start_stream(
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
+    state = {"spark.sql.shuffle.partitions": str(settings.partitions(spark))}
     # A stream takes its own copy of the session's settings as it starts.
-    usual = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, settings.state_partitions or usual)
-    try:
+    with changed_settings(spark, state | (_STATE_ON_DISK if settings.state_on_disk else {})):
         return writer.option("checkpointLocation", settings.checkpoint).start()
-    finally:
-        spark.conf.set(_PARTITIONS, usual)

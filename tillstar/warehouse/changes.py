@@ -1,13 +1,15 @@
-"""Changes to known customers and products, which the insert-only dimensions pass over."""
+"""Changes to known customers, products and sales, which the insert-only loads pass over."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.text import fold
 from tillstar.operators.frames import first_per_key, last_per_key, union_all
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrow_if_large
 from tillstar.operators.ordered import following, number_rows, ordered_scan, previous, row_number
 from tillstar.storage.tables import Load, SnapshotTable
 from tillstar.warehouse.dimensions import CUSTOMER, Dimension
+from tillstar.warehouse.star import Star
 
 
 def stale_attributes(dimension: Dimension, staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -38,6 +40,43 @@ def stale_attributes(dimension: Dimension, staged: DataFrame, stored: DataFrame)
     return fields.where("NOT agrees").drop("agrees")
 
 
+def stale_facts(star: Star, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored facts that the latest staged row of their order, or of their sale, contradicts.
+
+    Each has its stored values beside the `delivered_` ones, which are null where nothing came.
+    """
+    statuses = last_per_key(orders, ["order_id"], "row_id").selectExpr(
+        "order_id", "status AS delivered_status"
+    )
+    sales = last_per_key(lines, ["order_id", "product_id"], "row_id").selectExpr(
+        "order_id", "product_id", "quantity AS delivered_quantity", "total_price AS delivered_total"
+    )
+    delivered = union_all(rows.select("order_id") for rows in (orders, lines))
+    near = narrow_if_large(star.facts, delivered, "order_id")
+    ids = star.products.select("product_key", "product_id")
+    facts = lookup(near, ids, ["product_key"], "fact_key", "left")
+    hot_orders = HotKeys(near, ["order_id"], ["fact_key"])
+    hot_sales = HotKeys(facts, ["order_id", "product_id"], ["fact_key"], within=hot_orders)
+    with_status = balanced_join(facts, statuses, hot_orders, "left")
+    differs = (
+        (fold("order_status") != fold("delivered_status"))
+        | (F.col("quantity") != F.col("delivered_quantity"))
+        | (F.col("line_total") != F.col("delivered_total"))
+    )
+    stale = balanced_join(with_status, sales, hot_sales, "left").where(differs)
+    return stale.select(
+        "fact_key",
+        "order_id",
+        "product_id",
+        "order_status",
+        "delivered_status",
+        "quantity",
+        "delivered_quantity",
+        "line_total",
+        "delivered_total",
+    )
+
+
 def upsert_customers(staged: DataFrame, table: SnapshotTable, load: Load) -> None:
     """Merge each id's latest row into the dimension: new ids are added, changed ones overwritten.
 

@@ -9,7 +9,7 @@ from tillstar.operators.frames import union_all
 from tillstar.operators.joins import HotKeys, balanced_join
 from tillstar.warehouse.star import Star
 
-TABLE_NAMES = ("dim_category", "dim_customer", "dim_product", "fact_sales")
+_AMOUNTS = {"dim_product": "price", "fact_sales": "line_total"}
 
 
 def table_size(
@@ -27,16 +27,10 @@ def table_size(
 
 
 def table_sizes(star: Star, count_keys: bool = False) -> DataFrame:
-    """The `table_size` of the three loaded dimensions and the facts."""
-    tables = (
-        (star.categories, None, "category_key"),
-        (star.customers, None, "customer_key"),
-        (star.products, "price", "product_key"),
-        (star.facts, "line_total", "fact_key"),
-    )
+    """The `table_size` of the three loaded dimensions and the facts, whose keys come first."""
     return union_all(
-        table_size(rows, name, amount, key if count_keys else None)
-        for name, (rows, amount, key) in zip(TABLE_NAMES, tables, strict=True)
+        table_size(rows, name, _AMOUNTS.get(name), key=rows.columns[0] if count_keys else None)
+        for name, rows in star.tables().items()
     )
 
 

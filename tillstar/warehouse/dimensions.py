@@ -1,6 +1,6 @@
 """The insert-only dimensions: a new id gets a row and a key, and a known id is left alone."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,9 @@ NO_CATEGORY = "Sin Categoría"
 
 FULL_NAME_WIDTH = 200
 
+# By key column, the highest key that is in use outside its dimension.
+TakenKeys = Mapping[str, int] | None
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -73,13 +76,15 @@ class Dimension:
         )
         return absent_from(ids.where("versions > 1"), stored, [self.id])
 
-    def insert_new(self, staged: DataFrame, table: Table, load: Load) -> None:
+    def insert_new(
+        self, staged: DataFrame, table: Table, load: Load, taken: TakenKeys = None
+    ) -> None:
         """Add the first fitting row of each new id. Keys follow the reading order, without gaps."""
         if table.has(load):
             return
         first = first_per_key(self.storable(staged), [self.id], "row_id")
         new = absent_from(first, table.read(), [self.id])
-        keyed = number_rows(new, ["row_id", self.id], self.key, after=table.highest(self.key))
+        keyed = _with_keys(new, ["row_id", self.id], self.key, table, taken)
         table.write(keyed.withColumns({**self.defaults(load), "loaded_at": load.loaded_at}), load)
 
     def refused(self, staged: DataFrame, table: Table, load: Load) -> DataFrame:
@@ -121,7 +126,9 @@ def category_keys(categories: DataFrame) -> DataFrame:
     return by_name.agg(F.min("category_key").alias("category_key"))
 
 
-def insert_categories(staged_products: DataFrame, table: Table, load: Load) -> None:
+def insert_categories(
+    staged_products: DataFrame, table: Table, load: Load, taken: TakenKeys = None
+) -> None:
     """Add the categories that products name, whether or not those products load."""
     if table.has(load):
         return
@@ -131,6 +138,13 @@ def insert_categories(staged_products: DataFrame, table: Table, load: Load) -> N
     )
     stored = table.read().select(fold("category_name").alias("folded_name"))
     new = names.join(stored, "folded_name", "anti")
-    keyed = number_rows(new, ["folded_name"], "category_key", after=table.highest("category_key"))
+    keyed = _with_keys(new, ["folded_name"], "category_key", table, taken)
     filled = {"description": F.lit(NEW_CATEGORY_DESCRIPTION), "loaded_at": load.loaded_at}
     table.write(keyed.withColumns(filled), load)
+
+
+def _with_keys(
+    new: DataFrame, order: list[str], key: str, table: Table, taken: TakenKeys
+) -> DataFrame:
+    highest = table.highest(key)
+    return number_rows(new, order, key, after=max(highest, (taken or {}).get(key, highest)))

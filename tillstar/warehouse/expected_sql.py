@@ -9,12 +9,19 @@ _PRODUCT = "product_name, category, price::VARCHAR"
 _PRODUCT_VERSION = f"list_transform([{_PRODUCT}], lambda text: lower(rtrim(text, ' ')))"
 
 
-def star_tables(first: str) -> str:
+def star_tables(first: str, with_facts: bool = True) -> str:
     """Common table expressions for a load in which `first` orders the rows of an id.
 
     They give new_categories, new_customers, new_products and the checked pairs of line and order. A
-    pair's `known_from` is the batch that brought the last of its new dimension rows.
+    pair's `known_from` is the batch that brought the last of its new dimension rows. A load
+    `with_facts` also keeps new keys clear of those in the stored facts.
     """
+
+    def highest(entity: str) -> str:
+        in_facts = f"UNION ALL SELECT {entity}_key FROM dw_fact" if with_facts else ""
+        keys = f"SELECT {entity}_key AS taken FROM dw_{entity} {in_facts}"
+        return f"(SELECT coalesce(max(taken), 0) FROM ({keys}))"
+
     return f"""{FEED_TABLES},
 clean_customers AS (
     SELECT *, trim(first_name, ' ') || ' ' || trim(last_name, ' ') AS full_name
@@ -41,17 +48,17 @@ new_products AS (
 all_categories AS (
     SELECT *, lower(rtrim(category_name, ' ')) AS folded FROM dw_category
     UNION ALL BY NAME
-    SELECT *, (SELECT coalesce(max(category_key), 0) FROM dw_category)
+    SELECT *, {highest("category")}
         + row_number() OVER (ORDER BY folded) AS category_key
     FROM new_categories),
 all_customers AS (
     FROM dw_customer UNION ALL BY NAME
-    SELECT *, (SELECT coalesce(max(customer_key), 0) FROM dw_customer)
+    SELECT *, {highest("customer")}
         + row_number() OVER (ORDER BY row_id) AS customer_key
     FROM new_customers),
 all_products AS (
     FROM dw_product UNION ALL BY NAME
-    SELECT *, (SELECT coalesce(max(product_key), 0) FROM dw_product)
+    SELECT *, {highest("product")}
         + row_number() OVER (ORDER BY row_id) AS product_key
     FROM new_products),
 pairs AS (
@@ -85,6 +92,7 @@ pairs AS (
 
 
 ONE_RUN_TABLES = star_tables("row_id")
+_DIMENSION_TABLES = star_tables("row_id", with_facts=False)
 
 # As above for one run per batch; run_facts holds what these runs add.
 _RUN_BY_RUN_TABLES = f"""{star_tables("batch_id, row_id")},
@@ -105,15 +113,15 @@ FROM (SELECT range::INT AS date_key, DATE '2022-12-31' + date_key AS calendar_da
     FROM range(1, 1462))
 LEFT JOIN (SELECT date_key, count(*) AS line_count FROM dw_fact GROUP BY ALL) USING (date_key)"""
 
-NEW_CATEGORIES = f"""WITH {ONE_RUN_TABLES}
+NEW_CATEGORIES = f"""WITH {_DIMENSION_TABLES}
 SELECT category_name, category_key, 'Categoría importada desde staging' AS description
 FROM all_categories WHERE batch_id IS NOT NULL"""
 
-NEW_CUSTOMERS = f"""WITH {ONE_RUN_TABLES}
+NEW_CUSTOMERS = f"""WITH {_DIMENSION_TABLES}
 SELECT customer_id, customer_key, {_CUSTOMER}, true AS active
 FROM all_customers WHERE batch_id IS NOT NULL"""
 
-NEW_PRODUCTS = f"""WITH {ONE_RUN_TABLES}
+NEW_PRODUCTS = f"""WITH {_DIMENSION_TABLES}
 SELECT product_id, product_key, product_name, category, price::DECIMAL(10,2) AS price,
     'Activo' AS status
 FROM all_products WHERE batch_id IS NOT NULL"""
@@ -250,6 +258,20 @@ compared AS (
 FROM compared
 WHERE lower(rtrim(stored_value, ' ')) IS DISTINCT FROM lower(rtrim(feed_value, ' '))"""
 
+STALE_FACTS = f"""WITH {FEED_TABLES}
+SELECT fact_key, order_id, product_id, order_status, delivered_status, quantity, delivered_quantity,
+    line_total, delivered_total
+FROM dw_fact
+LEFT JOIN dw_product USING (product_key)
+LEFT JOIN (SELECT order_id, arg_max(status, row_id) AS delivered_status
+    FROM staged_orders GROUP BY ALL) USING (order_id)
+LEFT JOIN (
+    SELECT order_id, product_id, arg_max(quantity, row_id) AS delivered_quantity,
+        arg_max(total_price, row_id) AS delivered_total
+    FROM staged_order_lines GROUP BY ALL) USING (order_id, product_id)
+WHERE lower(rtrim(order_status, ' ')) <> lower(rtrim(delivered_status, ' '))
+    OR quantity <> delivered_quantity OR line_total <> delivered_total"""
+
 REPEATED_SALES = """
 SELECT order_id, product_key, min(fact_key) AS kept_fact_key, count(*) - 1 AS removed_lines,
     (sum(line_total) - arg_min(line_total, fact_key))::DECIMAL(22,2) AS removed_revenue,

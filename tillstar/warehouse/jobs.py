@@ -22,6 +22,7 @@ from tillstar.operators.joins import narrow
 from tillstar.quality.feeds import (
     CUSTOMERS,
     ORDER_LINES,
+    ORDERS,
     PRODUCTS,
     Feed,
     batch_ids,
@@ -29,12 +30,13 @@ from tillstar.quality.feeds import (
     staged_rows,
     valid_rows,
     validate_feeds,
+    worked_out,
 )
 from tillstar.storage import files
 from tillstar.storage.scratch import scratch_folder
 from tillstar.storage.tables import Load, SnapshotTable, Table, publish
 from tillstar.warehouse import changes, integrity, loader, maintenance
-from tillstar.warehouse.contents import TABLE_NAMES, monthly_contents, table_sizes
+from tillstar.warehouse.contents import monthly_contents, table_sizes
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension, insert_categories
 from tillstar.warehouse.facts import append_facts, append_rejects, with_source_ids
 from tillstar.warehouse.loader import DataError, Step, load_pending
@@ -152,8 +154,9 @@ def load_warehouse_all_or_nothing(
             log.warning("%s; see %s", error, warehouse.quarantine.path)
             committed = False
         if committed or size is None:
-            tables = {row.table_name: row for row in table_sizes(warehouse.star()).collect()}
-            size = [*(tables[name].row_count for name in TABLE_NAMES), tables["fact_sales"].amount]
+            star = warehouse.star()
+            sizes = {row.table_name: row for row in table_sizes(star).collect()}
+            size = [*(sizes[name].row_count for name in star.tables()), sizes["fact_sales"].amount]
         outcomes.append((batch, committed, *size))
     return local_frame(
         spark,
@@ -239,6 +242,12 @@ def ignored_dimension_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(changes.stale_attributes(*one) for one in _dimension_inputs(spark, data_dir))
 
 
+def ignored_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the stored facts whose status, quantity or total a later delivery has corrected."""
+    orders, lines = (_staged(spark, data_dir, feed) for feed in (ORDERS, ORDER_LINES))
+    return changes.stale_facts(read_star(spark, data_dir), orders, lines)
+
+
 def duplicate_fact_cleanup(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -280,7 +289,7 @@ def reconcile_normalized_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the orders on which the normalised load and the star load of the feeds would differ."""
     warehouse = _warehouse(spark, data_dir, None)
     new_facts = _match_all_lines(warehouse, data_dir, Load()).where("reason IS NULL")
-    valid = valid_rows(read_feeds(spark, data_dir))
+    valid = worked_out(valid_rows(read_feeds(spark, data_dir)))
     old_facts = narrow(warehouse.facts.read(), valid["order_lines"], "order_id")
     return integrity.order_differences(accepted_lines(valid), new_facts, old_facts)
 
@@ -319,7 +328,7 @@ def _insert(
 
 
 def _match_all_lines(warehouse: Warehouse, data_dir: str, run: Load) -> DataFrame:
-    staged = staged_rows(read_feeds(warehouse.spark, data_dir))
+    staged = worked_out(staged_rows(read_feeds(warehouse.spark, data_dir)))
     loader.load_dimensions(warehouse, staged, run)
     return loader.match_lines(warehouse, staged, run)
 

@@ -99,15 +99,12 @@ def load_delivery(
 
 def load_dimensions(warehouse: Warehouse, staged: FeedRows, run: Load) -> None:
     """Fill the calendar and add new categories, customers and products, all side by side."""
-    run_together(
-        warehouse.spark,
-        warehouse.fill_calendar,
-        partial(insert_categories, staged["products"], warehouse.categories, run),
-        *(
-            partial(dimension.insert_new, rows, table, run)
-            for dimension, rows, table in _members(warehouse, staged)
-        ),
-    )
+    with background(warehouse.spark) as start:
+        start(warehouse.fill_calendar)
+        taken = warehouse.highest_copied_keys()
+        start(insert_categories, staged["products"], warehouse.categories, run, taken)
+        for dimension, rows, table in _members(warehouse, staged):
+            start(dimension.insert_new, rows, table, run, taken)
 
 
 def quarantine_dimension_rows(warehouse: Warehouse, staged: FeedRows, run: Load) -> None:

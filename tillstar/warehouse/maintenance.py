@@ -23,9 +23,11 @@ def recover_lines(warehouse: Warehouse, load: Load) -> DataFrame:
     """Load the staged sales that runs lost because their parts came in different deliveries.
 
     Each sale without a fact gets one try: its first line with its order's first row, against the
-    dimensions as they are now. Gives the recovered pairs, each with its `cause`.
+    dimensions as they are now. Pending deliveries are left to their run. Gives the recovered
+    pairs, each with its `cause`.
     """
-    staged, star = warehouse.staging.feed_rows(), warehouse.star()
+    staged = warehouse.staging.feed_rows(warehouse.staging.processed_deliveries())
+    star = warehouse.star()
     lines = first_per_key(staged["order_lines"], ["order_id", "product_id"], "row_id")
     orders = first_per_key(staged["orders"], ["order_id"], "row_id")
     matched = FactMatcher(orders, star).match(lines, star.facts)
@@ -53,8 +55,7 @@ def deduplicate_facts(facts: DataFrame) -> Deduplicated:
         F.min("fact_key").alias("kept_fact_key"), F.count("*").alias("copies")
     )
     repeated = materialize(sales.where("copies > 1").drop("copies"))
-    hot = HotKeys(facts, PAIR, ["fact_key"])
-    copies = balanced_join(facts, repeated, hot)
+    copies = materialize(balanced_join(facts, repeated, HotKeys(facts, PAIR, ["fact_key"])))
     surplus = F.col("fact_key") != F.col("kept_fact_key")
     content = F.struct("customer_key", "date_key", "quantity", "line_total", fold("order_status"))
     report = copies.groupBy(*PAIR, "kept_fact_key").agg(
@@ -62,8 +63,8 @@ def deduplicate_facts(facts: DataFrame) -> Deduplicated:
         total(F.when(surplus, F.col("line_total"))).alias("removed_revenue"),
         (F.min(content) != F.max(content)).alias("conflicting"),
     )
-    kept = balanced_join(facts, repeated, hot, "left").where(~surplus.eqNullSafe(True))
-    return Deduplicated(kept.select(*facts.columns), copies.where(surplus), report)
+    removed = copies.where(surplus)
+    return Deduplicated(facts.join(removed, "fact_key", "anti"), removed, report)
 
 
 def clean_facts(facts: SnapshotTable, archive: Table) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.datasets import LINEAGE, SCHEMAS, read_table, table_path
 from tillstar.functions.calendar import DEFAULT_CALENDAR, Calendar
@@ -14,6 +15,7 @@ from tillstar.storage.tables import Load, Table
 
 DATE_SCHEMA = """date_key int, calendar_date date, year int, quarter int, month int,
     month_name string, day int, weekday int, weekday_name string, week int, is_weekend boolean"""
+DIMENSION_KEYS = ("category_key", "customer_key", "product_key")
 FACT_LINEAGE = "batch_id int, line_row_id bigint, order_row_id bigint"
 FACT_REJECT_SCHEMA = f"""{FACT_LINEAGE}, order_id bigint, product_id bigint,
     total_price decimal(18,2), reason string, loaded_at timestamp_ntz"""
@@ -29,6 +31,15 @@ class Star:
     products: DataFrame
     calendar: Calendar = DEFAULT_CALENDAR
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The loaded dimensions and the facts, by their names in a warehouse."""
+        return {
+            "dim_category": self.categories,
+            "dim_customer": self.customers,
+            "dim_product": self.products,
+            "fact_sales": self.facts,
+        }
+
 
 class Warehouse:
     """A folder with the star, its staging area and its rejects. Tables appear as they are written.
@@ -72,6 +83,21 @@ class Warehouse:
             days = self.calendar.days(self.spark)
             self.dates.write(days.where(days.date_key > self.dates.highest("date_key")), load)
 
+    def highest_copied_keys(self) -> dict[str, int]:
+        """The highest of each dimension key among the copied facts, which are read for it once.
+
+        A copied fact may lack its dimension row. No new row may get its key, and so its sale.
+        """
+        copied = self.facts.read_copied()
+        if copied is None:
+            return {}
+
+        def scan() -> dict[str, int]:
+            highest = copied.agg(*(F.max(key).alias(key) for key in DIMENSION_KEYS)).first()
+            return {key: top for key, top in highest.asDict().items() if top is not None}
+
+        return files.remembered(self.spark, files.join(self.facts.path, "_base_keys"), scan)
+
     def star(self) -> Star:
         # Loads write facts last, so listing them first finds the dimension rows of every fact.
         tables = (self.facts, self.categories, self.customers, self.products)
@@ -82,9 +108,13 @@ class Warehouse:
         return Calendar(*map(date.fromisoformat, max(spans).split("_"))) if spans else None
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, files.join(folder, "star"))
+
+
 def read_star(spark: SparkSession, folder: str) -> Star:
     """The star of a warehouse folder, or else the stored star of a data folder."""
-    if files.exists(spark, files.join(folder, "star")):
+    if is_warehouse(spark, folder):
         return Warehouse(spark, folder).star()
     names = ("dw_fact", "dw_category", "dw_customer", "dw_product")
     return Star(*(read_table(spark, folder, name) for name in names))
