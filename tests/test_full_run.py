@@ -107,6 +107,30 @@ def test_a_failing_source_does_not_stop_the_others(spark, tmp_path, settings):
     ]
 
 
+def test_a_line_that_came_after_its_order_is_recovered_and_shows_in_sql(spark, tmp_path, settings):
+    def query(text: str) -> list[tuple]:
+        output = str(tmp_path / f"result-{hash(text)}")
+        assert main(["sql", settings["target"], text, "--output", output], spark) == 0
+        return values(spark.read.parquet(output))
+
+    run_etl(spark, RunSettings.from_json(json.dumps(settings)))
+    late = tmp_path / "late"
+    late.mkdir()
+    (late / "products.csv").write_text("ProductID,ProductName,Category,Price,Stock\n2,Top,Toys,4,1")
+    (late / "order_details.csv").write_text("OrderID,ProductID,Quantity,TotalPrice\n1,2,5,20")
+    run_etl(spark, RunSettings(settings["target"], str(late)))
+    assert query("SELECT product_id, reason FROM fact_rejects") == [(2, "no_order")]
+    assert query("SELECT endpoint FROM failed_fetches") == [("/gone",)]
+    assert query("SELECT step, count(*) FROM quarantine GROUP BY step") == [("ingest", 3)]
+
+    assert main(["recover", settings["target"]], spark) == 0
+    sold = """SELECT product_name, year, sum(quantity) AS units FROM fact_sales
+        JOIN dim_product USING (product_key) JOIN dim_date USING (date_key) GROUP BY ALL"""
+    assert query(sold) == [("Kite", 1996, 3), ("Top", 1996, 5)]
+    with pytest.raises(SystemExit, match="2"):
+        main(["recover", str(late)], spark)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

@@ -24,6 +24,12 @@ def test_integers_read_only_in_plain_forms(spark):
     assert_maps(spark, read_integer, readable | dict.fromkeys(unreadable))
 
 
+def test_integers_that_look_plain_are_held_to_the_same_forms(spark):
+    readable = {"0": 0, "7": 7, "7 ": 7, str(2**63 - 1): 2**63 - 1}
+    unreadable = ["7\x00", "7\x7f", "\x1f7", "7L", "7 7", ":"]
+    assert_maps(spark, read_integer, readable | dict.fromkeys(unreadable))
+
+
 def test_amounts_are_rounded_once_and_exactly(spark):
     readable = {
         "1.005": "1.01",

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import values
-from tillstar.operators.joins import HotKeys, absent_from, balanced_join, lookup, narrow
+from tillstar.operators.frames import local_frame
+from tillstar.operators.joins import HotKeys, absent_from, balanced_join, key_ranges, lookup, narrow
 from tillstar.operators.sketches import frequent_values
 
 
@@ -65,6 +66,21 @@ def test_only_a_larger_table_is_narrowed_and_it_keeps_every_wanted_row(spark, ta
     assert narrow(wanted, table, "key") is wanted
 
 
+def test_stray_keys_do_not_stretch_the_range_of_the_others(spark):
+    lowest, highest = -(2**63), 2**63 - 1
+    strays = local_frame(spark, [(None,), (lowest,), (7,), (highest,)], "id bigint")
+    keys = spark.range(9000, 9900).union(strays)
+    assert key_ranges(keys, "id") == [(lowest, lowest), (7, 7), (9000, 9899), (highest, highest)]
+    assert key_ranges(keys, "id", most=3) == [(lowest, lowest), (7, 9899), (highest, highest)]
+    assert key_ranges(keys.where("id IS NULL"), "id") == []
+
+
+def test_a_narrowed_table_keeps_scattered_and_extreme_keys(spark, as_if_large):
+    wanted = spark.range(64).selectExpr("shiftleft(1L, int(id)) AS id")
+    table = wanted.union(spark.range(3, 3000, 6))
+    assert values(narrow(table, wanted, "id").where("id % 3 != 0")) == values(wanted)
+
+
 def test_absent_keys(spark, table, any_size):
     delivered = spark.range(28, 32).selectExpr("id AS key")
     assert values(absent_from(delivered, table, ["key"])) == [(30,), (31,)]

@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame
 
 from tillstar.datasets import read_table
 from tillstar.models.jobs import product_recommendations
+from tillstar.operators.frames import first_per_key
+from tillstar.operators.joins import narrow
 from tillstar.quality.api import USERS
 from tillstar.quality.feeds import ORDER_LINES
 from tillstar.reports import jobs
+from tillstar.sources.csv_records import read_lines
 from tillstar.sources.rest import delivered_records
+from tillstar.storage import files
 
 
 @pytest.fixture
@@ -65,3 +69,24 @@ def test_recommendations_are_cut_to_ten_before_they_meet(spark, small_sample, as
     steps = operators(plan_of(product_recommendations(spark, small_sample)))
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps)
+
+
+def test_copies_of_a_key_are_cut_to_one_before_they_meet(spark, small_sample, plan_of):
+    lines = ORDER_LINES.valid(ORDER_LINES.read(spark, small_sample))
+    steps = operators(plan_of(first_per_key(lines, ["product_id"], "row_id").where("quantity > 1")))
+    assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
+
+
+def test_a_delivery_reads_only_the_stored_facts_near_its_orders(
+    spark, small_sample, as_if_large, plan_of
+):
+    orders = spark.range(500, 503).union(spark.range(9000, 9001)).toDF("order_id")
+    plan = plan_of(narrow(read_table(spark, small_sample, "dw_fact"), orders, "order_id"))
+    [pushed] = re.findall(r"PushedFilters: .*", plan)
+    assert re.findall(r"\d+", pushed) == ["500", "502", "9000", "9000"]
+
+
+def test_csv_lines_are_numbered_without_a_shuffle(spark, tmp_path, plan_of):
+    (tmp_path / "a.csv").write_text("x\n1\n")
+    lines = read_lines(spark, files.list_files(spark, str(tmp_path), ".csv"))
+    assert not {"Exchange", "Sort"} & set(operators(plan_of(lines)))

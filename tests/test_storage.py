@@ -7,7 +7,7 @@ from tests.comparison import values
 from tillstar.operators.concurrency import run_together
 from tillstar.storage import files
 from tillstar.storage.scratch import materialize, scratch_scope, shared_folder
-from tillstar.storage.tables import Ledger, Load, SnapshotTable, Table
+from tillstar.storage.tables import Ledger, Load, SnapshotTable, Table, write_split
 
 
 def failing_halfway(spark):
@@ -60,6 +60,19 @@ def test_a_copy_grows_without_touching_its_origin(spark, tmp_path):
     assert sorted(origin.iterdir()) == listing
 
 
+def test_one_write_fills_several_tables_with_their_own_columns(spark, tmp_path):
+    schemas = {"small": "id bigint, size tinyint", "large": "id long, note string", "no": "id long"}
+    tables = {name: Table(spark, str(tmp_path / name), schemas[name]) for name in schemas}
+    rows = spark.range(3).selectExpr("id", "id * 100 AS size", "'big' AS note")
+    routed = rows.selectExpr("*", "if(id < 2, 'small', 'large') AS kind")
+    for _ in range(2):
+        write_split(routed, "kind", tables, Load("a"))
+    written = [values(table.read()) for table in tables.values()]
+    assert written == [[(0, 0), (1, 100)], [(2, "big")], []]
+    assert all(list(table.loads()) == ["a"] for table in tables.values())
+    assert len(list(tmp_path.glob("*/*"))) == len(tables)
+
+
 def test_a_load_name_cannot_leave_its_table():
     with pytest.raises(ValueError):
         Load("../elsewhere")

@@ -175,6 +175,22 @@ def test_lines_meet_orders_within_a_week_and_are_then_forgotten(spark, inbox, ta
     assert query.lastProgress.stateOperators[0].numRowsTotal == closing_marks
 
 
+def test_a_hot_order_is_spread_further_and_stays_so_after_a_restart(
+    spark, inbox, target, drain, as_if_large
+):
+    order_inbox = f"{inbox}-orders"
+    deliver(inbox, "feed_order_lines", [line("1", "1")] * 98 + [line("2", "1")])
+    deliver(order_inbox, "feed_orders", [order("2", "1")])
+    drain(LineMatches(spark, target, inbox, order_inbox, spread=1).follow)
+
+    deliver(order_inbox, "feed_orders", [order("1", "1")])
+    restarted = LineMatches(spark, target, inbox, order_inbox, spread=2)
+    state = drain(restarted.follow).lastProgress.stateOperators[0]
+    assert values(restarted.table.read().groupBy("order_row_id").count()) == [(1, 1), (101, 98)]
+    lines, order_copies = 99, 1 + 16
+    assert state.numRowsTotal == lines + order_copies
+
+
 def test_streams_feed_a_warehouse_from_the_command_line(spark, tmp_path, inbox, target):
     data = data_folder(
         tmp_path,

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,27 +46,28 @@ class Calendar:
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose `date_key` is in the calendar and add their day's attributes."""
-        date_key = F.col("date_key")
-        day = self.day_of(date_key)
-        return rows.where(self.covers(date_key)).withColumns(
-            {
-                "calendar_date": day,
-                "year": F.year(day),
-                "quarter": F.quarter(day),
-                "month": F.month(day),
-                "month_name": F.date_format(day, "MMMM"),
-                "day": F.dayofmonth(day),
-                "weekday": F.dayofweek(day),
-                "weekday_name": F.date_format(day, "EEEE"),
-                "week": week_of_year(day),
-                "is_weekend": F.dayofweek(day).isin(SATURDAY, SUNDAY),
-            }
-        )
+        return rows.where(self.covers(F.col("date_key"))).withColumns(self._attributes)
 
     def days(self, spark: SparkSession) -> DataFrame:
         """The date dimension: one described row per day."""
         keys = spark.range(1, self.key(self.last_day) + 1, numPartitions=1)
         return self.describe(keys.select(F.col("id").cast("int").alias("date_key")))
 
+    @cached_property
+    def _attributes(self) -> dict[str, Column]:
+        day = self.day_of(F.col("date_key"))
+        return {
+            "calendar_date": day,
+            "year": F.year(day),
+            "quarter": F.quarter(day),
+            "month": F.month(day),
+            "month_name": F.date_format(day, "MMMM"),
+            "day": F.dayofmonth(day),
+            "weekday": F.dayofweek(day),
+            "weekday_name": F.date_format(day, "EEEE"),
+            "week": week_of_year(day),
+            "is_weekend": F.dayofweek(day).isin(SATURDAY, SUNDAY),
+        }
+
 
 DEFAULT_CALENDAR = Calendar()

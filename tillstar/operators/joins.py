@@ -156,6 +156,7 @@ def key_ranges(rows: DataFrame, key: str, most: int = 16) -> list[tuple[int, int
     if not buckets:
         return []
     numbers, lows, highs = zip(*buckets, strict=True)
-    gaps = heapq.nlargest(most - 1, range(1, len(buckets)), lambda i: numbers[i] - numbers[i - 1])
-    runs = pairwise([0, *sorted(gaps), len(buckets)])
+    gaps = ((above - below, place) for place, (below, above) in enumerate(pairwise(numbers), 1))
+    cuts = sorted(place for width, place in heapq.nlargest(most - 1, gaps) if width > 1)
+    runs = pairwise([0, *cuts, len(buckets)])
     return [(lows[start], highs[end - 1]) for start, end in runs]

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,8 +109,7 @@ class Feed:
 
     def parse(self, raw: DataFrame) -> DataFrame:
         """Add the numbers that the rules look at, beside the text that they are read from."""
-        numbers = {field.value: field.read() for field in self.fields if field.type != TEXT}
-        return evaluate_once(raw, numbers)
+        return evaluate_once(raw, self._numbers)
 
     def rules(self) -> list[Rule]:
         """What a parsed row must meet to be valid."""
@@ -145,6 +144,10 @@ class Feed:
         """Bring failed rows into the quarantine's layout."""
         return as_quarantined(failed, self.entity, record)
 
+    @cached_property
+    def _numbers(self) -> dict[str, Column]:
+        return {field.value: field.read() for field in self.fields if field.type != TEXT}
+
     def _typed(self, parsed: DataFrame, kept: Iterable[str] = LINEAGE_COLUMNS) -> DataFrame:
         values = (f"{field.value} AS {field.name}" for field in self.fields)
         rows = parsed.selectExpr(*kept, *values)

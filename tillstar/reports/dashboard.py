@@ -1,6 +1,7 @@
 """The dashboard's panels and the other standard sales reports. A sale here is one order line."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,9 +41,9 @@ class SalesReports:
         per_customer = self._by("customer_key").agg(F.count("*").alias("customers"), *_sums())
         per_product = self._by("product_key").agg(F.count("*").alias("products"))
         both = union_all([per_customer, per_product]).agg(
-            F.sum("customers").alias("customers"), F.sum("products").alias("products"), *_sums()
+            F.sum("customers").alias("customers"), F.sum("products").alias("products"), *_figures()
         )
-        return _with_means(both).select(
+        return both.select(
             "line_count", "customers", "products", "revenue", "avg_line_total", "units"
         )
 
@@ -63,7 +64,7 @@ class SalesReports:
     def categories(self) -> DataFrame:
         """Every category that has facts, ranked by revenue."""
         named = self._by("category_key").join(self._star.categories, "category_key")
-        totals = _with_means(named.groupBy("category_name").agg(*_sums()))
+        totals = named.groupBy("category_name").agg(*_figures())
         return _ranked(totals, [F.desc("revenue"), "category_name"])
 
     def top_customers(
@@ -106,7 +107,7 @@ class SalesReports:
         calendar = self._star.calendar
         # There is one row per day of the calendar at most, so one task can group and sort them.
         days = self._by("date_key").where(calendar.covers(F.col("date_key"))).repartition(1)
-        return _with_means(calendar.describe(days).groupBy(*attributes).agg(*_sums()))
+        return calendar.describe(days).groupBy(*attributes).agg(*_figures())
 
     def _top(
         self, dimension: DataFrame, key: str, by: Sequence[str], measure: str, top: int
@@ -120,27 +121,31 @@ class SalesReports:
         return _ranked(totals.orderBy(*order).limit(top), order).drop(*groups)
 
 
-def _fact_sums() -> list[Column]:
-    return [
+@cache
+def _fact_sums() -> tuple[Column, ...]:
+    return (
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.sum("line_total").alias("revenue"),
         F.sum("unit_price").alias("price_sum"),
-    ]
+    )
 
 
-def _sums() -> list[Column]:
+@cache
+def _sums() -> tuple[Column, ...]:
     """The sums of `_fact_sums`, added up further."""
-    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("line_count", "units")]
-    return counts + [total(name).alias(name) for name in ("revenue", "price_sum")]
-
-
-def _with_means(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(
-        {
-            "avg_line_total": truncated_mean(F.col("revenue"), F.col("line_count")),
-            "avg_unit_price": truncated_mean(F.col("price_sum"), F.col("line_count")),
-        }
+    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("line_count", "units"))
+    return (*counts, *(total(name).alias(name) for name in ("revenue", "price_sum")))
+
+
+@cache
+def _figures() -> tuple[Column, ...]:
+    """The `_sums`, and the means that follow from them."""
+    lines = F.sum("line_count")
+    return (
+        *_sums(),
+        truncated_mean(F.sum("revenue"), lines).alias("avg_line_total"),
+        truncated_mean(F.sum("price_sum"), lines).alias("avg_unit_price"),
     )
 
 

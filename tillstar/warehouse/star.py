@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from tillstar.staging.area import StagingArea
 from tillstar.storage import files
 from tillstar.storage.tables import Load, Table
 
+DIMENSION_KEYS = ("category_key", "customer_key", "product_key")
+
 DATE_SCHEMA = """date_key int, calendar_date date, year int, quarter int, month int,
     month_name string, day int, weekday int, weekday_name string, week int, is_weekend boolean"""
-DIMENSION_KEYS = ("category_key", "customer_key", "product_key")
 FACT_LINEAGE = "batch_id int, line_row_id bigint, order_row_id bigint"
 FACT_REJECT_SCHEMA = f"""{FACT_LINEAGE}, order_id bigint, product_id bigint,
     total_price decimal(18,2), reason string, loaded_at timestamp_ntz"""
@@ -41,6 +43,18 @@ class Star:
         }
 
 
+class StoredStar(Star):
+    """The star of a data folder, of which a job opens only the tables that it uses."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._read = partial(read_table, spark, data_dir)
+
+    facts = cached_property(lambda self: self._read("dw_fact"))
+    categories = cached_property(lambda self: self._read("dw_category"))
+    customers = cached_property(lambda self: self._read("dw_customer"))
+    products = cached_property(lambda self: self._read("dw_product"))
+
+
 class Warehouse:
     """A folder with the star, its staging area and its rejects. Tables appear as they are written.
 
@@ -116,5 +130,4 @@ def read_star(spark: SparkSession, folder: str) -> Star:
     """The star of a warehouse folder, or else the stored star of a data folder."""
     if is_warehouse(spark, folder):
         return Warehouse(spark, folder).star()
-    names = ("dw_fact", "dw_category", "dw_customer", "dw_product")
-    return Star(*(read_table(spark, folder, name) for name in names))
+    return StoredStar(spark, folder)
