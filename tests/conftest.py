@@ -1,11 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_rows import write_with_odd_rows
-from tillstar.session import build_session
+from tests.random_rows import write_random_rows
+from tillstar.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -26,19 +28,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
@@ -74,3 +65,8 @@ def odd_sample(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     """The middle sample together with rows on every boundary that the jobs know."""
     sample = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     return write_with_odd_rows(sample, tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def random_sample(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_random_rows(tmp_path_factory.mktemp("random"), seed=1)

@@ -120,6 +120,18 @@ SIZE_DEPENDENT = [
     reports.line_price_as_of,
 ]
 
+# The results of these depend on how the rows of several tables and batches meet.
+ORDER_DEPENDENT = [
+    normalized.load_normalized,
+    warehouse.fact_rejects,
+    warehouse.load_warehouse,
+    warehouse.late_line_recovery,
+    warehouse.customer_upsert,
+    warehouse.customer_history,
+    warehouse.ignored_fact_changes,
+    warehouse.foreign_key_orphans,
+]
+
 
 @pytest.mark.parametrize("job", EXPECTED)
 def test_job_matches_its_sql(spark, odd_sample, job):
@@ -131,6 +143,11 @@ def test_job_matches_its_sql_on_the_paths_of_large_data(spark, odd_sample, as_if
     assert_matches_sql(job(spark, odd_sample), EXPECTED[job], odd_sample)
 
 
+@pytest.mark.parametrize("job", ORDER_DEPENDENT)
+def test_job_matches_its_sql_on_colliding_rows(spark, random_sample, job):
+    assert_matches_sql(job(spark, random_sample), EXPECTED[job], random_sample)
+
+
 def test_new_facts_match_their_sql_and_get_fresh_keys(spark, odd_sample):
     facts = warehouse.fact_sales(spark, odd_sample)
     assert_matches_sql(facts.drop("fact_key"), warehouse_sql.NEW_FACTS, odd_sample)

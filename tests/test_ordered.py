@@ -91,3 +91,13 @@ def test_first_and_last_keep_whole_rows_with_their_nulls(spark, rows):
     frame, groups = local_frame(spark, rows, SCHEMA), groups_of(rows).values()
     assert values(first_per_key(frame, ["key"], "id")) == in_order([group[0] for group in groups])
     assert values(last_per_key(frame, ["key"], "id")) == in_order([group[-1] for group in groups])
+
+
+def test_numbers_stay_the_same_when_shuffle_output_is_lost(spark, any_size):
+    rows = spark.range(2000).repartition(5)
+    numbered = ordered.number_rows(rows, [F.desc("id")], "number").repartition(3)
+    expected = [(key, 2000 - key) for key in range(2000)]
+    assert values(numbered) == expected
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert values(numbered) == expected

@@ -80,6 +80,8 @@ def test_customers_are_added_once_and_keep_their_keys(spark, tmp_path, inbox, ta
     drain(start, crash_first=True)
     customers = values(warehouse.customers.read(), "customer_key", "customer_id", "row_id")
     assert customers == [(1, 5, None), (2, 9, 1), (3, 7, 102)]
+    quarantined = values(warehouse.staging.quarantine.read(), "row_id", "reasons")
+    assert quarantined == [(3, [("email", "missing")])]
 
 
 def test_a_sale_belongs_to_its_first_batch_however_files_are_cut(

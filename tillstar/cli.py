@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import total
+from tillstar.operators.sizes import fit_shuffles_to
 from tillstar.plans.catalog import register_views
 from tillstar.plans.full_run import run_etl
 from tillstar.plans.settings import RunSettings
@@ -35,8 +36,8 @@ BATCH_PACKAGES = (
     "models",
 )
 
-# Spark starts only once the arguments have proved usable.
-SessionSource = Callable[[], SparkSession]
+# Gives a session fit for the data in a folder. It starts only once the arguments prove usable.
+SessionSource = Callable[[str | None], SparkSession]
 
 
 class UsageError(Exception):
@@ -60,8 +61,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
+
+    def session(folder: str | None) -> SparkSession:
+        started = spark or build_session(options.master)
+        if folder:
+            fit_shuffles_to(started, files.total_size(started, folder))
+        return started
+
     try:
-        return options.command(options, lambda: spark or build_session(options.master))
+        return options.command(options, session)
     except UsageError as error:
         parser.error(str(error))
 
@@ -80,7 +88,7 @@ def _run(options: Namespace, session: SessionSource) -> int:
     except (OSError, TypeError, ValueError) as error:
         raise UsageError(error) from error
     try:
-        result = run_etl(session(), settings, load)
+        result = run_etl(session(settings.csv_folder), settings, load)
     except DataError as error:
         print(error)
         error.offending.show(truncate=False)
@@ -95,7 +103,7 @@ def _run(options: Namespace, session: SessionSource) -> int:
 def _job(options: Namespace, session: SessionSource) -> int:
     target = {"target": options.target} if options.target else {}
     job = _pick(BATCH_PACKAGES, options.name, options.data_dir, **target)
-    return _present(job(session(), options.data_dir, **target), options)
+    return _present(job(session(options.data_dir), options.data_dir, **target), options)
 
 
 def _sql(options: Namespace, session: SessionSource) -> int:
@@ -111,7 +119,7 @@ def _recover(options: Namespace, session: SessionSource) -> int:
 
 
 def _open_warehouse(options: Namespace, session: SessionSource) -> Warehouse:
-    spark = session()
+    spark = session(options.target)
     if not is_warehouse(spark, options.target):
         raise UsageError(f"nothing has been loaded into {options.target}")
     return Warehouse(spark, options.target)
@@ -128,7 +136,7 @@ def _present(result: DataFrame, options: Namespace) -> int:
 def _stream(options: Namespace, session: SessionSource) -> int:
     checkpoint = files.join(options.target, "checkpoints", options.name)
     arguments = (options.target, StreamSettings(checkpoint, options.interval), *options.inbox)
-    _pick(["streaming"], options.name, *arguments)(session(), *arguments).awaitTermination()
+    _pick(["streaming"], options.name, *arguments)(session(None), *arguments).awaitTermination()
     return 0
 
 

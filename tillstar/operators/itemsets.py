@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import HotKeys, balanced_join, lookup
+from tillstar.operators.sizes import shuffle_partitions
 from tillstar.storage.scratch import materialize
 
 TILE_SIZE = 256
@@ -116,7 +117,7 @@ class Baskets:
             "*", "explode(sequence(tile + 1, tiles - 1)) AS later_tile"
         )
         # A fixed number of partitions, as these rows are small until they are exploded.
-        partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(members.sparkSession)
         across = (
             earlier.join(later, [*group, "later_tile"])
             .repartition(partitions, *group, "tile", "later_tile")

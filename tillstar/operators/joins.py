@@ -14,11 +14,17 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.sizes import fits_broadcast, fits_one_task, input_bytes, is_small
+from tillstar.operators.sizes import (
+    fits_broadcast,
+    fits_one_task,
+    input_bytes,
+    is_small,
+    shuffle_partitions,
+)
 from tillstar.operators.sketches import frequent_values
 
-# A key is hot from this share of the rows on, which bounds the hot keys of a table at 400.
-HOT_SHARE = 0.005
+# No key below this share of the rows counts as hot, which bounds the hot keys of a table at 4,000.
+MIN_HOT_SHARE = 0.0005
 
 # Below this share of the other side's size, a table costs less to join than to thin out.
 _WORTH_NARROWING = 0.2
@@ -28,8 +34,8 @@ def hot_values(rows: DataFrame, column: str, partitions: int) -> dict[int, int]:
     """The values that would overfill one of the `partitions`, each with the parts that it needs."""
     if fits_one_task(rows):
         return {}
-    hot = frequent_values(rows, column, HOT_SHARE).collect()
     # Parts of half a partition leave room for the other keys that share their task.
+    hot = frequent_values(rows, column, max(1 / (2 * partitions), MIN_HOT_SHARE)).collect()
     parts = {value: math.ceil(2 * partitions * estimate / total) for value, estimate, total in hot}
     return {value: count for value, count in parts.items() if count > 1}
 
@@ -59,18 +65,21 @@ class HotKeys:
         """Into how many parts each hot key is split, by the key's hash."""
         if self._within and not self._within.ways:
             return {}
-        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(self.rows.sparkSession)
         return hot_values(self.rows.select(self._hash().alias("key")), "key", partitions)
 
+    @cached_property
     def parts(self) -> Column:
         """Into how many parts the row's key is split."""
         entries = ", ".join(f"{key}L, {count}" for key, count in self.ways.items())
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), self._hash()), F.lit(1))
+        # Spark searches a map entry by entry, so the many ordinary keys are turned back by a set.
+        is_hot = self._hash().isin(*self.ways)
+        return F.when(is_hot, F.expr(f"map({entries})")[self._hash()]).otherwise(1)
 
     def salt(self, own: DataFrame, partner: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Give each own row one salt, and repeat each partner row with every salt of its key."""
-        one = F.pmod(F.hash(*self._spread_by), self.parts())
-        every = F.explode(F.sequence(F.lit(0), self.parts() - 1))
+        one = F.pmod(F.hash(*self._spread_by), self.parts)
+        every = F.explode(F.sequence(F.lit(0), self.parts - 1))
         return own.withColumn(name, one), partner.withColumn(name, every)
 
     def _hash(self) -> Column:
@@ -106,7 +115,7 @@ def balanced_join(
     salts.append("_other_salt")
     # A key that is hot in `other` does have partners, so its unmatched repeats are surplus.
     joined = rows.join(other, hot.keys + salts, how)
-    kept = joined.where(F.col("_matched").isNotNull() | (other_hot.parts() == 1))
+    kept = joined.where(F.col("_matched").isNotNull() | (other_hot.parts == 1))
     return kept.drop("_matched", *salts)
 
 

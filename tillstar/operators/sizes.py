@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.session import java_class
 
 _SMALL_SHARE_OF_TASK = 1 / 16
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Beyond this, tracking a shuffle's blocks costs more than letting its tasks spill.
+_MOST_PARTITIONS = 50_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -31,6 +34,19 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= limit
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with, before adaptive execution merges small ones."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def fit_shuffles_to(spark: SparkSession, data_bytes: int) -> None:
+    """Raise the shuffle partitions to what that much data needs, unless someone has chosen them."""
+    chosen = ("spark.sql.shuffle.partitions", _INITIAL_PARTITIONS)
+    needed = min(data_bytes // _task_bytes(spark), _MOST_PARTITIONS)
+    if needed > shuffle_partitions(spark) and not any(spark.conf.get(one, None) for one in chosen):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
 def _broadcast_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

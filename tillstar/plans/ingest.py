@@ -56,28 +56,24 @@ def ingest_csv(
 ) -> Ingested:
     """Route each file to a feed by its name, or by `routes`, and validate it as that feed.
 
-    The records of a file that belongs to no feed pass unchanged.
+    The records of a file that belongs to no feed pass unchanged. An unreadable file is noted in
+    the quarantine.
     """
-    exports, group = files.join(target, "exports"), group_name("csv", F.col("_source_file"))
+    feeds = {feed.entity: feed for feed in FEEDS} | {None: None}
     with scratch_scope(spark) as keep:
         scan = scan_folder(spark, folder)
-        entity = entity_of(F.col("file_name"), routes).alias("entity")
-        listing = scan.files.select("file_no", "file_name", entity).collect()
+        routing = entity_of(F.col("file_name"), routes).alias("entity")
+        listing = scan.files.select("file_no", "file_name", routing).collect()
 
-        def take_in(entity: str | None, feed: Feed | None) -> DataFrame:
+        def take_in(entity: str | None) -> DataFrame:
             own = scan.only([file.file_no for file in listing if file.entity == entity])
-            judged = keep(own.judged(feed, load))
-            valid = judged.where("reasons IS NULL").withColumnRenamed("source_file", "_source_file")
-            if feed:
-                write_json_groups(valid.select(*feed.names, "_source_file"), exports, group)
-            else:
-                write_record_groups(valid, exports, group, F.col("record"))
+            judged = keep(own.judged(feeds[entity], load))
+            _export_files(judged, feeds[entity], files.join(target, "exports"))
             return judged
 
-        feeds = {feed.entity: feed for feed in FEEDS} | {None: None}
-        judged = run_together(spark, *(partial(take_in, *route) for route in feeds.items()))
+        judged = run_together(spark, *(partial(take_in, entity) for entity in feeds))
     checked = {entity: sort_out(rows, entity) for entity, rows in zip(feeds, judged, strict=True)}
-    turned_away = union_all(rows.failed for rows in checked.values())
+    turned_away = union_all([scan.skipped_files(load), *(rows.failed for rows in checked.values())])
     quarantine_table(spark, target).write(turned_away, load.part("csv"))
     routed = local_frame(spark, listing, "file_no bigint, file_name string, entity string")
     valid = {feed.entity: checked[feed.entity].passed for feed in FEEDS}
@@ -171,6 +167,15 @@ def write_run_summary(
     return summary
 
 
+def _export_files(judged: DataFrame, feed: Feed | None, folder: str) -> None:
+    valid = judged.where("reasons IS NULL").withColumnRenamed("source_file", "_source_file")
+    group = group_name("csv", F.col("_source_file"))
+    if feed:
+        write_json_groups(valid.select(*feed.names, "_source_file"), folder, group)
+    else:
+        write_record_groups(valid, folder, group, F.col("record"))
+
+
 def _file_report(routed: DataFrame, judged: Sequence[DataFrame]) -> DataFrame:
     outcome = """CASE WHEN reasons IS NULL THEN 'valid' WHEN reasons[0].rule = 'ragged'
         THEN 'ragged' ELSE 'invalid' END AS outcome"""

@@ -14,7 +14,7 @@ from tillstar.operators.keys import sparse_key
 from tillstar.quality.api import COMMENTS, Resource
 from tillstar.quality.feeds import FEEDS, Feed, FeedRows
 from tillstar.quality.quarantine import quarantine_table, record_of
-from tillstar.quality.rules import check
+from tillstar.quality.rules import Checked, check
 from tillstar.storage import files
 from tillstar.storage.tables import Ledger, Load, Table
 
@@ -33,6 +33,11 @@ class Layout:
         return f"""load_id bigint, {text}, source string, loaded_at timestamp_ntz, delivery string,
             {self.lineage}"""
 
+    def admit(self, valid: DataFrame) -> Checked:
+        """The valid rows whose text fits the table, and the others, ready for quarantine."""
+        fitting, refused = check(valid, self.kind.width_rules())
+        return Checked(fitting, self.kind.turn_away(refused, record_of(self.kind.types)))
+
 
 LAYOUTS = {
     **{feed.entity: Layout(feed, "CSV", LINEAGE) for feed in FEEDS},
@@ -79,9 +84,9 @@ class StagingArea:
         writes, turned_away = [], [] if invalid is None else [invalid]
         for entity, rows in valid.items():
             layout = LAYOUTS[entity]
-            fitting, refused = check(rows, layout.kind.width_rules())
+            fitting, refused = layout.admit(rows)
             writes.append(partial(self._append, entity, fitting, delivery, source or layout.source))
-            turned_away.append(layout.kind.turn_away(refused, record_of(layout.kind.types)))
+            turned_away.append(refused)
         if turned_away:
             writes.append(partial(self.quarantine.write, union_all(turned_away), delivery))
         run_together(self.spark, *writes)

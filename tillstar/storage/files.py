@@ -46,6 +46,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below `folder`."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str) -> list[FileInfo]:
     """The files directly in `folder` whose names end in `suffix`, by name."""
     system, location = locate(spark, folder)

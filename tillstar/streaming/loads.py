@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.operators.concurrency import background
+from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
 from tillstar.quality.feeds import CUSTOMERS, ORDER_LINES, batch_ids
+from tillstar.quality.rules import check
+from tillstar.staging.area import LAYOUTS
 from tillstar.storage.scratch import materialize
 from tillstar.storage.tables import Load
 from tillstar.streaming.runner import StreamSettings, read_arrivals, start_stream
@@ -19,13 +22,19 @@ def stream_customers(warehouse: Warehouse, inbox: str, settings: StreamSettings)
     """Add each new customer to the dimension as its first usable row arrives.
 
     The dimension itself remembers the known ids, so the stream holds no state and forgets nobody.
+    Rows that are invalid or do not fit are quarantined.
     """
 
-    def write(staged: DataFrame, load: Load) -> None:
-        CUSTOMER.insert_new(staged, warehouse.customers, load)
+    def write(raw: DataFrame, load: Load) -> None:
+        valid, invalid = CUSTOMERS.validate(raw)
+        staged, refused = LAYOUTS[CUSTOMERS.entity].admit(valid)
+        with background(warehouse.spark) as start:
+            start(CUSTOMER.insert_new, staged, warehouse.customers, load)
+            unfit = CUSTOMER.turn_away(check(CUSTOMER.clean(staged), CUSTOMER.rules).failed)
+            warehouse.staging.quarantine.write(union_all([invalid, refused, unfit]), load)
 
     arrivals = read_arrivals(warehouse.spark, inbox, CUSTOMERS.table, settings)
-    return start_stream(CUSTOMERS.staged(arrivals), write, settings)
+    return start_stream(arrivals, write, settings)
 
 
 def stream_facts(

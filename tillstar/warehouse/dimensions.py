@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.datasets import LINEAGE_COLUMNS
 from tillstar.functions.money import PRICE_LIMIT
 from tillstar.functions.text import fold, full_name
+from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import first_per_key
 from tillstar.operators.joins import absent_from, lookup
 from tillstar.operators.ordered import number_rows
@@ -94,10 +96,11 @@ class Dimension:
         compared = lookup(candidates, chosen, [self.id], "row_id")
         return self.turn_away(unfit, compared.where(self.version() != F.col("chosen")))
 
-    def turn_away(self, unfit: DataFrame, conflicting: DataFrame) -> DataFrame:
-        """Bring both kinds of refused rows into the quarantine's layout."""
-        explained = conflicting.withColumn("reasons", one_reason(self.id, "conflict"))
-        failed = unfit.unionByName(explained.select(*unfit.columns))
+    def turn_away(self, failed: DataFrame, conflicting: DataFrame | None = None) -> DataFrame:
+        """Bring rows that do not fit, and any that conflict, into the quarantine's layout."""
+        if conflicting is not None:
+            explained = conflicting.withColumn("reasons", one_reason(self.id, "conflict"))
+            failed = failed.unionByName(explained.select(*failed.columns))
         return as_quarantined(failed, f"{self.entity}s", record_of([self.id, *self.attributes]))
 
 
@@ -146,5 +149,7 @@ def insert_categories(
 def _with_keys(
     new: DataFrame, order: list[str], key: str, table: Table, taken: TakenKeys
 ) -> DataFrame:
-    highest = table.highest(key)
-    return number_rows(new, order, key, after=max(highest, (taken or {}).get(key, highest)))
+    numbered, highest = run_together(
+        table.spark, partial(number_rows, new, order, key), partial(table.highest, key)
+    )
+    return numbered.withColumn(key, F.col(key) + max(highest, (taken or {}).get(key, highest)))
