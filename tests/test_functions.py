@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import Calendar, seconds_since_year_one, week_of_year
-from tillstar.functions.money import truncated_mean, unit_price
+from tillstar.functions.money import stored_total, truncated_mean, unit_price
 from tillstar.functions.parsing import read_amount, read_date, read_integer
 from tillstar.functions.text import comparable_email, comparable_phone, fold, full_name, strip
 from tillstar.operators.frames import local_frame
@@ -62,6 +62,15 @@ def test_unit_price_equals_whole_number_arithmetic(spark):
     assert_maps(spark, unit_price, expected | no_quantity, "a decimal(18,2), b bigint")
 
 
+def test_stored_amounts_add_up_exactly(spark):
+    chance = random.Random(2)
+    cents = [10**12 - 1] * 500 + [-99, -100, -101, 1 - 10**12]
+    amounts = [Decimal(one) / 100 for one in cents + chance.sample(range(-9999, 9999), 500)]
+    rows = local_frame(spark, zip([*amounts, None]), "amount decimal(12,2)")
+    assert rows.agg(stored_total("amount")).first()[0] == sum(amounts)
+    assert rows.limit(0).agg(stored_total("amount")).first()[0] == 0
+
+
 def test_means_are_cut_off_toward_zero(spark):
     expected = {
         (Decimal("0.02"), 3): Decimal("0.006666"),

@@ -31,6 +31,16 @@ def total(amount: Column | str) -> Column:
     return as_total(F.sum(amount))
 
 
+def stored_total(column: str) -> Column:
+    """The `total` of a stored price or line total, nearly twice as fast on a scan of all facts.
+
+    Spark would add these as big numbers. Summed apart, whole units and cents each fit 64 bits for
+    any total below 9 * 10^18.
+    """
+    cents = f"CAST({column} - CAST(bigint({column}) AS decimal(12,2)) AS decimal(8,2))"
+    return as_total(F.expr(f"sum(bigint({column})) + sum({cents})"))
+
+
 def truncated_mean(amount_sum: Column, count: Column) -> Column:
     """A mean cut off toward zero at six decimals, where `avg` would round; 0 over no rows."""
     millionths = F.call_function("div", as_total(amount_sum) * 10**6, F.greatest(count, F.lit(1)))

@@ -13,7 +13,7 @@ from tillstar.operators.joins import absent_from, lookup
 from tillstar.operators.ordered import number_rows
 from tillstar.quality.feeds import ACTIVE_PRODUCT, FeedRows
 from tillstar.quality.quarantine import as_quarantined, quarantine_table, record_of
-from tillstar.quality.rules import check
+from tillstar.quality.rules import all_hold, broken_rules
 from tillstar.storage import files
 from tillstar.storage.scratch import scratch_scope
 from tillstar.storage.tables import Load, Table
@@ -110,11 +110,12 @@ class NormalizedStore:
         table = self.tables[name]
         stored = table.read(without=load).select(*offer.key, F.lit(True).alias("was_stored"))
         inserted = table.read_loads([load.name]).selectExpr(*offer.key, "row_id AS winner_row_id")
-        failed = check(offer.rows, offer.rules).failed
+        failed = offer.rows.where(~all_hold(offer.rules))
         rejected = lookup(failed, union_all([stored, inserted]), offer.key, "row_id", "left").where(
             "was_stored IS NULL AND (winner_row_id IS NULL OR winner_row_id > row_id)"
         )
-        rows = as_quarantined(rejected, name, record_of(offer.feed.names))
+        explained = rejected.withColumn("reasons", broken_rules(offer.rules))
+        rows = as_quarantined(explained, name, record_of(offer.feed.names))
         self.quarantine.write(rows, load.part(name))
 
     def _finish_categories(self, rows: DataFrame) -> DataFrame:

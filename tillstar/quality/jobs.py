@@ -19,7 +19,7 @@ from tillstar.quality.feeds import (
 )
 from tillstar.quality.quarantine import quarantine_table
 from tillstar.sources.rest import delivered_records
-from tillstar.storage.scratch import scratch_folder
+from tillstar.storage.scratch import materialize, scratch_folder
 from tillstar.storage.tables import Load, publish
 
 
@@ -106,6 +106,6 @@ def _validate_resource(
     spark: SparkSession, data_dir: str, resource: Resource, target: str | None
 ) -> DataFrame:
     records = delivered_records(read_table(spark, data_dir, "api_responses"))
-    valid, invalid = resource.validate(records)
+    valid, invalid = resource.sort_out(materialize(resource.judge(records)))
     quarantine_table(spark, target or scratch_folder(spark, "validation")).write(invalid, Load())
     return valid

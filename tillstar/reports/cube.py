@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import total
+from tillstar.functions.money import stored_total, total
 from tillstar.functions.text import fold
 from tillstar.operators.joins import lookup
 from tillstar.warehouse.star import Star
@@ -22,7 +22,7 @@ def build_cube(star: Star) -> DataFrame:
         .agg(
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
-            total("line_total").alias("revenue"),
+            stored_total("line_total").alias("revenue"),
         )
     )
     names = star.categories.select("category_key", "category_name")

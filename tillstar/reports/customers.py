@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import as_total, total
+from tillstar.functions.money import as_total, stored_total, total
 from tillstar.functions.text import comparable_email, comparable_phone
 from tillstar.operators.frames import last_per_key
 from tillstar.operators.graphs import connected_components
@@ -23,7 +23,7 @@ def buying_behaviour(facts: DataFrame) -> DataFrame:
         facts.groupBy("customer_key").agg(
             F.max("date_key").cast("bigint").alias("last_day"),
             F.count_distinct("order_id").alias("order_count"),
-            total("line_total").alias("revenue"),
+            stored_total("line_total").alias("revenue"),
         )
     )
     today = buyers.agg(F.max("last_day")).first()[0] or 0
@@ -64,7 +64,7 @@ def cohorts(star: Star) -> DataFrame:
     monthly = (
         star.calendar.describe(star.facts)
         .groupBy("customer_key", F.trunc("calendar_date", "month").alias("active_month"))
-        .agg(total("line_total").alias("revenue"))
+        .agg(stored_total("line_total").alias("revenue"))
         .withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("customer_key")))
     )
     age = F.months_between("active_month", "cohort_month").cast("int").alias("months_since")
@@ -140,5 +140,5 @@ def _latest(resource: Resource, records: DataFrame) -> DataFrame:
 
 def _spend(star: Star) -> DataFrame:
     """Every customer, with a `revenue` that is null without facts."""
-    revenue = star.facts.groupBy("customer_key").agg(total("line_total").alias("revenue"))
+    revenue = star.facts.groupBy("customer_key").agg(stored_total("line_total").alias("revenue"))
     return star.customers.join(revenue, "customer_key", "left")

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import total, truncated_mean
+from tillstar.functions.money import stored_total, total, truncated_mean
 from tillstar.functions.text import fold
 from tillstar.operators.frames import union_all
 from tillstar.storage.scratch import materialize
@@ -126,8 +126,8 @@ def _fact_sums() -> tuple[Column, ...]:
     return (
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("revenue"),
-        F.sum("unit_price").alias("price_sum"),
+        stored_total("line_total").alias("revenue"),
+        stored_total("unit_price").alias("price_sum"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.datasets import read_table
 from tillstar.functions.calendar import DEFAULT_CALENDAR
-from tillstar.quality.feeds import ORDER_LINES, PRODUCTS, read_feeds, valid_rows
+from tillstar.quality.feeds import ORDER_LINES, PRODUCTS, read_feeds, valid_rows, worked_out
 from tillstar.reports import baskets, cube, customers, estimates, orders, products, trends
 from tillstar.reports.dashboard import SalesReports
 from tillstar.sources.rest import delivered_records
@@ -153,7 +153,7 @@ def line_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each product's stock will last, going by the calendar's last 90 days."""
-    valid = valid_rows(read_feeds(spark, data_dir))
+    valid = worked_out(valid_rows(read_feeds(spark, data_dir)))
     return products.days_of_cover(valid, until=DEFAULT_CALENDAR.last_day)
 
 

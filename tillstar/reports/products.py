@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import as_total, total
+from tillstar.functions.money import as_total, stored_total
 from tillstar.functions.text import fold
 from tillstar.normalized.offers import accepted_parents, offer_order_lines
 from tillstar.operators.frames import last_per_key
@@ -25,7 +25,7 @@ from tillstar.warehouse.star import Star
 
 def abc_classes(star: Star, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank all products by revenue. A class ends once the products before reach its share."""
-    sold = star.facts.groupBy("product_key").agg(total("line_total").alias("revenue"))
+    sold = star.facts.groupBy("product_key").agg(stored_total("line_total").alias("revenue"))
     products = star.products.join(sold, "product_key", "left").select(
         "product_key", fold("category").alias("category"), as_total("revenue").alias("revenue")
     )

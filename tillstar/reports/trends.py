@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import as_total, total
+from tillstar.functions.money import as_total, stored_total, total
 from tillstar.storage.scratch import materialize
 from tillstar.warehouse.star import Star
 
@@ -12,7 +12,7 @@ def daily_revenue(star: Star) -> DataFrame:
     """The `revenue` of each `category_key` and `date_key` that has facts, from one scan."""
     dated = star.facts.where(star.calendar.covers(F.col("date_key")))
     days = dated.groupBy("category_key", "date_key")
-    return materialize(days.agg(total("line_total").alias("revenue")))
+    return materialize(days.agg(stored_total("line_total").alias("revenue")))
 
 
 def without_gaps(daily: DataFrame, span: tuple[int, int] | None = None) -> DataFrame:

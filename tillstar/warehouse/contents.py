@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import total
+from tillstar.functions.money import stored_total
 from tillstar.functions.parsing import AMOUNT_TYPE
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import HotKeys, balanced_join
@@ -48,7 +48,7 @@ def monthly_contents(star: Star) -> DataFrame:
             F.count_distinct("customer_key").alias("customers"),
             F.count_distinct("product_key").alias("products"),
             F.sum("quantity").alias("units"),
-            total("line_total").alias("revenue"),
+            stored_total("line_total").alias("revenue"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import DEFAULT_CALENDAR, Calendar
-from tillstar.functions.money import total
+from tillstar.functions.money import stored_total, total
 from tillstar.functions.text import fold
 from tillstar.operators.frames import first_per_key
 from tillstar.operators.joins import HotKeys, balanced_join
@@ -92,7 +92,7 @@ class MonthlySummary:
         daily = facts.groupBy("date_key", "category_key").agg(
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
-            total("line_total").alias("revenue"),
+            stored_total("line_total").alias("revenue"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
         stored = self.table.read()
