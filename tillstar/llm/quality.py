@@ -31,16 +31,21 @@ _CLASSES = 2
 
 @dataclass(frozen=True)
 class Subwords:
-    """Hashes a text's words, pairs of neighbouring words and character n-grams into buckets."""
+    """Hashes a text's words, pairs of neighbouring words and character n-grams into buckets.
+
+    Words and pairs count `word_weight` times, or the many n-grams would drown them out.
+    """
 
     lengths: range = range(2, 5)
+    word_weight: int = 6
     bits: int = 17
 
     def __call__(self, text: str) -> Iterator[np.ndarray]:
         words = word_hashes(text.encode())
         # All pairs of equal words share a vector, so that stuttering is known for unseen words too.
         pairs = np.where(words[1:] == words[:-1], 0, run_hashes(words, 2))
-        yield (np.concatenate([words, pairs]) >> (64 - self.bits)).astype(np.uint32)
+        buckets = np.concatenate([words, pairs]) >> (64 - self.bits)
+        yield np.tile(buckets.astype(np.uint32), self.word_weight)
         yield from char_gram_buckets(code_points(f" {text} "), self.lengths, self.bits)
 
     def shares(self, text: str) -> Features:
@@ -60,7 +65,7 @@ class QualityTraining:
     subwords: Subwords = Subwords()
     dimensions: int = 8
     max_labelled: int = 10_000
-    learning_rate: float = 0.05
+    learning_rate: float = 0.15
     passes: int = 3
     min_steps: int = 1500
     seed: int = 0
