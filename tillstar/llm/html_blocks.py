@@ -136,7 +136,8 @@ class _Splitter(HTMLParser):
             return
         self._pieces.append(data)
         self._after_break &= data.isspace()
-        if self._open["a"]:
+        # An article's title often links to the article itself.
+        if self._open["a"] and not (self._open["h1"] and self._path[-1].article):
             self._linked_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, start: int, report: bool = True) -> int:
