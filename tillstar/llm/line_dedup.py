@@ -95,7 +95,10 @@ def cut_into_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
     def chunk(first: Column, number: Column) -> Column:
         last = F.coalesce(F.get(starts, number + 1), F.size(lines)) - 1
-        body = _joined(lines, F.sequence(first, last))
+        # Only the start of a text can be a blank line of its own.
+        blank = (first == 0) & ~lines[0].rlike(r"\S")
+        is_long_enough = last - first + 1 - blank.cast("int") >= chunking.min_lines
+        body = F.when(is_long_enough, _joined(lines, F.sequence(first, last)))
         return F.struct(first.alias("first"), last.alias("last"), body.alias("body"))
 
     digest = F.shiftrightunsigned(F.xxhash64("body"), 64 - chunking.digest_bits)
