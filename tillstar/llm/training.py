@@ -23,7 +23,7 @@ ShardFit = Callable[[np.ndarray, list[str], list, int], np.ndarray]
 
 
 def sample_per_label(docs: DataFrame, text: Column, label: Column, most: int) -> DataFrame:
-    """Up to `most` different texts of each label: `text`, `label` and a random `draw`.
+    """Up to `most` different texts of each label: a random `draw`, `label` and `text`.
 
     The lowest draws are taken. They are a hash of text and label, so the sample does not depend on
     the order of the rows, and copies count once. Rows that lack a text or a label take no part.
