@@ -27,23 +27,32 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
-def text_function(
-    spark: SparkSession, function: Callable[[str], Any], returns: str
+def batch_function(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
-    """Turn a function of one text into a column function. A null text is passed as empty."""
+    """Turn a function of many texts into a column function. Null texts are passed as empty."""
     shared = share(spark, function)
-    result_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(result_type)
 
-    @F.arrow_udf(result_type)
+    @F.arrow_udf(returns)
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        apply = shared.value
         for texts in batches:
-            yield pa.array([apply(text.as_py() or "") for text in texts], arrow_type)
+            yield shared.value(texts.fill_null(""))
 
     return lambda text: on_texts(valid_text(text))
 
 
+def text_function(
+    spark: SparkSession, function: Callable[[str], Any], returns: str
+) -> Callable[[Column | str], Column]:
+    """As `batch_function`, for a function of one text."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def each(texts: pa.Array) -> pa.Array:
+        return pa.array([function(text.as_py()) for text in texts], arrow_type)
+
+    return batch_function(spark, each, returns)
+
+
 def valid_text(text: Column | str) -> Column:
     """Spark lets broken UTF-8 through, which Python would refuse. It becomes U+FFFD."""
     return F.make_valid_utf8(text)
