@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -25,9 +26,10 @@ def test_remembering_words_never_changes_the_ids(vocabulary):
     awkward = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0\x01́Σİ7", "'s", "<|endoftext|>"])
 
     @settings(max_examples=500, deadline=None, database=None)
-    @given(st.lists(awkward | st.text(max_size=6)).map("".join))
-    def agrees(text):
-        assert np.frombuffer(encoder(text), TOKEN_TYPE).tolist() == plain(text)
+    @given(st.lists(st.lists(awkward | st.text(max_size=6)).map("".join), max_size=3))
+    def agrees(texts):
+        encoded = encoder(pa.array(texts, pa.string())).to_pylist()
+        assert [np.frombuffer(ids, TOKEN_TYPE).tolist() for ids in encoded] == list(map(plain, texts))
 
     agrees()
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.tokens import TOKEN_TYPE, TextEncoder
-from tillstar.llm.workers import text_function
+from tillstar.llm.workers import batch_function
 
 # Sequence numbers leave the bits from here up to the bucket, which allows 16 million tasks.
 _BUCKET_SHIFT = 57
@@ -36,7 +36,7 @@ def pack_by_length(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    encode = text_function(docs.sparkSession, encoder or TextEncoder(), "binary")
+    encode = batch_function(docs.sparkSession, encoder or TextEncoder(), "binary")
     width = TOKEN_TYPE.itemsize
     ids = F.concat(encode(text_column), F.lit(end_id.to_bytes(width, "little")))
 

@@ -1,15 +1,15 @@
 """Vocabulary files, and encoding texts with them."""
 
 import os
-from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillstar.llm.hashing import word_blocks
-
 TOKEN_TYPE = np.dtype("<u4")
 
 # Shows whether a vocabulary looks at white space, or across it.
@@ -17,6 +17,8 @@ _PROBE = " It's  42\tcafés,\r\nΟΔΟΣ ́a\x0b...\x0c! 7 8 "
 
 # A word that texts hardly ever hold. It is put between words that are encoded in one call.
 _DIVIDER = "\x01"
+_WORDS_PER_CALL = 256
+_BYTES_AT_ONCE = 1 << 23
 
 
 def read_vocabulary(path: str) -> str:
@@ -25,7 +27,7 @@ def read_vocabulary(path: str) -> str:
 
 
 class TextEncoder:
-    """Gives the token ids of a text under a `tokenizers` file, as an array of `TOKEN_TYPE` in bytes.
+    """Gives the token ids of each text under a `tokenizers` file, as bytes of `TOKEN_TYPE`.
 
     No special token is added, and the names of special tokens in a text are ordinary text.
 
@@ -33,35 +35,51 @@ class TextEncoder:
     encodes each word by itself, the ids of up to `cached_words` words are remembered.
     """
 
-    def __init__(self, vocabulary: str = "word_bpe_49k.json", cached_words: int = 500_000):
+    def __init__(self, vocabulary: str = "word_bpe_49k.json", cached_words: int = 2_000_000):
         self._definition = read_vocabulary(vocabulary)
         self._cached_words = cached_words
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        if not self._works_by_word:
-            return self._encode(text).tobytes()
-        return b"".join(map(self._encode_words, word_blocks(text.encode())))
-
-    def _encode_words(self, words: list[bytes]) -> bytes:
-        known = self._known
-        if new := list(set(words).difference(known)):
-            known.update(zip(new, self._encode_each(new), strict=True))
-        ids = b"".join(map(known.__getitem__, words))
-        # The newest words go first, as the common ones came early.
-        if len(known) > self._cached_words:
-            while len(known) > self._cached_words // 2:
-                known.popitem()
-        return ids
-
-    def _encode_each(self, words: list[bytes]) -> Iterator[bytes]:
-        """One call for all words costs half as much as one for each."""
-        ids = self._encode(f" {_DIVIDER} ".encode().join([*words, b""]).decode())
-        ends = (np.flatnonzero(ids == self._divider[0]) * TOKEN_TYPE.itemsize).tolist()
-        if len(ends) != len(words):
-            return (self._encode(word.decode()).tobytes() for word in words)
-        packed, starts = ids.tobytes(), [0, *(end + TOKEN_TYPE.itemsize for end in ends)]
-        return (packed[start:end] for start, end in zip(starts, ends))
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.binary())
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if not (self._works_by_word and len(texts)):
+            return self._encode_singly(texts.to_pylist())
+        portion = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(texts)]
+        return pa.concat_arrays([self._encode_by_word(texts[start:end]) for start, end in pairwise(cuts)])
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.values.dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. The cache keeps the first words that it met, as common ones come early."""
+        asked_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        place = np.full(len(distinct), -1)
+        place[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = distinct.filter(place < 0)
+        place[place < 0] = len(self._words) + np.arange(len(new))
+
+        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *(self._encode_together(one.to_pylist()) for one in calls)])
+        self._words = pa.concat_arrays([self._words, new])[: self._cached_words]
+        self._ids = ids[: self._cached_words]
+        return ids.take(place)
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """One call for many words costs half as much as one for each."""
+        ids = self._encode(f" {_DIVIDER} ".join([*words, ""]))
+        dividers = np.flatnonzero(ids == self._divider[0])
+        if len(dividers) != len(words):
+            return self._encode_singly(words)
+        ends = (dividers - np.arange(len(words))) * TOKEN_TYPE.itemsize
+        buffers = (np.append(0, ends).astype(np.int32), np.delete(ids, dividers))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])
+
+    def _encode_singly(self, texts: list[str]) -> pa.Array:
+        return pa.array([self._encode(text).tobytes() for text in texts], pa.binary())
 
     def _encode(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
