@@ -138,3 +138,15 @@ def test_one_known_category_is_suggested_for_any_name(spark, tmp_path):
     products = [stored_product(1), stored_product(2, product_name="", category="")]
     data = data_folder(tmp_path, dw_product=products, dw_category=[stored_category("TOYS ")])
     assert values(jobs.product_category_fill(spark, data)) == [(2, None, 1, 1.0)]
+
+
+def test_even_the_rarest_of_many_categories_moves_the_cancellation_risk(spark, tmp_path):
+    history = [(key, "Shipped", 1) for key in range(1, 40) for _ in range(12)]
+    history += [(40, "Cancelled", 1)] * 8 + [(key, "", CUT_OFF + 1) for key in (40, 41)]
+    facts = [
+        fact(number, category_key=key, order_status=status, date_key=day)
+        for number, (key, status, day) in enumerate(history)
+    ]
+    risks = jobs.order_cancellation_risk(spark, data_folder(tmp_path, dw_fact=facts))
+    (_, rare), (_, unseen) = values(risks, "order_id", "cancel_probability")
+    assert rare > 0.5 > unseen

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import fold
-from tillstar.models.probability import indicators, learn_probability, log_size
-from tillstar.operators.joins import HotKeys, balanced_join
+from tillstar.models.probability import learn_probability, log_size, value_effects
+from tillstar.operators.joins import HotKeys, balanced_join, lookup
 from tillstar.reports.orders import whole_orders
 from tillstar.storage.scratch import materialize
 from tillstar.warehouse.star import Star
@@ -17,12 +17,12 @@ def cancellation_estimates(star: Star, cut_off: int) -> DataFrame:
     hot_customers = HotKeys(star.facts, ["customer_key"], ["order_id"])
     described = balanced_join(whole_orders(star.facts), segments, hot_customers, "left")
     orders = materialize(described.withColumn("cancelled", F.col("status") == "cancelled"))
-    past = orders.where(F.col("date_key") <= cut_off)
-    features = [
-        *map(log_size, ("order_value", "line_count", "units")),
-        *indicators(past, "segment"),
-        *indicators(past, "main_category_key"),
-    ]
-    risk = learn_probability(past, "cancelled", features).alias("cancel_probability")
+    is_past = F.col("date_key") <= cut_off
+    past, features = orders.where(is_past), [*map(log_size, ("order_value", "line_count", "units"))]
+    for column in ("segment", "main_category_key"):
+        effects = materialize(value_effects(past, column, "cancelled"))
+        orders = lookup(orders, effects, [column], "order_id", "left")
+        features.append(F.coalesce(f"{column}_effect", F.lit(0.0)))
+    risk = learn_probability(orders.where(is_past), "cancelled", features).alias("cancel_probability")
     later = orders.where(F.col("date_key") > cut_off)
     return later.select("order_id", "customer_key", "order_value", "cancelled", risk)

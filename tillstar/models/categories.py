@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,10 @@ from tillstar.warehouse.star import Star
 
 HELD_OUT_EVERY = 5
 
+# Terms are hashed, so that every one counts and the model's size stays fixed.
+_TERM_BUCKETS = 1 << 16
+_SMOOTHING = 1.0
+
 
 def suggest_categories(star: Star) -> DataFrame:
     """A category for each product without a known one, by naive Bayes on its name and price band.
@@ -41,8 +45,11 @@ def suggest_categories(star: Star) -> DataFrame:
         answered = asked.withColumns({"predicted": F.lit(None), "confidence": F.lit(None)})
     else:
         labels = StringIndexer(inputCol="category_key", outputCol="label").fit(examples)
-        counter = CountVectorizer(inputCol="terms", outputCol="features")
-        learner = Pipeline(stages=[counter, NaiveBayes(smoothing=0.1)])
+        counter = HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_BUCKETS)
+        (terms,) = examples.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
+        # Buckets that no term falls into must not add to the weight of the smoothing.
+        smoothing = _SMOOTHING * min(terms / _TERM_BUCKETS, 1)
+        learner = Pipeline(stages=[counter, NaiveBayes(smoothing=smoothing)])
         model = learner.fit(labels.transform(examples))
         keys = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
         answered = keys.transform(model.transform(asked)).withColumn(

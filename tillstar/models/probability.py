@@ -1,5 +1,6 @@
 """The logistic regression behind the churn and cancellation estimates."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,10 +14,17 @@ def log_size(value: Column | str) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)).cast("double"))
 
 
-def indicators(examples: DataFrame, column: str, most: int = 32) -> list[Column]:
-    """A feature for each of the `most` frequent values; rarer values share the intercept."""
-    common = examples.groupBy(column).count().orderBy(F.desc("count"), column).limit(most)
-    return [F.col(column).eqNullSafe(value) for value, _ in common.collect()]
+def value_effects(examples: DataFrame, column: str, outcome: str, doubt: int = 20) -> DataFrame:
+    """For every value of `column`, how far it shifts the log odds of the boolean `outcome`.
+
+    The shift is named `<column>_effect`. A value counts as if it had `doubt` further examples at the
+    overall rate, so a rare one has little effect. An unseen one should be given none.
+    """
+    count, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
+    overall = (positives + 1) / (count + 2)
+    rate = (F.count_if(outcome) + doubt * overall) / (F.count("*") + doubt)
+    effect = F.log(rate / (1 - rate)) - math.log(overall / (1 - overall))
+    return examples.groupBy(column).agg(effect.alias(f"{column}_effect"))
 
 
 def learn_probability(examples: DataFrame, outcome: str, features: Sequence[Column]) -> Column:
