@@ -54,6 +54,19 @@ def test_a_huge_basket_is_never_paired(spark):
     assert values(baskets.partner_counts().select("partners").distinct()) == [(199_999,)]
 
 
+def test_many_huge_baskets_are_not_paired_either(spark):
+    # Paired, these twelve baskets would give five billion rows.
+    huge = spark.range(360_000).selectExpr("id div 30000 AS basket", "id AS item")
+    small = spark.range(40, 44).selectExpr("id div 2 AS basket", "id % 2 AS item")
+    baskets = Baskets.of(huge.union(small), "basket", "item")
+    assert values(union_all(baskets.frequent_sets(3))) == [([0], 3), ([0, 1], 3), ([1], 3)]
+    assert values(baskets.partner_counts().select("partners").distinct()) == [(29_999,)]
+
+    lone = spark.range(720_000).selectExpr("id + 100 AS basket", "id div 2 AS item")
+    _, pairs, _ = Baskets.of(huge.union(small).union(lone), "basket", "item").frequent_sets(3)
+    assert values(pairs) == [([0, 1], 3)]
+
+
 def test_pagerank_solves_its_equations(spark, contents):
     edges = Counter(pair for basket in contents for pair in permutations(basket, 2))
     items = sorted({item for item, _ in edges})

@@ -71,6 +71,9 @@ EXPECTED = {
     warehouse.ignored_dimension_changes: warehouse_sql.STALE_ATTRIBUTES,
     warehouse.ignored_fact_changes: warehouse_sql.STALE_FACTS,
     warehouse.duplicate_fact_cleanup: warehouse_sql.REPEATED_SALES,
+    warehouse.merge_duplicate_customers: warehouse_sql.MASTER_RECORDS,
+    warehouse.inventory_snapshot: warehouse_sql.MONTH_END_STOCK,
+    warehouse.publish_sales_mart: warehouse_sql.WIDE_SALES,
     warehouse.monthly_summary_merge: warehouse_sql.MONTHLY_SUMMARY,
     warehouse.foreign_key_orphans: warehouse_sql.ORPHANS,
     warehouse.reconcile_normalized_star: warehouse_sql.ORDER_DIFFERENCES,
@@ -114,6 +117,7 @@ SIZE_DEPENDENT = [
     warehouse.customer_history,
     warehouse.ignored_fact_changes,
     warehouse.duplicate_fact_cleanup,
+    warehouse.publish_sales_mart,
     reports.customer_rfm,
     reports.product_abc,
     reports.price_outliers,

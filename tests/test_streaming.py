@@ -22,14 +22,18 @@ from tests.builders import (
 )
 from tests.comparison import values
 from tillstar.cli import main
+from tillstar.operators.joins import HotKeys
 from tillstar.quality.feeds import ORDERS
 from tillstar.storage.tables import Load, Table
+from tillstar.streaming.jobs import fact_load
 from tillstar.streaming.loads import stream_customers, stream_facts
-from tillstar.streaming.matching import LineMatches
+from tillstar.streaming.matching import LineMatches, Period
 from tillstar.streaming.order_status import OrderStatuses
 from tillstar.streaming.runner import StreamSettings
 from tillstar.streaming.summaries import DailyRevenue, FeedQuality
 from tillstar.warehouse.facts import FactMatcher
+from tillstar.warehouse.loader import load_delivery
+from tillstar.warehouse.maintenance import recover_lines
 from tillstar.warehouse.star import Warehouse
 
 
@@ -84,6 +88,14 @@ def test_customers_are_added_once_and_keep_their_keys(spark, tmp_path, inbox, ta
     assert quarantined == [(3, [("email", "missing")])]
 
 
+def test_a_streamed_customer_does_not_inherit_an_orphan_sale(spark, tmp_path, inbox, target, drain):
+    data = data_folder(tmp_path, dw_customer=[stored_customer(5)], dw_fact=[fact(1, customer_key=2)])
+    warehouse = Warehouse(spark, target).start_from(data)
+    deliver(inbox, "feed_customers", [customer("9")])
+    drain(partial(stream_customers, warehouse, inbox))
+    assert values(warehouse.customers.read_loads(), "customer_key") == [(3,)]
+
+
 def test_a_sale_belongs_to_its_first_batch_however_files_are_cut(
     spark, tmp_path, inbox, target, drain
 ):
@@ -138,6 +150,17 @@ def test_lines_are_split_and_counted_in_sliding_windows(spark, inbox, target, dr
     assert values(quality.quarantine.read(), "row_id") == [(101,)]
 
 
+def test_current_statuses_do_not_read_what_has_been_folded(spark, inbox, target, drain):
+    statuses = OrderStatuses(spark, target, fold_every=2)
+    for number, status in enumerate(("new", "paid", "sent"), start=2):
+        deliver(inbox, "feed_orders", [order(one, "1", status=status) for one in ("1", str(number))])
+        drain(partial(statuses.follow, inbox), crash_first=status == "paid")
+    current = statuses.current()
+    states = values(current, "order_id", "current_status", "status_changes")
+    assert states == [(1, "sent", 2), (2, "new", 0), (3, "paid", 0), (4, "sent", 0)]
+    assert len({Path(file).parent for file in current.inputFiles()}) == 2
+
+
 def test_status_changes_are_counted_across_pieces(spark, inbox, target, drain, any_size):
     statuses = OrderStatuses(spark, target)
     deliver(inbox, "feed_orders", [order(number, "1", status="New") for number in "123"])
@@ -158,7 +181,7 @@ def test_lines_meet_orders_within_a_week_and_are_then_forgotten(spark, inbox, ta
     deliver(inbox, "feed_order_lines", [line("1", "1"), line("2", "1")])
     deliver(order_inbox, "feed_orders", [order("3", "1")])
     drain(matches.follow)
-    assert matches.table.read().count() == 0
+    assert matches.read().count() == 0
 
     end = NOON + week
     lines = [line("3", "1", received_at=end), line("3", "1", received_at=end + tick)]
@@ -166,31 +189,73 @@ def test_lines_meet_orders_within_a_week_and_are_then_forgotten(spark, inbox, ta
     orders = [order("1", "1", received_at=end), order("2", "1", received_at=end + tick)]
     deliver(order_inbox, "feed_orders", orders)
     matches.close_until(end + tick)
-    query = drain(matches.follow, crash_first=True)
-    assert values(matches.table.read(), "line_row_id", "order_row_id", "lag_seconds") == [
+    drain(matches.follow, crash_first=True)
+    assert values(matches.read(), "line_row_id", "order_row_id", "lag_seconds") == [
         (1, 101, -604_800),
         (2, None, None),
         (101, 1, 604_800),
         (102, None, None),
     ]
-    closing_marks = 1 + 4
-    assert query.lastProgress.stateOperators[0].numRowsTotal == closing_marks
+    now = matches.lines.clock()
+    assert len({Path(file).parent for file in matches.lines.within(Period(now, now)).inputFiles()}) == 1
 
 
-def test_a_hot_order_is_spread_further_and_stays_so_after_a_restart(
-    spark, inbox, target, drain, as_if_large
-):
-    order_inbox = f"{inbox}-orders"
-    deliver(inbox, "feed_order_lines", [line("1", "1")] * 98 + [line("2", "1")])
-    deliver(order_inbox, "feed_orders", [order("2", "1")])
-    drain(LineMatches(spark, target, inbox, order_inbox, spread=1).follow)
+def test_rows_that_come_however_late_are_matched_or_reported(spark, inbox, target, drain):
+    order_inbox, much_later = f"{inbox}-orders", NOON + timedelta(days=60)
+    matches, columns = LineMatches(spark, target, inbox, order_inbox), ("line_row_id", "order_row_id")
+    deliver(inbox, "feed_order_lines", [line("1", "1"), line("9", "1", received_at=much_later)])
+    deliver(order_inbox, "feed_orders", [order("2", "1"), order("9", "1", received_at=much_later)])
+    drain(matches.follow)
+    assert values(matches.read(), *columns) == [(1, None), (2, 2)]
 
+    two_hours_late = line("9", "1", received_at=much_later - timedelta(hours=2))
+    deliver(inbox, "feed_order_lines", [two_hours_late, line("2", "1"), line("3", "1")])
     deliver(order_inbox, "feed_orders", [order("1", "1")])
-    restarted = LineMatches(spark, target, inbox, order_inbox, spread=2)
-    state = drain(restarted.follow).lastProgress.stateOperators[0]
-    assert values(restarted.table.read().groupBy("order_row_id").count()) == [(1, 1), (101, 98)]
-    lines, order_copies = 99, 1 + 16
-    assert state.numRowsTotal == lines + order_copies
+    drain(matches.follow)
+    assert values(matches.read(), *columns) == [(1, 101), (2, 2), (101, 2), (102, 1), (103, None)]
+
+
+def test_an_order_that_turns_hot_later_is_spread(spark, inbox, target, drain, as_if_large, monkeypatch):
+    def salt(hot, *arguments, real=HotKeys.salt):
+        parts.extend(hot.ways.values() if "line_row_id" in hot.rows.columns else ())
+        return real(hot, *arguments)
+
+    order_inbox, parts = f"{inbox}-orders", []
+    matches = LineMatches(spark, target, inbox, order_inbox)
+    monkeypatch.setattr(HotKeys, "salt", salt)
+    deliver(inbox, "feed_order_lines", [line(str(number), "1") for number in range(2, 60)])
+    deliver(order_inbox, "feed_orders", [order("2", "1"), order("1", "1")])
+    drain(matches.follow)
+    assert not parts
+
+    deliver(inbox, "feed_order_lines", [line("1", "1")] * 98)
+    drain(matches.follow)
+    assert values(matches.read().groupBy("order_row_id").count()) == [(1, 1), (2, 98)]
+    assert parts == [16]
+
+
+def test_a_running_fact_stream_sees_orders_that_are_loaded_after_its_start(
+    spark, tmp_path, inbox, target
+):
+    data = data_folder(
+        tmp_path,
+        dw_category=[stored_category("Toys")],
+        dw_customer=[stored_customer(1)],
+        dw_product=[stored_product(1)],
+        feed_orders=[order("1", "1"), order("2", "1")],
+    )
+    warehouse = Warehouse(spark, target).start_from(data)
+    deliver(inbox, "feed_order_lines", [line("1", "1")])
+    query = fact_load(spark, target, StreamSettings(str(tmp_path / "checkpoint"), "1 second"), inbox)
+    try:
+        query.processAllAvailable()
+        load_delivery(warehouse, {"orders": ORDERS.valid(ORDERS.read(spark, data))}, Load())
+        deliver(inbox, "feed_order_lines", [line("2", "1")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(warehouse.facts.read(), "order_id") == [(2,)]
+    assert values(recover_lines(warehouse, Load()), "order_id") == [(1,)]
 
 
 def test_streams_feed_a_warehouse_from_the_command_line(spark, tmp_path, inbox, target):

@@ -17,6 +17,7 @@ from tests.comparison import values
 from tillstar.datasets import read_table
 from tillstar.functions.calendar import Calendar
 from tillstar.quality.feeds import read_feeds, valid_rows
+from tillstar.staging.batches import ChangedBatchError
 from tillstar.storage import files
 from tillstar.storage.tables import Load
 from tillstar.warehouse import jobs
@@ -85,6 +86,29 @@ def test_new_rows_do_not_inherit_the_sales_of_missing_ones(spark, tmp_path, targ
     assert values(added, "customer_key", "product_key", "category_key") == [(3, 3, 3)] * 2
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.dim_category, jobs.dim_customer, jobs.dim_product, jobs.customer_upsert]
+)
+def test_single_table_loads_keep_their_keys_off_orphan_facts_too(spark, tmp_path, job):
+    orphan = fact(2, customer_key=2, product_key=2, category_key=2)
+    rows = job(spark, data_folder(tmp_path, **STORED | DELIVERY | {"dw_fact": [orphan]}))
+    assert max(row[1] for row in rows.collect()) == 3
+
+
+def test_a_batch_that_has_grown_loads_its_new_rows_and_a_changed_one_raises(spark, tmp_path, target):
+    def load(name: str, orders: list[dict], lines: list[dict]) -> list[tuple]:
+        data = data_folder(tmp_path / name, **STORED, feed_orders=orders, feed_order_lines=lines)
+        return values(jobs.incremental_load(spark, data, target), "line_row_id", "order_id")
+
+    orders, lines = [order("5", "1"), order("6", "1")], [line("5", "1"), line("x", "1"), line("6", "1")]
+    assert load("first", orders[:1], lines[:2]) == [(1, 5)]
+    assert load("grown", orders, lines) == load("again", orders, lines) == [(1, 5), (3, 6)]
+    staging = Warehouse(spark, target).staging
+    assert (staging.read("order_lines").count(), staging.quarantine.read().count()) == (2, 1)
+    with pytest.raises(ChangedBatchError):
+        load("changed", orders, [line("5", "1", quantity="2"), *lines[1:]])
+
+
 def test_single_table_loads_add_nothing_when_run_again(spark, tmp_path, target):
     data = data_folder(tmp_path, **STORED | DELIVERY)
     loads = (jobs.dim_category, jobs.dim_customer, jobs.dim_product, jobs.fact_sales)

@@ -1,4 +1,4 @@
-"""The Parquet tables of a data folder: raw deliveries and the stored warehouse."""
+"""The Parquet tables of a data folder: raw deliveries, corrections and the stored warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,15 +8,21 @@ from tillstar.storage import files
 LINEAGE = "row_id bigint, batch_id int, received_at timestamp_ntz, source_file string"
 LINEAGE_COLUMNS = ("row_id", "batch_id", "received_at", "source_file")
 
+# What a correction to a delivered row starts with. Corrections come in numbered rounds.
+_FIX = "fix_id bigint, round_no int, row_id bigint, withdraw boolean"
+
+_FIELDS = {
+    "customers": """customer_id string, first_name string, last_name string, email string,
+        phone string, city string, country string, segment string""",
+    "products": "product_id string, product_name string, category string, price string, stock string",
+    "orders": "order_id string, customer_id string, order_date string, status string",
+    "order_lines": "order_id string, product_id string, quantity string, total_price string",
+}
+
 SCHEMAS = {
-    "feed_customers": f"""{LINEAGE}, customer_id string, first_name string, last_name string,
-        email string, phone string, city string, country string, segment string""",
-    "feed_products": f"""{LINEAGE}, product_id string, product_name string, category string,
-        price string, stock string""",
-    "feed_orders": f"""{LINEAGE}, order_id string, customer_id string, order_date string,
-        status string""",
-    "feed_order_lines": f"""{LINEAGE}, order_id string, product_id string, quantity string,
-        total_price string""",
+    **{f"feed_{entity}": f"{LINEAGE}, {fields}" for entity, fields in _FIELDS.items()},
+    **{f"fix_{entity}": f"{_FIX}, {fields}" for entity, fields in _FIELDS.items()},
+    "fix_order_lines": f"{_FIX}, {_FIELDS['order_lines']}, unit_price string",
     "csv_records": "file_name string, record_no bigint, record_text string",
     "api_responses": """response_id bigint, fetch_id bigint, endpoint string, attempt int,
         fetched_at timestamp_ntz, http_status int, body string""",

@@ -48,6 +48,11 @@ class Calendar:
         """Keep the rows whose `date_key` is in the calendar and add their day's attributes."""
         return rows.where(self.covers(F.col("date_key"))).withColumns(self._attributes)
 
+    def annotate(self, rows: DataFrame) -> DataFrame:
+        """As `describe`, but a row outside the calendar stays, with null attributes."""
+        covered = self.covers(F.col("date_key"))
+        return rows.withColumns({name: F.when(covered, one) for name, one in self._attributes.items()})
+
     def days(self, spark: SparkSession) -> DataFrame:
         """The date dimension: one described row per day."""
         keys = spark.range(1, self.key(self.last_day) + 1, numPartitions=1)

@@ -1,9 +1,10 @@
 """Submitting independent Spark jobs side by side, so that a small one leaves no cores idle."""
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Thread
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,3 +32,19 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with background(spark) as start:
         running = [start(step) for step in steps]
     return [step.result() for step in running]
+
+
+def within(seconds: float, step: Callable[[], Any]) -> Any:
+    """The result of `step`, or a `TimeoutError`. A step that hangs does not hold up the exit."""
+    outcome = Future()
+
+    def run() -> None:
+        try:
+            outcome.set_result(step())
+        except Exception as error:
+            outcome.set_exception(error)
+
+    Thread(target=run, daemon=True).start()
+    if not wait([outcome], seconds).done:
+        raise TimeoutError(f"no answer within {seconds} s")
+    return outcome.result()

@@ -3,16 +3,17 @@
 Pairing the items of a basket costs the square of its size, so that is avoided where possible:
 
 - Items, and then sets, that are too rare to be part of any result are dropped first.
-- The largest baskets are never paired. Each becomes one bit in a mask on its items, and the bits
-  that a set's items share add to its count. This is exact while they are fewer than the baskets
-  that a set needs, since every result then also occurs in some other basket.
-- Any other large basket is cut into tiles, whose combinations spread over the cluster.
+- A set that needs t baskets lies in one that is not among the t - 1 largest of any of its items. So
+  each item is spared from pairing in that many large baskets. These are looked at afterwards, and
+  only for the sets that the others have put forward.
+- For counting partners, items that lie in the same large baskets are paired as one.
+- What is left of a large basket is cut into tiles, whose combinations spread over the cluster.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import HotKeys, balanced_join, lookup
@@ -20,9 +21,6 @@ from tillstar.operators.sizes import shuffle_partitions
 from tillstar.storage.scratch import materialize
 
 TILE_SIZE = 256
-_MASK_BITS = 62
-# Counting partners needs the size of every combination of these baskets: 2^8 at most.
-_MASKED_FOR_PARTNERS = 8
 
 
 @dataclass(frozen=True)
@@ -47,65 +45,83 @@ class Baskets:
 
         Each frame has the ascending `items` and their number of `baskets`. The last one is empty.
         """
-        items, ordinary = self._mask_largest(min(min_baskets - 1, _MASK_BITS), min_baskets)
+        counted = self.members.groupBy("item").agg(F.count("*").alias("baskets"))
+        items = materialize(counted.where(F.col("baskets") >= min_baskets))
         yield items.select(F.array("item").alias("items"), "baskets")
-        found = ordinary.withColumn("prefix", F.array().cast("array<bigint>"))
+
+        members = self._with_tiles(balanced_join(self.members, items, self.hot_items, "semi"))
+        in_large = materialize(members.where("tiles > 1"))
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("tiles"), "basket"))
+        largest = in_large.withColumn("place", place).where(F.col("place") < min_baskets)
+        spared = materialize(largest.groupBy("item").agg(F.collect_list("basket").alias("spared")))
+        none = F.array().cast("array<bigint>")
+        found = (
+            balanced_join(members, spared, self.hot_items, "left")
+            .withColumns({"spared": F.coalesce("spared", none), "prefix": none})
+            .where("NOT array_contains(spared, basket)")
+        )
         while True:
             # Two frequent sets of a basket that differ only in their last item make a candidate.
-            longer = self._combine(found, ["prefix"]).selectExpr(
+            longer = self._combine(found, ["prefix"], "spared").selectExpr(
                 "basket",
                 "tiles",
                 "concat(prefix, array(low.item)) AS prefix",
                 "high.item AS item",
-                "low.mask & high.mask AS mask",
-            )
-            counts = longer.groupBy("prefix", "item").agg(
-                (F.count("*") + F.bit_count(F.max("mask"))).alias("baskets")
+                "array_union(low.spared, high.spared) AS spared",
             )
-            frequent = materialize(counts.where(F.col("baskets") >= min_baskets))
+            counts = longer.groupBy("prefix", "item", "spared").agg(F.count("*").alias("baskets"))
+            hopeful = materialize(counts.where(F.col("baskets") + F.size("spared") >= min_baskets))
+            frequent = _count_spared(hopeful, in_large).where(F.col("baskets") >= min_baskets)
             yield frequent.selectExpr("concat(prefix, array(item)) AS items", "baskets")
             if frequent.isEmpty():
                 return
-            found = lookup(longer, frequent.drop("baskets"), ["prefix", "item"], "basket", "semi")
+            hot_sets = HotKeys(longer, ["prefix", "item"], ["basket"], exploded=True)
+            found = balanced_join(longer, frequent, hot_sets, "semi")
 
     def partner_counts(self) -> DataFrame:
         """For each `item`, the number of other items that share a basket with it, as `partners`."""
-        items, ordinary = self._mask_largest(_MASKED_FOR_PARTNERS, min_baskets=1)
-        classes = dict(items.where("mask != 0").groupBy("mask").count().collect())
-        reach = (
-            max(sum(size for other, size in classes.items() if other & mask) - 1, 0)
-            for mask in range(1 << _MASKED_FOR_PARTNERS)
+        members = self._with_tiles(self.members)
+        in_large = members.where("tiles > 1")
+        # Items that lie in the same large baskets are of one `kind`, which two checksums tell.
+        checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
+        kinds = materialize(in_large.groupBy("item").agg(F.struct(*checksums).alias("kind")))
+        sizes = materialize(kinds.groupBy("kind").agg(F.count("*").alias("n")))
+        placed = balanced_join(in_large, kinds, self.hot_items)
+        placed = placed.selectExpr("basket", "tiles", "kind AS item").distinct()
+        meeting = self._combine(placed, []).selectExpr("low.item AS low", "high.item AS high")
+        meeting = materialize(meeting.distinct().selectExpr("stack(2, low, high, high, low) AS (own, kind)"))
+        reached = lookup(meeting, sizes, ["kind"], "own").select("own", "n")
+        reach = sizes.selectExpr("kind", "n - 1 AS n").union(reached).groupBy("kind")
+        through_large = lookup(kinds, reach.agg(F.sum("n").alias("n")), ["kind"], "item")
+
+        in_small = balanced_join(members.where("tiles = 1"), kinds, self.hot_items, "left")
+        pairs = self._combine(in_small, [], "kind").selectExpr(
+            "low.item AS low", "high.item AS high", "low.kind AS own", "high.kind AS kind"
         )
-        masked = items.selectExpr("item", f"array({', '.join(map(str, reach))})[int(mask)] AS n")
-        unmasked = self._combine(ordinary, []).where("(low.mask & high.mask) = 0")
-        pairs = unmasked.selectExpr("low.item AS low", "high.item AS high").distinct()
-        ends = pairs.selectExpr("explode(array(low, high)) AS item", "1 AS n")
-        return masked.unionByName(ends).groupBy("item").agg(F.sum("n").alias("partners"))
-
-    def _mask_largest(self, count: int, min_baskets: int) -> tuple[DataFrame, DataFrame]:
-        """The frequent items with their `mask`, and their members in all the other baskets."""
-        largest = self.sizes.orderBy(F.desc("size"), "basket").limit(count).collect()
-        ids = F.lit([row.basket for row in largest]).cast("array<bigint>")
-        place = F.array_position(ids, F.col("basket")).cast("int")
-        bit = F.when(place > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place - 1))
-        counted = self.members.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.bit_or(bit.otherwise(0)).alias("mask")
+        unlike = pairs.where("own != kind").distinct()
+        hot_kinds = HotKeys(unlike, ["own", "kind"], ["low", "high"], exploded=True)
+        new = pairs.where("own IS NULL OR kind IS NULL").select("low", "high").distinct()
+        new = new.union(balanced_join(unlike, meeting, hot_kinds, "anti").select("low", "high"))
+        counted = (
+            self.members.selectExpr("item", "0L AS n")
+            .union(through_large.select("item", "n"))
+            .union(new.selectExpr("explode(array(low, high))", "1L"))
         )
-        items = materialize(counted.where(F.col("baskets") >= min_baskets))
+        return counted.groupBy("item").agg(F.sum("n").alias("partners"))
 
+    def _with_tiles(self, members: DataFrame) -> DataFrame:
+        """Add the number of `tiles` of each member's basket. A large basket has more than one."""
         size = F.col("size")
         large = self.sizes.where(size > self.tile_size).select(
             "basket", F.ceil(size / self.tile_size).cast("int").alias("tiles")
         )
-        others = self.members.where(place == 0)
-        masked = balanced_join(others, items.drop("baskets"), self.hot_items)
-        return items, balanced_join(masked, large, self.hot_baskets, "left").fillna({"tiles": 1})
+        return balanced_join(members, large, self.hot_baskets, "left").fillna({"tiles": 1})
 
-    def _combine(self, members: DataFrame, within: list[str]) -> DataFrame:
+    def _combine(self, members: DataFrame, within: list[str], *carried: str) -> DataFrame:
         """The `low` and `high` member of each two that share a basket and the `within` columns."""
         group = ["basket", "tiles", *within]
         tiled = members.groupBy(*group, F.pmod(F.hash("item"), F.col("tiles")).alias("tile")).agg(
-            F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("members")
+            F.sort_array(F.collect_list(F.struct("item", *carried))).alias("members")
         )
         tiles = materialize(tiled.where("size(members) > 1 OR tiles > 1"))
         inside = tiles.selectExpr("*", "posexplode(members) AS (place, low)").selectExpr(
@@ -126,3 +142,18 @@ class Baskets:
             .selectExpr(*group, "least(one, other) AS low", "greatest(one, other) AS high")
         )
         return inside.unionByName(across)
+
+
+def _count_spared(sets: DataFrame, in_large: DataFrame) -> DataFrame:
+    """Add to each set's `baskets` those of its `spared` ones that hold all of its items."""
+    counted, open_sets = sets.drop("spared"), sets.where("size(spared) > 0")
+    if open_sets.isEmpty():
+        return counted
+    probes = open_sets.selectExpr("prefix", "item AS last", "explode(spared) AS basket").selectExpr(
+        "*", "explode(concat(prefix, array(last))) AS item"
+    )
+    hot_members = HotKeys(probes, ["basket", "item"], ["prefix", "last"], exploded=True)
+    held = balanced_join(probes, in_large, hot_members, "semi").groupBy("prefix", "last", "basket")
+    whole = held.count().where("count = size(prefix) + 1").selectExpr("prefix", "last", "1L")
+    totals = counted.union(whole).groupBy("prefix", "item").agg(F.sum("baskets").alias("baskets"))
+    return materialize(totals)

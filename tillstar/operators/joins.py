@@ -30,14 +30,16 @@ MIN_HOT_SHARE = 0.0005
 _WORTH_NARROWING = 0.2
 
 
-def hot_values(rows: DataFrame, column: str, partitions: int) -> dict[int, int]:
-    """The values that would overfill one of the `partitions`, each with the parts that it needs."""
-    if fits_one_task(rows):
-        return {}
+def hot_values(rows: DataFrame, *keys: Column) -> list[dict[int, int]]:
+    """For each of `keys`, the values that would overfill a shuffle partition, and their parts."""
+    partitions = shuffle_partitions(rows.sparkSession)
     # Parts of half a partition leave room for the other keys that share their task.
-    hot = frequent_values(rows, column, max(1 / (2 * partitions), MIN_HOT_SHARE)).collect()
-    parts = {value: math.ceil(2 * partitions * estimate / total) for value, estimate, total in hot}
-    return {value: count for value, count in parts.items() if count > 1}
+    share, found = max(1 / (2 * partitions), MIN_HOT_SHARE), [{} for _ in keys]
+    stacked = rows.select(F.posexplode(F.array(*keys)).alias("place", "key"))
+    for place, value, estimate, total in frequent_values(stacked, "key", share, ["place"]).collect():
+        if (parts := math.ceil(2 * partitions * estimate / total)) > 1:
+            found[place][value] = parts
+    return found
 
 
 class HotKeys:
@@ -45,7 +47,8 @@ class HotKeys:
 
     `spread_by` names columns that tell the rows of one key apart. Salts are a hash of them, so a
     retried task salts its rows as the first attempt did. `within` may give the hot values of a part
-    of the key: if there are none, the search is spared.
+    of the key: if there are none, the search is spared. So it is if the files behind `rows` are
+    small, unless the rows are `exploded` and so may far outgrow them.
     """
 
     def __init__(
@@ -54,19 +57,31 @@ class HotKeys:
         keys: Sequence[str],
         spread_by: Sequence[str],
         within: "HotKeys | None" = None,
+        exploded: bool = False,
     ):
         self.rows = rows
         self.keys = list(keys)
         self._spread_by = list(spread_by)
         self._within = within
+        self.exploded = exploded
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, keys: Sequence[str], spread_by: str) -> list["HotKeys"]:
+        """The hot values of several key columns, found at once and in a single scan."""
+        each = [cls(rows, [key], [spread_by]) for key in keys]
+        if not fits_one_task(rows):
+            for hot, ways in zip(each, hot_values(rows, *(hot._hash() for hot in each)), strict=True):
+                hot.ways = ways
+        return each
 
     @cached_property
     def ways(self) -> dict[int, int]:
         """Into how many parts each hot key is split, by the key's hash."""
         if self._within and not self._within.ways:
             return {}
-        partitions = shuffle_partitions(self.rows.sparkSession)
-        return hot_values(self.rows.select(self._hash().alias("key")), "key", partitions)
+        if fits_one_task(self.rows) and not self.exploded:
+            return {}
+        return hot_values(self.rows, self._hash())[0]
 
     @cached_property
     def parts(self) -> Column:
@@ -103,7 +118,7 @@ def balanced_join(
     """
     if how not in (("inner", "left") if other_hot else ("inner", "left", "semi", "anti")):
         raise ValueError(f"a {how} join cannot be salted this way")
-    if (not other_hot and fits_one_task(rows)) or fits_broadcast(other):
+    if (not (other_hot or hot.exploded) and fits_one_task(rows)) or fits_broadcast(other):
         return rows.join(other, hot.keys, how)
     salts = []
     if hot.ways:

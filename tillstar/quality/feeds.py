@@ -1,7 +1,7 @@
 """The four sales feeds: their fields, and the validation that turns their text into values."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +29,8 @@ class Field:
     `header` is its other spelling in CSV files and `width` that of its staging column. `minimum`
     bounds a number's value or a text's length. A field with a `default` may be missing. Without
     an `essential` field, a row is of no use even as unchecked text. `blank` stands in where a table
-    that is conformed to the feed has no such column at all.
+    that is conformed to the feed has no such column at all. An `optional` number may be missing or
+    empty.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Field:
     default: str | None = None
     essential: bool = False
     blank: str = ""
+    optional: bool = False
 
     @property
     def value(self) -> str:
@@ -59,6 +61,9 @@ class Field:
             rules.append(Rule(self.name, "out_of_range", f"{self.value} >= {self.minimum}"))
         elif self.minimum:
             rules.append(Rule(self.name, "too_short", f"length({self.name}) >= {self.minimum}"))
+        if self.optional:
+            absent = f"coalesce({self.name}, '') = ''"
+            return [replace(rule, condition=f"{absent} OR {rule.condition}") for rule in rules]
         return rules
 
 
@@ -153,7 +158,9 @@ class Feed:
         rows = parsed.selectExpr(*kept, *values)
         if "unit_price" not in self.types:
             return rows
-        return rows.withColumn("unit_price", unit_price(F.col("total_price"), F.col("quantity")))
+        delivered = F.col("unit_price") if "unit_price" in self.names else F.lit(None)
+        derived = unit_price(F.col("total_price"), F.col("quantity"))
+        return rows.withColumn("unit_price", F.coalesce(delivered, derived))
 
 
 # Field names, CSV header spellings, bounds and staging widths of the delivered records.
@@ -200,6 +207,10 @@ ORDER_LINES = Feed(
 )
 FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES)
 
+# The same feeds for sources whose lines may state a unit price, which then replaces the derived one.
+_UNIT_PRICE = Field("unit_price", "Price", AMOUNT, optional=True)
+PRICED_FEEDS = (*FEEDS[:-1], Feed(ORDER_LINES.entity, (*ORDER_LINES.fields, _UNIT_PRICE)))
+
 # The status that every newly loaded product gets.
 ACTIVE_PRODUCT = "Activo"
 

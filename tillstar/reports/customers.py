@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import as_total, stored_total, total
-from tillstar.functions.text import comparable_email, comparable_phone
+from tillstar.functions.text import comparable_email
 from tillstar.operators.frames import last_per_key
-from tillstar.operators.graphs import connected_components
 from tillstar.operators.joins import lookup
 from tillstar.operators.ordered import group_sum, ordered_scan, running_sum
 from tillstar.quality.api import COMMENTS, POSTS, USERS, Resource
 from tillstar.quality.rules import all_hold
 from tillstar.storage.scratch import materialize
+from tillstar.warehouse.people import duplicate_customers
 from tillstar.warehouse.star import Star
 
 SCORES = 5
@@ -84,23 +84,11 @@ def cohorts(star: Star) -> DataFrame:
 
 
 def duplicate_groups(star: Star) -> DataFrame:
-    """Group the customers that chains of shared emails or phones connect.
-
-    Each holder of a contact is linked only to its first holder, so a contact that many share gives
-    as many links and not their square.
-    """
-    # An email holds an @ and a phone only digits, so the two cannot be confused.
-    contact = F.explode(F.array(comparable_email(F.col("email")), comparable_phone(F.col("phone"))))
-    holders = star.customers.select("customer_key", contact.alias("contact")).dropna()
-    shared = holders.groupBy("contact").agg(
-        F.min("customer_key").alias("first_holder"), F.count("*").alias("holders")
-    )
-    links = lookup(holders, shared.where("holders > 1"), ["contact"], "customer_key")
-    roots = connected_components(links.select("customer_key", "first_holder"))
+    """Group the customers that chains of shared emails or phones connect."""
     members = materialize(
         _spend(star)
-        .join(roots.withColumnRenamed("node", "customer_key"), "customer_key", "left")
-        .select("customer_key", F.coalesce("root", "customer_key").alias("group_key"), "revenue")
+        .join(duplicate_customers(star.customers), "customer_key", "left")
+        .select("customer_key", F.coalesce("survivor_key", "customer_key").alias("group_key"), "revenue")
     )
     groups = members.groupBy("group_key").agg(
         F.count("*").alias("group_size"), total("revenue").alias("group_revenue")

@@ -13,7 +13,7 @@ from tillstar.operators.frames import cast_to, union_all
 from tillstar.operators.keys import sparse_key
 from tillstar.quality.api import COMMENTS, Resource
 from tillstar.quality.feeds import FEEDS, Feed, FeedRows
-from tillstar.quality.quarantine import quarantine_table, record_of
+from tillstar.quality.quarantine import QUARANTINE_SCHEMA, quarantine_table, record_of
 from tillstar.quality.rules import Checked, check
 from tillstar.storage import files
 from tillstar.storage.tables import Ledger, Load, Table
@@ -44,17 +44,26 @@ LAYOUTS = {
     COMMENTS.entity: Layout(COMMENTS, "API", "fetch_id bigint, item_no int"),
 }
 
+FIX_SCHEMA = f"""{QUARANTINE_SCHEMA}, fix_id bigint, outcome string, retires array<string>,
+    loaded_at timestamp_ntz"""
+
 
 class StagingArea:
-    """Staged rows are never updated: whether they are processed is kept once per delivery."""
+    """Staged rows are never updated: whether they are processed is kept once per delivery.
+
+    A row that a correction replaces or withdraws stays too. Its entry in `fixes` names the
+    deliveries in which it no longer counts.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
+        self.path = path
         self.tables = {
             entity: Table(spark, files.join(path, entity), layout.schema)
             for entity, layout in LAYOUTS.items()
         }
         self.quarantine = quarantine_table(spark, path)
+        self.fixes = Table(spark, files.join(path, "fixes"), FIX_SCHEMA, sparse=True)
         self._staged = Ledger(spark, files.join(path, "staged_deliveries"))
         self._processed = Ledger(spark, files.join(path, "processed_deliveries"))
 
@@ -94,6 +103,10 @@ class StagingArea:
     def mark_pending(self, delivery: Load) -> None:
         self._staged.record([delivery.name])
 
+    def deliveries(self) -> list[str]:
+        """All that are completely staged, pending or not."""
+        return sorted(self._staged.names())
+
     def pending_deliveries(self) -> list[str]:
         return sorted(self._staged.names() - self._processed.names())
 
@@ -110,9 +123,19 @@ class StagingArea:
 
     def feed_rows(self, deliveries: Collection[str] | None = None) -> FeedRows:
         """The four feeds of some deliveries, typed again. No other delivery's files are read."""
+        current = self.current_rows(deliveries)
+        return {feed.entity: cast_to(current[feed.entity], feed.schema) for feed in FEEDS}
+
+    def current_rows(self, deliveries: Collection[str] | None = None) -> FeedRows:
+        """The staged rows of the four feeds that no correction has replaced or withdrawn."""
+        rows = {feed.entity: self.tables[feed.entity].read_loads(deliveries) for feed in FEEDS}
+        if not self.fixes.loads():
+            return rows
+        applied = self.fixes.read_loads(self.deliveries())
+        retired = applied.select("entity", "row_id", F.explode("retires").alias("delivery"))
         return {
-            feed.entity: cast_to(self.tables[feed.entity].read_loads(deliveries), feed.schema)
-            for feed in FEEDS
+            entity: own.join(retired.where(F.col("entity") == entity), ["row_id", "delivery"], "anti")
+            for entity, own in rows.items()
         }
 
     def account(self, delivery: Load) -> DataFrame:

@@ -7,7 +7,7 @@ are ever removed: at the end of a `scratch_scope`, or else when the application
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
@@ -69,14 +69,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, split_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute `rows` once and go on from the written copy, in their own session or in `spark`.
 
     The copy survives lost executors, lets later steps read only the columns they need, and tells
-    the optimizer its true size.
+    the optimizer its true size. A filter on the `split_by` columns reads only its own part.
     """
     spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     # Dictionaries would add a third to the time of the write, to save space that is soon freed.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    writer.parquet(folder, partitionBy=list(split_by) or None)
     return spark.read.schema(rows.schema).parquet(files.literal(folder))

@@ -109,16 +109,17 @@ class Table:
         """The rows that the table started from, unless it started empty."""
         return self._scan(copied) if (copied := self._copied()) else None
 
-    def highest(self, key: str) -> int:
+    def highest(self, key: str, copied: int | None = None) -> int:
         """The highest value of a key that rises from load to load, or 0 without rows.
 
-        Only the newest load that has rows is read.
+        Only the newest load that has rows is read, and the `copied` rows not at all if their
+        highest is given.
         """
-        for folder in reversed(self._folders()):
+        for folder in reversed(self._folders() if copied is None else self.loads().values()):
             top = self._scan([folder]).agg(F.max(key)).first()[0]
             if top is not None:
                 return top
-        return 0
+        return copied or 0
 
     def _finished(self) -> list[re.Match]:
         folders = files.finished_folders(self.spark, self.path)

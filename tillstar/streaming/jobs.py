@@ -9,17 +9,14 @@ from tillstar.streaming.matching import LineMatches
 from tillstar.streaming.order_status import OrderStatuses
 from tillstar.streaming.runner import StreamSettings
 from tillstar.streaming.summaries import DailyRevenue, FeedQuality
-from tillstar.warehouse.facts import FactMatcher
 from tillstar.warehouse.star import Warehouse
 
 
 def fact_load(
     spark: SparkSession, target: str, settings: StreamSettings, line_inbox: str
 ) -> StreamingQuery:
-    """Load arriving lines as facts, against the warehouse's orders and dimensions at the start."""
-    warehouse = Warehouse(spark, target)
-    matcher = FactMatcher(warehouse.staging.feed_rows()["orders"], warehouse.star()).prepare()
-    return stream_facts(warehouse, matcher, line_inbox, settings)
+    """Load arriving lines as facts, against the orders and dimensions that the warehouse has then."""
+    return stream_facts(Warehouse(spark, target), None, line_inbox, settings)
 
 
 def customer_dimension(

@@ -24,12 +24,13 @@ def stream_customers(warehouse: Warehouse, inbox: str, settings: StreamSettings)
     The dimension itself remembers the known ids, so the stream holds no state and forgets nobody.
     Rows that are invalid or do not fit are quarantined.
     """
+    taken = warehouse.highest_copied_keys()
 
     def write(raw: DataFrame, load: Load) -> None:
         valid, invalid = CUSTOMERS.validate(raw)
         staged, refused = LAYOUTS[CUSTOMERS.entity].admit(valid)
         with background(warehouse.spark) as start:
-            start(CUSTOMER.insert_new, staged, warehouse.customers, load)
+            start(CUSTOMER.insert_new, staged, warehouse.customers, load, taken)
             unfit = CUSTOMER.turn_away(check(CUSTOMER.clean(staged), CUSTOMER.rules).failed)
             warehouse.staging.quarantine.write(union_all([invalid, refused, unfit]), load)
 
@@ -38,10 +39,14 @@ def stream_customers(warehouse: Warehouse, inbox: str, settings: StreamSettings)
 
 
 def stream_facts(
-    warehouse: Warehouse, matcher: FactMatcher, inbox: str, settings: StreamSettings
+    warehouse: Warehouse, matcher: FactMatcher | None, inbox: str, settings: StreamSettings
 ) -> StreamingQuery:
     """Turn arriving order lines into facts, against the orders and dimensions of `matcher`.
 
+    Without one, each micro-batch meets the warehouse's orders and dimensions as they are by then.
+    Its lines are also kept in the staging table, from where `recover_lines` can load those whose
+    order comes later still.
+
     A sale belongs to the first delivery batch that can load it, and all its lines in that batch
     load. The lines' own `batch_id` decides this, so it does not matter how files are cut.
     """
@@ -49,11 +54,13 @@ def stream_facts(
     def write(raw: DataFrame, load: Load) -> None:
         valid, invalid = ORDER_LINES.validate(raw)
         with background(warehouse.spark) as start:
-            start(warehouse.staging.quarantine.write, invalid, load)
-            matched = matcher.match(valid, warehouse.facts.read(without=load), open_batches=True)
+            start(warehouse.staging.write, {ORDER_LINES.entity: valid}, load, invalid, "STREAM")
+            current = matcher or FactMatcher(warehouse.staging.feed_rows()["orders"], warehouse.star())
+            matched = current.match(valid, warehouse.facts.read(without=load), open_batches=True)
             if len(batch_ids([raw])) > 1:
                 matched = _first_batch_only(materialize(matched))
             write_matched(warehouse, matched, load)
+        warehouse.staging.mark_processed([load.name])
 
     arrivals = read_arrivals(warehouse.spark, inbox, ORDER_LINES.table, settings)
     return start_stream(arrivals, write, settings)

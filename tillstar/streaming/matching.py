@@ -1,15 +1,22 @@
-"""Matching a stream of order lines with a stream of orders."""
+"""Matching a stream of order lines with a stream of orders.
+
+Spark's own stream join discards the rows that come after its watermark, and fixes its partitioning
+for good. So the rows wait in tables instead. Each micro-batch is joined to the earlier ones that lie
+within reach of it in time, with its own hot orders spread as in any batch join.
+"""
 
 from datetime import datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.datasets import SCHEMAS
 from tillstar.functions.calendar import seconds_since_year_one
-from tillstar.operators.frames import local_frame
-from tillstar.operators.joins import hot_values
+from tillstar.operators.concurrency import run_together
+from tillstar.operators.frames import empty_frame, local_frame, union_all
+from tillstar.operators.joins import HotKeys, balanced_join, narrow_if_large
 from tillstar.quality.feeds import ORDER_LINES, ORDERS, Feed
 from tillstar.quality.rules import all_hold
 from tillstar.storage import files
@@ -17,15 +24,63 @@ from tillstar.storage.tables import Load, Table
 from tillstar.streaming.runner import StreamSettings, read_arrivals, start_stream
 
 
+class Period(NamedTuple):
+    """Whole seconds since the year 1, both ends included."""
+
+    first: int
+    last: int
+
+    def widened(self, seconds: int) -> "Period":
+        return Period(self.first - seconds, self.last + seconds)
+
+
+class Arrivals:
+    """The valid rows of one stream. Each load is named after its micro-batch and its period."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        schema = f"row_id bigint, order_id bigint, moment decimal(18,6), {columns}"
+        self.table = Table(spark, path, schema)
+
+    def add(self, rows: DataFrame, load: Load) -> None:
+        """Keep the rows of a micro-batch. Those without a `row_id` only move the clock."""
+        first, last = rows.agg(F.floor(F.min("moment")), F.ceil(F.max("moment"))).first()
+        if first is not None:
+            self.table.write(rows.where("row_id IS NOT NULL"), load.part(f"{first}-{last}"))
+
+    def added_by(self, load: Load) -> tuple[DataFrame, Period | None]:
+        others = self._periods(without=load)
+        own = {name: period for name, period in self._periods().items() if name not in others}
+        return self.table.read_loads(own), next(iter(own.values()), None)
+
+    def within(self, period: Period, without: Load | None = None) -> DataFrame:
+        """The rows of a period. The files of other periods are not opened."""
+        overlapping = [
+            name
+            for name, (first, last) in self._periods(without).items()
+            if first <= period.last and last >= period.first
+        ]
+        return self.table.read_loads(overlapping).where(F.col("moment").between(*period))
+
+    def clock(self, without: Load | None = None) -> int:
+        """How far the stream has come."""
+        return max((period.last for period in self._periods(without).values()), default=0)
+
+    def _periods(self, without: Load | None = None) -> dict[str, Period]:
+        parts = {name: name.rsplit("-", 2) for name in self.table.loads()}
+        return {
+            name: Period(int(first), int(last))
+            for name, (batch, first, last) in parts.items()
+            if not (without and batch == without.name)
+        }
+
+
 class LineMatches:
     """Pairs each valid line with the rows of its order that arrive within `reach` of it.
 
-    Rows may be out of order by up to `lateness`. Once both streams have moved past a row's reach it
-    is forgotten, and a line that found nothing is reported without an order.
-
-    Each order's lines are spread over `spread` state partitions, at the price of as many copies of
-    its few order rows. An order that is hot among the lines waiting at the first start, such as a
-    till's placeholder, gets as many partitions as its share calls for.
+    Once both streams have moved `lateness` past a line's reach, a line that found nothing is
+    reported without an order. Rows that old are forgotten: no later micro-batch reads them, unless
+    it brings a row that is just as old. Such a late row is matched like any other, and a late order
+    takes back the report on its lines.
     """
 
     SCHEMA = """line_row_id bigint, order_row_id bigint, order_id bigint, customer_id bigint,
@@ -39,74 +94,83 @@ class LineMatches:
         order_inbox: str,
         reach: timedelta = timedelta(days=7),
         lateness: timedelta = timedelta(hours=1),
-        spread: int = 4,
     ):
         self.spark = spark
-        self.table = Table(spark, path, self.SCHEMA)
+        self.lines = Arrivals(spark, files.join(path, "lines"), "total_price decimal(18,2)")
+        self.orders = Arrivals(spark, files.join(path, "orders"), "customer_id bigint")
+        self._reports = Table(spark, files.join(path, "reports"), self.SCHEMA)
         self._inboxes = {ORDER_LINES: line_inbox, ORDERS: order_inbox}
-        self._reach = reach
-        self._lateness = lateness
-        self._spread = spread
+        self._reach = int(reach.total_seconds())
+        self._patience = int((reach + lateness).total_seconds())
 
     def follow(self, settings: StreamSettings) -> StreamingQuery:
-        parts = self._parts(settings)
-        lines = self._events(ORDER_LINES, settings).selectExpr(
-            "order_id",
-            f"pmod(hash(row_id), {parts}) AS salt",
-            "row_id AS line_row_id",
-            "total_price",
-            "event_time AS line_time",
-        )
-        orders = self._events(ORDERS, settings).selectExpr(
-            "order_id AS ordered_id",
-            f"explode(sequence(0, {parts} - 1)) AS order_salt",
-            "row_id AS order_row_id",
-            "customer_id",
-            "event_time AS order_time",
-        )
-        reach = f"INTERVAL {int(self._reach.total_seconds())} SECONDS"
-        belongs = f"""order_id = ordered_id AND salt = order_salt
-            AND order_time >= line_time - {reach} AND order_time <= line_time + {reach}"""
-        return start_stream(lines.join(orders, F.expr(belongs), "left"), self._write, settings)
+        arrivals = union_all(self._events(feed, settings) for feed in self._inboxes)
+        return start_stream(arrivals, self._advance, settings)
+
+    def read(self) -> DataFrame:
+        """All matches so far, and the lines whose time has run out without one."""
+        reports = self._reports.read()
+        matched = reports.where("order_row_id IS NOT NULL")
+        alone = reports.where("order_row_id IS NULL").join(matched, "line_row_id", "anti")
+        return matched.unionByName(alone)
 
     def close_until(self, moment: datetime) -> None:
-        """Declare that nothing more will come for the rows received up to `moment`.
+        """Declare that nothing more is expected for the rows received up to `moment`.
 
         A stream's clock moves only with its rows, so the last lines would otherwise wait for ever.
         This puts a mark in both inboxes: a row that has a time and nothing else.
         """
-        beyond = moment + self._reach + self._lateness + timedelta(seconds=1)
+        beyond = moment + timedelta(seconds=self._patience + 1)
         mark = local_frame(self.spark, [(beyond,)], "received_at timestamp_ntz")
         for inbox in self._inboxes.values():
             mark.write.mode("append").parquet(inbox)
 
-    def _parts(self, settings: StreamSettings) -> str:
-        """How far an order is spread, as SQL. The state relies on it, so the checkpoint has it."""
-
-        def measure() -> dict:
-            inbox = self._inboxes[ORDER_LINES]
-            raw = self.spark.read.schema(SCHEMAS[ORDER_LINES.table]).parquet(inbox)
-            hot = hot_values(ORDER_LINES.valid(raw), "order_id", settings.partitions(self.spark))
-            return {"usual": self._spread, "hot": hot}
-
-        note = files.join(settings.checkpoint, "spread.json")
-        spread = files.remembered(self.spark, note, measure)
-        cases = (f"if(order_id = {key}, {parts}, 1)" for key, parts in spread["hot"].items())
-        return f"array_max(array({', '.join([str(spread['usual']), *cases])}))"
-
     def _events(self, feed: Feed, settings: StreamSettings) -> DataFrame:
         raw = read_arrivals(self.spark, self._inboxes[feed], feed.table, settings)
-        is_mark = F.isnull("row_id")
-        rows = feed.parse(raw).where(all_hold(feed.rules()) | is_mark)
-        values = {field.name: F.expr(field.value) for field in feed.fields}
-        # The optimizer drops null join keys early, so marks get an id that no order has.
-        values["order_id"] = F.when(is_mark, 0).otherwise(values["order_id"])
-        # Spark's first watermark is its epoch. Counting from year 1 puts every arrival after that.
-        values["event_time"] = F.timestamp_seconds(seconds_since_year_one("received_at"))
-        timed = rows.withColumns(values)
-        return timed.withWatermark("event_time", f"{int(self._lateness.total_seconds())} seconds")
-
-    def _write(self, pairs: DataFrame, load: Load) -> None:
-        lag = F.expr("(unix_micros(line_time) - unix_micros(order_time)) div 1000000")
-        lines = pairs.where("line_row_id IS NOT NULL")
-        self.table.write(lines.withColumn("lag_seconds", lag), load)
+        rows = feed.parse(raw).where(all_hold(feed.rules()) | F.isnull("row_id"))
+        return rows.select(
+            F.lit(feed.entity).alias("entity"),
+            "row_id",
+            seconds_since_year_one("received_at").alias("moment"),
+            *(F.expr(field.value).alias(field.name) for field in feed.fields),
+        )
+
+    def _advance(self, arrived: DataFrame, load: Load) -> None:
+        is_line = F.col("entity") == ORDER_LINES.entity
+        run_together(
+            self.spark,
+            partial(self.lines.add, arrived.where(is_line), load),
+            partial(self.orders.add, arrived.where(~is_line), load),
+        )
+        reports = [empty_frame(self.spark, self.SCHEMA), self._run_out(load)]
+        lines, period = self.lines.added_by(load)
+        if period:
+            reports.append(self._pairs(lines, self.orders.within(period.widened(self._reach))))
+        orders, period = self.orders.added_by(load)
+        if period:
+            earlier_lines = self.lines.within(period.widened(self._reach), without=load)
+            reports.append(self._pairs(earlier_lines, orders))
+        self._reports.write(union_all(reports), load)
+
+    def _run_out(self, load: Load) -> DataFrame:
+        """The lines without an order whose time ran out in this micro-batch, or before they came."""
+        before, now = (
+            min(self.lines.clock(without), self.orders.clock(without)) - self._patience
+            for without in (load, None)
+        )
+        own, period = self.lines.added_by(load)
+        waiting = self.lines.within(Period(before, now), without=load)
+        due = waiting.union(own).where(F.col("moment") < now)
+        near = Period(min(before, period.first if period else now), now).widened(self._reach)
+        matched = self._pairs(due, self.orders.within(near)).select("line_row_id").distinct()
+        return due.withColumnRenamed("row_id", "line_row_id").join(matched, "line_row_id", "anti")
+
+    def _pairs(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        lines = lines.withColumnRenamed("row_id", "line_row_id")
+        orders = narrow_if_large(orders, lines, "order_id")
+        orders = orders.withColumnsRenamed({"row_id": "order_row_id", "moment": "ordered_at"})
+        hot_lines = HotKeys(lines, ["order_id"], ["line_row_id"])
+        hot_orders = HotKeys(orders, ["order_id"], ["order_row_id"])
+        pairs = balanced_join(lines, orders, hot_lines, "inner", hot_orders)
+        lag = F.col("moment") - F.col("ordered_at")
+        return pairs.where(F.abs(lag) <= self._reach).withColumn("lag_seconds", lag.cast("bigint"))

@@ -1,5 +1,7 @@
 """The current status of every order."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,8 @@ from tillstar.operators.frames import last_per_key
 from tillstar.operators.joins import narrow_if_large
 from tillstar.operators.ordered import ordered_scan, previous
 from tillstar.quality.feeds import ORDERS
-from tillstar.storage.tables import Load, Table
+from tillstar.storage import files
+from tillstar.storage.tables import Load, SnapshotTable, Table
 from tillstar.streaming.runner import StreamSettings, read_arrivals, start_stream
 
 
@@ -18,16 +21,20 @@ class OrderStatuses:
 
     No order is ever forgotten, which is more than a stream's state should hold. So the state is a
     table. A micro-batch appends the new state of the orders that it touches, and rewrites nothing.
+    After every `fold_every` of them, these changes are folded into a table with one row per order,
+    so that reading the current states never takes the whole history.
     """
 
     SCHEMA = """order_id bigint, first_status string, current_status string, rows_seen bigint,
         status_changes bigint, updated_at timestamp_ntz, row_id bigint"""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, self.SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 64):
+        self.changes = Table(spark, path, self.SCHEMA)
+        self._folded = SnapshotTable(spark, files.join(path, "folded"), self.SCHEMA)
+        self._fold_every = fold_every
 
     def follow(self, inbox: str, settings: StreamSettings) -> StreamingQuery:
-        orders = ORDERS.valid(read_arrivals(self.table.spark, inbox, ORDERS.table, settings))
+        orders = ORDERS.valid(read_arrivals(self.changes.spark, inbox, ORDERS.table, settings))
         # Each row starts out as the state of an order that has only this row.
         states = orders.withColumn("status", fold("status")).selectExpr(
             "order_id",
@@ -41,12 +48,24 @@ class OrderStatuses:
         return start_stream(states, self._advance, settings)
 
     def current(self) -> DataFrame:
-        return _latest(self.table.read()).drop("row_id")
+        return _latest(self._states()).drop("row_id")
 
     def _advance(self, arrived: DataFrame, load: Load) -> None:
-        if self.table.has(load):
-            return
-        near = narrow_if_large(self.table.read(), arrived, "order_id")
+        if not self.changes.has(load):
+            self.changes.write(self._new_states(arrived), load)
+        if len(self._unfolded()) >= self._fold_every:
+            self._folded.write(_latest(self._states()), load)
+
+    def _unfolded(self) -> list[str]:
+        """The loads of changes since the last fold, which bears the name of its last one."""
+        folds = self._folded.loads()
+        return list(takewhile(lambda name: name not in folds, reversed(self.changes.loads())))
+
+    def _states(self) -> DataFrame:
+        return self.changes.read_loads(self._unfolded()).union(self._folded.read())
+
+    def _new_states(self, arrived: DataFrame) -> DataFrame:
+        near = narrow_if_large(self._states(), arrived, "order_id")
         known = _latest(near).join(arrived.select("order_id").distinct(), "order_id", "semi")
         chained = ordered_scan(
             known.unionByName(arrived),
@@ -55,7 +74,7 @@ class OrderStatuses:
             before=previous(F.col("current_status")),
         )
         changes = F.sum("status_changes") + F.count_if(F.col("before") != F.col("first_status"))
-        states = chained.groupBy("order_id").agg(
+        return chained.groupBy("order_id").agg(
             F.min_by("first_status", "row_id").alias("first_status"),
             F.max_by("current_status", "row_id").alias("current_status"),
             F.sum("rows_seen").alias("rows_seen"),
@@ -63,7 +82,6 @@ class OrderStatuses:
             F.max_by("updated_at", "row_id").alias("updated_at"),
             F.max("row_id").alias("row_id"),
         )
-        self.table.write(states, load)
 
 
 def _latest(states: DataFrame) -> DataFrame:

@@ -26,16 +26,15 @@ class StreamSettings:
     With an `interval` such as "1 minute" it runs until stopped; without, it ends once it has
     taken in all files that were there at its start.
 
-    The last two concern streams with state, and cannot change once the checkpoint exists.
-    `state_partitions` replaces the session's shuffle partitions, each of which costs some files per
-    micro-batch. Without `state_on_disk` a stream is faster, but its state must fit in memory.
+    A stream's state is kept on disk. For it, `state_partitions` replaces the session's shuffle
+    partitions, each of which costs some files per micro-batch. It cannot change once the checkpoint
+    exists.
     """
 
     checkpoint: str
     interval: str | None = None
     max_files_per_batch: int | None = None
     state_partitions: int | None = None
-    state_on_disk: bool = True
 
     def partitions(self, spark: SparkSession) -> int:
         return self.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -74,5 +73,5 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     state = {"spark.sql.shuffle.partitions": str(settings.partitions(spark))}
     # A stream takes its own copy of the session's settings as it starts.
-    with changed_settings(spark, state | (_STATE_ON_DISK if settings.state_on_disk else {})):
+    with changed_settings(spark, state | _STATE_ON_DISK):
         return writer.option("checkpointLocation", settings.checkpoint).start()

@@ -8,7 +8,7 @@ from tillstar.operators.frames import first_per_key, last_per_key, union_all
 from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrow_if_large
 from tillstar.operators.ordered import following, number_rows, ordered_scan, previous, row_number
 from tillstar.storage.tables import Load, SnapshotTable
-from tillstar.warehouse.dimensions import CUSTOMER, Dimension
+from tillstar.warehouse.dimensions import CUSTOMER, Dimension, TakenKeys
 from tillstar.warehouse.star import Star
 
 
@@ -77,7 +77,7 @@ def stale_facts(star: Star, orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def upsert_customers(staged: DataFrame, table: SnapshotTable, load: Load) -> None:
+def upsert_customers(staged: DataFrame, table: SnapshotTable, load: Load, taken: TakenKeys) -> None:
     """Merge each id's latest row into the dimension: new ids are added, changed ones overwritten.
 
     Keys stay as they are. A row keeps its `loaded_at` unless this load changed it.
@@ -101,7 +101,8 @@ def upsert_customers(staged: DataFrame, table: SnapshotTable, load: Load) -> Non
         }
     )
     new = latest.join(stored, CUSTOMER.id, "anti")
-    keyed = number_rows(new, [CUSTOMER.id], CUSTOMER.key, after=table.highest(CUSTOMER.key))
+    highest = max(table.highest(CUSTOMER.key), taken.get(CUSTOMER.key, 0))
+    keyed = number_rows(new, [CUSTOMER.id], CUSTOMER.key, after=highest)
     inserted = keyed.withColumns({**CUSTOMER.defaults(load), "loaded_at": load.loaded_at})
     table.write(union_all([updated, inserted]), load)
 

@@ -37,11 +37,13 @@ def table_sizes(star: Star, count_keys: bool = False) -> DataFrame:
 def monthly_contents(star: Star) -> DataFrame:
     """Per month and category, the totals of the facts that have all their dimension rows."""
     facts = star.calendar.describe(star.facts)
-    for parents, key in ((star.customers, "customer_key"), (star.products, "product_key")):
-        facts = balanced_join(facts, parents.select(key), _hot(star, key), "semi")
+    keys = ("customer_key", "product_key", "category_key")
+    hot_customers, hot_products, hot_categories = HotKeys.of_each(star.facts, keys, "fact_key")
+    for parents, hot in ((star.customers, hot_customers), (star.products, hot_products)):
+        facts = balanced_join(facts, parents.select(*hot.keys), hot, "semi")
     names = star.categories.select("category_key", "category_name")
     return (
-        balanced_join(facts, names, _hot(star, "category_key"))
+        balanced_join(facts, names, hot_categories)
         .groupBy("year", "month", "category_name")
         .agg(
             F.count("*").alias("line_count"),
@@ -51,7 +53,3 @@ def monthly_contents(star: Star) -> DataFrame:
             stored_total("line_total").alias("revenue"),
         )
     )
-
-
-def _hot(star: Star, key: str) -> HotKeys:
-    return HotKeys(star.facts, [key], ["fact_key"])

@@ -26,7 +26,7 @@ NO_CATEGORY = "Sin Categoría"
 FULL_NAME_WIDTH = 200
 
 # By key column, the highest key that is in use outside its dimension.
-TakenKeys = Mapping[str, int] | None
+TakenKeys = Mapping[str, int]
 
 
 @dataclass(frozen=True)
@@ -78,9 +78,7 @@ class Dimension:
         )
         return absent_from(ids.where("versions > 1"), stored, [self.id])
 
-    def insert_new(
-        self, staged: DataFrame, table: Table, load: Load, taken: TakenKeys = None
-    ) -> None:
+    def insert_new(self, staged: DataFrame, table: Table, load: Load, taken: TakenKeys) -> None:
         """Add the first fitting row of each new id. Keys follow the reading order, without gaps."""
         if table.has(load):
             return
@@ -130,7 +128,7 @@ def category_keys(categories: DataFrame) -> DataFrame:
 
 
 def insert_categories(
-    staged_products: DataFrame, table: Table, load: Load, taken: TakenKeys = None
+    staged_products: DataFrame, table: Table, load: Load, taken: TakenKeys
 ) -> None:
     """Add the categories that products name, whether or not those products load."""
     if table.has(load):
@@ -152,4 +150,4 @@ def _with_keys(
     numbered, highest = run_together(
         table.spark, partial(number_rows, new, order, key), partial(table.highest, key)
     )
-    return numbered.withColumn(key, F.col(key) + max(highest, (taken or {}).get(key, highest)))
+    return numbered.withColumn(key, F.col(key) + max(highest, taken.get(key, highest)))

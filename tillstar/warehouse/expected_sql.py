@@ -2,6 +2,7 @@
 
 from tillstar.normalized.expected_sql import NORMALIZED_TABLES
 from tillstar.quality.expected_sql import FEED_TABLES, integer
+from tillstar.reports.expected_sql import DUPLICATE_GROUPS
 
 _CUSTOMER = "full_name, email, phone, city, country, segment"
 _CUSTOMER_VERSION = f"list_transform([{_CUSTOMER}], lambda text: lower(rtrim(text, ' ')))"
@@ -9,17 +10,17 @@ _PRODUCT = "product_name, category, price::VARCHAR"
 _PRODUCT_VERSION = f"list_transform([{_PRODUCT}], lambda text: lower(rtrim(text, ' ')))"
 
 
-def star_tables(first: str, with_facts: bool = True) -> str:
+def star_tables(first: str) -> str:
     """Common table expressions for a load in which `first` orders the rows of an id.
 
     They give new_categories, new_customers, new_products and the checked pairs of line and order. A
-    pair's `known_from` is the batch that brought the last of its new dimension rows. A load
-    `with_facts` also keeps new keys clear of those in the stored facts.
+    pair's `known_from` is the batch that brought the last of its new dimension rows. New keys stay
+    clear of those in the stored facts.
     """
 
     def highest(entity: str) -> str:
-        in_facts = f"UNION ALL SELECT {entity}_key FROM dw_fact" if with_facts else ""
-        keys = f"SELECT {entity}_key AS taken FROM dw_{entity} {in_facts}"
+        in_facts = f"SELECT {entity}_key FROM dw_fact"
+        keys = f"SELECT {entity}_key AS taken FROM dw_{entity} UNION ALL {in_facts}"
         return f"(SELECT coalesce(max(taken), 0) FROM ({keys}))"
 
     return f"""{FEED_TABLES},
@@ -92,7 +93,6 @@ pairs AS (
 
 
 ONE_RUN_TABLES = star_tables("row_id")
-_DIMENSION_TABLES = star_tables("row_id", with_facts=False)
 
 # As above for one run per batch; run_facts holds what these runs add.
 _RUN_BY_RUN_TABLES = f"""{star_tables("batch_id, row_id")},
@@ -113,15 +113,15 @@ FROM (SELECT range::INT AS date_key, DATE '2022-12-31' + date_key AS calendar_da
     FROM range(1, 1462))
 LEFT JOIN (SELECT date_key, count(*) AS line_count FROM dw_fact GROUP BY ALL) USING (date_key)"""
 
-NEW_CATEGORIES = f"""WITH {_DIMENSION_TABLES}
+NEW_CATEGORIES = f"""WITH {ONE_RUN_TABLES}
 SELECT category_name, category_key, 'Categoría importada desde staging' AS description
 FROM all_categories WHERE batch_id IS NOT NULL"""
 
-NEW_CUSTOMERS = f"""WITH {_DIMENSION_TABLES}
+NEW_CUSTOMERS = f"""WITH {ONE_RUN_TABLES}
 SELECT customer_id, customer_key, {_CUSTOMER}, true AS active
 FROM all_customers WHERE batch_id IS NOT NULL"""
 
-NEW_PRODUCTS = f"""WITH {_DIMENSION_TABLES}
+NEW_PRODUCTS = f"""WITH {ONE_RUN_TABLES}
 SELECT product_id, product_key, product_name, category, price::DECIMAL(10,2) AS price,
     'Activo' AS status
 FROM all_products WHERE batch_id IS NOT NULL"""
@@ -223,7 +223,8 @@ UNION ALL
 SELECT customer_id, customer_key, customer_key, 'updated', {_CUSTOMER}
 FROM changed JOIN (SELECT customer_id, customer_key FROM known) USING (customer_id)
 UNION ALL
-SELECT customer_id, (SELECT coalesce(max(customer_key), 0) FROM dw_customer)
+SELECT customer_id,
+    (SELECT coalesce(max(customer_key), 0) FROM (FROM dw_customer UNION ALL BY NAME FROM dw_fact))
     + row_number() OVER (ORDER BY customer_id), NULL, 'inserted', {_CUSTOMER}
 FROM changed ANTI JOIN known USING (customer_id)"""
 
@@ -338,3 +339,46 @@ FROM (
         QUALIFY row_number() OVER (PARTITION BY line_row_id) > 1
     UNION ALL SELECT batch_id, 'loaded', 1, total_price FROM loaded)
 GROUP BY ALL"""
+
+MONTH_END_STOCK = f"""WITH {FEED_TABLES},
+months AS (
+    SELECT product_id, last_day(unnest(generate_series(date_trunc('month', min(received_at)),
+        (SELECT max(received_at) FROM valid_products), INTERVAL 1 MONTH))) AS snapshot_date
+    FROM valid_products GROUP BY product_id),
+states AS (
+    SELECT DISTINCT ON (product_id, snapshot_date) *
+    FROM months JOIN valid_products USING (product_id)
+    WHERE received_at::DATE <= snapshot_date ORDER BY received_at DESC, row_id DESC)
+SELECT product_id, snapshot_date, row_id, stock, price,
+    (stock * price::DECIMAL(38,2))::DECIMAL(38,2) AS stock_value,
+    (snapshot_date - received_at::DATE)::INT AS age_days,
+    stock - lag(stock) OVER (PARTITION BY product_id ORDER BY snapshot_date) AS stock_change
+FROM states"""
+
+
+def _newest(detail: str, usable: str) -> str:
+    return f"""coalesce(first({detail} ORDER BY loaded_at DESC, customer_key DESC) FILTER ({usable}),
+        first({detail} ORDER BY customer_key)) AS {detail}"""
+
+
+MASTER_RECORDS = f"""
+SELECT min(customer_key) AS customer_key, arg_min(customer_id, customer_key) AS customer_id,
+    arg_min(full_name, customer_key) AS full_name, {_newest("email", "contains(email, '@')")},
+    {_newest("phone", "len(regexp_extract_all(phone, '[0-9]')) >= 7")},
+    {_newest("city", "trim(city, ' ') <> ''")}, {_newest("country", "trim(country, ' ') <> ''")},
+    arg_min(segment, customer_key) AS segment, count(*) - 1 AS merged_rows,
+    coalesce(sum(lines) FILTER (customer_key <> group_key), 0)::BIGINT AS facts_moved,
+    coalesce(sum(lines), 0)::BIGINT AS line_count, any_value(group_revenue) AS revenue
+FROM dw_customer JOIN ({DUPLICATE_GROUPS}) USING (customer_key)
+LEFT JOIN (SELECT customer_key, count(*) AS lines FROM dw_fact GROUP BY ALL) USING (customer_key)
+GROUP BY group_key"""
+
+WIDE_SALES = """
+SELECT fact_key, order_id, order_status,
+    DATE '2022-12-31' + if(date_key BETWEEN 1 AND 1461, date_key, NULL) AS calendar_date,
+    year(calendar_date)::INT AS year, quarter(calendar_date)::INT AS quarter,
+    month(calendar_date)::INT AS month, isodow(calendar_date) > 5 AS is_weekend, customer_id,
+    full_name, city, country, segment, product_id, product_name, price AS list_price, category_name,
+    quantity, unit_price, line_total
+FROM dw_fact LEFT JOIN dw_customer USING (customer_key) LEFT JOIN dw_product USING (product_key)
+LEFT JOIN dw_category USING (category_key)"""

@@ -131,7 +131,7 @@ def with_source_ids(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
 def _as_stored(warehouse: Warehouse, matched: DataFrame, load: Load) -> DataFrame:
     """Give pairs their keys. Sorted by day, each file lets a report on a period skip the others."""
     filled = {
-        "fact_key": sparse_key(after=warehouse.facts.highest("fact_key")),
+        "fact_key": sparse_key(after=warehouse.highest_fact_key()),
         "line_total": F.col("total_price"),
         "loaded_at": load.loaded_at,
     }

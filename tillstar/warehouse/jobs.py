@@ -5,7 +5,7 @@ from what it wrote there.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import datetime
 from functools import partial
@@ -15,23 +15,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.datasets import SCHEMAS, read_table, table_path
-from tillstar.functions.money import TOTAL_TYPE
+from tillstar.functions.money import TOTAL_TYPE, stored_total
 from tillstar.normalized.offers import accepted_lines
+from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import first_per_key, local_frame, union_all
 from tillstar.operators.joins import narrow
 from tillstar.quality.feeds import (
     CUSTOMERS,
+    FEEDS,
     ORDER_LINES,
     ORDERS,
     PRODUCTS,
     Feed,
-    batch_ids,
     read_feeds,
     staged_rows,
     valid_rows,
     validate_feeds,
     worked_out,
 )
+from tillstar.staging.batches import Batches
+from tillstar.staging.corrections import OUTCOMES
 from tillstar.storage import files
 from tillstar.storage.scratch import scratch_folder
 from tillstar.storage.tables import Load, SnapshotTable, Table, publish
@@ -39,11 +42,17 @@ from tillstar.warehouse import changes, integrity, loader, maintenance
 from tillstar.warehouse.contents import monthly_contents, table_sizes
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension, insert_categories
 from tillstar.warehouse.facts import append_facts, append_rejects, with_source_ids
+from tillstar.warehouse.inventory import InventorySnapshots
 from tillstar.warehouse.loader import DataError, Step, load_pending
-from tillstar.warehouse.star import Warehouse, read_star
+from tillstar.warehouse.mart import Months, SalesMart
+from tillstar.warehouse.people import MergedCustomers
+from tillstar.warehouse.star import Warehouse, highest_keys, read_star
 
 log = logging.getLogger(__name__)
 
+_RUN_SCHEMA = f"""committed boolean, categories bigint, customers bigint, products bigint,
+    facts bigint, revenue {TOTAL_TYPE}, unit_price_sum {TOTAL_TYPE}"""
+
 
 def dim_date(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fill the date dimension, and give each day with its number of facts, so that gaps show."""
@@ -55,8 +64,9 @@ def dim_date(spark: SparkSession, data_dir: str, target: str | None = None) -> D
 
 def dim_category(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the categories that delivered products name and the star lacks; give the added rows."""
-    table, load = _warehouse(spark, data_dir, target).categories, Load()
-    insert_categories(_staged(spark, data_dir, PRODUCTS), table, load)
+    warehouse, load = _warehouse(spark, data_dir, target), Load()
+    table, taken = warehouse.categories, warehouse.highest_copied_keys()
+    insert_categories(_staged(spark, data_dir, PRODUCTS), table, load, taken)
     return table.read_loads([load.name]).select("category_name", "category_key", "description")
 
 
@@ -144,26 +154,40 @@ def load_warehouse_all_or_nothing(
     A run with a data error loads nothing, and its rows stay pending until they are put right. The
     offending rows are in the star's quarantine.
     """
-    warehouse, raw = _warehouse(spark, data_dir, target), read_feeds(spark, data_dir)
+    warehouse = _warehouse(spark, data_dir, target)
     outcomes, size = [], None
-    for batch in loader.stage_batches(warehouse, raw, batch_ids(raw.values())):
-        try:
-            load_pending(warehouse, strict=True)
-            committed = True
-        except DataError as error:
-            log.warning("%s; see %s", error, warehouse.quarantine.path)
-            committed = False
-        if committed or size is None:
-            star = warehouse.star()
-            sizes = {row.table_name: row for row in table_sizes(star).collect()}
-            size = [*(sizes[name].row_count for name in star.tables()), sizes["fact_sales"].amount]
+    for batch in Batches(warehouse.staging, read_feeds(spark, data_dir)).stage_in_turn():
+        committed = _commits(partial(load_pending, warehouse, strict=True))
+        size = _star_size(warehouse) if committed or size is None else size
         outcomes.append((batch, committed, *size))
-    return local_frame(
-        spark,
-        outcomes,
-        f"""batch_id int, committed boolean, categories bigint, customers bigint, products bigint,
-        facts bigint, revenue {TOTAL_TYPE}""",
-    )
+    return local_frame(spark, outcomes, f"batch_id int, {_RUN_SCHEMA}").drop("unit_price_sum")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Unblock strict loading with the clerks' corrections, instead of loading leniently.
+
+    After the batches, each round of corrections is applied, and all pending rows are tried in one
+    strict run. Gives what became of each round's fixes, whether its run committed, and the star's
+    size after it.
+    """
+    warehouse, blocked = _warehouse(spark, data_dir, target), False
+    for _ in Batches(warehouse.staging, read_feeds(spark, data_dir)).stage_in_turn():
+        # The rows that failed one run are still pending, and would fail the next ones too.
+        blocked = blocked or not _commits(partial(load_pending, warehouse, strict=True))
+
+    fixes = {feed.entity: read_table(spark, data_dir, f"fix_{feed.entity}") for feed in FEEDS}
+    numbers = union_all(rows.select("round_no") for rows in fixes.values()).distinct()
+    outcomes, size = [], None
+    for (number,) in sorted(numbers.collect()):
+        own = {entity: rows.where(F.col("round_no") == number) for entity, rows in fixes.items()}
+        delivery = Load(f"fixes-{number}")
+        committed = _commits(partial(loader.load_corrections, warehouse, own, delivery))
+        size = _star_size(warehouse) if committed or size is None else size
+        recorded = warehouse.staging.fixes.read_loads([delivery.name])
+        counts = recorded.agg(*(F.count_if(F.col("outcome") == one) for one in OUTCOMES)).first()
+        outcomes.append((number, *counts, committed, *size))
+    counted = ", ".join(f"{outcome} bigint" for outcome in OUTCOMES)
+    return local_frame(spark, outcomes, f"round_no int, {counted}, {_RUN_SCHEMA}")
 
 
 def incremental_load_restart(
@@ -173,10 +197,10 @@ def incremental_load_restart(
 
     Each restart opens the warehouse anew, so it knows only what is written.
     """
-    warehouse, raw = _warehouse(spark, data_dir, target), read_feeds(spark, data_dir)
-    batches = batch_ids(raw.values())
-    for batch in loader.stage_batches(warehouse, raw, batches):
-        for last_step in Step if batch == batches[-1] else ():
+    warehouse = _warehouse(spark, data_dir, target)
+    batches = Batches(warehouse.staging, read_feeds(spark, data_dir))
+    for batch in batches.stage_in_turn():
+        for last_step in Step if batch == batches.ids[-1] else ():
             with suppress(InterruptedError):
                 load_pending(Warehouse(spark, warehouse.path), after=partial(_stop_at, last_step))
         load_pending(Warehouse(spark, warehouse.path))
@@ -216,7 +240,8 @@ def customer_upsert(spark: SparkSession, data_dir: str, target: str | None = Non
     path = files.join(target or scratch_folder(spark, "upsert"), "current_customers")
     table, load = SnapshotTable(spark, path, SCHEMAS["dw_customer"]), Load()
     table.start_from(table_path(data_dir, "dw_customer"))
-    changes.upsert_customers(_staged(spark, data_dir, CUSTOMERS), table, load)
+    taken = highest_keys(read_table(spark, data_dir, "dw_fact"))
+    changes.upsert_customers(_staged(spark, data_dir, CUSTOMERS), table, load, taken)
     stored = table.read(without=load).groupBy("customer_id")
     keys = stored.agg(F.min("customer_key").alias("stored_key"))
     action = (
@@ -260,6 +285,43 @@ def duplicate_fact_cleanup(
     return maintenance.clean_facts(facts, archive)
 
 
+def merge_duplicate_customers(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Give each person one master record and all their facts; give the resulting customers.
+
+    Each comes with the rows that were merged into it, their facts, and its lines and revenue now.
+    """
+    merged = MergedCustomers(spark, target or scratch_folder(spark, "merge")).start_from(data_dir)
+    merged.merge()
+    gained = merged.retired.read().groupBy(F.col("survivor_key").alias("customer_key")).agg(
+        F.count("*").alias("merged_rows"), F.sum("facts_moved").alias("facts_moved")
+    )
+    sales = merged.facts.read().groupBy("customer_key").agg(
+        F.count("*").alias("line_count"), stored_total("line_total").alias("revenue")
+    )
+    customers = merged.customers.read().select("customer_key", "customer_id", *CUSTOMER.attributes)
+    joined = customers.join(gained, "customer_key", "left").join(sales, "customer_key", "left")
+    return joined.fillna(0)
+
+
+def inventory_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep each product's stock and its value at every month's end, since the star drops stock."""
+    path = files.join(target or scratch_folder(spark, "inventory"), "inventory")
+    inventory = InventorySnapshots(spark, path)
+    inventory.update(PRODUCTS.valid(PRODUCTS.read(spark, data_dir)), Load())
+    return inventory.read()
+
+
+def publish_sales_mart(
+    spark: SparkSession, data_dir: str, target: str | None = None, months: Months | None = None
+) -> DataFrame:
+    """Publish every fact with its day, customer, product and category in one table, by month."""
+    mart = SalesMart(spark, files.join(target or scratch_folder(spark, "mart"), "sales_mart"))
+    mart.publish(read_star(spark, data_dir), months)
+    return mart.read()
+
+
 def monthly_summary_merge(
     spark: SparkSession,
     data_dir: str,
@@ -322,7 +384,7 @@ def _insert(
     dimension: Dimension, staged: DataFrame, table: Table, warehouse: Warehouse
 ) -> DataFrame:
     load = Load()
-    dimension.insert_new(staged, table, load)
+    dimension.insert_new(staged, table, load, warehouse.highest_copied_keys())
     warehouse.quarantine.write(dimension.refused(staged, table, load), load)
     return table.read_loads([load.name])
 
@@ -333,6 +395,23 @@ def _match_all_lines(warehouse: Warehouse, data_dir: str, run: Load) -> DataFram
     return loader.match_lines(warehouse, staged, run)
 
 
+def _commits(strict_run: Callable[[], object]) -> bool:
+    try:
+        strict_run()
+    except DataError as error:
+        log.warning("%s; see the star's quarantine", error)
+        return False
+    return True
+
+
+def _star_size(warehouse: Warehouse) -> list:
+    """The rows of the three loaded dimensions and of the facts, and the facts' two totals."""
+    *dimensions, facts = warehouse.star().tables().values()
+    totals = facts.agg(F.count("*"), stored_total("line_total"), stored_total("unit_price"))
+    *counts, summed = run_together(warehouse.spark, *(one.count for one in dimensions), totals.first)
+    return [*counts, *summed]
+
+
 def _stop_at(last_step: Step, step: Step) -> None:
     if step is last_step:
         raise InterruptedError(f"rehearsed stop after the {step.value}")

@@ -6,10 +6,9 @@ deliveries pending, gets the same name, and so writes only what is still missing
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from enum import Enum
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +16,11 @@ from pyspark.sql import functions as F
 from tillstar.operators.concurrency import background, run_together
 from tillstar.operators.frames import union_all
 from tillstar.operators.joins import lookup
-from tillstar.quality.feeds import (
-    ORDERS,
-    REAL_ORDER_DATE,
-    FeedRows,
-    batch_ids,
-    validate_feeds,
-    with_order_day,
-)
+from tillstar.quality.feeds import ORDERS, REAL_ORDER_DATE, FeedRows, with_order_day
 from tillstar.quality.quarantine import record_of
 from tillstar.quality.rules import check
+from tillstar.staging.batches import Batches
+from tillstar.staging.corrections import apply_fixes
 from tillstar.storage.scratch import scratch_scope
 from tillstar.storage.tables import Load, Table
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension, insert_categories
@@ -141,31 +135,21 @@ def data_errors(warehouse: Warehouse, staged: FeedRows, run: Load) -> DataFrame:
     return union_all(found)
 
 
-def stage_batches(warehouse: Warehouse, raw: FeedRows, batches: list[int]) -> Iterator[int]:
-    """Validate and stage one batch after another, pausing after each for the caller to load it.
-
-    Meanwhile the next batch is written, but it is not pending before its turn.
-    """
-    valid, invalid = validate_feeds(raw)
+def load_batches(warehouse: Warehouse, raw: FeedRows) -> None:
+    """Give each batch a run of its own. Of a batch that was loaded before, only new rows count."""
+    for _ in Batches(warehouse.staging, raw).stage_in_turn():
+        load_pending(warehouse)
 
-    def write(batch: int) -> Load:
-        own, delivery = F.col("batch_id") == batch, Load(f"batch-{batch}")
-        delivered = {entity: rows.where(own) for entity, rows in valid.items()}
-        warehouse.staging.write(delivered, delivery, invalid.where(own))
-        return delivery
 
-    with background(warehouse.spark) as start:
-        ahead = None
-        for batch, following in pairwise([*batches, None]):
-            warehouse.staging.mark_pending(ahead.result() if ahead else write(batch))
-            ahead = None if following is None else start(write, following)
-            yield batch
+def load_corrections(warehouse: Warehouse, fixes: FeedRows, delivery: Load) -> None:
+    """Apply `fixes` to the staged and quarantined rows, and load all that is pending strictly.
 
-
-def load_batches(warehouse: Warehouse, raw: FeedRows) -> None:
-    """Give each batch a run of its own. Batches that were loaded before add nothing."""
-    for _ in stage_batches(warehouse, raw, batch_ids(raw.values())):
-        load_pending(warehouse)
+    If that raises `DataError`, the fixes stay applied, and further ones can follow. What became of
+    each is in the staging area's `fixes`.
+    """
+    with scratch_scope(warehouse.spark):
+        apply_fixes(warehouse.staging, fixes, delivery)
+    load_pending(warehouse, strict=True)
 
 
 def _members(warehouse: Warehouse, staged: FeedRows) -> list[tuple[Dimension, DataFrame, Table]]:

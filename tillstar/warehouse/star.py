@@ -14,7 +14,7 @@ from tillstar.staging.area import StagingArea
 from tillstar.storage import files
 from tillstar.storage.tables import Load, Table
 
-DIMENSION_KEYS = ("category_key", "customer_key", "product_key")
+_KEYS = ("fact_key", "category_key", "customer_key", "product_key")
 
 DATE_SCHEMA = """date_key int, calendar_date date, year int, quarter int, month int,
     month_name string, day int, weekday int, weekday_name string, week int, is_weekend boolean"""
@@ -98,19 +98,18 @@ class Warehouse:
             self.dates.write(days.where(days.date_key > self.dates.highest("date_key")), load)
 
     def highest_copied_keys(self) -> dict[str, int]:
-        """The highest of each dimension key among the copied facts, which are read for it once.
+        """The highest of each key among the copied facts, which are read for it once.
 
         A copied fact may lack its dimension row. No new row may get its key, and so its sale.
         """
         copied = self.facts.read_copied()
         if copied is None:
             return {}
+        note = files.join(self.facts.path, "_highest_base_keys")
+        return files.remembered(self.spark, note, partial(highest_keys, copied))
 
-        def scan() -> dict[str, int]:
-            highest = copied.agg(*(F.max(key).alias(key) for key in DIMENSION_KEYS)).first()
-            return {key: top for key, top in highest.asDict().items() if top is not None}
-
-        return files.remembered(self.spark, files.join(self.facts.path, "_base_keys"), scan)
+    def highest_fact_key(self) -> int:
+        return self.facts.highest("fact_key", copied=self.highest_copied_keys().get("fact_key", 0))
 
     def star(self) -> Star:
         # Loads write facts last, so listing them first finds the dimension rows of every fact.
@@ -122,6 +121,12 @@ class Warehouse:
         return Calendar(*map(date.fromisoformat, max(spans).split("_"))) if spans else None
 
 
+def highest_keys(facts: DataFrame) -> dict[str, int]:
+    """The highest value of each key column; nothing without facts."""
+    highest = facts.agg(*(F.max(key).alias(key) for key in _KEYS)).first()
+    return {key: top for key, top in highest.asDict().items() if top is not None}
+
+
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
     return files.exists(spark, files.join(folder, "star"))
 
