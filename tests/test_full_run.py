@@ -1,15 +1,22 @@
 """The whole load through the command line. All people and files are made up for the test."""
 
 import json
+import time
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.comparison import values
 from tillstar.cli import main
 from tillstar.normalized.store import NormalizedStore
+from tillstar.plans.audit import RunAudit
 from tillstar.plans.full_run import run_etl
+from tillstar.plans.ingest import ingest_queries
 from tillstar.plans.settings import RunSettings
+from tillstar.sources.database import Database
+from tillstar.storage.tables import Load
 from tillstar.warehouse import loader
 from tillstar.warehouse.star import Warehouse
 
@@ -131,6 +138,51 @@ def test_a_line_that_came_after_its_order_is_recovered_and_shows_in_sql(spark, t
         main(["recover", str(late)], spark)
 
 
+def test_every_run_appends_its_audit_and_a_skipped_file_shows_in_the_status(spark, tmp_path, settings):
+    (tmp_path / "sql" / "b.sql").write_text("SELECT * FROM nowhere")
+    (tmp_path / "csv" / "orders_2.csv").write_text("OrderID,CustomerID,OrderDate,Status\n3,7,," + "x" * 51)
+    # Corrupted on purpose: this is not UTF-8.
+    (tmp_path / "csv" / "latin.csv").write_bytes(b"x\ncaf\xe9\n")
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    assert main(["run", str(tmp_path / "settings.json"), "--name", "one"], spark) == 1
+    run_etl(spark, RunSettings(settings["target"], query_folder=settings["query_folder"]), Load("two"))
+
+    audit = RunAudit(spark, settings["target"])
+    assert values(audit.counts.read().drop("run_at")) == [
+        ("one", "api", "/comments", 2, 1, 1, 1, 0, 0, 0),
+        ("one", "api", "/gone", 0, 0, 0, 0, 0, 0, 1),
+        ("one", "api", "/hours", 1, 1, 0, 0, 0, 1, 0),
+        ("one", "csv", "Customers_1.csv", 1, 1, 0, 1, 0, 0, 0),
+        ("one", "csv", "catalog.csv", 1, 1, 0, 1, 0, 0, 0),
+        ("one", "csv", "notes.csv", 1, 1, 0, 0, 0, 1, 0),
+        ("one", "csv", "order_details.csv", 2, 2, 0, 2, 0, 0, 0),
+        ("one", "csv", "orders.csv", 3, 1, 2, 1, 0, 0, 0),
+        ("one", "csv", "orders_2.csv", 1, 1, 0, 0, 1, 0, 0),
+        ("one", "sql", "a.sql", 1, 1, 0, 0, 0, 1, 0),
+        ("one", "sql", "b.sql", 0, 0, 0, 0, 0, 0, 1),
+        ("two", "sql", "a.sql", 1, 1, 0, 0, 0, 1, 0),
+        ("two", "sql", "b.sql", 0, 0, 0, 0, 0, 0, 1),
+    ]
+    reasons = dict(values(audit.problems.read_loads(["one"]), "source_name", "reason"))
+    assert "nowhere" in reasons.pop("b.sql")
+    assert reasons == {"/gone": "no_answer", "latin.csv": "unreadable_file"}
+
+
+def test_a_database_that_does_not_connect_in_time_fails_its_query(spark, settings, monkeypatch):
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader: time.sleep(60))
+    run = partial(Database("jdbc:silent:", connect_seconds=0.1).query, spark)
+    ingested = ingest_queries(spark, settings["query_folder"], settings["target"], run)
+    assert values(ingested.problems) == [("a.sql", "no answer within 0.1 s")]
+
+
+def test_a_delivered_unit_price_can_replace_the_derived_one(spark, tmp_path, settings):
+    lines = "OrderID,ProductID,Quantity,TotalPrice,Price\n1,1,2,8,5\n1,1,2,8,\n1,1,2,8,-1\n"
+    (tmp_path / "csv" / "order_details.csv").write_text(lines)
+    changes = {"api_base_url": None, "delivered_unit_price": True}
+    result = run_etl(spark, RunSettings.from_json(json.dumps(settings | changes)))
+    assert values(result.warehouse.facts.read(), "unit_price") == [(4,), (5,)]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

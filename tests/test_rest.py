@@ -13,11 +13,17 @@ import pytest
 
 from tests.builders import data_folder, response
 from tests.comparison import connect, values
+from tillstar.plans.jobs import ingest_rest_api
 from tillstar.quality.jobs import validate_posts, validate_users
 from tillstar.quality.quarantine import quarantine_table
 from tillstar.sources.http import RetryPolicy, call, endpoint_requests, http_get
 from tillstar.sources.jobs import rest_fetch_outcomes, scan_rest_json
-from tillstar.sources.rest import fetch_outcomes, land_responses
+from tillstar.sources.rest import (
+    configured_requests,
+    failed_fetches_table,
+    fetch_outcomes,
+    land_responses,
+)
 from tillstar.storage.tables import Load
 
 REQUEST = {"fetch_id": 1, "endpoint": "/users", "url": "https://service.example/users"}
@@ -128,3 +134,35 @@ def test_scanned_records_equal_those_of_a_plain_json_reader(spark, odd_sample):
     scanned = scan_rest_json(spark, odd_sample).collect()
     assert len(scanned) == len(expected)
     assert {row[:3]: json.loads(row.record) for row in scanned} == expected
+
+
+def test_no_value_is_too_long_and_a_key_may_repeat(spark, tmp_path, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    post = '[{"id":1,"userId":1,"title":"","body":"%s","x":%s}]'
+    extras = ["1" * 1200, '{"k":1,"k":2}', "[" * 1500 + "]" * 1500]
+    bodies = [post % ("b" * 21_000_000, 0), *(post % ("b", extra) for extra in extras)]
+    answers = [response(number, "/posts", body) for number, body in enumerate(bodies)]
+    posts = validate_posts(spark, data_folder(tmp_path, api_responses=answers))
+    lengths = values(posts.selectExpr("fetch_id", "length(body)"))
+    assert lengths == [(0, 21_000_000), (1, 1), (2, 1), (3, 1)]
+
+
+def test_nothing_may_follow_the_array_and_unusable_answers_are_recorded(spark, tmp_path):
+    trailers = [',"page":2', ',"closed":true} junk', ",[{}]", "]}", '],"x":[[]', " 1"]
+    reasons = dict.fromkeys(["[{}]" + text for text in trailers], "not_an_array_of_objects")
+    reasons |= {"[{},1]": "not_an_array_of_objects", '{"a":1}': "not_an_array", " ": "empty_body"}
+    answers = [response(number, "/hours", body) for number, body in enumerate(reasons)]
+    answers += [response(50, "/hours", "[{}]", http_status=500), response(51, "/hours", " [ ]\n")]
+    report = ingest_rest_api(spark, data_folder(tmp_path, api_responses=answers), str(tmp_path))
+    assert values(report, "failed_fetches", "records_read") == [(1, 0)]
+    recorded = values(failed_fetches_table(spark, str(tmp_path)).read(), "fetch_id", "reason")
+    assert recorded == [*enumerate(reasons.values()), (50, "no_answer")]
+
+
+def test_the_service_can_be_named_in_the_session(spark, configure):
+    assert configured_requests(spark) is None
+    configure({"spark.tillstar.api.url": "https://service.example/"})
+    assert configured_requests(spark).count() == 3
+    configure({"spark.tillstar.api.endpoints": "/a, /b"})
+    urls = [url for (url,) in values(configured_requests(spark), "url")]
+    assert urls == ["https://service.example/a", "https://service.example/b"]

@@ -97,7 +97,7 @@ def _run(options: Namespace, session: SessionSource) -> int:
         source.report.show(options.rows, truncate=False)
     result.summary.show()
     result.inventory().show()
-    return 1 if result.failures else 0
+    return 1 if result.lacks_input() else 0
 
 
 def _job(options: Namespace, session: SessionSource) -> int:

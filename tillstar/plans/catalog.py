@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.normalized.store import NormalizedStore
 from tillstar.operators.frames import union_all
+from tillstar.plans.audit import RunAudit
 from tillstar.quality.quarantine import quarantine_table
 from tillstar.sources.rest import failed_fetches_table
 from tillstar.storage import files
@@ -62,6 +63,9 @@ def register_views(spark: SparkSession, target: str) -> list[str]:
     )
     views["fact_rejects"] = warehouse.fact_rejects.read()
     views["failed_fetches"] = failed_fetches_table(spark, target).read()
+    audit = RunAudit(spark, target)
+    views |= {"run_audit": audit.counts.read(), "run_problems": audit.problems.read()}
+    views["fixes"] = warehouse.staging.fixes.read()
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)

@@ -13,6 +13,7 @@ from tillstar.datasets import SCHEMAS
 from tillstar.normalized.store import NormalizedStore
 from tillstar.operators.concurrency import run_together
 from tillstar.plans import catalog
+from tillstar.plans.audit import RunAudit
 from tillstar.plans.ingest import (
     SOURCE_ERRORS,
     Ingested,
@@ -22,6 +23,7 @@ from tillstar.plans.ingest import (
     write_run_summary,
 )
 from tillstar.plans.settings import RunSettings
+from tillstar.quality.feeds import FEEDS, PRICED_FEEDS
 from tillstar.sources.http import endpoint_requests
 from tillstar.sources.rest import land_responses
 from tillstar.storage.tables import Load
@@ -40,6 +42,16 @@ class RunResult:
     summary: DataFrame
     normalized: NormalizedStore
     warehouse: Warehouse
+    load: Load
+
+    def audit(self) -> DataFrame:
+        """This run's rows of the audit table, as written."""
+        return RunAudit(self.warehouse.spark, self.warehouse.path).counts.read_loads([self.load.name])
+
+    def lacks_input(self) -> bool:
+        """Whether a whole source failed, or a delivered file had to be skipped."""
+        skipped = "csv" in self.sources and not self.sources["csv"].problems.isEmpty()
+        return bool(self.failures) or skipped
 
     def inventory(self) -> DataFrame:
         """The rows and the control total of every table, as written."""
@@ -60,13 +72,18 @@ def run_etl(spark: SparkSession, settings: RunSettings, load: Load | None = None
     normalized = catalog.normalized_store(spark, settings.target)
     warehouse = Warehouse(spark, settings.target, settings.calendar)
     to_stage = valid if settings.derive_unit_price else _without_unit_price(valid)
-    summary, *_ = run_together(
-        spark,
-        partial(write_run_summary, spark, sources, settings.target),
-        _logged("normalised tables", normalized.load, valid, load),
-        _logged("star", load_delivery, warehouse, to_stage, load, strict=settings.strict),
-    )
-    return RunResult(sources, failures, summary, normalized, warehouse)
+    try:
+        summary, *_ = run_together(
+            spark,
+            partial(write_run_summary, spark, sources, settings.target),
+            _logged("normalised tables", normalized.load, valid, load),
+            _logged("star", load_delivery, warehouse, to_stage, load, strict=settings.strict),
+        )
+    finally:
+        # Once its rows are staged, a run is on record even if the star then refuses them.
+        if load.name in warehouse.staging.deliveries():
+            RunAudit(spark, settings.target).record(load, sources, failures, warehouse.staging)
+    return RunResult(sources, failures, summary, normalized, warehouse, load)
 
 
 def ingest_sources(
@@ -76,7 +93,8 @@ def ingest_sources(
     target, steps = settings.target, {}
     if settings.csv_folder:
         folder, routes = settings.csv_folder, settings.csv_routes
-        steps["csv"] = _logged("CSV files", ingest_csv, spark, folder, target, load, routes)
+        feeds = PRICED_FEEDS if settings.delivered_unit_price else FEEDS
+        steps["csv"] = _logged("CSV files", ingest_csv, spark, folder, target, load, routes, feeds)
     if settings.query_folder:
         run = partial(settings.database.query, spark) if settings.database else spark.sql
         steps["sql"] = _logged("queries", ingest_queries, spark, settings.query_folder, target, run)

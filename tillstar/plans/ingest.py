@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import TOTAL_TYPE
 from tillstar.operators.concurrency import background, run_together
 from tillstar.operators.frames import empty_frame, local_frame, union_all
-from tillstar.quality.api import RESOURCES, Resource
+from tillstar.quality.api import COMMENTS, RESOURCES, Resource
 from tillstar.quality.feeds import FEEDS, Feed
 from tillstar.quality.quarantine import quarantine_table, sort_out
 from tillstar.quality.rules import Checked
@@ -25,7 +25,7 @@ from tillstar.sinks.exports import group_name, write_json, write_json_groups, wr
 from tillstar.sources.csv_folder import entity_of, scan_folder
 from tillstar.sources.database import SOURCE_QUERY, QueryRunner, run_stored_query
 from tillstar.sources.http import RetryPolicy
-from tillstar.sources.rest import answers, delivered_records, failed_fetches_table
+from tillstar.sources.rest import answers, failed_fetches_table, records_in
 from tillstar.storage import files
 from tillstar.storage.scratch import materialize, scratch_scope
 from tillstar.storage.tables import Load
@@ -40,10 +40,16 @@ SOURCE_KINDS = ("csv", "sql", "api")
 
 @dataclass(frozen=True)
 class Ingested:
-    """A `report` on each source object, the name of its count of valid rows, and those rows."""
+    """A `report` on each source object, and the `valid` rows.
+
+    `counts` is the report in the terms that all kinds of source share: `source_name`, the `entity`
+    whose staging table its rows go to, `rows_read`, `rows_valid` and `failures`. `problems` has the
+    `source_name` and `reason` of whatever could not be read.
+    """
 
     report: DataFrame
-    valid_count: str
+    counts: DataFrame
+    problems: DataFrame
     valid: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
@@ -53,13 +59,14 @@ def ingest_csv(
     target: str,
     load: Load,
     routes: Mapping[str, str | None] | None = None,
+    known_feeds: Sequence[Feed] = FEEDS,
 ) -> Ingested:
     """Route each file to a feed by its name, or by `routes`, and validate it as that feed.
 
     The records of a file that belongs to no feed pass unchanged. An unreadable file is noted in
     the quarantine.
     """
-    feeds = {feed.entity: feed for feed in FEEDS} | {None: None}
+    feeds = {feed.entity: feed for feed in known_feeds} | {None: None}
     with scratch_scope(spark) as keep:
         scan = scan_folder(spark, folder)
         routing = entity_of(F.col("file_name"), routes).alias("entity")
@@ -73,11 +80,15 @@ def ingest_csv(
 
         judged = run_together(spark, *(partial(take_in, entity) for entity in feeds))
     checked = {entity: sort_out(rows, entity) for entity, rows in zip(feeds, judged, strict=True)}
-    turned_away = union_all([scan.skipped_files(load), *(rows.failed for rows in checked.values())])
+    skipped = scan.skipped_files(load)
+    turned_away = union_all([skipped, *(rows.failed for rows in checked.values())])
     quarantine_table(spark, target).write(turned_away, load.part("csv"))
     routed = local_frame(spark, listing, "file_no bigint, file_name string, entity string")
     valid = {feed.entity: checked[feed.entity].passed for feed in FEEDS}
-    return Ingested(_file_report(routed, judged), "rows_valid", valid)
+    report = _file_report(routed, judged)
+    counts = _counts(report, "file_name", "entity", "rows_read", "rows_valid", "0L")
+    problems = skipped.selectExpr("source_file AS source_name", "reasons[0].rule AS reason")
+    return Ingested(report, counts, problems, valid)
 
 
 def ingest_api(
@@ -86,29 +97,37 @@ def ingest_api(
     """Validate the records in a REST service's landed answers by their endpoint.
 
     The records of an endpoint without a schema pass unchanged, nested fields and all. Fetches
-    without an answer are listed in `failed_fetches`.
+    without a usable answer are listed in `failed_fetches`. The answers are read and parsed once.
     """
     spark, exports = responses.sparkSession, files.join(target, "exports")
-    records, endpoint = delivered_records(responses, policy), F.col("endpoint")
+    endpoint, known = F.col("endpoint"), [resource.endpoint for resource in RESOURCES]
+    routed = answers(responses, policy).withColumn("route", F.array_position(F.lit(known), endpoint))
+    fetches = materialize(routed, split_by=["route"])
 
     def take_in(resource: Resource) -> Checked:
+        records = records_in(fetches.where(F.col("route") == known.index(resource.endpoint) + 1))
         checked = resource.sort_out(materialize(resource.judge(records)))
         exported = checked.passed.select(*resource.types).withColumnRenamed(resource.id_name, "id")
         write_json_groups(exported, exports, group_name("api", F.lit(resource.endpoint)))
         return checked
 
-    unchecked = records.where(~endpoint.isin([resource.endpoint for resource in RESOURCES]))
-    fetches = answers(responses, policy).withColumn("loaded_at", load.loaded_at)
+    unchecked = records_in(fetches.where("route = 0"))
+    failed = fetches.where("reason IS NOT NULL").withColumn("loaded_at", load.loaded_at)
     with background(spark) as start:
-        start(failed_fetches_table(spark, target).write, fetches.where("attempt IS NULL"), load)
+        start(failed_fetches_table(spark, target).write, failed, load)
         start(write_record_groups, unchecked, exports, group_name("api", endpoint), F.col("record"))
         running = {resource: start(take_in, resource) for resource in RESOURCES}
         checked = {resource: step.result() for resource, step in running.items()}
         turned_away = union_all(rows.failed for rows in checked.values())
         quarantine_table(spark, target).write(turned_away, load.part("api"))
     report = _endpoint_report(fetches, checked, unchecked)
-    valid = {resource.entity: rows.passed for resource, rows in checked.items()}
-    return Ingested(report, "records_valid", valid)
+    entity = f"if(endpoint = '{COMMENTS.endpoint}', '{COMMENTS.entity}', NULL)"
+    return Ingested(
+        report.drop("failures"),
+        _counts(report, "endpoint", entity, "records_read", "records_valid", "failures"),
+        failed.selectExpr("endpoint AS source_name", "reason", "fetch_id"),
+        {resource.entity: rows.passed for resource, rows in checked.items()},
+    )
 
 
 def ingest_queries(
@@ -131,26 +150,35 @@ def ingest_queries(
         try:
             rows = run_stored_query(spark, file, run)
             if rows is None:
-                return file.name, "empty", 0, None
+                return file.name, "empty", 0, None, None
             counted = rows.observe(written, F.count("*").alias("row_count"), amount)
             group = group_name("sql", F.col(SOURCE_QUERY))
             write_json_groups(counted, files.join(target, "exports"), group)
         except SOURCE_ERRORS as error:
-            log.error("query %s failed: %s", file.name, str(error).partition("\n")[0])
-            return file.name, "failed", 0, None
-        return file.name, "ok", written.get["row_count"], written.get["amount"]
+            log.error("query %s failed: %s", file.name, describe_error(error))
+            return file.name, "failed", 0, None, describe_error(error)
+        return file.name, "ok", written.get["row_count"], written.get["amount"], None
 
     stored = files.list_files(spark, folder, ".sql")
     outcomes = local_frame(
         spark,
         run_together(spark, *(partial(export, file) for file in stored)),
-        f"query_name string, outcome string, row_count bigint, amount {TOTAL_TYPE}",
+        f"query_name string, outcome string, row_count bigint, amount {TOTAL_TYPE}, reason string",
     )
     group = F.when(F.col("row_count") > 0, group_name("sql", F.col("query_name")))
     report = outcomes.select(
         "query_name", "outcome", group.alias("group_name"), "row_count", "amount"
     )
-    return Ingested(report, "row_count")
+    failures = "bigint(outcome = 'failed')"
+    counts = _counts(report, "query_name", "string(NULL)", "row_count", "row_count", failures)
+    problems = outcomes.where("outcome = 'failed'").selectExpr("query_name AS source_name", "reason")
+    return Ingested(report, counts, problems)
+
+
+def describe_error(error: Exception) -> str:
+    """The first line of an error; for one from Java, that of its own message."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0]
 
 
 def write_run_summary(
@@ -158,7 +186,7 @@ def write_run_summary(
 ) -> DataFrame:
     """Export and give the one row that counts the valid records of each kind of source."""
     none = empty_frame(spark, ", ".join(f"{kind} bigint" for kind in SOURCE_KINDS))
-    counts = (one.report.selectExpr(f"{one.valid_count} {kind}") for kind, one in sources.items())
+    counts = (one.counts.selectExpr(f"rows_valid AS {kind}") for kind, one in sources.items())
     sums = union_all([none, *counts]).agg(*map(F.sum, SOURCE_KINDS)).first()
     totals = [count or 0 for count in sums]
     columns = ", ".join(f"{kind}_records bigint" for kind in (*SOURCE_KINDS, "total"))
@@ -167,6 +195,11 @@ def write_run_summary(
     return summary
 
 
+def _counts(report: DataFrame, *values: str) -> DataFrame:
+    names = ("source_name", "entity", "rows_read", "rows_valid", "failures")
+    return report.selectExpr(*(f"{one} AS {name}" for one, name in zip(values, names, strict=True)))
+
+
 def _export_files(judged: DataFrame, feed: Feed | None, folder: str) -> None:
     valid = judged.where("reasons IS NULL").withColumnRenamed("source_file", "_source_file")
     group = group_name("csv", F.col("_source_file"))
@@ -194,7 +227,7 @@ def _endpoint_report(
     fetches: DataFrame, checked: Mapping[Resource, Checked], unchecked: DataFrame
 ) -> DataFrame:
     counted = [
-        fetches.selectExpr("endpoint", "attempt IS NULL AS failed"),
+        fetches.selectExpr("endpoint", "attempt IS NULL AS failed", "reason"),
         unchecked.selectExpr("endpoint", "true AS valid"),
     ]
     for resource, (passed, failed) in checked.items():
@@ -210,5 +243,6 @@ def _endpoint_report(
             F.count("valid").alias("records_read"),
             F.count_if("valid").alias("records_valid"),
             F.count_if(~F.col("valid")).alias("records_invalid"),
+            F.count("reason").alias("failures"),
         )
     )

@@ -19,8 +19,9 @@ class RunSettings:
     answers that were landed earlier. The queries in `query_folder` run on `database`, or else on
     the session's catalog. `csv_routes` assigns file names to feeds where their names mislead.
 
-    With `strict`, a data error keeps the whole delivery out of the star. Without
-    `derive_unit_price`, facts get a unit price of 0, as the feeds deliver none.
+    With `strict`, a data error keeps the whole delivery out of the star. A line's unit price is
+    its total over its quantity, unless `delivered_unit_price` is set and the line has a
+    `unit_price` or `Price` of its own. Without `derive_unit_price`, all facts get a unit price of 0.
     """
 
     target: str
@@ -35,6 +36,11 @@ class RunSettings:
     calendar: Calendar | None = None
     strict: bool = False
     derive_unit_price: bool = True
+    delivered_unit_price: bool = False
+
+    def __post_init__(self) -> None:
+        if self.delivered_unit_price and not self.derive_unit_price:
+            raise ValueError("delivered_unit_price needs derive_unit_price, for lines that have none")
 
     @classmethod
     def from_json(cls, text: str) -> "RunSettings":

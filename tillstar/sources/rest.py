@@ -1,24 +1,40 @@
 """From the raw answers of a REST service to the records that it delivered."""
 
+import uuid
 from http import HTTPStatus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.datasets import SCHEMAS
-from tillstar.sources.http import RetryPolicy, Transport, fetch, http_get
+from tillstar.quality.api import RESOURCES
+from tillstar.sources.http import RetryPolicy, Transport, endpoint_requests, fetch, http_get
 from tillstar.storage import files
 from tillstar.storage.tables import Load, Table
 
-# Values stay variants, so that validation can still tell the number 7 from the string "7".
-_ENVELOPE = "records array<map<string,variant>>, closed boolean, fault string"
+# The parser's own limits on strings and numbers would lose a whole answer to one long value.
+# It recurses into nested values, so their depth stays within what a thread's stack can take.
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": "2000",
 }
 
 
+def configured_requests(spark: SparkSession) -> DataFrame | None:
+    """The requests for the service at the session's `spark.tillstar.api.url`, if that is set.
+
+    `spark.tillstar.api.endpoints` lists its paths with commas; by default, those with a schema.
+    """
+    url = spark.conf.get("spark.tillstar.api.url", None)
+    known = ",".join(resource.endpoint for resource in RESOURCES)
+    endpoints = spark.conf.get("spark.tillstar.api.endpoints", known).split(",")
+    return endpoint_requests(spark, url, [path.strip() for path in endpoints]) if url else None
+
+
 def land_responses(
     requests: DataFrame,
     target: str,
@@ -33,8 +49,8 @@ def land_responses(
 
 
 def failed_fetches_table(spark: SparkSession, target: str) -> Table:
-    """The fetches that used up their attempts, so that they can be made again."""
-    schema = "fetch_id bigint, endpoint string, loaded_at timestamp_ntz"
+    """The fetches that brought no usable answer, and why, so that they can be made again."""
+    schema = "fetch_id bigint, endpoint string, loaded_at timestamp_ntz, reason string"
     return Table(spark, files.join(target, "failed_fetches"), schema, sparse=True)
 
 
@@ -42,21 +58,28 @@ def answers(responses: DataFrame, policy: RetryPolicy) -> DataFrame:
     """One row per fetch, with the `attempt` that was answered and the `records` it brought.
 
     The answer is the first attempt with status 200 that the policy allows; without one `attempt`
-    is null. `records` is null unless the body is a JSON array of nothing but objects.
+    is null. `records` is null unless the body is a JSON array of nothing but objects, and then
+    `reason` says what is wrong.
+
+    JSON allows a key twice in an object. Spark takes that only by a setting of the session, which
+    is therefore switched on and left so, as the result is worked out later.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     allowed = F.col("attempt").between(1, policy.max_attempts)
     answered = allowed & (F.col("http_status") == HTTPStatus.OK.value)
     rank = F.when(answered, F.struct("attempt", "response_id"))
     fetches = responses.groupBy("fetch_id", "endpoint").agg(
         F.min_by("attempt", rank).alias("attempt"), F.min_by("body", rank).alias("body")
     )
-    # Spark ignores text after a JSON value. Inside an envelope, such text is an error.
-    envelope = F.concat(F.lit('{"records":'), "body", F.lit(',"closed":true}'))
-    parsed = fetches.withColumn("body", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    usable = F.isnull("body.fault") & F.col("body.closed") & F.forall("body.records", F.isnotnull)
-    return parsed.select(
-        "fetch_id", "endpoint", "attempt", F.when(usable, F.col("body.records")).alias("records")
+    reason = (
+        F.when(F.isnotnull("records"), None)
+        .when(F.isnull("attempt"), "no_answer")
+        .when(F.col("body").rlike(r"\A\s*\["), "not_an_array_of_objects")
+        .when(F.col("body").rlike(r"\S"), "not_an_array")
+        .otherwise("empty_body")
     )
+    parsed = _with_records(fetches, F.col("body"))
+    return parsed.select("fetch_id", "endpoint", "attempt", "records", reason.alias("reason"))
 
 
 def fetch_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
@@ -75,9 +98,29 @@ def fetch_outcomes(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) ->
 
 def delivered_records(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """Each delivered `record`, tagged with its endpoint, its fetch and its `item_no` from 1."""
+    return records_in(answers(responses, policy))
+
+
+def records_in(fetches: DataFrame) -> DataFrame:
+    """As `delivered_records`, from the rows of `answers`."""
     # A plain explode would make the optimizer parse each body again, in a filter of its own.
     items = F.posexplode_outer("records").alias("place", "record")
-    exploded = answers(responses, policy).select("fetch_id", "endpoint", items)
+    exploded = fetches.select("fetch_id", "endpoint", items)
     return exploded.where("place IS NOT NULL").selectExpr(
         "endpoint", "fetch_id", "place + 1 AS item_no", "record"
     )
+
+
+def _with_records(fetches: DataFrame, body: Column) -> DataFrame:
+    """Parse `body`. Values stay variants, so that the number 7 differs from the string "7".
+
+    Spark ignores text after a JSON value. So the body goes into an envelope, where a seal must come
+    straight after it. The seal is random, so that no body can imitate it or reopen the envelope.
+    """
+    seal = f"seal_{uuid.uuid4().hex}"
+    envelope = F.concat(F.lit(f'{{"{seal}":['), body, F.lit(f',[{{"{seal}":0}}]]}}'))
+    schema = f"{seal} array<array<map<string,variant>>>, fault string"
+    records, following = (F.get(f"parsed.{seal}", place) for place in (0, 1))
+    sealed = F.isnull("parsed.fault") & F.map_contains_key(F.get(following, 0), seal)
+    parsed = fetches.withColumn("parsed", F.from_json(envelope, schema, _STRICT_JSON))
+    return parsed.withColumn("records", F.when(sealed & F.forall(records, F.isnotnull), records))

@@ -97,13 +97,6 @@ def work_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def copy(spark: SparkSession, file: FileInfo, path: str) -> FileInfo:
-    settings = spark._jsc.hadoopConfiguration()
-    utilities = java_class(spark, _FILE_UTILITIES)
-    utilities.copy(*locate(spark, file.path), *locate(spark, path), False, settings)
-    return FileInfo(posixpath.basename(path), path, file.size)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     stream = system.open(location)
