@@ -35,6 +35,22 @@ def test_short_blocks_follow_their_neighbours_on_a_page_without_marks():
     assert paragraphs(html) == ["Flood", "It began.", LONG, "Then this.", LONG, "The end."]
 
 
+@pytest.mark.parametrize("title", ["", "<h1>Daily Paper</h1>"])
+def test_neighbours_alone_decide_where_no_title_leads_to_the_article(title):
+    html = f"""<div>{title}{LINKS}{LINKS}<p>Menu ends</div>
+        <div><p>It began.<p>{LONG}<h2>Later</h2><p>{SENTENCE}<p>{LONG}<p>The end.</div>
+        <div>{LINKS}<p>Follow us<p>{SENTENCE}<p>{KEYWORDS}</div>"""
+    assert paragraphs(html) == ["It began.", LONG, "Later", SENTENCE, LONG, "The end."]
+
+
+def test_an_unmarked_article_is_told_from_notices_and_comments_by_its_title():
+    html = f"""<div class=x1><p>{CHATTER}</div>{LINKS}
+        <div class=x2><div><h1>Flood</h1><p>It began.</div><p>{LONG}<p>{KEYWORDS}<p>{LONG}
+          <div><h3>2 Comments</h3><p>{CHATTER}</div></div>
+        <div class=x3><div><b>Ana</b><p>{CHATTER}</div></div>"""
+    assert paragraphs(html) == ["Flood", "It began.", LONG, KEYWORDS, LONG]
+
+
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
 def test_furniture_goes_however_much_it_reads_like_text(wrapper):
     html = f"""<title>{CHATTER}</title><style>p {{}}</style><body class="has-sidebar">
@@ -62,11 +78,16 @@ def test_references_white_space_and_unclosed_tags():
     assert paragraphs(html) == ["A&amp;B <i> é uncut", "Two", "Three"]
 
 
+def test_a_page_that_is_cut_off_keeps_its_text_and_leaks_no_markup():
+    assert RULES("<article><p>Fish &amp") == "Fish &"
+    assert RULES("<article><p>Fish" + "<a " * 50_000) == RULES("<main>Fish<!-- note") == "Fish"
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(
     st.lists(
         st.sampled_from(
-            "< </ > <! <![ <!-- ]]> <? &# &#x ; \" = <p> </p> <a> <article> <script> <svg> <br> x".split()
+            "< </ > <! <![ <!-- ]]> <? &# &#x ; \" = <p> </p> <a> <h1> <h2> comments <article> <script> <svg> <br> x".split()
             + ["9" * 5000, "<div>" * 600]
         )
     )

@@ -23,7 +23,7 @@ def plain_encoder(vocabulary: str):
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_never_changes_the_ids(vocabulary):
     encoder, plain = TextEncoder(vocabulary, cached_words=20), plain_encoder(vocabulary)
-    awkward = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0\x01́Σİ7", "'s", "<|endoftext|>"])
+    awkward = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0\x01\u0301Σİ7", "'s", "<|endoftext|>"])
 
     @settings(max_examples=500, deadline=None, database=None)
     @given(st.lists(st.lists(awkward | st.text(max_size=6)).map("".join), max_size=3))

@@ -41,15 +41,18 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo related replies reply share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 
 # Class names that describe a layout or a topic, as in `has-sidebar` and `tag-cookies`.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-zA-Z])(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_COMMENTS_HEADING = re.compile(
+    r"(?i)[\d ]*(?:(?:reader )?comments?|replies|commentaires?|kommentare?|comentarios?)[\d ():]*"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -61,13 +64,13 @@ _MAX_DEPTH = 512
 class Block:
     """A paragraph, heading, list item or the like.
 
-    `in_furniture` and `in_article` tell what the markup around it claims. `kinship` is the number of
-    elements that enclose both it and the block before it.
+    `heading` is its level, or 0. `in_furniture` and `in_article` tell what the markup around it
+    claims. `kinship` is the number of elements that enclose both it and the block before it.
     """
 
     text: str
     link_density: float
-    is_heading: bool
+    heading: int
     in_furniture: bool
     in_article: bool
     kinship: int
@@ -91,8 +94,9 @@ def split_into_blocks(html: str) -> list[Block]:
     """
     splitter = _Splitter()
     # Python refuses to read a number with thousands of digits; eight already name no character.
-    splitter.feed(_LONG_NUMBER.sub(r"&#\1", html.removeprefix("﻿")))
-    splitter.close()
+    readable = _LONG_NUMBER.sub(r"&#\1", html.removeprefix("\ufeff"))
+    # The space brings out the last text. A tag that is cut off stays unread, as in a browser.
+    splitter.feed(readable + " ")
     splitter.end_block()
     return splitter.blocks
 
@@ -146,12 +150,14 @@ class _Splitter(HTMLParser):
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             within = self._path[-1]
-            is_heading = any(self._open[tag] for tag in HEADINGS)
+            heading = min((int(tag[1]) for tag in HEADINGS if self._open[tag]), default=0)
+            if heading > 1 and _COMMENTS_HEADING.fullmatch(text):
+                within.furniture = self._path[-2].furniture = True
             # Of an article's own header only the title belongs to its text.
-            in_header = self._open["header"] > 0 and not (is_heading and within.article)
+            in_header = self._open["header"] > 0 and not (heading and within.article)
             furniture = within.furniture or within.suspect or in_header
             density = self._linked_chars / len(text)
-            block = Block(text, density, is_heading, furniture, within.article, self._kinship)
+            block = Block(text, density, heading, furniture, within.article, self._kinship)
             self.blocks.append(block)
             self._kinship = len(self._path)
         self._pieces, self._linked_chars = [], 0
@@ -186,9 +192,10 @@ class _Splitter(HTMLParser):
         if tag == "h1" and (parent.article or self._open["form"]) and not named:
             for enclosing in self._path:
                 enclosing.suspect = False
+        inline_furniture = named and tag not in _BLOCKS
         return _Element(
             tag,
-            unread=parent.unread or tag in _UNREAD or bool(hidden) or (named and tag not in _BLOCKS),
+            unread=parent.unread or tag in _UNREAD or bool(hidden) or inline_furniture,
             furniture=parent.furniture or furniture,
             suspect=not is_main and (parent.suspect or named or tag == "form"),
             article=parent.article or is_main or tag == "article",

@@ -6,8 +6,10 @@ In the second pass they inherit the label of their nearest decided neighbours, s
 furniture both come in runs.
 """
 
+import string
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -28,7 +30,12 @@ STOP_WORDS = frozenset(
     al como con del el esta las lo los más no para pero por su una y""".split()
 )
 
-_PUNCTUATION = ".,;:!?()\"'«»“”‘’¿¡"
+_PUNCTUATION = string.punctuation + "«»“”‘’¿¡"
+
+# An unmarked article holds at least this share of its page's text, and a byline's worth of links at
+# most before its first paragraph.
+_MIN_ARTICLE_SHARE = 0.25
+_MAX_LEADING_LINKS = 2
 
 
 class _Neighbour(NamedTuple):
@@ -57,8 +64,11 @@ class BlockRules:
 
     def classify(self, blocks: Sequence[Block]) -> list[bool]:
         """For each block, whether it is main text."""
+        if not any(block.in_article and self._may_be_text(block) for block in blocks):
+            around = self._around_title(blocks)
+            blocks = [replace(one, in_article=place in around) for place, one in enumerate(blocks)]
         labels = [self.judge_alone(block) for block in blocks]
-        if any(block.in_article and label != BAD for block, label in zip(blocks, labels)):
+        if any(block.in_article for block in blocks):
             labels = [label if block.in_article else BAD for block, label in zip(blocks, labels)]
         if GOOD not in labels:
             # A page of short paragraphs has a main text too. Its likeliest block leads the others.
@@ -72,11 +82,8 @@ class BlockRules:
         return list(_inherit(blocks, labels))
 
     def judge_alone(self, block: Block) -> str:
-        """Within a marked article, a lack of stop words leaves a block open instead of bad."""
-        most_links = self.max_link_density_in_article if block.in_article else self.max_link_density
-        if block.in_furniture or ("©" in block.text and not block.in_article):
-            return BAD
-        if block.link_density > most_links:
+        """Within an article, a lack of stop words leaves a block open instead of bad."""
+        if not self._may_be_text(block):
             return BAD
         if len(block.text) < self.short_length:
             return SHORT
@@ -86,6 +93,35 @@ class BlockRules:
             return GOOD
         return NEAR_GOOD if density >= self.low_stop_density or block.in_article else BAD
 
+    def _may_be_text(self, block: Block) -> bool:
+        if block.in_furniture:
+            return False
+        if block.in_article:
+            return block.link_density <= self.max_link_density_in_article
+        return block.link_density <= self.max_link_density and "©" not in block.text
+
+    def _around_title(self, blocks: Sequence[Block]) -> range:
+        """Where no article is marked: the smallest element with the title and its text, if any."""
+        usable = list(map(self._may_be_text, blocks))
+        chars = [len(one.text) * (ok and not one.heading) for one, ok in zip(blocks, usable)]
+        titles = [(one.heading, place) for place, one in enumerate(blocks) if one.heading and usable[place]]
+        if not titles:
+            return range(0)
+        first = last = min(titles)[1]
+        # The kinship across each gap between blocks, and beyond both ends of the page.
+        gaps, held, needed = [-1, *(one.kinship for one in blocks[1:]), -1], 0, _MIN_ARTICLE_SHARE * sum(chars)
+        while held < needed:
+            depth = max(gaps[first], gaps[last + 1])
+            while gaps[first] >= depth:
+                first -= 1
+            while gaps[last + 1] >= depth:
+                last += 1
+            held = sum(chars[first : last + 1])
+        element = range(first, last + 1)
+        leading = takewhile(lambda place: chars[place] < self.short_length, element)
+        has_menu = sum(not usable[place] for place in leading) > _MAX_LEADING_LINKS
+        return range(0) if has_menu or len(element) == len(blocks) else element
+
 
 def extract_main_text(
     pages: DataFrame, rules: BlockRules = BlockRules(), html_column: str = "html"
@@ -114,7 +150,7 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[str]) -> Iterator[bool]:
     for block, label, earlier, later in zip(blocks, labels, before, after):
         if label in (GOOD, BAD):
             yield label == GOOD
-        elif block.in_article or (block.is_heading and later.kinship >= earlier.kinship - 1):
+        elif block.in_article or (block.heading and later.kinship >= earlier.kinship - 1):
             yield later.is_good or (earlier.is_good and block.in_article)
         else:
             yield max(earlier, later).is_good

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 TOKEN_TYPE = np.dtype("<u4")
 
 # Shows whether a vocabulary looks at white space, or across it.
-_PROBE = " It's  42\tcafés,\r\nΟΔΟΣ ́a\x0b...\x0c! 7 8 "
+_PROBE = " It's  42\tcafés,\r\nΟΔΟΣ \u0301a\x0b...\x0c! 7 8 "
 
 # A word that texts hardly ever hold. It is put between words that are encoded in one call.
 _DIVIDER = "\x01"
