@@ -14,14 +14,18 @@ from tillstar.warehouse.star import Warehouse
 
 def fix(round_no: int, row_id: int, retyped: dict | None = None, **more) -> dict:
     """A correction to a row; without a `retyped` row, its withdrawal."""
-    return {"round_no": round_no, "row_id": row_id, "withdraw": not retyped, **(retyped or {}), **more}
+    return {
+        "round_no": round_no, "row_id": row_id, "withdraw": not retyped, **(retyped or {}), **more
+    }
 
 
 # Batch 1 loads. Batch 2 is blocked twice over: by two versions of customer 2, and by a date.
 TABLES = {
     "dw_category": [stored_category("Toys")],
     "dw_product": [stored_product(1), stored_product(2)],
-    "feed_customers": [customer("1"), customer("2", batch_id=2), customer("2", batch_id=2, city="B")],
+    "feed_customers": [
+        customer("1"), customer("2", batch_id=2), customer("2", batch_id=2, city="B")
+    ],
     "feed_orders": [order("1", "1"), order("2", "2", batch_id=2, order_date="soon")],
     "feed_order_lines": [line("1", "1"), line("2", "x"), line("2", "1", batch_id=2)],
     "fix_customers": [fix(1, 3), fix(1, 1), fix(1, 99), fix(2, 3, customer("3"))],

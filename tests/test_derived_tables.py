@@ -28,11 +28,15 @@ def test_stock_is_carried_forward_and_closed_months_are_not_written_again(spark,
     later = update("later", counted(9, 1, 31, 4), counted(2, 3, 30, 5), counted(3, 4, 30, 6))
     assert later == [*closed, (date(2026, 3, 31), 20, 1, -5), (date(2026, 4, 30), 30, 0, 1)]
     assert update("nothing") == later
-    assert spark.read.parquet(str(tmp_path / "inventory")).where("month(snapshot_date) < 3").count() == 2
+    assert spark.read.parquet(
+        str(tmp_path / "inventory")
+    ).where("month(snapshot_date) < 3").count() == 2
 
 
 @pytest.mark.parametrize("last_written", ["retired_customers", "merged_facts", "merged_customers"])
-def test_a_stopped_merge_ends_with_the_same_master_records(spark, tmp_path, monkeypatch, last_written):
+def test_a_stopped_merge_ends_with_the_same_master_records(
+    spark, tmp_path, monkeypatch, last_written
+):
     def write_and_stop(table, *arguments, write=Table.write):
         write(table, *arguments)
         if table.path.endswith(last_written):
@@ -49,12 +53,16 @@ def test_a_stopped_merge_ends_with_the_same_master_records(spark, tmp_path, monk
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "write", write_and_stop)
         jobs.merge_duplicate_customers(spark, data, data)
-    assert values(jobs.merge_duplicate_customers(spark, data, data).drop("full_name", "segment")) == [
+    assert values(
+        jobs.merge_duplicate_customers(spark, data, data).drop("full_name", "segment")
+    ) == [
         (1, 10, "A@shop.example ", "(555) 0100", "Bruma", " ", 2, 2, 3, 30),
         (4, 40, "none", None, None, None, 0, 0, 0, 0),
     ]
     merged = MergedCustomers(spark, data)
-    assert values(merged.facts.read(), "fact_key", "customer_key") == [(1, 1), (2, 1), (3, 1), (4, 9)]
+    assert values(
+        merged.facts.read(), "fact_key", "customer_key"
+    ) == [(1, 1), (2, 1), (3, 1), (4, 9)]
     assert values(merged.retired.read(), "customer_id", "survivor_key") == [(20, 1), (30, 1)]
 
 
@@ -65,7 +73,9 @@ def test_chosen_months_of_the_mart_are_published_anew_and_checked(spark, tmp_pat
 
     target = str(tmp_path)
     jobs.publish_sales_mart(spark, folder("1"), target)
-    published = jobs.publish_sales_mart(spark, folder("2"), target, months=[(2023, 2), (None, None)])
+    published = jobs.publish_sales_mart(
+        spark, folder("2"), target, months=[(2023, 2), (None, None)]
+    )
     rows = values(published, "month", "line_total", "full_name")
     assert rows == [(None, 2, None), (1, 1, None), (2, 2, None)]
     assert spark.read.parquet(str(Path(target, "sales_mart", "year=2023", "month=1"))).count() == 1

@@ -138,14 +138,20 @@ def test_a_line_that_came_after_its_order_is_recovered_and_shows_in_sql(spark, t
         main(["recover", str(late)], spark)
 
 
-def test_every_run_appends_its_audit_and_a_skipped_file_shows_in_the_status(spark, tmp_path, settings):
+def test_every_run_appends_its_audit_and_a_skipped_file_shows_in_the_status(
+    spark, tmp_path, settings
+):
     (tmp_path / "sql" / "b.sql").write_text("SELECT * FROM nowhere")
-    (tmp_path / "csv" / "orders_2.csv").write_text("OrderID,CustomerID,OrderDate,Status\n3,7,," + "x" * 51)
+    (tmp_path / "csv" / "orders_2.csv").write_text(
+        "OrderID,CustomerID,OrderDate,Status\n3,7,," + "x" * 51
+    )
     # Corrupted on purpose: this is not UTF-8.
     (tmp_path / "csv" / "latin.csv").write_bytes(b"x\ncaf\xe9\n")
     (tmp_path / "settings.json").write_text(json.dumps(settings))
     assert main(["run", str(tmp_path / "settings.json"), "--name", "one"], spark) == 1
-    run_etl(spark, RunSettings(settings["target"], query_folder=settings["query_folder"]), Load("two"))
+    run_etl(
+        spark, RunSettings(settings["target"], query_folder=settings["query_folder"]), Load("two")
+    )
 
     audit = RunAudit(spark, settings["target"])
     assert values(audit.counts.read().drop("run_at")) == [

@@ -56,7 +56,9 @@ def scans(small_sample, tmp_path_factory) -> Counter:
         for node in nodes:
             nodes += node["children"]
             if read := re.search(r"(\w+)/(\w+)\.parquet", node["metadata"].get("Location", "")):
-                rows = next(one for one in node["metrics"] if one["name"] == "number of output rows")
+                rows = next(
+                    one for one in node["metrics"] if one["name"] == "number of output rows"
+                )
                 counters[rows["accumulatorId"]] = read.groups()
         for counter in event.get("Stage Info", {}).get("Accumulables", []):
             if counter["ID"] in counters:

@@ -89,7 +89,9 @@ def test_customers_are_added_once_and_keep_their_keys(spark, tmp_path, inbox, ta
 
 
 def test_a_streamed_customer_does_not_inherit_an_orphan_sale(spark, tmp_path, inbox, target, drain):
-    data = data_folder(tmp_path, dw_customer=[stored_customer(5)], dw_fact=[fact(1, customer_key=2)])
+    data = data_folder(
+        tmp_path, dw_customer=[stored_customer(5)], dw_fact=[fact(1, customer_key=2)]
+    )
     warehouse = Warehouse(spark, target).start_from(data)
     deliver(inbox, "feed_customers", [customer("9")])
     drain(partial(stream_customers, warehouse, inbox))
@@ -153,7 +155,9 @@ def test_lines_are_split_and_counted_in_sliding_windows(spark, inbox, target, dr
 def test_current_statuses_do_not_read_what_has_been_folded(spark, inbox, target, drain):
     statuses = OrderStatuses(spark, target, fold_every=2)
     for number, status in enumerate(("new", "paid", "sent"), start=2):
-        deliver(inbox, "feed_orders", [order(one, "1", status=status) for one in ("1", str(number))])
+        deliver(
+            inbox, "feed_orders", [order(one, "1", status=status) for one in ("1", str(number))]
+        )
         drain(partial(statuses.follow, inbox), crash_first=status == "paid")
     current = statuses.current()
     states = values(current, "order_id", "current_status", "status_changes")
@@ -197,12 +201,16 @@ def test_lines_meet_orders_within_a_week_and_are_then_forgotten(spark, inbox, ta
         (102, None, None),
     ]
     now = matches.lines.clock()
-    assert len({Path(file).parent for file in matches.lines.within(Period(now, now)).inputFiles()}) == 1
+    assert len(
+        {Path(file).parent for file in matches.lines.within(Period(now, now)).inputFiles()}
+    ) == 1
 
 
 def test_rows_that_come_however_late_are_matched_or_reported(spark, inbox, target, drain):
     order_inbox, much_later = f"{inbox}-orders", NOON + timedelta(days=60)
-    matches, columns = LineMatches(spark, target, inbox, order_inbox), ("line_row_id", "order_row_id")
+    matches, columns = LineMatches(
+        spark, target, inbox, order_inbox
+    ), ("line_row_id", "order_row_id")
     deliver(inbox, "feed_order_lines", [line("1", "1"), line("9", "1", received_at=much_later)])
     deliver(order_inbox, "feed_orders", [order("2", "1"), order("9", "1", received_at=much_later)])
     drain(matches.follow)
@@ -215,7 +223,9 @@ def test_rows_that_come_however_late_are_matched_or_reported(spark, inbox, targe
     assert values(matches.read(), *columns) == [(1, 101), (2, 2), (101, 2), (102, 1), (103, None)]
 
 
-def test_an_order_that_turns_hot_later_is_spread(spark, inbox, target, drain, as_if_large, monkeypatch):
+def test_an_order_that_turns_hot_later_is_spread(
+    spark, inbox, target, drain, as_if_large, monkeypatch
+):
     def salt(hot, *arguments, real=HotKeys.salt):
         parts.extend(hot.ways.values() if "line_row_id" in hot.rows.columns else ())
         return real(hot, *arguments)
@@ -246,7 +256,9 @@ def test_a_running_fact_stream_sees_orders_that_are_loaded_after_its_start(
     )
     warehouse = Warehouse(spark, target).start_from(data)
     deliver(inbox, "feed_order_lines", [line("1", "1")])
-    query = fact_load(spark, target, StreamSettings(str(tmp_path / "checkpoint"), "1 second"), inbox)
+    query = fact_load(
+        spark, target, StreamSettings(str(tmp_path / "checkpoint"), "1 second"), inbox
+    )
     try:
         query.processAllAvailable()
         load_delivery(warehouse, {"orders": ORDERS.valid(ORDERS.read(spark, data))}, Load())

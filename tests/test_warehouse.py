@@ -95,12 +95,16 @@ def test_single_table_loads_keep_their_keys_off_orphan_facts_too(spark, tmp_path
     assert max(row[1] for row in rows.collect()) == 3
 
 
-def test_a_batch_that_has_grown_loads_its_new_rows_and_a_changed_one_raises(spark, tmp_path, target):
+def test_a_batch_that_has_grown_loads_its_new_rows_and_a_changed_one_raises(
+    spark, tmp_path, target
+):
     def load(name: str, orders: list[dict], lines: list[dict]) -> list[tuple]:
         data = data_folder(tmp_path / name, **STORED, feed_orders=orders, feed_order_lines=lines)
         return values(jobs.incremental_load(spark, data, target), "line_row_id", "order_id")
 
-    orders, lines = [order("5", "1"), order("6", "1")], [line("5", "1"), line("x", "1"), line("6", "1")]
+    orders, lines = [order("5", "1"), order("6", "1")], [
+        line("5", "1"), line("x", "1"), line("6", "1")
+    ]
     assert load("first", orders[:1], lines[:2]) == [(1, 5)]
     assert load("grown", orders, lines) == load("again", orders, lines) == [(1, 5), (3, 6)]
     staging = Warehouse(spark, target).staging

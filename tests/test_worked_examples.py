@@ -65,8 +65,12 @@ def test_only_the_latest_delivered_row_can_make_a_fact_stale(spark, tmp_path):
     data = data_folder(
         tmp_path,
         **STORED,
-        feed_orders=[order("1", "1", status="Lost"), order("1", "1"), order("7", "1", status="Back")],
-        feed_order_lines=[line("1", "1", quantity="9"), line("1", "1"), line("1", "2", quantity="3")],
+        feed_orders=[
+            order("1", "1", status="Lost"), order("1", "1"), order("7", "1", status="Back")
+        ],
+        feed_order_lines=[
+            line("1", "1", quantity="9"), line("1", "1"), line("1", "2", quantity="3")
+        ],
     )
     stale = jobs.ignored_fact_changes(spark, data)
     columns = ("fact_key", "delivered_status", "delivered_quantity")
@@ -106,7 +110,12 @@ def test_the_cube_tells_a_subtotal_from_a_null_and_counts_customers_once(spark,
         tmp_path,
         dw_category=[stored_category("Toys")],
         dw_customer=[stored_customer(1, country="Norland "), stored_customer(2)],
-        dw_fact=[fact(1, "1"), fact(2, "2", date_key=366), fact(3, "4", customer_key=2), fact(4, date_key=0)],
+        dw_fact=[
+            fact(1, "1"),
+            fact(2, "2", date_key=366),
+            fact(3, "4", customer_key=2),
+            fact(4, date_key=0),
+        ],
     )
     by_country = sales_cube(spark, data).where("rolled_up IN (3, 11, 15)")
     assert values(by_country, "rolled_up", "year", "country", "customers", "revenue") == [
@@ -121,8 +130,12 @@ def test_the_cube_tells_a_subtotal_from_a_null_and_counts_customers_once(spark,
 
 def test_a_class_ends_where_the_products_before_reach_its_share(spark, tmp_path):
     products = [stored_product(1, category=name) for name in ("Toys", "Audio", "toys ", "", "")]
-    facts = [fact(1, total, product_key=key) for key, total in enumerate(("80", "15", "5", "-9"), 1)]
-    assert values(product_abc(spark, data_folder(tmp_path, dw_product=products, dw_fact=facts))) == [
+    facts = [
+        fact(1, total, product_key=key) for key, total in enumerate(("80", "15", "5", "-9"), 1)
+    ]
+    assert values(
+        product_abc(spark, data_folder(tmp_path, dw_product=products, dw_fact=facts))
+    ) == [
         (1, 80, 1, 1, 80, "A"),
         (2, 15, 2, 1, 95, "B"),
         (3, 5, 3, 2, 100, "C"),

@@ -14,7 +14,8 @@ _FIX = "fix_id bigint, round_no int, row_id bigint, withdraw boolean"
 _FIELDS = {
     "customers": """customer_id string, first_name string, last_name string, email string,
         phone string, city string, country string, segment string""",
-    "products": "product_id string, product_name string, category string, price string, stock string",
+    "products": """product_id string, product_name string, category string, price string,
+        stock string""",
     "orders": "order_id string, customer_id string, order_date string, status string",
     "order_lines": "order_id string, product_id string, quantity string, total_price string",
 }

@@ -50,8 +50,8 @@ class Calendar:
 
     def annotate(self, rows: DataFrame) -> DataFrame:
         """As `describe`, but a row outside the calendar stays, with null attributes."""
-        covered = self.covers(F.col("date_key"))
-        return rows.withColumns({name: F.when(covered, one) for name, one in self._attributes.items()})
+        covered, attributes = self.covers(F.col("date_key")), self._attributes.items()
+        return rows.withColumns({name: F.when(covered, value) for name, value in attributes})
 
     def days(self, spark: SparkSession) -> DataFrame:
         """The date dimension: one described row per day."""

@@ -23,6 +23,8 @@ def cancellation_estimates(star: Star, cut_off: int) -> DataFrame:
         effects = materialize(value_effects(past, column, "cancelled"))
         orders = lookup(orders, effects, [column], "order_id", "left")
         features.append(F.coalesce(f"{column}_effect", F.lit(0.0)))
-    risk = learn_probability(orders.where(is_past), "cancelled", features).alias("cancel_probability")
+    risk = learn_probability(orders.where(is_past), "cancelled", features)
     later = orders.where(F.col("date_key") > cut_off)
-    return later.select("order_id", "customer_key", "order_value", "cancelled", risk)
+    return later.select(
+        "order_id", "customer_key", "order_value", "cancelled", risk.alias("cancel_probability")
+    )

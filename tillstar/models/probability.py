@@ -17,8 +17,8 @@ def log_size(value: Column | str) -> Column:
 def value_effects(examples: DataFrame, column: str, outcome: str, doubt: int = 20) -> DataFrame:
     """For every value of `column`, how far it shifts the log odds of the boolean `outcome`.
 
-    The shift is named `<column>_effect`. A value counts as if it had `doubt` further examples at the
-    overall rate, so a rare one has little effect. An unseen one should be given none.
+    The shift is named `<column>_effect`. A value counts as if it had `doubt` further examples at
+    the overall rate, so a rare one has little effect. An unseen one should be given none.
     """
     count, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
     overall = (positives + 1) / (count + 2)

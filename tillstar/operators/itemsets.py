@@ -89,7 +89,9 @@ class Baskets:
         placed = balanced_join(in_large, kinds, self.hot_items)
         placed = placed.selectExpr("basket", "tiles", "kind AS item").distinct()
         meeting = self._combine(placed, []).selectExpr("low.item AS low", "high.item AS high")
-        meeting = materialize(meeting.distinct().selectExpr("stack(2, low, high, high, low) AS (own, kind)"))
+        meeting = materialize(
+            meeting.distinct().selectExpr("stack(2, low, high, high, low) AS (own, kind)")
+        )
         reached = lookup(meeting, sizes, ["kind"], "own").select("own", "n")
         reach = sizes.selectExpr("kind", "n - 1 AS n").union(reached).groupBy("kind")
         through_large = lookup(kinds, reach.agg(F.sum("n").alias("n")), ["kind"], "item")

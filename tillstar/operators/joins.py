@@ -36,7 +36,8 @@ def hot_values(rows: DataFrame, *keys: Column) -> list[dict[int, int]]:
     # Parts of half a partition leave room for the other keys that share their task.
     share, found = max(1 / (2 * partitions), MIN_HOT_SHARE), [{} for _ in keys]
     stacked = rows.select(F.posexplode(F.array(*keys)).alias("place", "key"))
-    for place, value, estimate, total in frequent_values(stacked, "key", share, ["place"]).collect():
+    frequent = frequent_values(stacked, "key", share, ["place"])
+    for place, value, estimate, total in frequent.collect():
         if (parts := math.ceil(2 * partitions * estimate / total)) > 1:
             found[place][value] = parts
     return found
@@ -70,7 +71,8 @@ class HotKeys:
         """The hot values of several key columns, found at once and in a single scan."""
         each = [cls(rows, [key], [spread_by]) for key in keys]
         if not fits_one_task(rows):
-            for hot, ways in zip(each, hot_values(rows, *(hot._hash() for hot in each)), strict=True):
+            found = hot_values(rows, *(hot._hash() for hot in each))
+            for hot, ways in zip(each, found, strict=True):
                 hot.ways = ways
         return each
 

@@ -31,7 +31,9 @@ class RunAudit:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.counts = Table(spark, files.join(target, "run_audit"), COUNTS_SCHEMA)
-        self.problems = Table(spark, files.join(target, "run_problems"), PROBLEMS_SCHEMA, sparse=True)
+        self.problems = Table(
+            spark, files.join(target, "run_problems"), PROBLEMS_SCHEMA, sparse=True
+        )
 
     def record(
         self,
@@ -62,11 +64,12 @@ def _with_outcomes(counts: DataFrame, staging: StagingArea, run: Load) -> DataFr
     for entity, table in staging.tables.items():
         labels = {"entity": F.lit(entity), "staged": F.lit(True)}
         written.append(table.read_loads([run.name]).withColumns(labels))
-    name = F.when(F.col("entity") == COMMENTS.entity, COMMENTS.endpoint).otherwise(F.col("source_file"))
+    is_comment, staged = F.col("entity") == COMMENTS.entity, F.col("staged")
+    name = F.when(is_comment, COMMENTS.endpoint).otherwise(F.col("source_file"))
     outcomes = (
         union_all(written)
         .groupBy("entity", name.alias("source_name"))
-        .agg(F.count_if("staged").alias("rows_staged"), F.count_if(~F.col("staged")).alias("rows_refused"))
+        .agg(F.count_if(staged).alias("rows_staged"), F.count_if(~staged).alias("rows_refused"))
     )
     derived = {
         "rows_invalid": F.col("rows_read") - F.col("rows_valid"),

@@ -46,7 +46,8 @@ class RunResult:
 
     def audit(self) -> DataFrame:
         """This run's rows of the audit table, as written."""
-        return RunAudit(self.warehouse.spark, self.warehouse.path).counts.read_loads([self.load.name])
+        audit = RunAudit(self.warehouse.spark, self.warehouse.path)
+        return audit.counts.read_loads([self.load.name])
 
     def lacks_input(self) -> bool:
         """Whether a whole source failed, or a delivered file had to be skipped."""

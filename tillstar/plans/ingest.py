@@ -101,7 +101,9 @@ def ingest_api(
     """
     spark, exports = responses.sparkSession, files.join(target, "exports")
     endpoint, known = F.col("endpoint"), [resource.endpoint for resource in RESOURCES]
-    routed = answers(responses, policy).withColumn("route", F.array_position(F.lit(known), endpoint))
+    routed = answers(responses, policy).withColumn(
+        "route", F.array_position(F.lit(known), endpoint)
+    )
     fetches = materialize(routed, split_by=["route"])
 
     def take_in(resource: Resource) -> Checked:
@@ -171,7 +173,9 @@ def ingest_queries(
     )
     failures = "bigint(outcome = 'failed')"
     counts = _counts(report, "query_name", "string(NULL)", "row_count", "row_count", failures)
-    problems = outcomes.where("outcome = 'failed'").selectExpr("query_name AS source_name", "reason")
+    problems = outcomes.where("outcome = 'failed'").selectExpr(
+        "query_name AS source_name", "reason"
+    )
     return Ingested(report, counts, problems)
 
 

@@ -21,7 +21,8 @@ class RunSettings:
 
     With `strict`, a data error keeps the whole delivery out of the star. A line's unit price is
     its total over its quantity, unless `delivered_unit_price` is set and the line has a
-    `unit_price` or `Price` of its own. Without `derive_unit_price`, all facts get a unit price of 0.
+    `unit_price` or `Price` of its own. Without `derive_unit_price`, all facts get a unit price of
+    0.
     """
 
     target: str
@@ -40,7 +41,9 @@ class RunSettings:
 
     def __post_init__(self) -> None:
         if self.delivered_unit_price and not self.derive_unit_price:
-            raise ValueError("delivered_unit_price needs derive_unit_price, for lines that have none")
+            raise ValueError(
+                "delivered_unit_price needs derive_unit_price, for lines that have none"
+            )
 
     @classmethod
     def from_json(cls, text: str) -> "RunSettings":

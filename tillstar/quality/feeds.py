@@ -207,7 +207,7 @@ ORDER_LINES = Feed(
 )
 FEEDS = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES)
 
-# The same feeds for sources whose lines may state a unit price, which then replaces the derived one.
+# The same feeds where a line may state its unit price, which then replaces the derived one.
 _UNIT_PRICE = Field("unit_price", "Price", AMOUNT, optional=True)
 PRICED_FEEDS = (*FEEDS[:-1], Feed(ORDER_LINES.entity, (*ORDER_LINES.fields, _UNIT_PRICE)))
 

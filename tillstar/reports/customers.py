@@ -88,7 +88,9 @@ def duplicate_groups(star: Star) -> DataFrame:
     members = materialize(
         _spend(star)
         .join(duplicate_customers(star.customers), "customer_key", "left")
-        .select("customer_key", F.coalesce("survivor_key", "customer_key").alias("group_key"), "revenue")
+        .select(
+            "customer_key", F.coalesce("survivor_key", "customer_key").alias("group_key"), "revenue"
+        )
     )
     groups = members.groupBy("group_key").agg(
         F.count("*").alias("group_size"), total("revenue").alias("group_revenue")

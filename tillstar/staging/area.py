@@ -134,7 +134,9 @@ class StagingArea:
         applied = self.fixes.read_loads(self.deliveries())
         retired = applied.select("entity", "row_id", F.explode("retires").alias("delivery"))
         return {
-            entity: own.join(retired.where(F.col("entity") == entity), ["row_id", "delivery"], "anti")
+            entity: own.join(
+                retired.where(F.col("entity") == entity), ["row_id", "delivery"], "anti"
+            )
             for entity, own in rows.items()
         }
 

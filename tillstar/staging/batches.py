@@ -54,8 +54,9 @@ class Batches:
                 yield batch
 
     def _write(self, batch: int) -> Load:
-        staging, delivery, fingerprint = self._staging, Load(f"batch-{batch}"), self._fingerprints[batch]
-        judged = {name: rows.where(F.col("batch_id") == batch) for name, rows in self._judged.items()}
+        staging, fingerprint = self._staging, self._fingerprints[batch]
+        delivery, own = Load(f"batch-{batch}"), F.col("batch_id") == batch
+        judged = {entity: rows.where(own) for entity, rows in self._judged.items()}
         note = files.join(staging.path, "fingerprints", delivery.name)
         first = files.remembered(staging.spark, note, lambda: fingerprint)
         if first != fingerprint:
@@ -71,7 +72,7 @@ class Batches:
         return delivery
 
     def _remainder(self, batch: int, judged: FeedRows, earlier: dict[str, str]) -> FeedRows:
-        """The rows that the `earlier` deliveries lack. The others must be one of those, unchanged."""
+        """The rows that the `earlier` deliveries lack. The rest must equal one of those."""
         quarantined = self._staging.quarantine.read_loads(earlier)
 
         def compared(how: str) -> FeedRows:

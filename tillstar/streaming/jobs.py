@@ -15,7 +15,7 @@ from tillstar.warehouse.star import Warehouse
 def fact_load(
     spark: SparkSession, target: str, settings: StreamSettings, line_inbox: str
 ) -> StreamingQuery:
-    """Load arriving lines as facts, against the orders and dimensions that the warehouse has then."""
+    """Load arriving lines as facts, against the warehouse's current orders and dimensions."""
     return stream_facts(Warehouse(spark, target), None, line_inbox, settings)
 
 

@@ -55,7 +55,9 @@ def stream_facts(
         valid, invalid = ORDER_LINES.validate(raw)
         with background(warehouse.spark) as start:
             start(warehouse.staging.write, {ORDER_LINES.entity: valid}, load, invalid, "STREAM")
-            current = matcher or FactMatcher(warehouse.staging.feed_rows()["orders"], warehouse.star())
+            current = matcher or FactMatcher(
+                warehouse.staging.feed_rows()["orders"], warehouse.star()
+            )
             matched = current.match(valid, warehouse.facts.read(without=load), open_batches=True)
             if len(batch_ids([raw])) > 1:
                 matched = _first_batch_only(materialize(matched))

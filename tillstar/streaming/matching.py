@@ -1,8 +1,8 @@
 """Matching a stream of order lines with a stream of orders.
 
 Spark's own stream join discards the rows that come after its watermark, and fixes its partitioning
-for good. So the rows wait in tables instead. Each micro-batch is joined to the earlier ones that lie
-within reach of it in time, with its own hot orders spread as in any batch join.
+for good. So the rows wait in tables instead. Each micro-batch is joined to the earlier ones that
+lie within reach of it in time, with its own hot orders spread as in any batch join.
 """
 
 from datetime import datetime, timedelta
@@ -153,7 +153,7 @@ class LineMatches:
         self._reports.write(union_all(reports), load)
 
     def _run_out(self, load: Load) -> DataFrame:
-        """The lines without an order whose time ran out in this micro-batch, or before they came."""
+        """The unmatched lines whose time ran out in this micro-batch, or before they came."""
         before, now = (
             min(self.lines.clock(without), self.orders.clock(without)) - self._patience
             for without in (load, None)

@@ -357,7 +357,8 @@ FROM states"""
 
 
 def _newest(detail: str, usable: str) -> str:
-    return f"""coalesce(first({detail} ORDER BY loaded_at DESC, customer_key DESC) FILTER ({usable}),
+    return f"""coalesce(
+        first({detail} ORDER BY loaded_at DESC, customer_key DESC) FILTER ({usable}),
         first({detail} ORDER BY customer_key)) AS {detail}"""
 
 

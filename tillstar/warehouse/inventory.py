@@ -19,7 +19,9 @@ class InventorySnapshots:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, f"{SNAPSHOT_SCHEMA}, received_at timestamp_ntz, open_in string")
+        self._table = Table(
+            spark, path, f"{SNAPSHOT_SCHEMA}, received_at timestamp_ntz, open_in string"
+        )
 
     def update(self, products: DataFrame, load: Load) -> None:
         """Bring the table up to the month of the latest valid row in `products`.
@@ -37,7 +39,9 @@ class InventorySnapshots:
             new = deliveries.where(F.last_day("received_at") >= open_month)
             known = new.unionByName(recent.select(*new.columns))
             snapshots = month_ends(known).where(F.col("snapshot_date") >= open_month)
-        self._table.write(snapshots.withColumn("open_in", F.when(F.col("is_last"), load.name)), load)
+        self._table.write(
+            snapshots.withColumn("open_in", F.when(F.col("is_last"), load.name)), load
+        )
 
     def read(self) -> DataFrame:
         return self._current().drop("received_at", "open_in")

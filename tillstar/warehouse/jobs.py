@@ -408,7 +408,9 @@ def _star_size(warehouse: Warehouse) -> list:
     """The rows of the three loaded dimensions and of the facts, and the facts' two totals."""
     *dimensions, facts = warehouse.star().tables().values()
     totals = facts.agg(F.count("*"), stored_total("line_total"), stored_total("unit_price"))
-    *counts, summed = run_together(warehouse.spark, *(one.count for one in dimensions), totals.first)
+    *counts, summed = run_together(
+        warehouse.spark, *(one.count for one in dimensions), totals.first
+    )
     return [*counts, *summed]
 
 

@@ -59,8 +59,12 @@ class SalesMart:
 def _with_dimensions(facts: DataFrame, star: Star) -> DataFrame:
     """A missing dimension row leaves nulls and loses no fact."""
     dimensions = (
-        star.customers.select("customer_key", "customer_id", "full_name", "city", "country", "segment"),
-        star.products.selectExpr("product_key", "product_id", "product_name", "price AS list_price"),
+        star.customers.select(
+            "customer_key", "customer_id", "full_name", "city", "country", "segment"
+        ),
+        star.products.selectExpr(
+            "product_key", "product_id", "product_name", "price AS list_price"
+        ),
         star.categories.select("category_key", "category_name"),
     )
     hot_keys = HotKeys.of_each(facts, [rows.columns[0] for rows in dimensions], "fact_key")

@@ -61,13 +61,14 @@ class MergedCustomers:
                 if duplicates.isEmpty():
                     return
                 owned = facts.groupBy("customer_key").agg(F.count("*").alias("facts_moved"))
-                leaving = customers.join(duplicates, "customer_key").join(owned, "customer_key", "left")
-                self.retired.write(leaving.fillna({"facts_moved": 0}), load)
+                leaving = duplicates.join(owned, "customer_key", "left").fillna(0)
+                self.retired.write(customers.join(leaving, "customer_key"), load)
         moves = self.retired.read_loads([load.name]).select("customer_key", "survivor_key")
         owner = F.coalesce("survivor_key", "customer_key")
         moved = lookup(facts, moves, ["customer_key"], "fact_key", "left")
         self.facts.write(moved.withColumn("customer_key", owner), load)
-        self.customers.write(_master_records(customers.join(moves, "customer_key", "left"), owner), load)
+        members = customers.join(moves, "customer_key", "left")
+        self.customers.write(_master_records(members, owner), load)
 
 
 def _master_records(members: DataFrame, owner: Column) -> DataFrame:
@@ -79,7 +80,11 @@ def _master_records(members: DataFrame, owner: Column) -> DataFrame:
         "country": F.trim("country") != "",
     }
     recency = F.struct("loaded_at", "customer_key")
-    newest = (F.max_by(name, F.when(ok, recency)).alias(f"best_{name}") for name, ok in usable.items())
-    groups = members.groupBy(owner).agg(F.min_by(F.struct("*"), "customer_key").alias("own"), *newest)
+    newest = (
+        F.max_by(name, F.when(ok, recency)).alias(f"best_{name}") for name, ok in usable.items()
+    )
+    groups = members.groupBy(owner).agg(
+        F.min_by(F.struct("*"), "customer_key").alias("own"), *newest
+    )
     details = {name: F.coalesce(f"best_{name}", name) for name in usable}
     return groups.select("own.*", *(f"best_{name}" for name in usable)).withColumns(details)
