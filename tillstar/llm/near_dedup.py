@@ -104,9 +104,18 @@ def _confirmed_links(
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Each linked `node` with its `group`, roots included."""
-    stars = connected_components(links)
-    return stars.union(stars.select("root", "root").distinct()).toDF("node", "group")
+    """Each linked `node` with its `group`.
+
+    The bands link the same nodes over and over. So each node first merges into the lowest that it
+    is linked to, and only the few links between such leaders go through the iterative search.
+    """
+    links = materialize(links.distinct())
+    ends = links.union(links.select("root", "root")).groupBy("node")
+    leaders = materialize(ends.agg(F.min("root").alias("leader")))
+    led = lookup(links, leaders.toDF("root", "other"), ["root"], "node").join(leaders, "node")
+    merged = connected_components(led.select("leader", "other")).toDF("leader", "lowest")
+    grouped = lookup(leaders, merged, ["leader"], "node", "left")
+    return grouped.select("node", F.coalesce("lowest", "leader").alias("group"))
 
 
 def _sketch_test(resemblance: Resemblance, rows: pa.Table) -> PairTest:
