@@ -140,8 +140,14 @@ def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that has few rows per key."""
-    near = narrow_if_large(table, rows, keys[0])
-    return balanced_join(rows, near, HotKeys(rows, keys, [spread_by]), how)
+    return salted_join(rows, narrow_if_large(table, rows, keys[0]), keys, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """As `lookup`, for a `table` that is derived from the `rows` and so has nothing to skip."""
+    return balanced_join(rows, table, HotKeys(rows, keys, [spread_by]), how)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
