@@ -34,7 +34,9 @@ def spoken(seeds: range, length: int) -> list[tuple]:
 def graded(seed: int) -> tuple[str, int]:
     """Every other text is spoilt on purpose, in one of three ways."""
     own = words(40, seed)
-    spoilt = [" ".join(word.upper() + "!!" for word in own), " | ".join(own), " ".join(sorted(own * 6))]
+    spoilt = [
+        " ".join(word.upper() + "!!" for word in own), " | ".join(own), " ".join(sorted(own * 6))
+    ]
     return (" ".join(own), 1) if seed % 2 else (spoilt[seed % 3], 0)
 
 
@@ -63,7 +65,9 @@ def test_blocks_lose_no_word_and_no_gram_of_a_long_text():
 def test_a_sample_is_bounded_per_label_whatever_the_order_of_the_rows(spark):
     rows = [(0, f"text {number}", "common") for number in range(900)] + [(0, "same", "rare")] * 500
     one, other = (
-        values(sample_per_label(frame(spark, own, LABELLED, parts), F.col("text"), F.col("lang"), 20))
+        values(
+            sample_per_label(frame(spark, own, LABELLED, parts), F.col("text"), F.col("lang"), 20)
+        )
         for own, parts in ((rows, 2), (rows[::-1], 5))
     )
     assert one == other and Counter(label for _, label, _ in one) == {"common": 20, "rare": 1}
@@ -76,7 +80,9 @@ def test_languages_of_unseen_texts(language_model, length, accuracy):
 
 
 def test_the_l1_penalty_sets_weights_to_exactly_zero(spark, language_model):
-    sparse = train_language_model(frame(spark, spoken(range(150), 40), LABELLED), replace(QUICK, l1=0.3))
+    sparse = train_language_model(
+        frame(spark, spoken(range(150), 40), LABELLED), replace(QUICK, l1=0.3)
+    )
     assert 0 < np.count_nonzero(sparse.weights) < np.count_nonzero(language_model.weights) / 5
     assert all(sparse(text)[0] == lang for _, text, lang in spoken(range(1000, 1030), 60))
 
@@ -112,7 +118,9 @@ def test_a_score_is_the_softmax_over_the_mean_vector(quality_model):
 
 def test_quality_of_odd_rows_and_of_a_whole_long_text(spark, quality_model):
     long = prose(2000, 1) + " | ".join(words(150_000, 2))
-    docs = frame(spark, [(None, None), (1, ""), (2, long), (2, long)]).withColumn("score", F.lit("x"))
+    docs = frame(
+        spark, [(None, None), (1, ""), (2, long), (2, long)]
+    ).withColumn("score", F.lit("x"))
     null, empty, *junk = values(score_quality(docs, quality_model), "doc_id", "score", "predicted")
     assert null[1:] == empty[1:] and 0 <= empty[1] <= 1
     assert [predicted for *_, predicted in junk] == [0, 0]
@@ -122,9 +130,13 @@ def test_shards_learn_together_and_reruns_agree(spark):
     docs = [(seed, " ".join([graded(seed)[0]] * 150)) for seed in range(90)]
     labels = frame(spark, [(seed, graded(seed)[1]) for seed in range(90)], LABELS)
     training = QualityTraining(max_labelled=80, min_steps=600)
-    one, other = (train_quality_model(frame(spark, docs, partitions=n), labels, training) for n in (1, 4))
+    one, other = (
+        train_quality_model(frame(spark, docs, partitions=n), labels, training) for n in (1, 4)
+    )
     assert np.array_equal(one.vectors, other.vectors)
-    assert np.mean([(one(text) >= 0.5) == label for text, label in map(graded, range(500, 600))]) > 0.9
+    assert np.mean(
+        [(one(text) >= 0.5) == label for text, label in map(graded, range(500, 600))]
+    ) > 0.9
 
 
 def test_models_learnt_from_no_rows(spark):

@@ -9,7 +9,9 @@ from tillstar.llm.exact_dedup import drop_exact_duplicates, heavy_groups, mark_e
 
 
 def test_only_ascii_case_is_ignored_and_null_is_empty(spark):
-    rows = [(1, "Ab É"), (2, "aB É"), (3, "ab é"), (4, None), (5, ""), (6, " "), (7, "XY"), (8, "xy")]
+    rows = [
+        (1, "Ab É"), (2, "aB É"), (3, "ab é"), (4, None), (5, ""), (6, " "), (7, "XY"), (8, "xy")
+    ]
     marked = mark_exact_duplicates(frame(spark, rows))
     assert values(marked, "doc_id", "keep_id", "group_size", "kept") == [
         (1, 2, 2, False),

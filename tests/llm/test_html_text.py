@@ -65,7 +65,9 @@ def test_furniture_goes_however_much_it_reads_like_text(wrapper):
 
 def test_a_marked_article_is_kept_whole_and_alone():
     html = f"""<article><header><h1><a href=/flood>Flood</a></h1><p>By a reporter</header>
-        <p>{KEYWORDS}<p>See <a href=/>the map</a> too.{LINKS}<p>短い段落。</article><div>{CHATTER}</div>"""
+        <p>{
+            KEYWORDS
+        }<p>See <a href=/>the map</a> too.{LINKS}<p>短い段落。</article><div>{CHATTER}</div>"""
     assert paragraphs(html) == ["Flood", KEYWORDS, "See the map too.", "短い段落。"]
 
 

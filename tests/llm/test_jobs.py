@@ -48,7 +48,11 @@ def test_duplicate_groups_match_their_sql(spark, sample, job, sql):
 
 def test_secret_findings(spark, sample):
     forms = [
-        ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        (
+            "assign",
+            r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+            6,
+        ),
         ("access", "(AKIA[A-Z0-9]+)", 20),
         ("hex", "([0-9a-f]+)", 24),
     ]
@@ -60,20 +64,28 @@ def test_secret_findings(spark, sample):
             for match in re.finditer(form, texts[row.doc_id])
             if len(match[1]) >= shortest
         ]
-        listed = ",".join("{}:{}:{}".format(*span) for span in sorted(spans, key=lambda one: one[1]))
+        listed = ",".join(
+            "{}:{}:{}".format(*span) for span in sorted(spans, key=lambda one: one[1])
+        )
         assert (row.spans, row.base_sha256) == (listed, sha256(listed.encode()).hexdigest())
-        assert [row[f"n_{kind}"] for kind, *_ in forms] == [listed.count(kind) for kind, *_ in forms]
+        assert [row[f"n_{kind}"] for kind, *_ in forms] == [
+            listed.count(kind) for kind, *_ in forms
+        ]
     assert len(rows) == len(texts) and any(row.spans for row in rows)
 
 
 def test_held_out_languages(spark, sample):
-    truth, rows = column(sample, "documents", "lang"), jobs.document_languages(spark, sample).collect()
+    truth, rows = column(
+        sample, "documents", "lang"
+    ), jobs.document_languages(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) >= 0.98
 
 
 def test_held_out_quality(spark, sample):
-    truth, rows = column(sample, "labels", "quality"), jobs.document_quality(spark, sample).collect()
+    truth, rows = column(
+        sample, "labels", "quality"
+    ), jobs.document_quality(spark, sample).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
@@ -88,7 +100,9 @@ def test_packed_pieces(spark, sample):
         for doc_id, text in column(sample, "documents", "text").items()
     }
     packed = Counter()
-    for doc_id, start, length, checksum, doc_tokens, *_ in values(jobs.packed_pieces(spark, sample)):
+    for doc_id, start, length, checksum, doc_tokens, *_ in values(
+        jobs.packed_pieces(spark, sample)
+    ):
         assert (start, doc_tokens) == (packed[doc_id], len(ids[doc_id]))
         assert checksum == zlib.crc32(ids[doc_id][start : start + length])
         packed[doc_id] += length
@@ -96,10 +110,14 @@ def test_packed_pieces(spark, sample):
 
 
 def test_source_mix(spark, sample):
-    sizes = {key: len(text.encode().split()) for key, text in column(sample, "documents", "text").items()}
+    sizes = {
+        key: len(text.encode().split()) for key, text in column(sample, "documents", "text").items()
+    }
     mix = jobs.source_mix(spark, sample)
     assert dict(values(mix, "doc_id", "size")) == sizes
-    sources = mix.groupBy("source", "source_size", "target").agg(F.sum("taken"), F.max("size")).collect()
+    sources = mix.groupBy(
+        "source", "source_size", "target"
+    ).agg(F.sum("taken"), F.max("size")).collect()
     assert sum(source.target for source in sources) == pytest.approx(1.5 * sum(sizes.values()))
     for _, size, target, taken, longest in sources:
         assert max(target, taken) <= 2 * size and abs(taken - target) <= longest / 2
@@ -111,7 +129,9 @@ def test_nearest_embeddings(spark, sample):
         (query, other)
         for query in vectors
         if query % 100 == 0
-        for other in sorted(vectors, key=lambda one: np.linalg.norm(vectors[one] - vectors[query]))[1:11]
+        for other in sorted(
+            vectors, key=lambda one: np.linalg.norm(vectors[one] - vectors[query])
+        )[1:11]
     }
     found = set(values(jobs.nearest_embeddings(spark, sample), "query_id", "vec_id"))
     assert len(found) == len(expected) and len(found & expected) >= 0.9 * len(expected)

@@ -29,7 +29,9 @@ def test_remembering_words_never_changes_the_ids(vocabulary):
     @given(st.lists(st.lists(awkward | st.text(max_size=6)).map("".join), max_size=3))
     def agrees(texts):
         encoded = encoder(pa.array(texts, pa.string())).to_pylist()
-        assert [np.frombuffer(ids, TOKEN_TYPE).tolist() for ids in encoded] == list(map(plain, texts))
+        assert [
+            np.frombuffer(ids, TOKEN_TYPE).tolist() for ids in encoded
+        ] == list(map(plain, texts))
 
     agrees()
 
@@ -45,7 +47,9 @@ def test_pieces_follow_the_binary_form_of_the_length(spark):
 
 
 def test_written_buckets_give_every_document_back(spark, tmp_path):
-    texts = [None, "", " ", "a " * 2047, "Ünï 😀 text", *(prose(size, 1) for size in (9, 900, 60_000))]
+    texts = [
+        None, "", " ", "a " * 2047, "Ünï 😀 text", *(prose(size, 1) for size in (9, 900, 60_000))
+    ]
     docs = frame(spark, list(enumerate(texts))).withColumns({"ids": F.lit(0), "length": F.lit(0)})
     write_buckets(pack_by_length(docs), str(tmp_path / "buckets"))
     rows = spark.read.parquet(str(tmp_path / "buckets")).orderBy("doc_id", "start").collect()
@@ -56,7 +60,9 @@ def test_written_buckets_give_every_document_back(spark, tmp_path):
         assert len(ids) == row.length == 2**row.bucket <= 2048
         rebuilt[row.doc_id] += ids
     assert rebuilt == {doc_id: [*plain(text or ""), 1] for doc_id, text in enumerate(texts)}
-    buckets = [bucket for _, bucket in sorted({row.sequence_id: row.bucket for row in rows}.items())]
+    buckets = [
+        bucket for _, bucket in sorted({row.sequence_id: row.bucket for row in rows}.items())
+    ]
     assert buckets == sorted(row.bucket for row in rows)
 
 
@@ -67,7 +73,9 @@ def test_repeated_rows_and_null_ids_get_sequences_of_their_own(spark):
 
 
 def test_nothing_is_shuffled_and_no_rows_give_none(spark):
-    assert "Exchange" not in plan(pack_by_length(spark.range(9).selectExpr("id doc_id", "'a' text")))
+    assert "Exchange" not in plan(
+        pack_by_length(spark.range(9).selectExpr("id doc_id", "'a' text"))
+    )
     assert pack_by_length(frame(spark, [])).isEmpty()
     with pytest.raises(ValueError):
         pack_by_length(frame(spark, []), max_length=1000)

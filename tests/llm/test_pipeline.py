@@ -21,9 +21,13 @@ def ids(rows) -> list:
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
     passage, long = "\n".join(lines(30, 1)), prose(100_000, 2)
-    texts = [(1, None), (2, ""), (3, "404"), (4, passage), (5, passage), (6, long), (7, long + " x")]
+    texts = [
+        (1, None), (2, ""), (3, "404"), (4, passage), (5, passage), (6, long), (7, long + " x")
+    ]
     texts += [(8, prose(500, 3) + "\n" + passage), (9, "twice"), (9, "twice")]
-    docs = documents(spark, texts).union(frame(spark, [(None, "bare", None, None, None)], DOCUMENTS))
+    docs = documents(spark, texts).union(
+        frame(spark, [(None, "bare", None, None, None)], DOCUMENTS)
+    )
     clashing = ("score", "removed_chunks", "rest", "kept", "size", "copies", "length")
     docs = docs.withColumns({name: F.lit("own") for name in clashing})
 

@@ -69,11 +69,11 @@ def text_digest(text: Column) -> Column:
 
 
 def heavy_groups(digests: DataFrame, heavy_share: float) -> DataFrame:
-    """The exact `group_size` and `winner` of each digest that repeats in over `heavy_share` of rows.
+    """The exact `group_size` and `winner` of each digest with over `heavy_share` of the rows.
 
     `freqItems` is the Misra-Gries algorithm: each task keeps 1 / `heavy_share` counters and lowers
-    them all when a digest finds none free, and the tasks' counters merge by the same rule. It misses
-    no heavy digest but proposes light ones too. Its counters bound the size of the result.
+    them all when a digest finds none free, and the tasks' counters merge by the same rule. It
+    misses no heavy digest but proposes light ones too. Its counters bound the size of the result.
     """
     summary = digests.stat.freqItems(["text_sha256"], heavy_share)
     proposed = summary.select(F.explode("text_sha256_freqItems").alias("text_sha256"))

@@ -39,7 +39,7 @@ _MAX_LEADING_LINKS = 2
 
 
 class _Neighbour(NamedTuple):
-    """A decided block, and the number of elements that enclose both it and the block in question."""
+    """A decided block, and how many elements enclose both it and the block in question."""
 
     kinship: int
     is_good: bool
@@ -104,12 +104,17 @@ class BlockRules:
         """Where no article is marked: the smallest element with the title and its text, if any."""
         usable = list(map(self._may_be_text, blocks))
         chars = [len(one.text) * (ok and not one.heading) for one, ok in zip(blocks, usable)]
-        titles = [(one.heading, place) for place, one in enumerate(blocks) if one.heading and usable[place]]
+        titles = [
+            (one.heading, place)
+            for place, one in enumerate(blocks)
+            if one.heading and usable[place]
+        ]
         if not titles:
             return range(0)
         first = last = min(titles)[1]
         # The kinship across each gap between blocks, and beyond both ends of the page.
-        gaps, held, needed = [-1, *(one.kinship for one in blocks[1:]), -1], 0, _MIN_ARTICLE_SHARE * sum(chars)
+        gaps = [-1, *(one.kinship for one in blocks[1:]), -1]
+        held, needed = 0, _MIN_ARTICLE_SHARE * sum(chars)
         while held < needed:
             depth = max(gaps[first], gaps[last + 1])
             while gaps[first] >= depth:

@@ -31,8 +31,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, so that they can be kept out of training.
 
-    `spans` lists all findings as `kind:start:end`. The counts and `base_sha256` cover those of known
-    form, and `n_random` counts the strings that only their poor tokenization gave away.
+    `spans` lists all findings as `kind:start:end`. The counts and `base_sha256` cover those of
+    known form, and `n_random` counts the strings that only their poor tokenization gave away.
     """
     secrets = F.col("secrets")
 
@@ -41,7 +41,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(named, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(secrets, lambda one: one.kind == kind)).cast("long").alias(f"n_{kind}")
+        own = F.filter(secrets, lambda one: one.kind == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
 
     known = F.filter(secrets, lambda one: one.kind != RANDOM)
     return find_secrets(read_corpus_table(spark, data_dir)).select(
@@ -54,12 +55,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that the corpus has earlier, and what it lost."""
+    """Each text without the runs of lines that occur earlier in the corpus, and what it lost."""
     return remove_repeated_chunks(read_corpus_table(spark, data_dir).select("doc_id", "text"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each document. A quarter are `held_out` of training, to measure accuracy on."""
+    """The language of each document. A quarter are `held_out` of training, to show the accuracy."""
     docs = read_corpus_table(spark, data_dir).withColumn("held_out", _fold(4) == 2)
     model = train_language_model(docs.where("NOT held_out"))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
@@ -77,14 +78,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, which share 80% of their word pairs, and who stays."""
+    """The groups of documents that share 80% of their word pairs, and which of each stays."""
     docs = read_corpus_table(spark, data_dir)
     return mark_near_duplicates(docs, Resemblance(shingle_words=2)).drop("text_hash")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies among the training sequences, with a checksum."""
-    return piece_manifest(pack_by_length(read_corpus_table(spark, data_dir)))
+    """Where each piece of each document lies among the training sequences, with a checksum.
+
+    A sequence is a single piece, so every `offset` is 0.
+    """
+    return pack_by_length(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        F.lit(0).cast("long").alias("offset"),
+        "bucket",
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,18 +123,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """Sequences with a checksum in place of their ids. Each is one piece, so its `offset` is 0."""
-    return sequences.select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("token_ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        F.lit(0).cast("long").alias("offset"),
-        "bucket",
-    )
+JOBS = (
+    secret_findings,
+    texts_without_repeats,
+    document_languages,
+    document_quality,
+    near_duplicate_groups,
+    packed_pieces,
+    source_mix,
+    nearest_embeddings,
+    exact_duplicate_groups,
+    page_texts,
+)
 
 
 def _fold(folds: int) -> Column:

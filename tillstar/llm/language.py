@@ -55,8 +55,8 @@ class LanguageTraining:
     """How a language model is fitted.
 
     At most `texts_per_language` labelled texts of each language are used, a `calibration_share` of
-    them for the temperature. Document frequencies are counted over all texts. In each of `passes`, a
-    shard takes at least `min_steps` steps, so a small sample is gone over several times.
+    them for the temperature. Document frequencies are counted over all texts. In each of `passes`,
+    a shard takes at least `min_steps` steps, so a small sample is gone over several times.
     """
 
     grams: LetterGrams = LetterGrams()
@@ -111,7 +111,9 @@ def train_language_model(
     """
     labelled = docs.select(text_column, label_column).toDF("text", "label").dropna()
     with scratch_scope(docs.sparkSession):
-        sample = sample_per_label(labelled, F.col("text"), F.col("label"), training.texts_per_language)
+        sample = sample_per_label(
+            labelled, F.col("text"), F.col("label"), training.texts_per_language
+        )
         languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
         idf = _inverse_frequencies(labelled, training.grams)
         zeros = np.zeros((len(idf) + 1, len(languages)), np.float32)
@@ -127,12 +129,14 @@ def train_language_model(
         return replace(model, temperature=_temperature(model, sample.where(set_aside)))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, text_column: str = "text"
+) -> DataFrame:
     """Add `lang_pred` and its probability, `score`, from the whole text and nothing else.
 
     A text that is null, empty or without letters gets `und` and 0. Of tied languages the first in
-    the alphabet wins. Each row is judged by itself, however long or often repeated. Columns that bear
-    the added names are replaced, and no rows give no rows.
+    the alphabet wins. Each row is judged by itself, however long or often repeated. Columns that
+    bear the added names are replaced, and no rows give no rows.
     """
     guess = text_function(docs.sparkSession, model, _GUESS)(text_column)
     return docs.withColumns({name: guess[name] for name in ("lang_pred", "score")})
@@ -145,7 +149,7 @@ def keep_languages(
     min_score: float = 0.5,
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows, unchanged, that score `min_score` in one of `languages`, by default in any known."""
+    """The rows, unchanged, that score `min_score` in one of `languages`, by default in any."""
     (name,) = free_names(docs, "guess")
     guess = F.col(name)
     wanted = guess["lang_pred"].isin(*(model.languages if languages is None else languages))
@@ -168,7 +172,7 @@ def best_temperature(logits: np.ndarray, truths: np.ndarray) -> float:
 
 
 class _RegularisedLeader:
-    """FTRL-Proximal. Its state has, per bucket, each class's gradient sum and then their squares'."""
+    """FTRL-Proximal. Per bucket and class, it sums the gradients and their squares."""
 
     def __init__(self, model: LanguageModel, training: LanguageTraining):
         self._model = model
@@ -182,7 +186,9 @@ class _RegularisedLeader:
         beyond_l1 = linear - linear.clip(-training.l1, training.l1)
         return -beyond_l1 / ((1 + np.sqrt(squared)) / training.learning_rate + training.l2)
 
-    def fit(self, sums: np.ndarray, texts: list[str], labels: list[str], pass_no: int) -> np.ndarray:
+    def fit(
+        self, sums: np.ndarray, texts: list[str], labels: list[str], pass_no: int
+    ) -> np.ndarray:
         examples = list(self._examples(texts, labels, pass_no))
         for step in shuffled_steps(len(examples), self._training.min_steps, pass_no):
             (buckets, values), truth = examples[step]
@@ -214,7 +220,7 @@ class _RegularisedLeader:
 
 
 def _inverse_frequencies(docs: DataFrame, grams: LetterGrams) -> np.ndarray:
-    """The smoothed IDF of each bucket. Each task counts into one table, whose last entry is for all."""
+    """The smoothed IDF of each bucket. Each task counts into a table that ends with its total."""
     shared, buckets = share(docs.sparkSession, grams), 1 << grams.bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

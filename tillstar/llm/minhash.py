@@ -28,8 +28,9 @@ class Resemblance:
     with fewer words has one shingle. Shingles are compared by their 64-bit hashes.
 
     A pair is a candidate if all `rows` samples of one of the `bands` agree. It is dismissed if its
-    odd sketches put it more than `tolerance` standard errors below the threshold. With the defaults,
-    about 3 in a million pairs that lie exactly at the threshold are missed, and far fewer above it.
+    odd sketches put it more than `tolerance` standard errors below the threshold. With the
+    defaults, about 3 in a million pairs that lie exactly at the threshold are missed, and far fewer
+    above it.
     """
 
     shingle_words: int = 5
@@ -53,7 +54,7 @@ class Resemblance:
         return np.delete(runs, np.flatnonzero(runs[1:] == runs[:-1]))
 
     def signature(self, text: str) -> tuple:
-        """The fields of `SIGNATURE`. Equal sets have equal digests; an empty set has only a size."""
+        """The fields of `SIGNATURE`. Equal sets share their digest; an empty one has none."""
         shingles = self.shingles(text)
         if not len(shingles):
             return 0, None, None, None

@@ -58,7 +58,7 @@ def allot_copies(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """Add each row's `size` in words, its `source_size` and `target`, its `copies` and words `taken`.
+    """Add each row's `size` in words, `source_size`, `target`, `copies` and words `taken`.
 
     A source misses its target by at most half the document at its cut-off. Random numbers are a
     hash of seed, id and text, so reruns agree however the rows are partitioned, and a null id does
@@ -116,7 +116,9 @@ def _quotas(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     totals = sizes.groupBy("key").agg(F.sum("size").alias("source_size"), F.sum(mass).alias("mass"))
     sources = materialize(_with_weights(totals, mixture.weights))
     size = F.col("source_size")
-    target = F.least(F.col("weight") * _words_per_weight(sources, mixture), size * mixture.max_copies)
+    target = F.least(
+        F.col("weight") * _words_per_weight(sources, mixture), size * mixture.max_copies
+    )
     whole_copies = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0)).cast("int")
     sample_words = target - whole_copies * size
     quota = F.struct(

@@ -98,7 +98,8 @@ def search_index(
         .agg(F.min("score").alias("score"))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= top)
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= top)
 
 
 def _search_shard(

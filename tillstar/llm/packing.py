@@ -26,13 +26,14 @@ def pack_by_length(
 ) -> DataFrame:
     """One row per sequence: `sequence_id`, `bucket`, `length`, `token_ids` and where they are from.
 
-    A document is its text's ids and then `end_id`, `doc_tokens` in all, of which `start` come before
-    the sequence. `length` is 2 to the power of `bucket`. `token_ids` holds little-endian unsigned
-    32-bit numbers. Sequence ids are unique and sort by bucket, with gaps. Nothing is shuffled.
+    A document is its text's ids and then `end_id`, `doc_tokens` in all, of which `start` come
+    before the sequence. `length` is 2 to the power of `bucket`. `token_ids` holds little-endian
+    unsigned 32-bit numbers. Sequence ids are unique and sort by bucket, with gaps. Nothing is
+    shuffled.
 
     A null or empty text gives one sequence that holds only `end_id`, and no text is too long. Each
-    repeat of a row gets sequences of its own. `doc_id` is passed on, even if null; other columns are
-    ignored. No rows give no rows.
+    repeat of a row gets sequences of its own. `doc_id` is passed on, even if null; other columns
+    are ignored. No rows give no rows.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")

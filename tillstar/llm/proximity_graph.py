@@ -17,7 +17,7 @@ _SLACK = 16
 # A search starts from this many nodes, lest a single one lie in a tight cluster with no way out.
 _ENTRIES = 16
 
-# A beam entry packs its distance, its node and whether it was expanded, so that one sort orders all.
+# A beam entry packs distance, node and whether it was expanded, so that one sort orders all.
 _NO_ENTRY = np.iinfo(np.uint64).max
 
 
@@ -148,7 +148,8 @@ class ProximityGraph:
         lost = np.flatnonzero(~self.reachable())
         for start in range(0, len(lost), _BATCH):
             batch = lost[start : start + _BATCH]
-            nearest = self._beam_search(self._points[batch], shape.build_beam, self.nowhere)[0][:, 0]
+            beams, _ = self._beam_search(self._points[batch], shape.build_beam, self.nowhere)
+            nearest = beams[:, 0]
             if (apart := (nearest != batch) & (self.edges[nearest] != batch[:, None]).all(1)).any():
                 nodes, edges = self._with_further_edges(nearest[apart], batch[apart])
                 padding = ((0, 0), (0, edges.shape[1] - self.edges.shape[1]))

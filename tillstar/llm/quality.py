@@ -130,8 +130,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Learn the `labels`, 0 or 1, of a sample of `docs` from their texts alone.
 
-    Other labels, null ids and labels without a document are ignored, and a null text is empty. An id
-    counts once, with its lowest label and its first text. Without any label, every text scores 0.5.
+    Other labels, null ids and labels without a document are ignored, and a null text is empty. An
+    id counts once, with its lowest label and its first text. Without any label, every text scores
+    0.5.
     """
     known = labels.select(id_column, label_column).toDF("id", "label")
     known = known.where(F.col("label").cast("double").isin(0, 1))
@@ -158,8 +159,8 @@ def score_quality(
 ) -> DataFrame:
     """Add `score`, from the whole text and nothing else, and `predicted`: 1 from `threshold` up.
 
-    A null text scores as an empty one. Each row is judged by itself, however long or often repeated.
-    Columns that bear the added names are replaced, and no rows give no rows.
+    A null text scores as an empty one. Each row is judged by itself, however long or often
+    repeated. Columns that bear the added names are replaced, and no rows give no rows.
     """
     score = text_function(docs.sparkSession, model, "double")(text_column)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})
