@@ -5,6 +5,8 @@ all but the last give the columns of `documents` again. Each stage's result is w
 the shared checkpoint folder, so a lost executor never sends the work back beyond its own stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,10 @@ from tillstar.llm.line_dedup import remove_repeated_chunks
 from tillstar.llm.minhash import Resemblance
 from tillstar.llm.mixing import mix_sources
 from tillstar.llm.near_dedup import drop_near_duplicates
-from tillstar.llm.packing import pack_by_length
+from tillstar.llm.packing import pack_by_length, write_buckets
+from tillstar.operators.sizes import fit_shuffles_to
+from tillstar.session import build_session
+from tillstar.storage import files
 from tillstar.storage.scratch import materialize, scratch_scope
 
 
@@ -46,14 +51,16 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source its share of the words: a document is left out, kept, or repeated as it is."""
+    """Give each source its share of the words: a document is left out, kept or repeated."""
     return mix_sources(docs, TRAINING_MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeats too, into sequences of a power of two up to 2048 tokens."""
     sequences = pack_by_length(docs, max_length=2048)
-    return sequences.withColumns({"offset": F.lit(0).cast("long"), "ids_crc32": F.crc32("token_ids")})
+    return sequences.withColumns(
+        {"offset": F.lit(0).cast("long"), "ids_crc32": F.crc32("token_ids")}
+    )
 
 
 STAGES = [
@@ -73,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into training sequences.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="new folder, which gets one Parquet folder per length")
+    options, spark = parser.parse_args(), build_session()
+    fit_shuffles_to(spark, files.total_size(spark, options.data_dir))
+    write_buckets(run(spark, options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
