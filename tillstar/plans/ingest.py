@@ -69,21 +69,20 @@ def ingest_csv(
     feeds = {feed.entity: feed for feed in known_feeds} | {None: None}
     with scratch_scope(spark) as keep:
         scan = scan_folder(spark, folder)
-        routing = entity_of(F.col("file_name"), routes).alias("entity")
-        listing = scan.files.select("file_no", "file_name", routing).collect()
+        routing = entity_of(F.col("file_name"), routes)
 
         def take_in(entity: str | None) -> DataFrame:
-            own = scan.only([file.file_no for file in listing if file.entity == entity])
+            own = scan.only(routing.eqNullSafe(entity))
             judged = keep(own.judged(feeds[entity], load))
             _export_files(judged, feeds[entity], files.join(target, "exports"))
             return judged
 
-        judged = run_together(spark, *(partial(take_in, entity) for entity in feeds))
+        listing = partial(keep, scan.files.select("file_name", routing.alias("entity")))
+        routed, *judged = run_together(spark, listing, *(partial(take_in, one) for one in feeds))
     checked = {entity: sort_out(rows, entity) for entity, rows in zip(feeds, judged, strict=True)}
     skipped = scan.skipped_files(load)
     turned_away = union_all([skipped, *(rows.failed for rows in checked.values())])
     quarantine_table(spark, target).write(turned_away, load.part("csv"))
-    routed = local_frame(spark, listing, "file_no bigint, file_name string, entity string")
     valid = {feed.entity: checked[feed.entity].passed for feed in FEEDS}
     report = _file_report(routed, judged)
     counts = _counts(report, "file_name", "entity", "rows_read", "rows_valid", "0L")
@@ -223,7 +222,7 @@ def _file_report(routed: DataFrame, judged: Sequence[DataFrame]) -> DataFrame:
     )
     per_file = union_all(outcomes).groupBy("file_name")
     counted = per_file.agg(F.count("*").alias("rows_read"), *counts)
-    named = routed.withColumn("group_name", group_name("csv", F.col("file_name"))).drop("file_no")
+    named = routed.withColumn("group_name", group_name("csv", F.col("file_name")))
     return named.join(counted, "file_name", "left").fillna(0)
 
 
