@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import values
 from tests.llm.corpus import frame, prose, words
-from tillstar.llm.linking import first_reached_from
+from tillstar.llm.linking import first_reached_from, groups_of
 from tillstar.llm.minhash import Resemblance
 from tillstar.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
 
@@ -47,7 +47,9 @@ def test_components_equal_those_of_comparing_all_pairs(spark, length, block_size
 
 def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark, as_if_large):
     one, other = words(101, 1), words(101, 2)
-    texts = [*map(" ".join, (one, one[:81], other, other[:80])), "Word", " word\n", "É", "é", "", " "]
+    texts = [
+        *map(" ".join, (one, one[:81], other, other[:80])), "Word", " word\n", "É", "é", "", " "
+    ]
     marked = mark_near_duplicates(frame(spark, list(enumerate(texts))), Resemblance(2))
     components = [component for _, component in values(marked, "doc_id", "component_id")]
     assert components == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9]
@@ -57,7 +59,9 @@ def test_the_threshold_is_exact_and_short_texts_are_one_shingle(spark, as_if_lar
 def test_odd_sketches_are_the_more_precise_the_closer_the_texts(shared, error):
     rule, texts = Resemblance(shingle_words=1), [words(1000, seed) for seed in range(200)]
     whole, part = (
-        np.array([np.frombuffer(rule.signature(" ".join(one[:size]))[3], np.uint64) for one in texts])
+        np.array(
+            [np.frombuffer(rule.signature(" ".join(one[:size]))[3], np.uint64) for one in texts]
+        )
         for size in (1000, shared)
     )
     assert np.sqrt(np.mean((rule.estimate(whole, part) - shared / 1000) ** 2)) < error
@@ -75,11 +79,21 @@ def test_a_block_of_mutual_copies_takes_one_test_per_member():
     assert roots.tolist() == [0] * 500 + [500] * 500 and len(tested) == 998
 
 
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_long_chains_are_one_group_however_their_links_are_shared_out(spark, links_per_task):
+    chains = [random.Random(first).sample(range(first, first + 150), 150) for first in (0, 200)]
+    links = [(max(pair), min(pair)) for chain in chains for pair in pairwise(chain)]
+    groups = groups_of(frame(spark, links, "node long, root long"), links_per_task)
+    assert dict(values(groups)) == {node: min(chain) for chain in chains for node in chain}
+
+
 def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
     long = prose(150_000, 1)
     rows = [(1, None), (2, None), (None, "a b"), (3, "a b"), (3, "a b"), (3, "c"), (4, "C")]
     rows += [(5, long), (6, long + " more"), (7, long[:600_000] + prose(60_000, 2))]
-    docs = frame(spark, rows).withColumns({name: F.lit("own") for name in ("kept", "_key_0", "node")})
+    docs = frame(spark, rows).withColumns(
+        {name: F.lit("own") for name in ("kept", "_key_0", "node")}
+    )
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns
     assert [doc_id for (doc_id,) in values(left, "doc_id")] == [None, 1, 2, 3, 3, 5, 7]

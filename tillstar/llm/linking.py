@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.graphs import connected_components
+from tillstar.operators.joins import salted_join
 from tillstar.storage.scratch import materialize
 
 # Says for two arrays of row numbers which of their pairs are linked.
@@ -27,7 +28,7 @@ def in_blocks(memberships: DataFrame, block_weight: int) -> DataFrame:
     blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.ceil(F.count("*") / _ANCHORS))
     sizes = memberships.groupBy("group").agg(F.count("*").alias("members"), blocks.alias("blocks"))
     shared = materialize(sizes.where("members > 1"))
-    return lookup(memberships.drop("weight"), shared, ["group"], "node")
+    return salted_join(memberships.drop("weight"), shared, ["group"], "node")
 
 
 def spanning_links(members: DataFrame, test_for: Callable[[pa.Table], PairTest]) -> DataFrame:
@@ -49,6 +50,24 @@ def spanning_links(members: DataFrame, test_for: Callable[[pa.Table], PairTest])
     return links.select("node", "root")
 
 
+def groups_of(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
+    """Each `node` of the `spanning_links`, with the `group` that chains of them put it in.
+
+    Overlapping groups link the same nodes over and over. So each node first merges into the lowest
+    that it is linked to. Each task then reduces its share of the links between such leaders to
+    stars, and only those go through the iterative search.
+    """
+    links = materialize(links.distinct())
+    ends = links.union(links.select("root", "root")).groupBy("node")
+    leaders = materialize(ends.agg(F.min("root").alias("leader")))
+    led = salted_join(links, leaders.toDF("root", "other"), ["root"], "node").join(leaders, "node")
+    between = materialize(led.select("leader", "other").where("leader != other"))
+    shares = between.repartition(between.count() // links_per_task + 1)
+    merged = connected_components(shares.mapInArrow(_stars, "node long, root long"))
+    grouped = salted_join(leaders, merged.toDF("leader", "lowest"), ["leader"], "node", "left")
+    return grouped.select("node", F.coalesce("lowest", "leader").alias("group"))
+
+
 def first_reached_from(block: np.ndarray, rows: np.ndarray, test: PairTest) -> np.ndarray:
     """For each of `rows`, the first of them that it is connected to within its `block`.
 
@@ -71,6 +90,19 @@ def first_reached_from(block: np.ndarray, rows: np.ndarray, test: PairTest) -> n
     return root[rows]
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a task's links straight to the lowest that these connect it to."""
+    if not (pairs := [np.vstack([batch[0], batch[1]]) for batch in batches]):
+        return
+    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends := root[ends][:, root[ends[0]] != root[ends[1]]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "root": nodes[root]})
+
+
 def _one_of(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
@@ -88,7 +120,7 @@ def _tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
     as_stray = F.transform(_every(blocks), lambda down: _one_of(stray_blocks) * blocks + down)
     tiles = F.when(F.col("stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
     return (
-        lookup(members.where("blocks > 1"), counts, ["group"], "node")
+        salted_join(members.where("blocks > 1"), counts, ["group"], "node")
         .join(strays.withColumn("stray", F.lit(True)), ["group", "node"], "left")
         .withColumn("block", F.explode(tiles))
         .withColumns({"anchor": F.lit(False), "blocks": F.lit(1)})

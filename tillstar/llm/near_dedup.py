@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import free_names
-from tillstar.llm.linking import PairTest, in_blocks, spanning_links
+from tillstar.llm.linking import PairTest, groups_of, in_blocks, spanning_links
 from tillstar.llm.minhash import SIGNATURE, Resemblance
 from tillstar.llm.workers import text_function, valid_text
 from tillstar.operators.frames import first_per_key
-from tillstar.operators.graphs import connected_components
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import salted_join
 from tillstar.storage.scratch import materialize, scratch_scope
 
 # A block of texts is sized as if each had this many shingles, so it takes fewer long ones.
@@ -37,13 +36,13 @@ def mark_near_duplicates(
 ) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, `component_id`, `kept` and the `text_hash`.
 
-    A component is all that chains of near duplicates connect. It is named after its lowest id, which
-    is the one kept. Texts of any length count whole. Groups of candidates are searched in blocks of
-    about `block_size`, which changes how the work is spread and not the result.
+    A component is all that chains of near duplicates connect. It is named after its lowest id,
+    which is the one kept. Texts of any length count whole. Groups of candidates are searched in
+    blocks of about `block_size`, which changes how the work is spread and not the result.
 
-    A row whose text is null, empty or without words is linked with nothing and kept, and so is a row
-    whose id is null. Repeated rows get the same result, and rows that share only their id are each
-    judged by their own text. Other columns are ignored, and no rows give no rows.
+    A row whose text is null, empty or without words is linked with nothing and kept, and so is a
+    row whose id is null. Repeated rows get the same result, and rows that share only their id are
+    each judged by their own text. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select(F.col(id_column), valid_text(text_column), F.xxhash64(text_column))
     texts = texts.toDF("doc_id", "text", "text_hash")
@@ -54,20 +53,22 @@ def mark_near_duplicates(
         firsts = first_per_key(signed.dropna(subset=["doc_id", "digest"]), ["digest"], "doc_id")
         nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
 
-        clusters = _components(_candidate_links(nodes, resemblance, block_size))
+        clusters = groups_of(_candidate_links(nodes, resemblance, block_size))
         clustered = materialize(clusters.join(nodes.drop("bands"), "node"))
-        components = _components(_confirmed_links(clustered, texts, resemblance, block_size))
+        components = groups_of(_confirmed_links(clustered, texts, resemblance, block_size))
 
         members = materialize(components.join(clustered.select("node", "digest", "doc_id"), "node"))
         names = materialize(members.groupBy("group").agg(F.min("doc_id").alias("lowest")))
-        named = lookup(members, names, ["group"], "node").select("digest", "lowest")
+        named = salted_join(members, names, ["group"], "node").select("digest", "lowest")
         lowest = named.union(nodes.select("digest", "doc_id")).groupBy("digest")
         lowest = materialize(lowest.agg(F.min("lowest").alias("lowest")))
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("lowest", "doc_id"))
-        marked = lookup(signed.drop("bands", "sketch"), lowest, ["digest"], "doc_id", "left")
+        marked = salted_join(signed.drop("bands", "sketch"), lowest, ["digest"], "doc_id", "left")
         kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
         return keep(
-            marked.select("doc_id", "n_shingles", component.alias("component_id"), kept, "text_hash")
+            marked.select(
+                "doc_id", "n_shingles", component.alias("component_id"), kept, "text_hash"
+            )
         )
 
 
@@ -98,26 +99,13 @@ def _confirmed_links(
 ) -> DataFrame:
     weight = F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))
     places = in_blocks(clustered.withColumn("weight", weight), block_size * _USUAL_SHINGLES)
-    members = first_per_key(places.join(texts, ["doc_id", "text_hash"]), ["doc_id", "text_hash"], "node")
+    members = first_per_key(
+        places.join(texts, ["doc_id", "text_hash"]), ["doc_id", "text_hash"], "node"
+    )
     members = members.select("group", "node", "members", "blocks", "sketch", "text")
     return spanning_links(materialize(members), partial(_exact_test, resemblance))
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """Each linked `node` with its `group`.
-
-    The bands link the same nodes over and over. So each node first merges into the lowest that it
-    is linked to, and only the few links between such leaders go through the iterative search.
-    """
-    links = materialize(links.distinct())
-    ends = links.union(links.select("root", "root")).groupBy("node")
-    leaders = materialize(ends.agg(F.min("root").alias("leader")))
-    led = lookup(links, leaders.toDF("root", "other"), ["root"], "node").join(leaders, "node")
-    merged = connected_components(led.select("leader", "other")).toDF("leader", "lowest")
-    grouped = lookup(leaders, merged, ["leader"], "node", "left")
-    return grouped.select("node", F.coalesce("lowest", "leader").alias("group"))
-
-
 def _sketch_test(resemblance: Resemblance, rows: pa.Table) -> PairTest:
     sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(rows), -1)
     return lambda ones, others: resemblance.may_link(sketches[ones], sketches[others])
