@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from tests.comparison import values
 from tests.llm.corpus import frame, lines, plan
 from tillstar.llm.line_dedup import Chunking, cut_into_chunks, remove_repeated_chunks
+from tillstar.storage.scratch import materialize
 
 PASSAGE = lines(40, seed=1)
 
@@ -29,7 +30,9 @@ def test_chunks_cover_a_text_and_their_cuts_survive_a_shift(spark):
 
 def test_a_passage_stays_where_it_first_occurs_and_own_lines_stay_everywhere(spark, any_size):
     around = {doc: (lines(doc % 5, 10 + doc), lines(3, 500 + doc)) for doc in range(100)}
-    texts = cleaned(spark, [(doc, joined(head, PASSAGE, tail)) for doc, (head, tail) in around.items()])
+    texts = cleaned(
+        spark, [(doc, joined(head, PASSAGE, tail)) for doc, (head, tail) in around.items()]
+    )
     assert texts.pop(0) == joined(PASSAGE, around[0][1])
     for doc, text in texts.items():
         left = text.split("\n")
@@ -72,5 +75,14 @@ def test_a_very_long_text_loses_its_own_repeats(spark):
     assert left.startswith(joined(half)) and left.count("\n") < 60_020
 
 
+def test_the_corpus_is_shuffled_once(spark, as_if_large):
+    docs = frame(
+        spark, [(doc, joined(PASSAGE)) for doc in range(3)]
+    ).withColumn("lang", F.lit("xx"))
+    result = remove_repeated_chunks(materialize(docs))
+    result.collect()
+    assert "ReusedExchange [doc_id" in plan(result)
+
+
 def test_no_rows(spark):
     assert cleaned(spark, []) == {}

@@ -63,14 +63,19 @@ def remove_repeated_chunks(
     are ordered by their hash. Columns that bear the added names are replaced, and no rows give no
     rows.
     """
-    key, removed, lines, cleaned = free_names(docs, "key", "removed", "lines", "cleaned")
+    key, removed, lines, cleaned, row = free_names(docs, "key", "removed", "lines", "text", "row")
     text = F.col(text_column)
-    keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("hash")))
-    texts = keyed.select(id_column, text_column, key).toDF("id", "text", "key")
+    # With a nullable hash, as in its written copy, the key is joined without a cast.
+    text_hash = F.when(text.isNotNull(), F.xxhash64(text))
+    keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), text_hash.alias("hash")))
     with scratch_scope(docs.sparkSession) as keep:
-        suspects = keep(_suspects(materialize(cut_into_chunks(texts, chunking))))
+        chunks = cut_into_chunks(keyed.select(key, text_column).toDF("key", "text"), chunking)
+        suspects = keep(_suspects(materialize(chunks)))
 
-    marked = keyed.join(_later_copies(texts, suspects).toDF(key, removed), key, "left")
+    # As this join carries whole rows too, it shares its shuffle of the corpus with the next.
+    suspected = evaluate_once(keyed.join(suspects.toDF(key, removed), key), {row: F.struct("*")})
+    compared = suspected.select(key, F.col(row)[text_column], removed).toDF("key", "text", "chunks")
+    marked = keyed.join(_later_copies(compared).toDF(key, removed), key, "left")
     touched = F.col(removed).isNotNull()
     marked = evaluate_once(marked, {lines: F.when(touched, F.split(text, _LINE_BREAK))})
     rest = F.when(touched, _without(F.col(lines), F.col(removed))).otherwise(text)
@@ -84,7 +89,7 @@ def remove_repeated_chunks(
 
 
 def cut_into_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The removable chunks of each `text`: its `key`, their `first` and `last` line, and a `digest`."""
+    """The removable chunks of each `text`, with its `key`: `first` and `last` line, `digest`."""
     lines, starts = F.col("lines"), F.col("starts")
     # Each array is worked out once, as the next step looks into it from every element.
     rows = evaluate_once(texts, {"lines": F.split("text", _LINE_BREAK)})
@@ -143,8 +148,10 @@ def _suspects(chunks: DataFrame) -> DataFrame:
     The copies of a digest are spread over parts. Its earliest chunk goes to all of them.
     """
     most_parts = _PARTS_PER_TASK * shuffle_partitions(chunks.sparkSession)
-    place = _place(F.col("key.id"))
-    digests = chunks.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("earliest"))
+    place = _place()
+    digests = chunks.groupBy("digest").agg(
+        F.count("*").alias("copies"), F.min(place).alias("earliest")
+    )
     repeated = lookup(chunks, materialize(digests.where("copies > 1")), ["digest"], "key")
     parts = F.least(F.ceil(F.col("copies") / _COPIES_PER_PART), F.lit(most_parts))
     own_part, is_earliest = F.pmod(F.xxhash64("key", "first"), parts), place == F.col("earliest")
@@ -158,17 +165,17 @@ def _suspects(chunks: DataFrame) -> DataFrame:
     return repeated.groupBy("key").agg(F.collect_set(suspect).alias("chunks"))
 
 
-def _later_copies(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+def _later_copies(suspected: DataFrame) -> DataFrame:
     """Per document, the suspects that have the very bytes of an earlier chunk."""
 
     def with_body(chunk: Column) -> Column:
         body = _joined(F.col("lines"), F.sequence(chunk["first"], chunk["last"]))
         return chunk.withField("body", body.cast("binary"))
 
-    place, same_bytes = _place(F.col("id")), Window.partitionBy("digest", "part", "body")
+    place, same_bytes = _place(), Window.partitionBy("digest", "part", "body")
     return (
-        evaluate_once(texts.join(suspects, "key"), {"lines": F.split("text", _LINE_BREAK)})
-        .select("id", "key", F.inline(F.transform("chunks", with_body)))
+        evaluate_once(suspected, {"lines": F.split("text", _LINE_BREAK)})
+        .select("key", F.inline(F.transform("chunks", with_body)))
         .withColumn("part", F.explode(F.sequence("from_part", "to_part")))
         .withColumn("is_later", place > F.min(place).over(same_bytes))
         .where("is_later")
@@ -177,9 +184,9 @@ def _later_copies(texts: DataFrame, suspects: DataFrame) -> DataFrame:
     )
 
 
-def _place(doc_id: Column) -> Column:
+def _place() -> Column:
     """Orders all chunks of the corpus."""
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "key.hash", "first")
+    return F.struct(F.isnull("key.id").alias("unnamed"), "key.id", "key.hash", "first")
 
 
 def _without(lines: Column, chunks: Column) -> Column:
