@@ -4,6 +4,7 @@ import pytest
 
 from tests.builders import customer, data_folder, line, order, stored_category, stored_product
 from tests.comparison import values
+from tests.sequential_replay import SequentialReplay
 from tillstar.datasets import read_table
 from tillstar.staging.area import StagingArea
 from tillstar.storage.tables import Load
@@ -84,3 +85,8 @@ def test_corrections_outlast_a_stop_before_they_take_effect(spark, tmp_path, mon
         patch.setattr(StagingArea, "mark_pending", stop_at_second_fixes)
         quarantine_replay(spark, data, target)
     assert values(quarantine_replay(spark, data, target)) == EXPECTED
+
+
+def test_the_sample_ends_as_if_its_fixes_were_applied_one_by_one(spark, odd_sample):
+    expected = list(SequentialReplay(odd_sample).outcomes())
+    assert values(quarantine_replay(spark, odd_sample)) == expected

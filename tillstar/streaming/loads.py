@@ -44,7 +44,7 @@ def stream_facts(
     """Turn arriving order lines into facts, against the orders and dimensions of `matcher`.
 
     Without one, each micro-batch meets the warehouse's orders and dimensions as they are by then.
-    Its lines are also kept in the staging table, from where `recover_lines` can load those whose
+    All lines are also kept in the staging table, from where `recover_lines` can load those whose
     order comes later still.
 
     A sale belongs to the first delivery batch that can load it, and all its lines in that batch
