@@ -76,7 +76,7 @@ def test_a_form_around_the_whole_page_is_no_furniture():
 
 
 def test_references_white_space_and_unclosed_tags():
-    html = "<article><p><b> A&amp;amp;B\n\t&lt;i&gt;&nbsp;&#233;<br>un<i>cut</i><p>Two<br> <br>Three"
+    html = "<main><p><b> A&amp;amp;B\n\t&lt;i&gt;&nbsp;&#233;<br>un<i>cut</i><p>Two<br> <br>Three"
     assert paragraphs(html) == ["A&amp;B <i> é uncut", "Two", "Three"]
 
 
@@ -89,7 +89,8 @@ def test_a_page_that_is_cut_off_keeps_its_text_and_leaks_no_markup():
 @given(
     st.lists(
         st.sampled_from(
-            "< </ > <! <![ <!-- ]]> <? &# &#x ; \" = <p> </p> <a> <h1> <h2> comments <article> <script> <svg> <br> x".split()
+            "< </ > <! <![ <!-- ]]> <? &# &#x ; \" = <p> </p> <a>".split()
+            + "<h1> <h2> comments <article> <script> <svg> <br> x".split()
             + ["9" * 5000, "<div>" * 600]
         )
     )

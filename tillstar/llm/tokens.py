@@ -22,7 +22,7 @@ _BYTES_AT_ONCE = 1 << 23
 
 
 def read_vocabulary(path: str) -> str:
-    """The content of a vocabulary file. A relative path starts at `$TOKENIZER_DIR`, if that is set."""
+    """The content of a vocabulary file. A relative path starts at `$TOKENIZER_DIR`, if set."""
     return Path(os.environ.get("TOKENIZER_DIR", ""), path).read_text(encoding="utf-8")
 
 
@@ -46,7 +46,12 @@ class TextEncoder:
             return self._encode_singly(texts.to_pylist())
         portion = np.cumsum(pc.binary_length(texts).to_numpy()) // _BYTES_AT_ONCE
         cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1), len(texts)]
-        return pa.concat_arrays([self._encode_by_word(texts[start:end]) for start, end in pairwise(cuts)])
+        encoded = []
+        for start, end in pairwise(cuts):
+            encoded.append(self._encode_by_word(texts[start:end]))
+            # Arrow would otherwise hold on to several times the memory that a portion needs.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(encoded)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -55,15 +60,16 @@ class TextEncoder:
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """The ids of each word. The cache keeps the first words that it met, as common ones come early."""
+        """The ids of each word. The cache keeps its first words, as common ones come early."""
         asked_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         place = np.full(len(distinct), -1)
         place[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = distinct.filter(place < 0)
         place[place < 0] = len(self._words) + np.arange(len(new))
 
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *(self._encode_together(one.to_pylist()) for one in calls)])
+        starts = range(0, len(new), _WORDS_PER_CALL)
+        calls = (new.slice(start, _WORDS_PER_CALL).to_pylist() for start in starts)
+        ids = pa.concat_arrays([self._ids, *map(self._encode_together, calls)])
         self._words = pa.concat_arrays([self._words, new])[: self._cached_words]
         self._ids = ids[: self._cached_words]
         return ids.take(place)
