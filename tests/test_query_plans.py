@@ -88,5 +88,5 @@ def test_a_delivery_reads_only_the_stored_facts_near_its_orders(
 
 def test_csv_lines_are_numbered_without_a_shuffle(spark, tmp_path, plan_of):
     (tmp_path / "a.csv").write_text("x\n1\n")
-    lines = read_lines(spark, files.list_files(spark, str(tmp_path), ".csv"))
+    lines = read_lines(spark, dict(enumerate(files.list_files(spark, str(tmp_path), ".csv"))))
     assert not {"Exchange", "Sort"} & set(operators(plan_of(lines)))
