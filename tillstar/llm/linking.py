@@ -23,19 +23,23 @@ PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 _ANCHORS = 8
 
 
-def in_blocks(memberships: DataFrame, block_weight: int) -> DataFrame:
-    """Of `group`, `node` and `weight`: the rows that are not alone, with their group's `blocks`."""
-    blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.ceil(F.count("*") / _ANCHORS))
+def in_blocks(memberships: DataFrame, block_size: int, weight: Column | None = None) -> DataFrame:
+    """The rows of `group` and `node` that are not alone, with their group's `members` and `blocks`.
+
+    A block holds about `block_size` members, or that much of their `weight`.
+    """
+    size = F.count("*") if weight is None else F.sum(weight)
+    blocks = F.least(F.ceil(size / block_size), F.ceil(F.count("*") / _ANCHORS))
     sizes = memberships.groupBy("group").agg(F.count("*").alias("members"), blocks.alias("blocks"))
     shared = materialize(sizes.where("members > 1"))
-    return salted_join(memberships.drop("weight"), shared, ["group"], "node")
+    return salted_join(memberships.select("group", "node"), shared, ["group"], "node")
 
 
 def spanning_links(members: DataFrame, test_for: Callable[[pa.Table], PairTest]) -> DataFrame:
     """Pairs of `node` and `root` that connect just what all linked pairs within groups would.
 
     `members` are rows of `in_blocks`, with whatever further columns the test needs. They are read
-    up to three times.
+    again if there are strays.
     """
     blocks = F.col("blocks")
     spacing = F.ceil(F.col("members") / _ANCHORS)

@@ -5,7 +5,8 @@
    or through others, form a cluster.
 3. Each clustered text travels to its cluster, where links are confirmed on the whole sets.
 
-So a text is fetched once, not once per band or per partner, and pairs are never listed.
+So a text is fetched once, not once per band or per partner, and pairs are never listed. Where more
+nodes share a band than fit into a block, these crowded nodes meet by their rare shingles instead.
 """
 
 from functools import cache, partial
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.llm.columns import free_names
 from tillstar.llm.linking import PairTest, groups_of, in_blocks, spanning_links
 from tillstar.llm.minhash import SIGNATURE, Resemblance
+from tillstar.llm.prefix_filter import rare_shingle_buckets
 from tillstar.llm.workers import text_function, valid_text
 from tillstar.operators.frames import first_per_key
 from tillstar.operators.joins import salted_join
@@ -53,11 +55,10 @@ def mark_near_duplicates(
         firsts = first_per_key(signed.dropna(subset=["doc_id", "digest"]), ["digest"], "doc_id")
         nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
 
-        clusters = groups_of(_candidate_links(nodes, resemblance, block_size))
-        clustered = materialize(clusters.join(nodes.drop("bands"), "node"))
-        components = groups_of(_confirmed_links(clustered, texts, resemblance, block_size))
+        links, candidates = _candidates(nodes, texts, resemblance, block_size)
+        components = groups_of(_confirmed(groups_of(links), candidates, resemblance, block_size))
 
-        members = materialize(components.join(clustered.select("node", "digest", "doc_id"), "node"))
+        members = materialize(components.join(nodes.select("node", "digest", "doc_id"), "node"))
         names = materialize(members.groupBy("group").agg(F.min("doc_id").alias("lowest")))
         named = salted_join(members, names, ["group"], "node").select("digest", "lowest")
         lowest = named.union(nodes.select("digest", "doc_id")).groupBy("digest")
@@ -87,22 +88,38 @@ def drop_near_duplicates(
     return first_per_key(staying, [key], id_column).drop(key)
 
 
-def _candidate_links(nodes: DataFrame, resemblance: Resemblance, block_size: int) -> DataFrame:
-    """Most buckets hold one node. They are dropped before any sketch is attached."""
-    buckets = nodes.select("node", F.explode("bands").alias("group"), F.lit(1).alias("weight"))
-    members = in_blocks(buckets, block_size).join(nodes.select("node", "sketch"), "node")
-    return spanning_links(materialize(members), partial(_sketch_test, resemblance))
+def _candidates(
+    nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Links that connect at least all near duplicates, and the nodes concerned with their texts."""
 
+    def by_sketch(buckets: DataFrame, sketched: DataFrame) -> DataFrame:
+        members = buckets.join(sketched.select("node", "sketch"), "node")
+        return spanning_links(members, partial(_sketch_test, resemblance))
 
-def _confirmed_links(
-    clustered: DataFrame, texts: DataFrame, resemblance: Resemblance, block_size: int
+    # Most buckets hold one node. They are dropped before any sketch is attached.
+    bands = nodes.select("node", F.explode("bands").alias("group"))
+    buckets = materialize(in_blocks(bands, block_size))
+    links = by_sketch(buckets.where("blocks = 1"), nodes)
+    crowded = buckets.where("blocks > 1").select("node")
+
+    concerned = links.select("node").union(links.select("root")).union(crowded).distinct()
+    place = ["doc_id", "text_hash"]
+    fetched = nodes.drop("bands").join(concerned, "node").join(texts, place)
+    candidates = materialize(first_per_key(fetched, place, "node"))
+    if not crowded.isEmpty():
+        rare = rare_shingle_buckets(candidates.join(crowded, "node", "semi"), resemblance)
+        links = links.union(by_sketch(in_blocks(materialize(rare), block_size), candidates))
+    return links, candidates
+
+
+def _confirmed(
+    clusters: DataFrame, candidates: DataFrame, resemblance: Resemblance, block_size: int
 ) -> DataFrame:
+    sized = materialize(clusters.join(candidates.select("node", "n_shingles"), "node"))
     weight = F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))
-    places = in_blocks(clustered.withColumn("weight", weight), block_size * _USUAL_SHINGLES)
-    members = first_per_key(
-        places.join(texts, ["doc_id", "text_hash"]), ["doc_id", "text_hash"], "node"
-    )
-    members = members.select("group", "node", "members", "blocks", "sketch", "text")
+    places = in_blocks(sized, block_size * _USUAL_SHINGLES, weight)
+    members = places.join(candidates.select("node", "sketch", "text"), "node")
     return spanning_links(materialize(members), partial(_exact_test, resemblance))
 
 
