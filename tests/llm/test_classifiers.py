@@ -92,6 +92,7 @@ def test_calibration_finds_the_temperature_that_the_labels_were_drawn_at():
     logits = random.normal(size=(5000, 3)) * 6
     truths = np.array([random.choice(3, p=chances) for chances in softmax(logits / 3)])
     assert best_temperature(logits, truths) == pytest.approx(3, rel=0.1)
+    assert best_temperature(logits[:3], truths[:3]) == 1
 
 
 def test_language_of_odd_rows_and_of_a_whole_long_text(spark, language_model):

@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 _GUESS = "lang_pred string, score double"
 _EXCERPT_WORDS = (2, 5, 15)
 _TEMPERATURES = np.geomspace(0.02, 20, 241)
+_MIN_CALIBRATION_TEXTS = 20
 
 
 @dataclass(frozen=True)
@@ -158,13 +159,13 @@ def keep_languages(
 
 
 def best_temperature(logits: np.ndarray, truths: np.ndarray) -> float:
-    """The temperature under which the `truths` are likeliest; 1 if there are none.
+    """The temperature under which the `truths` are likeliest; 1 if they are too few to tell.
 
     As in Platt scaling, the targets leave room for one unseen error. Otherwise a model that made
     none would be declared certain of everything.
     """
     examples, classes = logits.shape
-    if not examples:
+    if examples < _MIN_CALIBRATION_TEXTS:
         return 1.0
     targets = (np.eye(classes)[truths] * examples + 1) / (examples + classes)
     chances = (softmax(logits / temperature).clip(1e-300) for temperature in _TEMPERATURES)
