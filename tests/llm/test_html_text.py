@@ -35,14 +35,27 @@ def test_short_blocks_follow_their_neighbours_on_a_page_without_marks():
     assert paragraphs(html) == ["Flood", "It began.", LONG, "Then this.", LONG, "The end."]
 
 
+def test_neighbours_alone_decide_on_a_page_without_any_structure():
+    html = f"""{LINKS}<p>Sections{LINKS}<h2>Flood</h2><p>{LONG}<p>Then this.<p>{SENTENCE}<p>{LONG}
+        {LINKS}<p>Follow us<p>{SENTENCE}<p>{KEYWORDS}"""
+    assert paragraphs(html) == ["Flood", LONG, "Then this.", SENTENCE, LONG]
+
+
 @pytest.mark.parametrize("title", ["", "<h1>Daily Paper</h1>"])
-def test_neighbours_alone_decide_where_no_title_leads_to_the_article(title):
+def test_the_name_of_the_site_is_not_taken_for_the_title(title):
     html = f"""<div>{title}{LINKS}{LINKS}<p>Menu ends</div>
         <div><p>It began.<p>{LONG}<h2>Later</h2><p>{SENTENCE}<p>{LONG}<p>The end.</div>
         <div>{LINKS}<p>Follow us<p>{SENTENCE}<p>{KEYWORDS}</div>"""
     assert paragraphs(html) == ["It began.", LONG, "Later", SENTENCE, LONG, "The end."]
 
 
+@pytest.mark.parametrize("outer, inner", [("main", "article"), ("div", "div")])
+def test_teasers_for_other_articles_go(outer, inner):
+    teaser = f"<article><h3><a href=/>Drought</a></h3><p>{CHATTER}</article>"
+    html = f"<{outer}><{inner}><h1>Flood</h1><p>{LONG}</{inner}>{teaser * 2}</{outer}>"
+    assert paragraphs(html) == ["Flood", LONG]
+
+
 def test_an_unmarked_article_is_told_from_notices_and_comments_by_its_title():
     html = f"""<div class=x1><p>{CHATTER}</div>{LINKS}
         <div class=x2><div><h1>Flood</h1><p>It began.</div><p>{LONG}<p>{KEYWORDS}<p>{LONG}

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -65,7 +66,8 @@ class Block:
     """A paragraph, heading, list item or the like.
 
     `heading` is its level, or 0. `in_furniture` and `in_article` tell what the markup around it
-    claims. `kinship` is the number of elements that enclose both it and the block before it.
+    claims, and `article_no` counts the page's `article` elements from 1. `kinship` is the number of
+    elements that enclose both it and the block before it.
     """
 
     text: str
@@ -73,6 +75,7 @@ class Block:
     heading: int
     in_furniture: bool
     in_article: bool
+    article_no: int
     kinship: int
 
 
@@ -85,6 +88,7 @@ class _Element:
     furniture: bool = False
     suspect: bool = False
     article: bool = False
+    article_no: int = 0
 
 
 def split_into_blocks(html: str) -> list[Block]:
@@ -111,6 +115,7 @@ class _Splitter(HTMLParser):
         self._linked_chars = 0
         self._kinship = 0
         self._after_break = False
+        self._article_numbers = count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -156,9 +161,8 @@ class _Splitter(HTMLParser):
             # Of an article's own header only the title belongs to its text.
             in_header = self._open["header"] > 0 and not (heading and within.article)
             furniture = within.furniture or within.suspect or in_header
-            density = self._linked_chars / len(text)
-            block = Block(text, density, heading, furniture, within.article, self._kinship)
-            self.blocks.append(block)
+            claims = (heading, furniture, within.article, within.article_no)
+            self.blocks.append(Block(text, self._linked_chars / len(text), *claims, self._kinship))
             self._kinship = len(self._path)
         self._pieces, self._linked_chars = [], 0
 
@@ -199,6 +203,7 @@ class _Splitter(HTMLParser):
             furniture=parent.furniture or furniture,
             suspect=not is_main and (parent.suspect or named or tag == "form"),
             article=parent.article or is_main or tag == "article",
+            article_no=next(self._article_numbers) if tag == "article" else parent.article_no,
         )
 
 

@@ -36,6 +36,7 @@ _PUNCTUATION = string.punctuation + "«»“”‘’¿¡"
 # most before its first paragraph.
 _MIN_ARTICLE_SHARE = 0.25
 _MAX_LEADING_LINKS = 2
+_TITLES_TRIED = 3
 
 
 class _Neighbour(NamedTuple):
@@ -64,11 +65,15 @@ class BlockRules:
 
     def classify(self, blocks: Sequence[Block]) -> list[bool]:
         """For each block, whether it is main text."""
-        if not any(block.in_article and self._may_be_text(block) for block in blocks):
-            around = self._around_title(blocks)
-            blocks = [replace(one, in_article=place in around) for place, one in enumerate(blocks)]
+        article = self._marked_article(blocks) or self._unmarked_article(blocks)
+        blocks = [
+            one if one.in_article == (place in article) else replace(
+                one, in_article=place in article
+            )
+            for place, one in enumerate(blocks)
+        ]
         labels = [self.judge_alone(block) for block in blocks]
-        if any(block.in_article for block in blocks):
+        if article:
             labels = [label if block.in_article else BAD for block, label in zip(blocks, labels)]
         if GOOD not in labels:
             # A page of short paragraphs has a main text too. Its likeliest block leads the others.
@@ -100,32 +105,41 @@ class BlockRules:
             return block.link_density <= self.max_link_density_in_article
         return block.link_density <= self.max_link_density and "©" not in block.text
 
-    def _around_title(self, blocks: Sequence[Block]) -> range:
-        """Where no article is marked: the smallest element with the title and its text, if any."""
+    def _marked_article(self, blocks: Sequence[Block]) -> set[int]:
+        """The places that the markup calls an article, without teasers for other ones."""
+        places = [place for place, block in enumerate(blocks) if block.in_article]
+        headings = [
+            one for one in blocks if one.heading and one.article_no and not one.in_furniture
+        ]
+        if titled := {one.article_no for one in headings if one.heading == 1}:
+            places = [place for place in places if blocks[place].article_no in titled]
+        elif len(linked := {one.article_no for one in headings if not self._may_be_text(one)}) > 1:
+            places = [place for place in places if blocks[place].article_no not in linked]
+        return set(places) if any(self._may_be_text(blocks[place]) for place in places) else set()
+
+    def _unmarked_article(self, blocks: Sequence[Block]) -> range:
+        """The smallest element with a title, or else the longest block, and enough text."""
         usable = list(map(self._may_be_text, blocks))
         chars = [len(one.text) * (ok and not one.heading) for one, ok in zip(blocks, usable)]
-        titles = [
-            (one.heading, place)
-            for place, one in enumerate(blocks)
-            if one.heading and usable[place]
-        ]
-        if not titles:
-            return range(0)
-        first = last = min(titles)[1]
-        # The kinship across each gap between blocks, and beyond both ends of the page.
-        gaps = [-1, *(one.kinship for one in blocks[1:]), -1]
-        held, needed = 0, _MIN_ARTICLE_SHARE * sum(chars)
-        while held < needed:
-            depth = max(gaps[first], gaps[last + 1])
-            while gaps[first] >= depth:
-                first -= 1
-            while gaps[last + 1] >= depth:
-                last += 1
-            held = sum(chars[first : last + 1])
-        element = range(first, last + 1)
-        leading = takewhile(lambda place: chars[place] < self.short_length, element)
-        has_menu = sum(not usable[place] for place in leading) > _MAX_LEADING_LINKS
-        return range(0) if has_menu or len(element) == len(blocks) else element
+        titles = sorted(
+            (one.heading, at) for at, one in enumerate(blocks) if one.heading and usable[at]
+        )
+        seeds = [(place, _MIN_ARTICLE_SHARE) for _, place in titles[:_TITLES_TRIED]]
+        if max(chars, default=0) >= self.long_length:
+            seeds.append((chars.index(max(chars)), 2 * _MIN_ARTICLE_SHARE))
+        for seed, share in seeds:
+            needed = max(1, share * sum(chars))
+            large = (
+                one
+                for one in _enclosing(blocks, seed)
+                if sum(chars[one.start : one.stop]) >= needed
+            )
+            element = next(large, range(0))
+            leading = takewhile(lambda place: chars[place] < self.short_length, element)
+            has_menu = sum(not usable[place] for place in leading) > _MAX_LEADING_LINKS
+            if 0 < len(element) < len(blocks) and not has_menu:
+                return element
+        return range(0)
 
 
 def extract_main_text(
@@ -140,6 +154,18 @@ def extract_main_text(
     return pages.withColumn("text", text_function(pages.sparkSession, rules, "string")(html_column))
 
 
+def _enclosing(blocks: Sequence[Block], place: int) -> Iterator[range]:
+    """The blocks of each element that holds the one at `place` and others, from the inside out."""
+    # The kinship across each gap between blocks, and beyond both ends of the page.
+    gaps, first, last = [-1, *(block.kinship for block in blocks[1:]), -1], place, place
+    while (depth := max(gaps[first], gaps[last + 1])) >= 0:
+        while gaps[first] >= depth:
+            first -= 1
+        while gaps[last + 1] >= depth:
+            last += 1
+        yield range(first, last + 1)
+
+
 def _inherit(blocks: Sequence[Block], labels: Sequence[str]) -> Iterator[bool]:
     """An open block follows the neighbour that is closer kin to it; on a tie, the good one.
 
