@@ -20,7 +20,7 @@ from tests.builders import (
     stored_customer,
     stored_product,
 )
-from tillstar.datasets import table_path
+from tillstar.datasets import SCHEMAS, table_path
 
 # The first key of each table's odd rows, far above those of the samples.
 KEY = 10**15
@@ -148,8 +148,9 @@ def write_with_odd_rows(sample: str, folder: Path) -> str:
         for name, texts in ODD_FILES.items()
         for number, text in enumerate(texts)
     ]
-    for name, rows in (ODD_ROWS | {"csv_records": records}).items():
-        odd = arrow_table(name, rows, KEY)
+    added = ODD_ROWS | {"csv_records": records}
+    for name in SCHEMAS:
+        odd = arrow_table(name, added.get(name, []), KEY)
         both = pa.concat_tables([pq.read_table(table_path(sample, name)).cast(odd.schema), odd])
         pq.write_table(both, table_path(str(folder), name))
     return str(folder)
