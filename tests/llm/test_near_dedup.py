@@ -51,10 +51,7 @@ def test_shared_boilerplate_makes_no_bucket_and_hides_no_link(spark):
     rows = [(doc_id, f"{boilerplate} {prose(25, 10 + doc_id)}") for doc_id in range(400)]
     rows += [(400 + doc_id, f"{text} {prose(9, 500 + doc_id)}") for doc_id, text in rows[:3]]
     rule = Resemblance()
-    sized = [(doc_id, len(rule.shingles(text)), text) for doc_id, text in rows]
-    buckets = rare_shingle_buckets(
-        frame(spark, sized, "node long, n_shingles long, text string"), rule
-    )
+    buckets = rare_shingle_buckets(frame(spark, rows, "node long, text string"), rule)
     met = buckets.groupBy("group").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     shared = met.where("size(nodes) > 1").select("nodes").distinct()
     assert values(shared) == [([0, 400],), ([1, 401],), ([2, 402],)]
@@ -66,10 +63,8 @@ def test_shared_boilerplate_makes_no_bucket_and_hides_no_link(spark):
 def test_every_linked_pair_shares_a_rare_shingle_bucket(spark):
     chance, vocabulary, rule = random.Random(1), words(14, 1), Resemblance(shingle_words=1)
     sets = [set(chance.sample(vocabulary, chance.randint(1, 12))) for _ in range(300)]
-    rows = [(node, len(own), " ".join(own)) for node, own in enumerate(sets)]
-    buckets = rare_shingle_buckets(
-        frame(spark, rows, "node long, n_shingles long, text string"), rule
-    )
+    rows = list(enumerate(map(" ".join, sets)))
+    buckets = rare_shingle_buckets(frame(spark, rows, "node long, text string"), rule)
     groups = dict(buckets.groupBy("node").agg(F.collect_set("group")).collect())
     for (one, ones), (other, others) in combinations(enumerate(sets), 2):
         if 100 * len(ones & others) >= 80 * len(ones | others):

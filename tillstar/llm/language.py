@@ -12,14 +12,13 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import free_names
 from tillstar.llm.hashing import Features, char_gram_buckets, code_points, count_buckets
 from tillstar.llm.training import fit_by_averaging, sample_per_label, shuffled_steps, softmax
-from tillstar.llm.workers import share, text_function, valid_text
+from tillstar.llm.workers import count_holders, text_function
 from tillstar.storage.scratch import scratch_scope
 
 UNDETERMINED = "und"
@@ -221,21 +220,7 @@ class _RegularisedLeader:
 
 
 def _inverse_frequencies(docs: DataFrame, grams: LetterGrams) -> np.ndarray:
-    """The smoothed IDF of each bucket. Each task counts into a table that ends with its total."""
-    shared, buckets = share(docs.sparkSession, grams), 1 << grams.bits
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = np.zeros(buckets + 1, np.int64)
-        for batch in batches:
-            texts[buckets] += batch.num_rows
-            for text in batch["text"]:
-                np.add.at(texts, shared.value(text.as_py()).buckets, 1)
-        yield pa.record_batch({"bucket": np.flatnonzero(texts), "texts": texts[texts > 0]})
-
-    texts = docs.select(valid_text("text").alias("text"))
-    summed = texts.mapInArrow(count, "bucket long, texts long").groupBy("bucket").sum("texts")
-    bucket, holders = (column.to_numpy() for column in summed.toArrow().columns)
-    frequencies = np.bincount(bucket, holders, buckets + 1)
+    frequencies = count_holders(docs, lambda text: grams(text).buckets, 1 << grams.bits)
     return (1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))).astype(np.float32)
 
 

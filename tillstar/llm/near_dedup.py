@@ -108,7 +108,8 @@ def _candidates(
     fetched = nodes.drop("bands").join(concerned, "node").join(texts, place)
     candidates = materialize(first_per_key(fetched, place, "node"))
     if not crowded.isEmpty():
-        rare = rare_shingle_buckets(candidates.join(crowded, "node", "semi"), resemblance)
+        crowd = materialize(candidates.select("node", "text").join(crowded.distinct(), "node"))
+        rare = rare_shingle_buckets(crowd, resemblance)
         links = links.union(by_sketch(in_blocks(materialize(rare), block_size), candidates))
     return links, candidates
 

@@ -4,39 +4,50 @@ Texts that share much boilerplate fall into the same bands, whether they are nea
 Prefix filtering (Xiao et al., 2008) separates them and loses no link. With all shingles ordered
 rarest first, two similar sets share one early on. Boilerplate comes last, so it makes no bucket
 unless a text holds little else.
+
+Any order will do as long as all texts use the same. So shingles are counted in a hash table of
+fixed size, whose collisions cost only time, and each text picks its own rarest without a shuffle.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.minhash import Resemblance
-from tillstar.llm.workers import text_function
+from tillstar.llm.workers import count_holders, text_function
 from tillstar.operators.joins import salted_join
 from tillstar.storage.scratch import materialize
 
+_COUNTER_BITS = 20
+
 
 def rare_shingle_buckets(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """For `node`, `n_shingles` and `text`: groups such that any two near duplicates share one.
+    """For `node` and `text`: groups such that any two near duplicates share one.
 
-    Take their rarest shared shingle. Their overlap is at most the shingles that are `left` of
+    Take their rarest shared shingle. Their overlap is at most the shingles that are left of
     either set from there on, and must be at least t / (1 + t) of both sizes together. So each has
     at least t of its set left, and their two slacks, (1 + t) * left - 2 * t * size, add up to 0 or
     more.
     """
-    percent, left, size = resemblance.percent, F.col("left"), F.col("n_shingles")
-    shingles = text_function(
-        texts.sparkSession, lambda text: resemblance.shingles(text).view(np.int64), "array<long>"
-    )
-    held = materialize(texts.select("node", size, F.explode(shingles("text")).alias("group")))
-    shared = materialize(held.groupBy("group").count().where("count > 1"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
-    prefixes = materialize(
-        salted_join(held, shared, ["group"], "node")
-        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
-        .where(100 * left >= percent * size)
-        .select("node", "group", ((100 + percent) * left - 2 * percent * size).alias("slack"))
+    percent = resemblance.percent
+
+    def counters(shingles: np.ndarray) -> np.ndarray:
+        return (shingles >> (64 - _COUNTER_BITS)).astype(int)
+
+    counts = count_holders(
+        texts, lambda text: counters(resemblance.shingles(text)), 1 << _COUNTER_BITS
     )
+
+    def prefix(text: str) -> list[tuple[int, int]]:
+        shingles = resemblance.shingles(text)
+        shingles = shingles[np.argsort(counts[counters(shingles)], kind="stable")]
+        size, left = len(shingles), np.arange(len(shingles), 0, -1)
+        may_meet = (100 * left >= percent * size) & (counts[counters(shingles)] > 1)
+        slack = (100 + percent) * left[may_meet] - 2 * percent * size
+        return list(zip(shingles[may_meet].view(np.int64).tolist(), slack.tolist(), strict=True))
+
+    prefix_of = text_function(texts.sparkSession, prefix, "array<struct<group: long, slack: long>>")
+    prefixes = materialize(texts.select("node", F.inline(prefix_of("text"))))
     widest = materialize(prefixes.groupBy("group").agg(F.max("slack").alias("widest")))
     hopeful = salted_join(prefixes, widest, ["group"], "node").where("slack + widest >= 0")
     return hopeful.select("node", "group")

@@ -4,9 +4,10 @@ import pickle
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -53,6 +54,30 @@ def text_function(
     return batch_function(spark, each, returns)
 
 
+def count_holders(
+    texts: DataFrame, buckets_of: Callable[[str], np.ndarray], size: int
+) -> np.ndarray:
+    """For each of `size` buckets, the rows whose `text` holds it, and then the number of all rows.
+
+    Each task counts into one table, and Spark adds the tables up.
+    """
+    shared = share(texts.sparkSession, buckets_of)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            holders[size] += batch.num_rows
+            for text in batch["text"].fill_null(""):
+                np.add.at(holders, shared.value(text.as_py()), 1)
+        yield pa.record_batch({"bucket": np.flatnonzero(holders), "texts": holders[holders > 0]})
+
+    tables = texts.select(
+        valid_text("text").alias("text")
+    ).mapInArrow(count, "bucket long, texts long")
+    summed = tables.groupBy("bucket").sum("texts").toArrow()
+    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size + 1)
+
+
 def valid_text(text: Column | str) -> Column:
     """Spark lets broken UTF-8 through, which Python would refuse. It becomes U+FFFD."""
     return F.make_valid_utf8(text)
