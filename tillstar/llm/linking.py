@@ -143,7 +143,9 @@ def _connect(dealt: DataFrame, test_for: Callable[[pa.Table], PairTest]) -> Data
             found = found.append_column("stray", pa.array(stray))
             yield from found.filter(stray | (root != numbers)).to_batches()
 
-    in_order = dealt.repartition("group", "block").sortWithinPartitions("group", "block", "node")
+    # Ranges give each task about as many rows, where a hash would heap up the large blocks.
+    ranged = dealt.repartitionByRange("group", "block")
+    in_order = ranged.sortWithinPartitions("group", "block", "node")
     return in_order.mapInArrow(search, "group long, node long, root long, stray boolean")
 
 
