@@ -37,12 +37,11 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes only if that leaves nothing of it. Texts that were null or empty before stay.
     """
-    rest = F.struct("*").withField("text", F.lit(None).cast("string"))
-    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", rest.alias("rest")))
-    left = cleaned.where("removed_chunks = 0 OR text != ''")
-    updated = F.col("rest").withField("text", F.col("text"))
-    updated = updated.withField("n_chars", F.length("text").cast("long"))
-    return left.select(updated.alias("document")).select("document.*")
+    rest = F.struct("*").dropFields("doc_id", "text", "n_chars").alias("rest")
+    cleaned = remove_repeated_chunks(docs.select("doc_id", "text", rest))
+    left = cleaned.where("removed_chunks = 0 OR text != ''").select("doc_id", "text", "rest.*")
+    measured = left.withColumn("n_chars", F.length("text").cast("long"))
+    return measured.select(*(f"`{name}`" for name in docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
