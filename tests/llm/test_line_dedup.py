@@ -1,7 +1,10 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import values
-from tests.llm.corpus import frame, lines, plan
+from tests.llm.corpus import frame, lines, plan, prose
 from tillstar.llm.line_dedup import Chunking, cut_into_chunks, remove_repeated_chunks
 from tillstar.storage.scratch import materialize
 
@@ -21,7 +24,7 @@ def test_chunks_cover_a_text_and_their_cuts_survive_a_shift(spark):
     chunks = values(cut_into_chunks(frame(spark, rows, "key long, text string"), Chunking()))
     inner_cuts = set()
     for shift, _ in rows:
-        own = [range(first, last + 1) for key, first, last, _ in chunks if key == shift]
+        own = [range(first, last + 1) for key, first, last, *_ in chunks if key == shift]
         assert [line for chunk in own for line in chunk] == list(range(shift + 40))
         assert min(map(len, own)) >= 2
         inner_cuts.add(tuple(chunk[0] - shift for chunk in own if chunk[0] - shift >= 2))
@@ -35,9 +38,43 @@ def test_a_passage_stays_where_it_first_occurs_and_own_lines_stay_everywhere(spa
     )
     assert texts.pop(0) == joined(PASSAGE, around[0][1])
     for doc, text in texts.items():
-        left = text.split("\n")
-        assert [line for line in left if line not in PASSAGE] == [*around[doc][0], *around[doc][1]]
-        assert set(left).isdisjoint(PASSAGE[8:-8])
+        assert text == joined(*around[doc])
+
+
+def test_a_passage_goes_with_its_short_lines_and_whatever_blank_lines_follow_it(spark):
+    passage = joined(PASSAGE[:20], list("abcde"), PASSAGE[20:])
+    own = joined(lines(4, seed=2))
+    assert cleaned(spark, [(1, passage), (2, f"{passage}\n\n{own}")]) == {1: passage, 2: own}
+
+
+def test_a_very_long_line_beside_a_passage_goes_only_if_all_of_it_repeats(spark):
+    long, own = prose(50_000, seed=4), lines(2, seed=5)
+    tails = {1: [long], 2: [long, own[0]], 3: [long + "!", own[1]]}
+    texts = cleaned(spark, [(doc, joined(PASSAGE, tail)) for doc, tail in tails.items()])
+    assert texts == {1: joined(PASSAGE, tails[1]), 2: own[0], 3: joined(tails[3])}
+
+
+def test_a_line_that_is_said_over_and_over_is_cut_down(spark):
+    around = {doc: (lines(doc, 10 + doc), lines(3, 500 + doc)) for doc in range(8)}
+    rows = [(doc, joined(head, [PASSAGE[doc]] * 51, tail)) for doc, (head, tail) in around.items()]
+    for doc, text in cleaned(spark, rows).items():
+        head, tail = around[doc]
+        assert text in [joined(head, [PASSAGE[doc]] * left, tail) for left in range(1, 5)]
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 3), Chunking(1, 2, digest_bits=3)])
+def test_every_line_stays_in_the_first_text_that_holds_it(spark, chunking):
+    chance, stock, rows = random.Random(1), lines(300, seed=2), []
+    for doc in range(80):
+        starts = chance.choices(range(len(stock)), k=4)
+        excerpts = (stock[start : start + chance.randint(1, 20)] for start in starts)
+        rows.append((doc, joined(*(excerpt * chance.choice([1, 1, 7]) for excerpt in excerpts))))
+    texts, seen = cleaned(spark, rows, chunking), set()
+    for doc, text in rows:
+        before, after = text.split("\n"), texts[doc].splitlines()
+        unread = iter(before)
+        assert all(line in unread for line in after) and set(before) - seen <= set(after)
+        seen.update(before)
 
 
 def test_colliding_digests_cost_no_line(spark):
@@ -72,7 +109,7 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
 def test_a_very_long_text_loses_its_own_repeats(spark):
     half = lines(60_000, seed=3)
     (left,) = cleaned(spark, [(1, joined(half, half))]).values()
-    assert left.startswith(joined(half)) and left.count("\n") < 60_020
+    assert len(left) == len(joined(half)) and left.startswith(joined(half))
 
 
 def test_the_corpus_is_shuffled_once(spark, as_if_large):

@@ -2,15 +2,17 @@
 
 A rolling hash runs over the hashes of a text's lines, and the text is cut wherever that hash is
 lower than on the lines around it. A cut thus depends on a few nearby lines and not on its position,
-so a passage is cut alike wherever it stands. Only the lines at its ends may share a chunk with
-their surroundings.
+so a passage is cut alike wherever it stands.
 
 Chunks are counted by digest, without their text. Those whose digest repeats are then compared byte
-for byte, so that a hash collision never costs a line.
+for byte, so that a hash collision never costs a line. The lines at a passage's ends may share a
+chunk with their surroundings, so the comparison goes on outward from its outermost whole chunks,
+line by line, as in Spring and Wetherall's removal of redundant network traffic (2000).
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,14 +30,21 @@ _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 _COPIES_PER_PART = 32
 _PARTS_PER_TASK = 4
 
+# The two sides of a chunk: its outermost line there, and the step that leads away from it.
+_SIDES = {"above": ("first", -1), "below": ("last", 1)}
+
+# The lines around a first chunk are handed to all its copies. Longer ones travel as digests.
+_LONG_LINE_BYTES = 4096
+
 
 @dataclass(frozen=True)
 class Chunking:
     """How texts are cut, and which chunks may be removed.
 
     The rolling hash covers `window` lines. A chunk has at least `min_lines` lines, and on average
-    twice as many less one. Texts with fewer lines and chunks of under `min_bytes`, which repeat by
-    chance, are left alone. Fewer `digest_bits` give more collisions to sort out by comparison.
+    twice as many less one. Texts with fewer lines are left alone, and chunks of under `min_bytes`,
+    which repeat by chance, go only as part of a longer repeat. Fewer `digest_bits` give more
+    collisions to sort out by comparison.
     """
 
     window: int = 2
@@ -57,7 +66,10 @@ def remove_repeated_chunks(
     """Take repeated chunks out of the texts, and add `removed_chunks` and `removed_chars`.
 
     A chunk stays where it first occurs: under the lowest id, null last, and there at the earliest
-    line. All other lines keep their bytes and order, in texts of any length. Every row is returned.
+    line. A later copy takes along the adjoining lines that also adjoin the first. A repeat that is
+    too short to hold a whole chunk stays.
+
+    All other lines keep their bytes and order, in texts of any length. Every row is returned.
     Null and empty texts stay as they are, and a text that loses all its chunks becomes empty. Rows
     with the same id and text are one document and get the same result; different texts under one id
     are ordered by their hash. Columns that bear the added names are replaced, and no rows give no
@@ -89,7 +101,11 @@ def remove_repeated_chunks(
 
 
 def cut_into_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """The removable chunks of each `text`, with its `key`: `first` and `last` line, `digest`."""
+    """The removable chunks of each `text`, with its `key`: `first` and `last` line, `digest`.
+
+    `above` and `below` are the digests of the removable chunks next to it. A repeat that does not
+    hold those whole ends within `reach_above` and `reach_below` lines.
+    """
     lines, starts = F.col("lines"), F.col("starts")
     # Each array is worked out once, as the next step looks into it from every element.
     rows = evaluate_once(texts, {"lines": F.split("text", _LINE_BREAK)})
@@ -98,20 +114,38 @@ def cut_into_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     rows = evaluate_once(rows, {"rolled": _rolling_hashes(F.col("hashes"), chunking.window)})
     rows = evaluate_once(rows, {"starts": _chunk_starts(F.col("rolled"), chunking.min_lines)})
 
-    def chunk(first: Column, number: Column) -> Column:
-        last = F.coalesce(F.get(starts, number + 1), F.size(lines)) - 1
+    def end(number: Column) -> Column:
+        return F.coalesce(F.get(starts, number + 1), F.size(lines))
+
+    def digest(first: Column, number: Column) -> Column:
+        """Null for a chunk that is too small to be removed by itself."""
+        own = F.sequence(first, end(number) - 1)
         # Only the start of a text can be a blank line of its own.
         blank = (first == 0) & ~lines[0].rlike(r"\S")
-        is_long_enough = last - first + 1 - blank.cast("int") >= chunking.min_lines
-        body = F.when(is_long_enough, _joined(lines, F.sequence(first, last)))
-        return F.struct(first.alias("first"), last.alias("last"), body.alias("body"))
+        has_lines = F.size(own) - blank.cast("int") >= chunking.min_lines
+        size = F.aggregate(own, F.lit(-1), lambda size, at: size + F.octet_length(lines[at]) + 1)
+        hashed = F.xxhash64(F.transform(own, lambda at: F.get("hashes", at)))
+        return F.when(has_lines & (size >= chunking.min_bytes), hashed)
 
-    digest = F.shiftrightunsigned(F.xxhash64("body"), 64 - chunking.digest_bits)
-    return (
-        rows.select("key", F.inline(F.transform(starts, chunk)))
-        .where(F.octet_length("body") >= chunking.min_bytes)
-        .select("key", "first", "last", digest.alias("digest"))
-    )
+    # Within so many lines of a passage's end, its cuts depend on what surrounds it.
+    margin = chunking.window + chunking.min_lines - 1
+
+    def chunk(first: Column, number: Column) -> Column:
+        top = F.greatest(F.get(starts, number - 1) - margin, F.lit(0))
+        bottom = F.least(end(number + 1) + margin, F.size(lines))
+        own = F.shiftrightunsigned(F.get("digests", number), 64 - chunking.digest_bits)
+        return F.struct(
+            first.alias("first"),
+            (end(number) - 1).alias("last"),
+            own.alias("digest"),
+            F.get("digests", number - 1).alias("above"),
+            F.get("digests", number + 1).alias("below"),
+            (first - top).alias("reach_above"),
+            (bottom - end(number)).alias("reach_below"),
+        )
+
+    rows = evaluate_once(rows, {"digests": F.transform(starts, digest)})
+    return rows.select("key", F.inline(F.transform(starts, chunk))).where("digest IS NOT NULL")
 
 
 def _rolling_hashes(hashes: Column, window: int) -> Column:
@@ -128,16 +162,20 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
 
 
 def _chunk_starts(rolled: Column, min_lines: int) -> Column:
-    """Line 0 and the local minima of the rolling hash, which lie at least `min_lines` apart."""
+    """Line 0 and the local minima of the rolling hash, which lie at least `min_lines` apart.
+
+    Where one line is repeated over and over, the hash is level and has no minimum. Such a stretch
+    is cut at even steps, which give the same chunks wherever they begin.
+    """
 
     def starts_chunk(line: Column) -> Column:
-        lowest = (
-            (F.get(rolled, line) < F.get(rolled, line - step))
-            & (F.get(rolled, line) <= F.get(rolled, line + step))
-            for step in range(1, min_lines)
-        )
-        leaves_room = line.between(min_lines, F.size(rolled) - min_lines)
-        return (line == 0) | reduce(lambda one, other: one & other, lowest, leaves_room)
+        def at(step: int) -> Column:
+            return F.get(rolled, line + step)
+
+        lowest = ((at(0) < at(-step)) & (at(0) <= at(step)) for step in range(1, min_lines))
+        level = (at(0) == at(step) for step in range(-min_lines, min_lines))
+        is_cut = reduce(and_, lowest) | reduce(and_, level, line % min_lines == 0)
+        return (line == 0) | (line.between(min_lines, F.size(rolled) - min_lines) & is_cut)
 
     return F.filter(_line_numbers(rolled), starts_chunk)
 
@@ -145,52 +183,98 @@ def _chunk_starts(rolled: Column, min_lines: int) -> Column:
 def _suspects(chunks: DataFrame) -> DataFrame:
     """Per document, its `chunks` whose digest repeats, with the parts to compare them in.
 
-    The copies of a digest are spread over parts. Its earliest chunk goes to all of them.
+    The copies of a digest are spread over parts. Its earliest chunk goes to all of them. A chunk
+    keeps its reach only on a side where the repeat may end, so a long repeat is compared once.
     """
     most_parts = _PARTS_PER_TASK * shuffle_partitions(chunks.sparkSession)
     place = _place()
     digests = chunks.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min(place).alias("earliest")
+        F.count("*").alias("copies"),
+        F.min(F.struct(place.alias("place"), *_SIDES)).alias("earliest"),
+        *(_always_equal(side).alias(f"same_{side}") for side in _SIDES),
     )
     repeated = lookup(chunks, materialize(digests.where("copies > 1")), ["digest"], "key")
     parts = F.least(F.ceil(F.col("copies") / _COPIES_PER_PART), F.lit(most_parts))
-    own_part, is_earliest = F.pmod(F.xxhash64("key", "first"), parts), place == F.col("earliest")
+    own_part = F.pmod(F.xxhash64("key", "first"), parts)
+    is_earliest = place == F.col("earliest.place")
+
+    def reach(side: str) -> Column:
+        as_earliest = F.col(side) == F.col("earliest")[side]
+        goes_on = F.when(is_earliest, F.col(f"same_{side}")).otherwise(as_earliest)
+        return F.when(goes_on, 0).otherwise(F.col(f"reach_{side}")).alias(f"reach_{side}")
+
     suspect = F.struct(
         "first",
         "last",
         "digest",
+        *map(reach, _SIDES),
         F.when(is_earliest, 0).otherwise(own_part).alias("from_part"),
         F.when(is_earliest, parts - 1).otherwise(own_part).alias("to_part"),
     )
     return repeated.groupBy("key").agg(F.collect_set(suspect).alias("chunks"))
 
 
+def _always_equal(name: str) -> Column:
+    return (F.count(name) == F.count("*")) & (F.min(name) == F.max(name))
+
+
 def _later_copies(suspected: DataFrame) -> DataFrame:
-    """Per document, the suspects that have the very bytes of an earlier chunk."""
+    """Per document, the suspects that have the very bytes of an earlier chunk.
 
-    def with_body(chunk: Column) -> Column:
-        body = _joined(F.col("lines"), F.sequence(chunk["first"], chunk["last"]))
-        return chunk.withField("body", body.cast("binary"))
+    Each comes with the `top` and `bottom` line of what it has in common with that chunk's text.
+    """
+    lines = F.col("lines")
+
+    def outward(chunk: Column, side: str) -> Column:
+        edge, step = _SIDES[side]
+        return F.transform(
+            F.array_repeat(chunk[edge], chunk[f"reach_{side}"]),
+            lambda line, passed: _comparable(lines[line + step * (passed + 1)]),
+        ).alias(side)
+
+    def with_bytes(chunk: Column) -> Column:
+        body = _joined(lines, F.sequence(chunk["first"], chunk["last"]))
+        around = F.struct(*(outward(chunk, side) for side in _SIDES))
+        return chunk.withField("body", body.cast("binary")).withField("around", around)
+
+    def outermost(side: str) -> Column:
+        edge, step = _SIDES[side]
+        equal = F.zip_with(f"around.{side}", f"original.{side}", F.equal_null)
+        shared = F.array_position(F.array_append(equal, False), False).cast("int") - 1
+        return F.col(edge) + step * shared
 
     place, same_bytes = _place(), Window.partitionBy("digest", "part", "body")
+    compared = {
+        "is_later": place > F.min(place).over(same_bytes),
+        "original": F.min_by("around", place).over(same_bytes),
+    }
+    repeat = F.struct("first", outermost("above").alias("top"), outermost("below").alias("bottom"))
     return (
         evaluate_once(suspected, {"lines": F.split("text", _LINE_BREAK)})
-        .select("key", F.inline(F.transform("chunks", with_body)))
+        .select("key", F.inline(F.transform("chunks", with_bytes)))
         .withColumn("part", F.explode(F.sequence("from_part", "to_part")))
-        .withColumn("is_later", place > F.min(place).over(same_bytes))
+        .withColumns(compared)
         .where("is_later")
         .groupBy("key")
-        .agg(F.collect_set(F.struct("first", "last")))
+        .agg(F.collect_set(repeat))
     )
 
 
+def _comparable(line: Column) -> Column:
+    """A line's bytes without the blank lines after it, or the SHA-256 of a long one."""
+    bare = F.substring_index(line, "\n", 1)
+    # No line holds a line break, so none can pass for a digest.
+    digest = F.concat(F.lit("\n"), F.sha2(bare, 256))
+    return F.when(F.octet_length(bare) > _LONG_LINE_BYTES, digest).otherwise(bare).cast("binary")
+
+
 def _place() -> Column:
     """Orders all chunks of the corpus."""
     return F.struct(F.isnull("key.id").alias("unnamed"), "key.id", "key.hash", "first")
 
 
 def _without(lines: Column, chunks: Column) -> Column:
-    gone = F.flatten(F.transform(chunks, lambda chunk: F.sequence(chunk["first"], chunk["last"])))
+    gone = F.flatten(F.transform(chunks, lambda chunk: F.sequence(chunk["top"], chunk["bottom"])))
     return _joined(lines, F.array_except(_line_numbers(lines), gone))
 
 
