@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import values
 from tests.llm.corpus import frame, prose, words
+from tillstar.llm import linking
 from tillstar.llm.linking import first_reached_from, groups_of
 from tillstar.llm.minhash import Resemblance
 from tillstar.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
@@ -46,6 +47,24 @@ def test_components_equal_those_of_comparing_all_pairs(spark, length, block_size
     assert values(marked, "doc_id", "n_shingles", "component_id") == brute_force(rows, length)
 
 
+def test_texts_of_a_long_chain_meet_only_their_neighbours(spark, monkeypatch):
+    # Every hundredth step is too long for a link, though sketches cannot tell.
+    road, starts = words(6000, 1), [9 * step + 4 * (step // 100) for step in range(600)]
+    random.Random(0).shuffle(starts)
+    rows = [(doc_id, " ".join(road[start : start + 100])) for doc_id, start in enumerate(starts)]
+    connect, texts_sent = linking._connect, []
+
+    def counting(dealt, test_for):
+        if "text" in dealt.columns:
+            texts_sent.append(dealt.count())
+        return connect(dealt, test_for)
+
+    monkeypatch.setattr(linking, "_connect", counting)
+    marked = mark_near_duplicates(frame(spark, rows), Resemblance(), block_size=16)
+    assert values(marked, "doc_id", "n_shingles", "component_id") == brute_force(rows, 5)
+    assert marked.where("kept").count() == 6 and sum(texts_sent) < 10 * len(rows)
+
+
 def test_shared_boilerplate_makes_no_bucket_and_hides_no_link(spark):
     boilerplate = prose(160, 1)
     rows = [(doc_id, f"{boilerplate} {prose(25, 10 + doc_id)}") for doc_id in range(400)]

@@ -4,6 +4,9 @@ Within a block, one member at a time is tested against those not yet reached, so
 copies takes one test per member. A group too large for one block is split. A few of its members,
 the anchors, go to every block, and all that connects to them is connected already. Only the
 remaining members, the strays, must still meet those of other blocks.
+
+In a group that sprawls, as a long chain of revisions does, nearly all members are strays. Such a
+group can be searched again in the small neighbourhoods that it was put together from.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,8 +23,13 @@ from tillstar.storage.scratch import materialize
 # Says for two arrays of row numbers which of their pairs are linked.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+_LINKS = "group long, node long, root long, split boolean, stray boolean"
+
 _ANCHORS = 8
 
+# A group sprawls if its strays fill more blocks than this.
+_FEW_STRAY_BLOCKS = 4
+
 
 def in_blocks(memberships: DataFrame, block_size: int, weight: Column | None = None) -> DataFrame:
     """The rows of `group` and `node` that are not alone, with their group's `members` and `blocks`.
@@ -35,23 +43,51 @@ def in_blocks(memberships: DataFrame, block_size: int, weight: Column | None = N
     return salted_join(memberships.select("group", "node"), shared, ["group"], "node")
 
 
-def spanning_links(members: DataFrame, test_for: Callable[[pa.Table], PairTest]) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    test_for: Callable[[pa.Table], PairTest],
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Pairs of `node` and `root` that connect just what all linked pairs within groups would.
 
     `members` are rows of `in_blocks`, with whatever further columns the test needs. They are read
-    again if there are strays.
+    again if there are strays. A link is `split` if its group took several blocks.
+
+    `regroup` gets the `group` and `node` of all members of the groups that sprawl. It gives them
+    back as members of smaller groups, of which every linked pair must share one.
     """
     blocks = F.col("blocks")
     spacing = F.ceil(F.col("members") / _ANCHORS)
     is_anchor = (blocks > 1) & (F.pmod(F.xxhash64("group", "node"), spacing) == 0)
     placed = F.when(F.col("anchor"), _every(blocks)).otherwise(F.array(_one_of(blocks)))
     dealt = members.withColumn("anchor", is_anchor).withColumn("block", F.explode(placed))
-    links = materialize(_connect(dealt, test_for))
-
-    strays = links.where("stray").select("group", "node")
-    if not strays.isEmpty():
-        links = links.union(materialize(_connect(_tiles(members, strays), test_for)))
-    return links.select("node", "root")
+    anchored = materialize(_connect(dealt, test_for))
+    links = anchored.select("node", "root", "split")
+
+    strays = anchored.where("stray").select("group", "node")
+    if strays.isEmpty():
+        return links
+    unsettled = _with_stray_blocks(members, strays)
+    if regroup:
+        sprawls = F.col("stray_blocks") > _FEW_STRAY_BLOCKS
+        sprawling = unsettled.where(sprawls).select("group", "node")
+        if not sprawling.isEmpty():
+            links = links.union(spanning_links(regroup(sprawling), test_for))
+            unsettled = unsettled.where(~sprawls)
+    tiled = materialize(_connect(_tiles(unsettled, strays), test_for))
+    return links.union(tiled.select("node", "root", F.lit(True)))
+
+
+def neighbourhoods(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Cut some of the `groups_of(links)` into overlapping groups that part no linked pair.
+
+    Two linked nodes that met in a single block got the same root, so the nodes of each root are a
+    neighbourhood. Those of a split group may never have met, and so stay together.
+    """
+    # Nodes are not negative, so the two kinds of neighbourhood never share a number.
+    group = F.when(F.col("split"), -1 - F.col("group")).otherwise(F.col("root"))
+    ends = F.explode(F.array("node", "root"))
+    return links.join(members, "node").select(group, ends).toDF("group", "node").distinct()
 
 
 def groups_of(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
@@ -61,7 +97,7 @@ def groups_of(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     that it is linked to. Each task then reduces its share of the links between such leaders to
     stars, and only those go through the iterative search.
     """
-    links = materialize(links.distinct())
+    links = materialize(links.select("node", "root").distinct())
     ends = links.union(links.select("root", "root")).groupBy("node")
     leaders = materialize(ends.agg(F.min("root").alias("leader")))
     led = salted_join(links, leaders.toDF("root", "other"), ["root"], "node").join(leaders, "node")
@@ -115,17 +151,21 @@ def _every(blocks: Column) -> Column:
     return F.sequence(F.lit(0), blocks - 1)
 
 
+def _with_stray_blocks(members: DataFrame, strays: DataFrame) -> DataFrame:
+    """The members of the groups that have strays, with the number of blocks that these fill."""
+    counts = materialize(strays.groupBy("group").count())
+    counted = salted_join(members.where("blocks > 1"), counts, ["group"], "node")
+    return counted.withColumn("stray_blocks", F.expr("ceil(count / members * blocks)"))
+
+
 def _tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
     """Put each block of a group's strays together with each block of its members."""
-    counts = materialize(strays.groupBy("group").count())
-    blocks = F.col("blocks")
-    stray_blocks = F.ceil(F.col("count") / F.col("members") * blocks)
+    blocks, stray_blocks = F.col("blocks"), F.col("stray_blocks")
     as_member = F.transform(_every(stray_blocks), lambda across: across * blocks + _one_of(blocks))
     as_stray = F.transform(_every(blocks), lambda down: _one_of(stray_blocks) * blocks + down)
     tiles = F.when(F.col("stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
     return (
-        salted_join(members.where("blocks > 1"), counts, ["group"], "node")
-        .join(strays.withColumn("stray", F.lit(True)), ["group", "node"], "left")
+        members.join(strays.withColumn("stray", F.lit(True)), ["group", "node"], "left")
         .withColumn("block", F.explode(tiles))
         .withColumns({"anchor": F.lit(False), "blocks": F.lit(1)})
     )
@@ -136,17 +176,17 @@ def _connect(dealt: DataFrame, test_for: Callable[[pa.Table], PairTest]) -> Data
         for rows, block in _whole_blocks(batches):
             test, numbers = test_for(rows), np.arange(len(block))
             root = first_reached_from(block, numbers, test)
-            anchor = rows["anchor"].to_numpy()
+            anchor, split = rows["anchor"].to_numpy(), rows["blocks"].to_numpy() > 1
             hub = _hubs(block, np.flatnonzero(anchor), test)[block]
-            stray = (rows["blocks"].to_numpy() > 1) & ~anchor & ((hub < 0) | (root != root[hub]))
+            stray = split & ~anchor & ((hub < 0) | (root != root[hub]))
             found = rows.select(["group", "node"]).append_column("root", rows["node"].take(root))
-            found = found.append_column("stray", pa.array(stray))
+            found = found.append_column("split", [split]).append_column("stray", [stray])
             yield from found.filter(stray | (root != numbers)).to_batches()
 
     # Ranges give each task about as many rows, where a hash would heap up the large blocks.
     ranged = dealt.repartitionByRange("group", "block")
     in_order = ranged.sortWithinPartitions("group", "block", "node")
-    return in_order.mapInArrow(search, "group long, node long, root long, stray boolean")
+    return in_order.mapInArrow(search, _LINKS)
 
 
 def _hubs(block: np.ndarray, anchors: np.ndarray, test: PairTest) -> np.ndarray:

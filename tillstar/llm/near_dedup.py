@@ -7,6 +7,7 @@
 
 So a text is fetched once, not once per band or per partner, and pairs are never listed. Where more
 nodes share a band than fit into a block, these crowded nodes meet by their rare shingles instead.
+Where a cluster is a long chain, each text is confirmed only against its neighbours.
 """
 
 from functools import cache, partial
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import free_names
-from tillstar.llm.linking import PairTest, groups_of, in_blocks, spanning_links
+from tillstar.llm.linking import PairTest, groups_of, in_blocks, neighbourhoods, spanning_links
 from tillstar.llm.minhash import SIGNATURE, Resemblance
 from tillstar.llm.prefix_filter import rare_shingle_buckets
 from tillstar.llm.workers import text_function, valid_text
@@ -56,7 +57,7 @@ def mark_near_duplicates(
         nodes = materialize(firsts.withColumn("node", F.monotonically_increasing_id()))
 
         links, candidates = _candidates(nodes, texts, resemblance, block_size)
-        components = groups_of(_confirmed(groups_of(links), candidates, resemblance, block_size))
+        components = groups_of(_confirmed(links, candidates, resemblance, block_size))
 
         members = materialize(components.join(nodes.select("node", "digest", "doc_id"), "node"))
         names = materialize(members.groupBy("group").agg(F.min("doc_id").alias("lowest")))
@@ -115,13 +116,21 @@ def _candidates(
 
 
 def _confirmed(
-    clusters: DataFrame, candidates: DataFrame, resemblance: Resemblance, block_size: int
+    links: DataFrame, candidates: DataFrame, resemblance: Resemblance, block_size: int
 ) -> DataFrame:
-    sized = materialize(clusters.join(candidates.select("node", "n_shingles"), "node"))
-    weight = F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))
-    places = in_blocks(sized, block_size * _USUAL_SHINGLES, weight)
-    members = places.join(candidates.select("node", "sketch", "text"), "node")
-    return spanning_links(materialize(members), partial(_exact_test, resemblance))
+    """Links that connect just the near duplicates among what the sketches' `links` connect."""
+
+    def with_texts(groups: DataFrame) -> DataFrame:
+        sized = materialize(groups.join(candidates.select("node", "n_shingles"), "node"))
+        weight = F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))
+        places = in_blocks(sized, block_size * _USUAL_SHINGLES, weight)
+        return materialize(places.join(candidates.select("node", "sketch", "text"), "node"))
+
+    return spanning_links(
+        with_texts(groups_of(links)),
+        partial(_exact_test, resemblance),
+        regroup=lambda sprawling: with_texts(neighbourhoods(sprawling, links)),
+    )
 
 
 def _sketch_test(resemblance: Resemblance, rows: pa.Table) -> PairTest:
