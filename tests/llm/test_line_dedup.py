@@ -62,6 +62,12 @@ def test_a_line_that_is_said_over_and_over_is_cut_down(spark):
         assert text in [joined(head, [PASSAGE[doc]] * left, tail) for left in range(1, 5)]
 
 
+def test_a_short_line_is_cut_down_once_its_repeats_fill_two_chunks(spark):
+    texts = cleaned(spark, [(1, joined(["yes"] * 15)), (2, joined(["buy now"] * 500))])
+    assert texts[1] == joined(["yes"] * 15)
+    assert texts[2] in [joined(["buy now"] * left) for left in range(1, 13)]
+
+
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(3, 3), Chunking(1, 2, digest_bits=3)])
 def test_every_line_stays_in_the_first_text_that_holds_it(spark, chunking):
     chance, stock, rows = random.Random(1), lines(300, seed=2), []
@@ -113,9 +119,8 @@ def test_a_very_long_text_loses_its_own_repeats(spark):
 
 
 def test_the_corpus_is_shuffled_once(spark, as_if_large):
-    docs = frame(
-        spark, [(doc, joined(PASSAGE)) for doc in range(3)]
-    ).withColumn("lang", F.lit("xx"))
+    rows = [(doc, joined(PASSAGE)) for doc in range(3)]
+    docs = frame(spark, rows).withColumn("lang", F.lit("xx"))
     result = remove_repeated_chunks(materialize(docs))
     result.collect()
     assert "ReusedExchange [doc_id" in plan(result)

@@ -112,7 +112,7 @@ def cut_into_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     rows = rows.where(F.size(lines) >= chunking.min_lines)
     rows = evaluate_once(rows, {"hashes": F.transform(lines, lambda line: F.xxhash64(line))})
     rows = evaluate_once(rows, {"rolled": _rolling_hashes(F.col("hashes"), chunking.window)})
-    rows = evaluate_once(rows, {"starts": _chunk_starts(F.col("rolled"), chunking.min_lines)})
+    rows = evaluate_once(rows, {"starts": _chunk_starts(lines, F.col("rolled"), chunking)})
 
     def end(number: Column) -> Column:
         return F.coalesce(F.get(starts, number + 1), F.size(lines))
@@ -161,12 +161,13 @@ def _rolling_hashes(hashes: Column, window: int) -> Column:
     return F.transform(hashes, rolled)
 
 
-def _chunk_starts(rolled: Column, min_lines: int) -> Column:
+def _chunk_starts(lines: Column, rolled: Column, chunking: Chunking) -> Column:
     """Line 0 and the local minima of the rolling hash, which lie at least `min_lines` apart.
 
     Where one line is repeated over and over, the hash is level and has no minimum. Such a stretch
-    is cut at even steps, which give the same chunks wherever they begin.
+    is cut at even steps that just fill `min_bytes`, and give the same chunks wherever they begin.
     """
+    min_lines = chunking.min_lines
 
     def starts_chunk(line: Column) -> Column:
         def at(step: int) -> Column:
@@ -174,7 +175,9 @@ def _chunk_starts(rolled: Column, min_lines: int) -> Column:
 
         lowest = ((at(0) < at(-step)) & (at(0) <= at(step)) for step in range(1, min_lines))
         level = (at(0) == at(step) for step in range(-min_lines, min_lines))
-        is_cut = reduce(and_, lowest) | reduce(and_, level, line % min_lines == 0)
+        filling = F.ceil((chunking.min_bytes + 1) / (F.octet_length(lines[line]) + 1))
+        in_step = line % F.greatest(filling, F.lit(min_lines)) == 0
+        is_cut = reduce(and_, lowest) | (reduce(and_, level) & in_step)
         return (line == 0) | (line.between(min_lines, F.size(rolled) - min_lines) & is_cut)
 
     return F.filter(_line_numbers(rolled), starts_chunk)
