@@ -208,7 +208,5 @@ class _Splitter(HTMLParser):
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = _DESCRIPTIVE_NAME.sub(
-        "", f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-    )
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))}

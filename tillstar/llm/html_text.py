@@ -67,10 +67,8 @@ class BlockRules:
         """For each block, whether it is main text."""
         article = self._marked_article(blocks) or self._unmarked_article(blocks)
         blocks = [
-            one if one.in_article == (place in article) else replace(
-                one, in_article=place in article
-            )
-            for place, one in enumerate(blocks)
+            one if one.in_article == (at in article) else replace(one, in_article=at in article)
+            for at, one in enumerate(blocks)
         ]
         labels = [self.judge_alone(block) for block in blocks]
         if article:

@@ -71,9 +71,8 @@ def count_holders(
                 np.add.at(holders, shared.value(text.as_py()), 1)
         yield pa.record_batch({"bucket": np.flatnonzero(holders), "texts": holders[holders > 0]})
 
-    tables = texts.select(
-        valid_text("text").alias("text")
-    ).mapInArrow(count, "bucket long, texts long")
+    readable = texts.select(valid_text("text").alias("text"))
+    tables = readable.mapInArrow(count, "bucket long, texts long")
     summed = tables.groupBy("bucket").sum("texts").toArrow()
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size + 1)
 
