@@ -65,6 +65,17 @@ def test_texts_of_a_long_chain_meet_only_their_neighbours(spark, monkeypatch):
     assert marked.where("kept").count() == 6 and sum(texts_sent) < 10 * len(rows)
 
 
+def test_neighbourhoods_lose_no_link_where_a_chain_leaves_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_FEW_STRAY_BLOCKS", 0)
+    road = words(400, 2)
+    cloud = [edited(road[:100], seed % 11, seed) for seed in range(10, 110)]
+    twins = [edited(one, 1, seed) for seed, one in enumerate(cloud[::4], 1000)]
+    chain = [road[start : start + 100] for start in range(0, 300, 9)]
+    rows = list(enumerate(map(" ".join, [*chain[::-1], *cloud, *twins])))
+    marked = mark_near_duplicates(frame(spark, rows), Resemblance(2), block_size=12)
+    assert values(marked, "doc_id", "n_shingles", "component_id") == brute_force(rows, 2)
+
+
 def test_shared_boilerplate_makes_no_bucket_and_hides_no_link(spark):
     boilerplate = prose(160, 1)
     rows = [(doc_id, f"{boilerplate} {prose(25, 10 + doc_id)}") for doc_id in range(400)]

@@ -27,8 +27,9 @@ _LINKS = "group long, node long, root long, split boolean, stray boolean"
 
 _ANCHORS = 8
 
-# A group sprawls if its strays fill more blocks than this.
-_FEW_STRAY_BLOCKS = 4
+# A group sprawls if its strays fill more blocks than this. Tiles copy a member once per such block,
+# and it may lie in about as many neighbourhoods, so regrouping does not pay for fewer.
+_FEW_STRAY_BLOCKS = 16
 
 
 def in_blocks(memberships: DataFrame, block_size: int, weight: Column | None = None) -> DataFrame:
