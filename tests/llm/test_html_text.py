@@ -64,6 +64,39 @@ def test_an_unmarked_article_is_told_from_notices_and_comments_by_its_title():
     assert paragraphs(html) == ["Flood", "It began.", LONG, KEYWORDS, LONG]
 
 
+@pytest.mark.parametrize("between", ["", LINKS, f"<div class=ad>{CHATTER}</div>"])
+@pytest.mark.parametrize("text", [LONG, SENTENCE, "川は夜のうちに増水した。" * 20], ids=len)
+def test_an_unmarked_article_keeps_all_its_sibling_sections(text, between):
+    headings = ["<h1>Flood</h1>", "<h2>Later</h2>", "<h2>Today</h2>"]
+    html = between.join(f"<section>{heading}<p>{text}</section>" for heading in headings)
+    whole = ["Flood", text, "Later", text, "Today", text]
+    assert paragraphs(html) == whole
+    assert paragraphs(f"{LINKS}<div>{html}</div><div><h3>More</h3>{LINKS}<p>Follow us") == whole
+
+
+@pytest.mark.parametrize("counter", ["", "<div><h4>3 comments</h4></div>"])
+def test_a_long_lead_does_not_cut_off_the_body(counter):
+    html = f"""{LINKS}<div><h1>Flood</h1><p>{LONG}{counter}</div>
+        <div><p>{LONG}<p>{KEYWORDS}<p>{LONG}<p>The end.</div>{LINKS}"""
+    assert paragraphs(html) == ["Flood", LONG, LONG, KEYWORDS, LONG, "The end."]
+
+
+def test_sections_before_the_longest_one_are_kept():
+    html = f"<div><p>{LONG}</div>{LINKS}<div><h2>Later</h2><p>{LONG}<p>{LONG}</div>"
+    assert paragraphs(html) == [LONG, "Later", LONG, LONG]
+
+
+def test_running_text_is_kept_in_a_sibling_section_that_is_full_of_links():
+    html = f"<div><h1>Flood</h1><p>{SENTENCE}<p>{SENTENCE}</div><div><p>{LONG}{LINKS * 20}</div>"
+    assert paragraphs(html) == ["Flood", SENTENCE, SENTENCE, LONG]
+
+
+def test_an_unmarked_article_goes_on_after_comments_that_are_set_into_it():
+    html = f"""<div><h1>Flood</h1><p>{LONG}</div><div><h2>Comments</h2><p>{CHATTER}</div>
+        <div><h2>Later</h2><p>{LONG}</div>"""
+    assert paragraphs(html) == ["Flood", LONG, "Later", LONG]
+
+
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
 def test_furniture_goes_however_much_it_reads_like_text(wrapper):
     html = f"""<title>{CHATTER}</title><style>p {{}}</style><body class="has-sidebar">

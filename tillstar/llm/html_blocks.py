@@ -105,6 +105,11 @@ def split_into_blocks(html: str) -> list[Block]:
     return splitter.blocks
 
 
+def announces_comments(heading: int, text: str) -> bool:
+    """Whether a block of this heading level and text stands above readers' comments."""
+    return heading > 1 and bool(_COMMENTS_HEADING.fullmatch(text))
+
+
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -156,7 +161,7 @@ class _Splitter(HTMLParser):
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             within = self._path[-1]
             heading = min((int(tag[1]) for tag in HEADINGS if self._open[tag]), default=0)
-            if heading > 1 and _COMMENTS_HEADING.fullmatch(text):
+            if announces_comments(heading, text):
                 within.furniture = self._path[-2].furniture = True
             # Of an article's own header only the title belongs to its text.
             in_header = self._open["header"] > 0 and not (heading and within.article)

@@ -9,12 +9,12 @@ furniture both come in runs.
 import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillstar.llm.html_blocks import Block, split_into_blocks
+from tillstar.llm.html_blocks import Block, announces_comments, split_into_blocks
 from tillstar.llm.workers import text_function
 
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
@@ -32,8 +32,8 @@ STOP_WORDS = frozenset(
 
 _PUNCTUATION = string.punctuation + "«»“”‘’¿¡"
 
-# An unmarked article holds at least this share of its page's text, and a byline's worth of links at
-# most before its first paragraph.
+# The core of an unmarked article holds at least this share of its page's text, and a byline's worth
+# of links at most before its first paragraph.
 _MIN_ARTICLE_SHARE = 0.25
 _MAX_LEADING_LINKS = 2
 _TITLES_TRIED = 3
@@ -65,20 +65,27 @@ class BlockRules:
 
     def classify(self, blocks: Sequence[Block]) -> list[bool]:
         """For each block, whether it is main text."""
-        article = self._marked_article(blocks) or self._unmarked_article(blocks)
+        article, foreign = self._marked_article(blocks), set()
+        if article:
+            foreign = set(range(len(blocks))) - article
+        elif core := self._article_core(blocks):
+            # A guess only speaks for blocks. It takes a sign of their own to rule others out.
+            teasers = {at for at, one in enumerate(blocks) if one.in_article}
+            foreign = {*teasers, *self._preamble(blocks, core), *self._comments(blocks, core)}
+            foreign.difference_update(core)
+            article = self._widened(blocks, core, foreign)
         blocks = [
             one if one.in_article == (at in article) else replace(one, in_article=at in article)
             for at, one in enumerate(blocks)
         ]
-        labels = [self.judge_alone(block) for block in blocks]
-        if article:
-            labels = [label if block.in_article else BAD for block, label in zip(blocks, labels)]
-        if GOOD not in labels:
+        labels = [BAD if at in foreign else self.judge_alone(one) for at, one in enumerate(blocks)]
+        places = article or range(len(blocks))
+        if all(labels[place] != GOOD for place in places):
             # A page of short paragraphs has a main text too. Its likeliest block leads the others.
             likely = [
-                (label == NEAR_GOOD, len(block.text), -place)
-                for place, (block, label) in enumerate(zip(blocks, labels))
-                if label == NEAR_GOOD or (label == SHORT and block.in_article)
+                (labels[at] == NEAR_GOOD, len(blocks[at].text), -at)
+                for at in places
+                if labels[at] == NEAR_GOOD or (labels[at] == SHORT and blocks[at].in_article)
             ]
             if likely:
                 labels[-max(likely)[-1]] = GOOD
@@ -115,7 +122,7 @@ class BlockRules:
             places = [place for place in places if blocks[place].article_no not in linked]
         return set(places) if any(self._may_be_text(blocks[place]) for place in places) else set()
 
-    def _unmarked_article(self, blocks: Sequence[Block]) -> range:
+    def _article_core(self, blocks: Sequence[Block]) -> range:
         """The smallest element with a title, or else the longest block, and enough text."""
         usable = list(map(self._may_be_text, blocks))
         chars = [len(one.text) * (ok and not one.heading) for one, ok in zip(blocks, usable)]
@@ -139,6 +146,49 @@ class BlockRules:
                 return element
         return range(0)
 
+    def _widened(self, blocks: Sequence[Block], core: range, foreign: set[int]) -> range:
+        """The core, stretched over all sections of text around it and whatever lies between."""
+        texts = [core]
+        for section in _sections_around(blocks, core):
+            if self._is_text_section([blocks[at] for at in section if at not in foreign]):
+                texts.append(section)
+        return range(min(one.start for one in texts), max(one.stop for one in texts))
+
+    def _is_text_section(self, section: Sequence[Block]) -> bool:
+        """Poor in links as a whole, and either long or opened by a heading with text below it."""
+        own = [one for one in section if not one.in_furniture]
+        linked = sum(len(one.text) * one.link_density for one in own)
+        if linked > self.max_link_density * sum(len(one.text) for one in own):
+            return False
+        chars = sum(len(one.text) for one in own if self._may_be_text(one) and not one.heading)
+        is_headed = chars > 0 and own[0].heading > 1 and all(map(self._may_be_text, own[:2]))
+        return is_headed or chars >= self.long_length
+
+    def _preamble(self, blocks: Sequence[Block], core: range) -> list[int]:
+        """What precedes a main title and all headings, and is short or cut off by a menu."""
+        if all(blocks[place].heading != 1 for place in core):
+            return []
+        ahead = blocks[: core.start]
+        links = [one.link_density > self.max_link_density_in_article for one in ahead]
+        menu = max((at for at, pair in enumerate(pairwise(links)) if all(pair)), default=0)
+        unheaded = enumerate(
+            takewhile(lambda one: not (one.heading and self._may_be_text(one)), ahead)
+        )
+        return [at for at, one in unheaded if at < menu or len(one.text) < self.short_length]
+
+    def _comments(self, blocks: Sequence[Block], core: range) -> Iterator[int]:
+        """From the first of the readers' comments to the next heading that ranks with theirs."""
+        rank, begun = 0, False
+        for place, block in enumerate(blocks[core.start :], core.start):
+            if announces_comments(block.heading, block.text):
+                rank = block.heading
+            elif block.in_furniture:
+                begun |= rank > 0 and len(block.text) >= self.short_length
+            elif not begun or 0 < block.heading <= rank:
+                rank, begun = 0, False
+            if begun:
+                yield place
+
 
 def extract_main_text(
     pages: DataFrame, rules: BlockRules = BlockRules(), html_column: str = "html"
@@ -164,6 +214,18 @@ def _enclosing(blocks: Sequence[Block], place: int) -> Iterator[range]:
         yield range(first, last + 1)
 
 
+def _sections_around(blocks: Sequence[Block], core: range) -> Iterator[range]:
+    """The blocks of each sibling of the element `core`, and of each sibling of its ancestors."""
+    inner = core
+    for outer in _enclosing(blocks, core.start):
+        if len(outer) > len(inner):
+            depth = min(blocks[place].kinship for place in outer[1:])
+            starts = [place for place in outer[1:] if blocks[place].kinship == depth]
+            bounds = pairwise([outer.start, *starts, outer.stop])
+            yield from (range(start, stop) for start, stop in bounds if start not in inner)
+            inner = outer
+
+
 def _inherit(blocks: Sequence[Block], labels: Sequence[str]) -> Iterator[bool]:
     """An open block follows the neighbour that is closer kin to it; on a tie, the good one.
 
