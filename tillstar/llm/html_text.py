@@ -4,6 +4,10 @@ The first pass judges each block alone. Running text is long, rich in stop words
 furniture is the opposite, or says what it is in its markup. Short blocks give too little to go by.
 In the second pass they inherit the label of their nearest decided neighbours, since text and
 furniture both come in runs.
+
+By themselves these rules lose short articles and paragraphs with few stop words. So an article that
+the markup names is taken whole and alone, less its furniture and lists of links. Without such
+markup its extent is guessed and taken whole too, and the two passes decide on the blocks outside.
 """
 
 import string
