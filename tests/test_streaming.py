@@ -24,6 +24,7 @@ from tests.comparison import values
 from tillstar.cli import main
 from tillstar.operators.joins import HotKeys
 from tillstar.quality.feeds import ORDERS
+from tillstar.storage import files
 from tillstar.storage.tables import Load, Table
 from tillstar.streaming.jobs import fact_load
 from tillstar.streaming.loads import stream_customers, stream_facts
@@ -223,6 +224,29 @@ def test_rows_that_come_however_late_are_matched_or_reported(spark, inbox, targe
     assert values(matches.read(), *columns) == [(1, 101), (2, 2), (101, 2), (102, 1), (103, None)]
 
 
+def test_waiting_rows_are_read_by_day_and_once_after_a_replay(
+    spark, inbox, target, drain, monkeypatch
+):
+    def list_loads(session, folder, real=files.finished_folders):
+        listed.append(Path(folder).name)
+        return real(session, folder)
+
+    order_inbox, much_later, listed = f"{inbox}-orders", NOON + timedelta(days=60), []
+    matches = LineMatches(spark, target, inbox, order_inbox)
+    deliver(inbox, "feed_order_lines", [line("1", "1"), line("9", "1", received_at=much_later)])
+    deliver(order_inbox, "feed_orders", [order("1", "1")])
+    drain(matches.follow, crash_first=True)
+    now = matches.lines.clock()
+    opened = matches.lines.within(Period(now, now)).inputFiles()
+    assert values(spark.read.parquet(*opened).select("row_id").distinct()) == [(2,)]
+
+    monkeypatch.setattr(files, "finished_folders", list_loads)
+    deliver(order_inbox, "feed_orders", [order("9", "1", received_at=much_later)])
+    drain(matches.follow)
+    assert listed == ["reports"]
+    assert values(matches.read(), "line_row_id", "order_row_id") == [(1, 1), (2, 101)]
+
+
 def test_an_order_that_turns_hot_later_is_spread(
     spark, inbox, target, drain, as_if_large, monkeypatch
 ):

@@ -67,13 +67,23 @@ def list_files(spark: SparkSession, folder: str, suffix: str) -> list[FileInfo]:
 
 def finished_folders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders in which a Spark write ran to its end."""
-    system, pattern = locate(spark, join(literal(folder), "*", SUCCESS_MARKER))
-    markers = java_class(spark, _FILE_UTILITIES).stat2Paths(system.globStatus(pattern))
-    # As one text, the listing takes a single call into the JVM however long it is.
-    listing = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(markers)
+    listing = _matching_paths(spark, join(literal(folder), "*", SUCCESS_MARKER))
     return sorted(re.findall(f"([^/]+)/{SUCCESS_MARKER}", listing))
 
 
+def partition_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The rising values of the whole-number `column` by which `folder` is partitioned."""
+    listing = _matching_paths(spark, join(literal(folder), f"{column}=*"))
+    return sorted(map(int, re.findall(rf"/{column}=(-?\d+)[,}}]", listing)))
+
+
+def _matching_paths(spark: SparkSession, glob: str) -> str:
+    system, pattern = locate(spark, glob)
+    paths = java_class(spark, _FILE_UTILITIES).stat2Paths(system.globStatus(pattern))
+    # As one text, the listing takes a single call into the JVM however long it is.
+    return java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+
+
 def hand_over(spark: SparkSession, written: str, folder: str) -> None:
     """Move a part of a finished write to `folder`, and mark it there as a finished write itself.
 

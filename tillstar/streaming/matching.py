@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.calendar import seconds_since_year_one
 from tillstar.operators.concurrency import run_together
-from tillstar.operators.frames import empty_frame, local_frame, union_all
+from tillstar.operators.frames import cast_to, empty_frame, local_frame, union_all
 from tillstar.operators.joins import HotKeys, balanced_join, narrow_if_large
 from tillstar.quality.feeds import ORDER_LINES, ORDERS, Feed
 from tillstar.quality.rules import all_hold
@@ -23,6 +23,8 @@ from tillstar.storage import files
 from tillstar.storage.tables import Load, Table
 from tillstar.streaming.runner import StreamSettings, read_arrivals, start_stream
 
+_DAY_SECONDS = 86_400
+
 
 class Period(NamedTuple):
     """Whole seconds since the year 1, both ends included."""
@@ -34,44 +36,69 @@ class Period(NamedTuple):
         return Period(self.first - seconds, self.last + seconds)
 
 
+class Added(NamedTuple):
+    """What a micro-batch brought to one stream, and how far the stream had come before it."""
+
+    rows: DataFrame
+    period: Period | None
+    clock_before: int
+
+    @property
+    def clock(self) -> int:
+        return max(self.clock_before, self.period.last) if self.period else self.clock_before
+
+
 class Arrivals:
-    """The valid rows of one stream. Each load is named after its micro-batch and its period."""
+    """The valid rows of one stream, in Parquet partitioned by day.
+
+    A replayed micro-batch appends its rows again. Reading drops those copies, so the rows of a
+    micro-batch must differ in their `row_id`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
-        schema = f"row_id bigint, order_id bigint, moment decimal(18,6), {columns}"
-        self.table = Table(spark, path, schema)
+        self.spark = spark
+        self.path = path
+        self._schema = f"row_id bigint, order_id bigint, moment decimal(18,6), {columns}"
 
-    def add(self, rows: DataFrame, load: Load) -> None:
+    def add(self, rows: DataFrame, load: Load) -> Added:
         """Keep the rows of a micro-batch. Those without a `row_id` only move the clock."""
+        rows = cast_to(rows, self._schema).where("moment IS NOT NULL")
+        clock_before, period = self.clock(without=load), None
         first, last = rows.agg(F.floor(F.min("moment")), F.ceil(F.max("moment"))).first()
         if first is not None:
-            self.table.write(rows.where("row_id IS NOT NULL"), load.part(f"{first}-{last}"))
-
-    def added_by(self, load: Load) -> tuple[DataFrame, Period | None]:
-        others = self._periods(without=load)
-        own = {name: period for name, period in self._periods().items() if name not in others}
-        return self.table.read_loads(own), next(iter(own.values()), None)
+            period, day = Period(int(first), int(last)), F.floor(F.floor("moment") / _DAY_SECONDS)
+            dated = rows.withColumns({"load": F.lit(load.name), "day": day.cast("bigint")})
+            dated.hint("rebalance", "day").write.parquet(self.path, "append", partitionBy="day")
+        return Added(rows.where("row_id IS NOT NULL"), period, clock_before)
 
     def within(self, period: Period, without: Load | None = None) -> DataFrame:
-        """The rows of a period. The files of other periods are not opened."""
-        overlapping = [
-            name
-            for name, (first, last) in self._periods(without).items()
-            if first <= period.last and last >= period.first
-        ]
-        return self.table.read_loads(overlapping).where(F.col("moment").between(*period))
+        """The rows of a period. The files of other days are neither listed nor opened."""
+        first, last = (second // _DAY_SECONDS for second in period)
+        rows = self._read([day for day in self._days() if first <= day <= last], without)
+        wanted = F.isnotnull("row_id") & F.col("moment").between(*period)
+        return rows.where(wanted).distinct().drop("load")
 
     def clock(self, without: Load | None = None) -> int:
-        """How far the stream has come."""
-        return max((period.last for period in self._periods(without).values()), default=0)
-
-    def _periods(self, without: Load | None = None) -> dict[str, Period]:
-        parts = {name: name.rsplit("-", 2) for name in self.table.loads()}
-        return {
-            name: Period(int(first), int(last))
-            for name, (batch, first, last) in parts.items()
-            if not (without and batch == without.name)
-        }
+        """How far the stream has come. The newest day tells, unless all its rows are left out."""
+        days, newest = self._days(), 1
+        while days:
+            [last] = self._read(days[-newest:], without).agg(F.ceil(F.max("moment"))).first()
+            if last is not None:
+                return int(last)
+            days, newest = days[:-newest], 2 * newest
+        return 0
+
+    def _days(self) -> list[int]:
+        return files.partition_numbers(self.spark, self.path, "day")
+
+    def _read(self, days: list[int], without: Load | None) -> DataFrame:
+        schema = f"{self._schema}, load string"
+        if not days:
+            return empty_frame(self.spark, schema)
+        # Given the whole folder, Spark would list the files of all days before it prunes any.
+        folders = (files.literal(files.join(self.path, f"day={day}")) for day in days)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        return rows.where(F.col("load") != without.name) if without else rows
 
 
 class LineMatches:
@@ -137,31 +164,28 @@ class LineMatches:
 
     def _advance(self, arrived: DataFrame, load: Load) -> None:
         is_line = F.col("entity") == ORDER_LINES.entity
-        run_together(
+        lines, orders = run_together(
             self.spark,
             partial(self.lines.add, arrived.where(is_line), load),
             partial(self.orders.add, arrived.where(~is_line), load),
         )
-        reports = [empty_frame(self.spark, self.SCHEMA), self._run_out(load)]
-        lines, period = self.lines.added_by(load)
-        if period:
-            reports.append(self._pairs(lines, self.orders.within(period.widened(self._reach))))
-        orders, period = self.orders.added_by(load)
-        if period:
-            earlier_lines = self.lines.within(period.widened(self._reach), without=load)
-            reports.append(self._pairs(earlier_lines, orders))
+        reports = [empty_frame(self.spark, self.SCHEMA), self._run_out(lines, orders, load)]
+        if lines.period:
+            near_orders = self.orders.within(lines.period.widened(self._reach))
+            reports.append(self._pairs(lines.rows, near_orders))
+        if orders.period:
+            earlier_lines = self.lines.within(orders.period.widened(self._reach), without=load)
+            reports.append(self._pairs(earlier_lines, orders.rows))
         self._reports.write(union_all(reports), load)
 
-    def _run_out(self, load: Load) -> DataFrame:
+    def _run_out(self, lines: Added, orders: Added, load: Load) -> DataFrame:
         """The unmatched lines whose time ran out in this micro-batch, or before they came."""
-        before, now = (
-            min(self.lines.clock(without), self.orders.clock(without)) - self._patience
-            for without in (load, None)
-        )
-        own, period = self.lines.added_by(load)
+        before = min(lines.clock_before, orders.clock_before) - self._patience
+        now = min(lines.clock, orders.clock) - self._patience
         waiting = self.lines.within(Period(before, now), without=load)
-        due = waiting.union(own).where(F.col("moment") < now)
-        near = Period(min(before, period.first if period else now), now).widened(self._reach)
+        due = waiting.union(lines.rows).where(F.col("moment") < now)
+        oldest = min(before, lines.period.first if lines.period else now)
+        near = Period(oldest, now).widened(self._reach)
         matched = self._pairs(due, self.orders.within(near)).select("line_row_id").distinct()
         return due.withColumnRenamed("row_id", "line_row_id").join(matched, "line_row_id", "anti")
 
