@@ -59,7 +59,7 @@ def test_secret_findings(spark, sample):
     texts, rows = column(sample, "documents", "text"), jobs.secret_findings(spark, sample).collect()
     for row in rows:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, form, shortest in forms
             for match in re.finditer(form, texts[row.doc_id])
             if len(match[1]) >= shortest
