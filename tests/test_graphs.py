@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise, permutations
+from dataclasses import replace
+from itertools import combinations, islice, pairwise, permutations
 
 import numpy as np
 import pytest
 
 from tests.comparison import values
+from tests.event_log import logged
 from tillstar.operators.frames import local_frame, union_all
 from tillstar.operators.graphs import basket_pagerank, connected_components
 from tillstar.operators.itemsets import Baskets
@@ -46,6 +48,16 @@ def test_partner_counts(spark, contents, any_size):
     assert dict(baskets_of(spark, contents).partner_counts().collect()) == expected
 
 
+def test_no_task_counts_much_more_than_one_lot_of_pairs(spark, tmp_path):
+    # Of their 87,000 pairs, these baskets share only that of items 0 and 1.
+    rows = spark.range(6000).selectExpr("id div 30 AS b", "if(id % 30 < 2, id % 30, id) AS i")
+    baskets = replace(Baskets.of(rows, "b", "i"), pairs_per_task=4000)
+    with logged(spark, tmp_path) as log:
+        _, pairs = islice(baskets.frequent_sets(1), 2)
+        assert values(pairs.groupBy("baskets").count()) == [(1, 86_800), (200, 1)]
+    assert 0 < max(log.shuffled_rows()) < 9000
+
+
 def test_a_huge_basket_is_never_paired(spark):
     huge = spark.range(200_000).selectExpr("0L AS basket", "id AS item")
     small = spark.range(2, 6).selectExpr("id div 2 AS basket", "id % 2 AS item")

@@ -8,19 +8,24 @@ Pairing the items of a basket costs the square of its size, so that is avoided w
   only for the sets that the others have put forward.
 - For counting partners, items that lie in the same large baskets are paired as one.
 - What is left of a large basket is cut into tiles, whose combinations spread over the cluster.
+
+The pairs that remain are made and counted in lots of a fixed size, each by a task of its own.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import union_all
 from tillstar.operators.joins import HotKeys, balanced_join, lookup
-from tillstar.operators.sizes import shuffle_partitions
 from tillstar.storage.scratch import materialize
 
 TILE_SIZE = 256
+PAIRS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,7 @@ class Baskets:
     hot_baskets: HotKeys
     hot_items: HotKeys
     tile_size: int = TILE_SIZE
+    pairs_per_task: int = PAIRS_PER_TASK
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str, tile_size: int = TILE_SIZE) -> "Baskets":
@@ -49,7 +55,7 @@ class Baskets:
         items = materialize(counted.where(F.col("baskets") >= min_baskets))
         yield items.select(F.array("item").alias("items"), "baskets")
 
-        members = self._with_tiles(balanced_join(self.members, items, self.hot_items, "semi"))
+        members = self.with_tiles(balanced_join(self.members, items, self.hot_items, "semi"))
         in_large = materialize(members.where("tiles > 1"))
         place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("tiles"), "basket"))
         largest = in_large.withColumn("place", place).where(F.col("place") < min_baskets)
@@ -62,14 +68,16 @@ class Baskets:
         )
         while True:
             # Two frequent sets of a basket that differ only in their last item make a candidate.
-            longer = self._combine(found, ["prefix"], "spared").selectExpr(
+            pairs, lots = self._combine(found, ["prefix"], "spared")
+            longer = pairs.selectExpr(
+                "lot",
                 "basket",
                 "tiles",
                 "concat(prefix, array(low.item)) AS prefix",
                 "high.item AS item",
                 "array_union(low.spared, high.spared) AS spared",
             )
-            counts = longer.groupBy("prefix", "item", "spared").agg(F.count("*").alias("baskets"))
+            counts = _tally(longer, lots, "prefix", "item", "spared")
             hopeful = materialize(counts.where(F.col("baskets") + F.size("spared") >= min_baskets))
             frequent = _count_spared(hopeful, in_large).where(F.col("baskets") >= min_baskets)
             yield frequent.selectExpr("concat(prefix, array(item)) AS items", "baskets")
@@ -80,7 +88,7 @@ class Baskets:
 
     def partner_counts(self) -> DataFrame:
         """For each `item`, the number of other items that share a basket with it, as `partners`."""
-        members = self._with_tiles(self.members)
+        members = self.with_tiles(self.members)
         in_large = members.where("tiles > 1")
         # Items that lie in the same large baskets are of one `kind`, which two checksums tell.
         checksums = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2))
@@ -88,22 +96,24 @@ class Baskets:
         sizes = materialize(kinds.groupBy("kind").agg(F.count("*").alias("n")))
         placed = balanced_join(in_large, kinds, self.hot_items)
         placed = placed.selectExpr("basket", "tiles", "kind AS item").distinct()
-        meeting = self._combine(placed, []).selectExpr("low.item AS low", "high.item AS high")
-        meeting = materialize(
-            meeting.distinct().selectExpr("stack(2, low, high, high, low) AS (own, kind)")
-        )
+        pairs, lots = self._combine(placed, [])
+        pairs = pairs.selectExpr("lot", "low.item AS low", "high.item AS high")
+        meeting = _tally(pairs, lots, "low", "high")
+        meeting = materialize(meeting.selectExpr("stack(2, low, high, high, low) AS (own, kind)"))
         reached = lookup(meeting, sizes, ["kind"], "own").select("own", "n")
         reach = sizes.selectExpr("kind", "n - 1 AS n").union(reached).groupBy("kind")
         through_large = lookup(kinds, reach.agg(F.sum("n").alias("n")), ["kind"], "item")
 
         in_small = balanced_join(members.where("tiles = 1"), kinds, self.hot_items, "left")
-        pairs = self._combine(in_small, [], "kind").selectExpr(
-            "low.item AS low", "high.item AS high", "low.kind AS own", "high.kind AS kind"
+        pairs, lots = self._combine(in_small, [], "kind")
+        pairs = pairs.selectExpr(
+            "lot", "low.item AS low", "high.item AS high", "low.kind AS own", "high.kind AS kind"
         )
-        unlike = pairs.where("own != kind").distinct()
+        unlike = _tally(pairs.where("own != kind"), lots, "low", "high", "own", "kind")
         hot_kinds = HotKeys(unlike, ["own", "kind"], ["low", "high"], exploded=True)
-        new = pairs.where("own IS NULL OR kind IS NULL").select("low", "high").distinct()
-        new = new.union(balanced_join(unlike, meeting, hot_kinds, "anti").select("low", "high"))
+        new = _tally(pairs.where("own IS NULL OR kind IS NULL"), lots, "low", "high")
+        if not kinds.isEmpty():
+            new = new.union(balanced_join(unlike, meeting, hot_kinds, "anti").select(*new.columns))
         counted = (
             self.members.selectExpr("item", "0L AS n")
             .union(through_large.select("item", "n"))
@@ -111,39 +121,60 @@ class Baskets:
         )
         return counted.groupBy("item").agg(F.sum("n").alias("partners"))
 
-    def _with_tiles(self, members: DataFrame) -> DataFrame:
+    def with_tiles(self, members: DataFrame) -> DataFrame:
         """Add the number of `tiles` of each member's basket. A large basket has more than one."""
-        size = F.col("size")
-        large = self.sizes.where(size > self.tile_size).select(
-            "basket", F.ceil(size / self.tile_size).cast("int").alias("tiles")
-        )
+        tiles = F.ceil(F.col("size") / self.tile_size).cast("int")
+        large = self.large.select("basket", tiles.alias("tiles"))
         return balanced_join(members, large, self.hot_baskets, "left").fillna({"tiles": 1})
 
-    def _combine(self, members: DataFrame, within: list[str], *carried: str) -> DataFrame:
-        """The `low` and `high` member of each two that share a basket and the `within` columns."""
+    @cached_property
+    def large(self) -> DataFrame:
+        """The `sizes` above one tile. Once written, a few of them are joined without a shuffle."""
+        return materialize(self.sizes.where(F.col("size") > self.tile_size))
+
+    def _combine(
+        self, members: DataFrame, within: list[str], *carried: str
+    ) -> tuple[DataFrame, int]:
+        """The `low` and `high` member of each two that share a basket and the `within` columns.
+
+        The pairs are partitioned by their `lot`, and come with the number of lots.
+        """
         group = ["basket", "tiles", *within]
         tiled = members.groupBy(*group, F.pmod(F.hash("item"), F.col("tiles")).alias("tile")).agg(
             F.sort_array(F.collect_list(F.struct("item", *carried))).alias("members")
         )
-        tiles = materialize(tiled.where("size(members) > 1 OR tiles > 1"))
-        inside = tiles.selectExpr("*", "posexplode(members) AS (place, low)").selectExpr(
-            *group, "low", "explode(slice(members, place + 2, size(members))) AS high"
-        )
+        tiled = tiled.withColumn("size", F.size("members").cast("bigint"))
+        tiles = materialize(tiled.where("size > 1 OR tiles > 1"))
         split = tiles.where("tiles > 1")
         later = split.selectExpr(*group, "tile AS later_tile", "members AS others")
         earlier = split.where("tile < tiles - 1").selectExpr(
             "*", "explode(sequence(tile + 1, tiles - 1)) AS later_tile"
         )
-        # A fixed number of partitions, as these rows are small until they are exploded.
-        partitions = shuffle_partitions(members.sparkSession)
-        across = (
-            earlier.join(later, [*group, "later_tile"])
-            .repartition(partitions, *group, "tile", "later_tile")
-            .selectExpr(*group, "others", "explode(members) AS one")
-            .selectExpr(*group, "one", "explode(others) AS other")
-            .selectExpr(*group, "least(one, other) AS low", "greatest(one, other) AS high")
+        work = union_all([tiles, earlier.join(later, [*group, "later_tile"])])
+
+        # These rows are small until they are exploded, so their bytes cannot size the tasks.
+        [pair_count] = tiles.selectExpr("sum(size * (size * tiles - 1) / 2)").first()
+        cores = members.sparkSession.sparkContext.defaultParallelism
+        lots = max(cores, math.ceil((pair_count or 0) / self.pairs_per_task))
+        lot = F.pmod(F.hash(*group, "tile", "later_tile"), F.lit(lots))
+        partners = "coalesce(others, slice(members, place + 2, size(members)))"
+        pairs = (
+            work.select(*group, "members", "others", lot.alias("lot"))
+            .repartitionById(lots, F.col("lot"))
+            .selectExpr("*", "posexplode(members) AS (place, one)")
+            .selectExpr("lot", *group, "one", f"explode({partners}) AS other")
         )
-        return inside.unionByName(across)
+        low, high = "if(one.item < other.item, one, other)", "if(one.item < other.item, other, one)"
+        return pairs.selectExpr("lot", *group, f"{low} AS low", f"{high} AS high"), lots
+
+
+def _tally(pairs: DataFrame, lots: int, *keys: str) -> DataFrame:
+    """Each value of `keys` once, with its number of `baskets`. No task holds much over one lot.
+
+    A lot is counted where it is made, so the commonest pair is shuffled only once per lot.
+    """
+    counted = pairs.groupBy("lot", *keys).count().drop("lot")
+    return counted.repartition(lots, *keys).groupBy(*keys).agg(F.sum("count").alias("baskets"))
 
 
 def _count_spared(sets: DataFrame, in_large: DataFrame) -> DataFrame:
