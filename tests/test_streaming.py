@@ -21,6 +21,7 @@ from tests.builders import (
     stored_product,
 )
 from tests.comparison import values
+from tests.event_log import logged
 from tillstar.cli import main
 from tillstar.operators.joins import HotKeys
 from tillstar.quality.feeds import ORDERS
@@ -224,6 +225,23 @@ def test_rows_that_come_however_late_are_matched_or_reported(spark, inbox, targe
     assert values(matches.read(), *columns) == [(1, 101), (2, 2), (101, 2), (102, 1), (103, None)]
 
 
+def test_lone_lines_are_found_without_gathering_the_matched(spark, tmp_path, inbox, target, drain):
+    def on(day: int) -> dict:
+        return {"received_at": NOON + timedelta(days=day)}
+
+    order_inbox = f"{inbox}-orders"
+    matches = LineMatches(spark, target, inbox, order_inbox)
+    at_the_edges = [line("1", "1", **on(day)) for day in (-8, -7, 9, 10, 11)]
+    deliver(inbox, "feed_order_lines", at_the_edges + [line("1", "1")] * 2000)
+    deliver(order_inbox, "feed_orders", [order("1", "1", **on(day)) for day in (0, 1, 2, 18)])
+    matches.close_until(NOON + timedelta(days=18))
+    with logged(spark, tmp_path) as log:
+        drain(matches.follow)
+    assert values(matches.read().where("order_row_id IS NULL"), "line_row_id") == [(1,), (4,)]
+    # Each line is shuffled once, to the folder of its day.
+    assert 2000 < sum(log.shuffled_rows()) < 2500
+
+
 def test_waiting_rows_are_read_by_day_and_once_after_a_replay(
     spark, inbox, target, drain, monkeypatch
 ):

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.functions.calendar import seconds_since_year_one
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import cast_to, empty_frame, local_frame, union_all
-from tillstar.operators.joins import HotKeys, balanced_join, narrow_if_large
+from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrow_if_large
 from tillstar.quality.feeds import ORDER_LINES, ORDERS, Feed
 from tillstar.quality.rules import all_hold
 from tillstar.storage import files
@@ -186,8 +186,23 @@ class LineMatches:
         due = waiting.union(lines.rows).where(F.col("moment") < now)
         oldest = min(before, lines.period.first if lines.period else now)
         near = Period(oldest, now).widened(self._reach)
-        matched = self._pairs(due, self.orders.within(near)).select("line_row_id").distinct()
-        return due.withColumnRenamed("row_id", "line_row_id").join(matched, "line_row_id", "anti")
+        return self._unmatched(due, self.orders.within(near))
+
+    def _unmatched(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        """The lines that have no row of their order within reach, found without any pairing.
+
+        Of an order's rows in a span as long as the reach, the first or the last is within reach of
+        a line if any is. So two `moments` per span stand for them, however often the order came.
+        """
+        moment = F.col("moment")
+        span = moment - moment % self._reach if self._reach else moment
+        ends = F.array_distinct(F.array(F.min(moment), F.max(moment))).alias("ends")
+        spans = orders.groupBy("order_id", span).agg(ends)
+        seen = spans.groupBy("order_id").agg(F.flatten(F.collect_list("ends")).alias("moments"))
+        met = lookup(lines, seen, ["order_id"], "row_id", "left")
+        in_reach = F.exists("moments", lambda ordered_at: F.abs(moment - ordered_at) <= self._reach)
+        alone = met.where(~in_reach.eqNullSafe(True)).drop("moments")
+        return alone.withColumnRenamed("row_id", "line_row_id")
 
     def _pairs(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
         lines = lines.withColumnRenamed("row_id", "line_row_id")
