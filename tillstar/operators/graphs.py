@@ -1,12 +1,24 @@
 """Connected components and PageRank. Each pass starts from a written table."""
 
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.frames import union_all
 from tillstar.operators.itemsets import Baskets
 from tillstar.operators.joins import balanced_join, lookup
 from tillstar.storage.scratch import materialize
 
+# A block of this many members takes some 200 MB while it is summed.
+_MEMBERS_PER_BLOCK = 4_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each `node`, with its component's lowest node as `root`.
@@ -56,14 +68,39 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
 
     Gives the `strength` and `score` of each `item` that has an edge. No edge is ever listed: a
     pass sums over each basket and hands the sum back to its items, so it is linear in the members.
+    Baskets are dealt into blocks once and stay there. A pass moves only one value to and from each
+    block that holds an item. Large baskets are summed by joins instead, which can split them.
 
     With x = score / strength, PageRank solves (strength - damping * weights) x = teleport. That
     matrix is symmetric and positive definite, so conjugate gradients apply, and need far fewer
     passes than power iteration. Its inverse is not negative, so residuals within some share of the
     teleport term put every score within that share of the solution.
     """
-    shared = balanced_join(baskets.members, baskets.sizes.where("size > 1"), baskets.hot_baskets)
-    items = materialize(shared.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength")))
+    in_large = materialize(balanced_join(baskets.members, baskets.large, baskets.hot_baskets))
+    with _in_blocks(baskets) as (packed, blocks):
+        listed = packed.selectExpr("block", "size", "explode(items) AS item")
+        items = union_all([listed, in_large]).groupBy("item")
+        items = materialize(items.agg(F.sum(F.col("size") - 1).alias("strength")))
+        homes = listed.select("item", "block").distinct().groupBy("item")
+        homes = materialize(homes.agg(F.sort_array(F.collect_list("block")).alias("blocks")))
+        any_large = not in_large.isEmpty()
+
+        def neighbour_sums(values: DataFrame) -> DataFrame:
+            sums = _sums_in_blocks(packed, blocks, values.join(homes.hint("merge"), "item"))
+            if any_large:
+                sums = sums.union(_sums_by_joins(baskets, in_large, values))
+            return sums.groupBy("item").agg(F.sum("value").alias("neighbour_sum"))
+
+        return _solve(items, neighbour_sums, damping, tolerance)
+
+
+def _solve(
+    items: DataFrame,
+    neighbour_sums: Callable[[DataFrame], DataFrame],
+    damping: float,
+    tolerance: float,
+) -> DataFrame:
+    """Conjugate gradients. `neighbour_sums` multiplies the items' `value` by the weights."""
     count, total_strength = items.agg(F.count("*"), F.sum("strength")).first()
     if not count:
         return items.withColumn("score", F.lit(0.0))
@@ -90,8 +127,10 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
             return state.select("item", "strength", (x * strength / mass).alias("score"))
         turned = residual / strength + energy / last_energy * direction
         state = state.withColumn("direction", turned)
+        sums = neighbour_sums(state.select("item", direction.alias("value")))
+        # A broadcast would gather all items in one process, and that in every pass.
         state = materialize(
-            state.join(_neighbour_sums(baskets, state, "direction"), "item")
+            state.join(sums.hint("merge"), "item")
             .withColumn("image", strength * direction - damping * F.col("neighbour_sum"))
             .drop("neighbour_sum")
         )
@@ -100,9 +139,50 @@ def basket_pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float =
         last_energy = energy
 
 
-def _neighbour_sums(baskets: Baskets, items: DataFrame, value: str) -> DataFrame:
-    """For each item, `value` summed over the other members of all its baskets."""
-    valued = balanced_join(baskets.members, items.select("item", value), baskets.hot_items)
-    sums = valued.groupBy("basket").agg(F.sum(value).alias("basket_sum"))
-    around = balanced_join(valued, sums, baskets.hot_baskets).groupBy("item")
-    return around.agg(F.sum(F.col("basket_sum") - F.col(value)).alias("neighbour_sum"))
+@contextmanager
+def _in_blocks(baskets: Baskets) -> Iterator[tuple[DataFrame, int]]:
+    """The `items` of ordinary baskets, kept on the executors by `block`, and the blocks' number."""
+    members = baskets.with_tiles(baskets.members).where("tiles = 1 AND basket IS NOT NULL")
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    blocks = max(cores, math.ceil(baskets.members.count() / _MEMBERS_PER_BLOCK))
+    packed = (
+        members.select("basket", "item", F.pmod(F.hash("basket"), F.lit(blocks)).alias("block"))
+        .repartitionById(blocks, F.col("block"))
+        .groupBy("block", "basket")
+        .agg(F.count("*").alias("size"), F.collect_list(F.struct("item"))["item"].alias("items"))
+        .where("size > 1")
+        .drop("basket")
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        packed.count()
+        yield packed, blocks
+    finally:
+        packed.unpersist()
+
+
+def _sums_in_blocks(packed: DataFrame, blocks: int, values: DataFrame) -> DataFrame:
+    """For each item and block, `value` summed over the other members of its baskets there."""
+
+    def add_up(baskets: pa.Table, known: pa.Table) -> pa.Table:
+        # A null item has no value, and takes the place after the last.
+        places = pc.index_in(pc.list_flatten(baskets["items"]), known["item"]).fill_null(len(known))
+        places, sizes = places.to_numpy(), baskets["size"].to_numpy()
+        own = np.append(known["value"].to_numpy(), 0)[places]
+        others = np.repeat(np.add.reduceat(own, np.cumsum(sizes) - sizes), sizes) - own
+        sums = np.bincount(places, others, len(known) + 1)
+        return pa.table({"item": known["item"], "value": sums[:-1]})
+
+    sent = values.select(F.explode("blocks").alias("block"), "item", "value")
+    sent = sent.repartitionById(blocks, F.col("block"))
+    together = packed.groupBy("block").cogroup(sent.groupBy("block"))
+    return together.applyInArrow(add_up, sent.drop("block").schema)
+
+
+def _sums_by_joins(baskets: Baskets, members: DataFrame, values: DataFrame) -> DataFrame:
+    """For each of `members`, `value` summed over the other members of its basket."""
+    valued = balanced_join(members, values, baskets.hot_items)
+    sums = valued.groupBy("basket").agg(F.sum("value").alias("basket_sum"))
+    around = balanced_join(valued, sums, baskets.hot_baskets)
+    return around.selectExpr("item", "basket_sum - value AS value")
