@@ -12,7 +12,7 @@ from tillstar.functions.money import PRICE_LIMIT
 from tillstar.functions.text import fold, full_name
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import first_per_key
-from tillstar.operators.joins import absent_from, lookup
+from tillstar.operators.joins import absent_from, lookup_stored
 from tillstar.operators.ordered import number_rows
 from tillstar.quality.feeds import ACTIVE_PRODUCT
 from tillstar.quality.quarantine import as_quarantined, record_of
@@ -61,7 +61,8 @@ class Dimension:
 
     def candidates(self, staged: DataFrame, stored: DataFrame) -> Checked:
         """The cleaned rows of the ids that `stored` lacks, split by whether they fit."""
-        unknown = lookup(self.clean(staged), stored.select(self.id), [self.id], "row_id", "anti")
+        known = stored.select(self.id)
+        unknown = lookup_stored(self.clean(staged), known, [self.id], "row_id", "anti")
         return check(unknown, self.rules)
 
     def conflicts(self, staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ class Dimension:
         """After `insert_new`: the new ids' rows that do not fit, or differ from the chosen."""
         candidates, unfit = self.candidates(staged, table.read(without=load))
         chosen = table.read_loads([load.name]).select(self.id, self.version().alias("chosen"))
-        compared = lookup(candidates, chosen, [self.id], "row_id")
+        compared = lookup_stored(candidates, chosen, [self.id], "row_id")
         return self.turn_away(unfit, compared.where(self.version() != F.col("chosen")))
 
     def turn_away(self, failed: DataFrame, conflicting: DataFrame | None = None) -> DataFrame:

@@ -10,7 +10,14 @@ from tillstar.functions.parsing import read_date
 from tillstar.functions.text import fold
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import first_per_key
-from tillstar.operators.joins import HotKeys, balanced_join, lookup, narrow, narrow_if_large
+from tillstar.operators.joins import (
+    HotKeys,
+    balanced_join,
+    lookup,
+    lookup_stored,
+    narrow,
+    narrow_if_large,
+)
 from tillstar.operators.keys import sparse_key
 from tillstar.storage.scratch import materialize
 from tillstar.storage.tables import Load, write_split
@@ -44,7 +51,7 @@ class FactMatcher:
             "product_id", "product_key", fold("category").alias("folded_name")
         )
         # Customers are looked up per order and categories per product, before lines multiply them.
-        self._orders = lookup(headers, customers, ["customer_id"], "order_row_id", "left")
+        self._orders = lookup_stored(headers, customers, ["customer_id"], "order_row_id", "left")
         self._hot_headers = HotKeys(headers, ["order_id"], ["order_row_id"])
         self._catalog = lookup(
             first_per_key(products, ["product_id"], "product_key"),
