@@ -4,9 +4,12 @@ import pytest
 
 from tests.builders import customer, data_folder, line, order, stored_category, stored_product
 from tests.comparison import values
+from tests.event_log import logged
 from tests.sequential_replay import SequentialReplay
 from tillstar.datasets import read_table
+from tillstar.quality.feeds import read_feeds
 from tillstar.staging.area import StagingArea
+from tillstar.staging.batches import Batches
 from tillstar.storage.tables import Load
 from tillstar.warehouse.jobs import quarantine_replay
 from tillstar.warehouse.loader import load_corrections
@@ -90,3 +93,17 @@ def test_corrections_outlast_a_stop_before_they_take_effect(spark, tmp_path, mon
 def test_the_sample_ends_as_if_its_fixes_were_applied_one_by_one(spark, odd_sample):
     expected = list(SequentialReplay(odd_sample).outcomes())
     assert values(quarantine_replay(spark, odd_sample)) == expected
+
+
+def test_retired_rows_are_broadcast_once_per_feed_at_most(spark, tmp_path):
+    data = data_folder(
+        tmp_path / "data",
+        feed_customers=[customer(str(number)) for number in range(1, 52)],
+        fix_customers=[fix(1, row_id) for row_id in range(1, 51)],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).start_from(data)
+    list(Batches(warehouse.staging, read_feeds(spark, data)).stage_in_turn())
+    with logged(spark, tmp_path) as log:
+        load_corrections(warehouse, {"customers": read_table(spark, data, "fix_customers")}, Load())
+    assert values(warehouse.customers.read(), "customer_id") == [(51,)]
+    assert sum(log.broadcast_rows("retires")) <= 50

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.datasets import LINEAGE
 from tillstar.operators.concurrency import run_together
 from tillstar.operators.frames import cast_to, union_all
+from tillstar.operators.joins import shuffled_unless_small
 from tillstar.operators.keys import sparse_key
 from tillstar.quality.api import COMMENTS, Resource
 from tillstar.quality.feeds import FEEDS, Feed, FeedRows
@@ -131,8 +132,7 @@ class StagingArea:
         rows = {feed.entity: self.tables[feed.entity].read_loads(deliveries) for feed in FEEDS}
         if not self.fixes.loads():
             return rows
-        applied = self.fixes.read_loads(self.deliveries())
-        retired = applied.select("entity", "row_id", F.explode("retires").alias("delivery"))
+        retired = shuffled_unless_small(self.retired_rows())
         return {
             entity: own.join(
                 retired.where(F.col("entity") == entity), ["row_id", "delivery"], "anti"
@@ -140,6 +140,11 @@ class StagingArea:
             for entity, own in rows.items()
         }
 
+    def retired_rows(self) -> DataFrame:
+        """The `entity`, `row_id` and `delivery` of each staged row that no longer counts."""
+        applied = self.fixes.read_loads(self.deliveries())
+        return applied.select("entity", "row_id", F.explode("retires").alias("delivery"))
+
     def account(self, delivery: Load) -> DataFrame:
         """Per table, the rows of a delivery that were offered, staged and refused."""
         too_long = self.quarantine.read_loads([delivery.name]).where("reasons[0].rule = 'too_long'")

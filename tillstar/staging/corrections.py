@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillstar.datasets import LINEAGE_COLUMNS
 from tillstar.operators.frames import union_all
-from tillstar.operators.joins import lookup, narrow_if_large
-from tillstar.quality.feeds import PRICED_FEEDS, Feed, FeedRows
+from tillstar.operators.joins import lookup_stored, narrow_if_large, shuffled_unless_small
+from tillstar.quality.feeds import FEEDS, PRICED_FEEDS, Feed, FeedRows
 from tillstar.quality.quarantine import record_of
 from tillstar.quality.rules import broken_rules, one_reason
 from tillstar.staging.area import StagingArea
@@ -39,7 +39,7 @@ def apply_fixes(staging: StagingArea, fixes: FeedRows, delivery: Load) -> DataFr
         judged = _with_outcomes(offered, _row_states(staging, offered))
         staging.fixes.write(judged.withColumn("loaded_at", delivery.loaded_at), delivery)
     recorded = staging.fixes.read_loads([delivery.name])
-    if not offered.join(recorded, ["entity", "fix_id"], "anti").isEmpty():
+    if not offered.join(shuffled_unless_small(recorded), ["entity", "fix_id"], "anti").isEmpty():
         raise ValueError(f"other fixes were applied as {delivery.name}; give these a new name")
 
     def retyped(feed: Feed) -> DataFrame:
@@ -70,23 +70,29 @@ def _row_states(staging: StagingArea, offered: DataFrame) -> DataFrame:
 
     def staged(deliveries: list[str]) -> DataFrame:
         return union_all(
-            rows.select(F.lit(entity).alias("entity"), *LINEAGE_COLUMNS, "delivery")
-            for entity, rows in staging.current_rows(deliveries).items()
+            staging.tables[feed.entity]
+            .read_loads(deliveries)
+            .select(F.lit(feed.entity).alias("entity"), *LINEAGE_COLUMNS, "delivery")
+            for feed in FEEDS
         )
 
     traces = (
         staged(staging.pending_deliveries()),
         staging.fixes.read_loads(staging.deliveries()).where("outcome = 'withdrawn'"),
-        staged(staging.processed_deliveries()).drop("delivery"),
+        staged(staging.processed_deliveries()),
         staging.quarantine.read(),
     )
     known = union_all(rows.withColumn("rank", F.lit(rank)) for rank, rows in enumerate(traces))
     wanted = offered.groupBy("entity", "row_id").agg(F.max("fix_id").alias("last_fix"))
     trace = F.struct("rank", "batch_id", "received_at", "source_file")
+    pending_in = F.when(F.col("rank") == _STATES.index("pending"), F.col("delivery"))
+    # A retired row always leaves another trace: its replacement, or its withdrawal.
+    retired = shuffled_unless_small(staging.retired_rows())
     return (
         wanted.join(narrow_if_large(known, offered, "row_id"), ["entity", "row_id"], "left")
+        .join(retired, ["entity", "row_id", "delivery"], "anti")
         .groupBy("entity", "row_id", "last_fix")
-        .agg(F.min(trace).alias("trace"), F.collect_set("delivery").alias("pending_in"))
+        .agg(F.min(trace).alias("trace"), F.collect_set(pending_in).alias("pending_in"))
         .select("*", "trace.*", F.get(F.lit(list(_STATES)), "trace.rank").alias("state"))
     )
 
@@ -104,7 +110,7 @@ def _with_outcomes(offered: DataFrame, states: DataFrame) -> DataFrame:
         .when(F.size("faults") > 0, "refused")
         .otherwise("replaced")
     )
-    return lookup(offered, states, ["row_id", "entity"], "fix_id").withColumns(
+    return lookup_stored(offered, states, ["row_id", "entity"], "fix_id").withColumns(
         {
             "outcome": outcome,
             "reasons": F.when(outcome == "refused", F.col("faults")).otherwise(passed_over),

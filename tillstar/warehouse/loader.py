@@ -21,7 +21,7 @@ from tillstar.quality.quarantine import record_of
 from tillstar.quality.rules import check
 from tillstar.staging.batches import Batches
 from tillstar.staging.corrections import apply_fixes
-from tillstar.storage.scratch import scratch_scope
+from tillstar.storage.scratch import materialize, scratch_scope
 from tillstar.storage.tables import Load, Table
 from tillstar.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension, insert_categories
 from tillstar.warehouse.facts import FactMatcher, write_matched
@@ -58,6 +58,7 @@ def load_pending(
     run = Load("run-" + hashlib.sha256(" ".join(deliveries).encode()).hexdigest()[:16])
     staged = warehouse.staging.feed_rows(deliveries)
     with scratch_scope(spark):
+        staged = _corrected_once(warehouse, staged, "customers", "products", "orders")
         if strict:
             errors = run.part("errors")
             warehouse.quarantine.write(data_errors(warehouse, staged, run), errors)
@@ -66,6 +67,7 @@ def load_pending(
                 raise DataError(deliveries, offending)
         load_dimensions(warehouse, staged, run)
         after(Step.DIMENSIONS)
+        staged = _corrected_once(warehouse, staged, "order_lines")
         steps = (load_facts, quarantine_dimension_rows)
         run_together(spark, *(partial(step, warehouse, staged, run) for step in steps))
         after(Step.FACTS)
@@ -152,6 +154,14 @@ def load_corrections(warehouse: Warehouse, fixes: FeedRows, delivery: Load) -> N
     load_pending(warehouse, strict=True)
 
 
+def _corrected_once(warehouse: Warehouse, staged: FeedRows, *entities: str) -> FeedRows:
+    """Write out what fixes have left of some feeds, or every step would join the fixes again."""
+    if not warehouse.staging.fixes.loads():
+        return staged
+    steps = (partial(materialize, staged[entity]) for entity in entities)
+    return {**staged, **dict(zip(entities, run_together(warehouse.spark, *steps), strict=True))}
+
+
 def _members(warehouse: Warehouse, staged: FeedRows) -> list[tuple[Dimension, DataFrame, Table]]:
     return [
         (CUSTOMER, staged["customers"], warehouse.customers),
