@@ -19,6 +19,7 @@ from tillstar.operators.joins import (
     narrow_if_large,
 )
 from tillstar.operators.keys import sparse_key
+from tillstar.operators.sizes import is_small
 from tillstar.storage.scratch import materialize
 from tillstar.storage.tables import Load, write_split
 from tillstar.warehouse.dimensions import category_keys
@@ -84,11 +85,13 @@ class FactMatcher:
         )
         stored = _sales(narrow(facts, lines, "order_id"))
         hot_orders = HotKeys(lines, ["order_id"], ["line_row_id"])
-        with_product = lookup(lines, self._catalog, ["product_id"], "line_row_id", "left")
+        with_product = lookup_stored(lines, self._catalog, ["product_id"], "line_row_id", "left")
         hot_sales = HotKeys(with_product, PAIR, ["line_row_id"], within=hot_orders)
         with_stored = balanced_join(with_product, stored, hot_sales, "left")
         orders = narrow_if_large(self._orders, lines, "order_id")
-        pairs = balanced_join(with_stored, orders, hot_orders, "left", self._hot_headers)
+        pairs = balanced_join(
+            with_stored, orders, hot_orders, "left", self._hot_headers, is_small(self._orders)
+        )
         stored_by = F.col("stored_by")
         loaded = stored_by != F.col("batch_id") if open_batches else stored_by.isNotNull()
         return pairs.withColumn("reason", self._reason(loaded)).drop("stored_by")
